@@ -29,7 +29,6 @@ LOAD_LOG = "load_log"
 STRICT_BATCHES = "strict_batches"
 REPLAY_LOG = "replay_log"
 
-_DEAD_LETTERS_SCHEMA = f"{STREAM_RECORDS_SCHEMA}, reason string, column_name string"
 _REPLAY_LOG_SCHEMA = "sequence_number bigint, outcome string, table_name string, row_key string, repaired_columns string"
 
 
@@ -60,6 +59,13 @@ def copy_tables(transaction: Transaction, shop: Shop, tables: Sequence[Table] =
             transaction.clone(table.stored_name, shop.path(table.stored_name), table.schema)
 
 
+def create_tables(transaction: Transaction, tables: Sequence[Table] = TABLES) -> None:
+    """Create the typed tables and the dead-letter table where they are absent."""
+    transaction.create(DEAD_LETTERS, f"{STREAM_RECORDS_SCHEMA}, reason string, column_name string")
+    for table in tables:
+        transaction.create(table.stored_name, f"{table.schema}, sequence_number bigint")
+
+
 def read_table(snapshot: Snapshot, table: Table) -> DataFrame:
     """A stored table, and the ``sequence_number`` of the rows that came from the stream."""
     rows = snapshot.read(table.stored_name)
@@ -85,8 +91,8 @@ def _new_rows(transaction: Transaction, judged: DataFrame, tables: Sequence[Tabl
 
 def _insert(transaction: Transaction, admitted: DataFrame, tables: Sequence[Table]) -> None:
     filled = {row.table_name for row in admitted.select("table_name").distinct().collect()}
+    create_tables(transaction, tables)
     for table in tables:
-        transaction.create(table.stored_name, f"{table.schema}, sequence_number bigint")
         if table.name in filled:
             rows = admitted.where(F.col("table_name") == table.name)
             transaction.append(table.stored_name, rows.select(*stream.stored_columns(table), "sequence_number"))
@@ -171,7 +177,7 @@ def replay_dead_letters(lake: Lake) -> None:
     one that has an outcome is not tried again.
     """
     with lake.transaction() as transaction:
-        transaction.create(DEAD_LETTERS, _DEAD_LETTERS_SCHEMA)
+        create_tables(transaction)
         transaction.create(REPLAY_LOG, _REPLAY_LOG_SCHEMA)
         letters = transaction.read(DEAD_LETTERS).join(transaction.read(REPLAY_LOG), "sequence_number", "left_anti")
         repaired = transaction.cache(stream.repair(stream.judge(letters.select(*RECORD_COLUMNS))))

@@ -17,6 +17,9 @@ class Folders:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._files.getFileStatus(self._path(path)).isFile()
+
     def names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

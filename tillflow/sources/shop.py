@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import catalog
 from tillflow.catalog import Table
 from tillflow.session import tune
+from tillflow.sources.folders import Folders
 
 
 def parquet_stream(
@@ -18,9 +19,8 @@ def parquet_stream(
         reader = reader.option("maxFilesPerTrigger", max_files)
     if max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    # Written as a pattern, the path may name one file as well as a folder.
-    path = path.rstrip("/")
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folders(spark, path).is_file(path) else path)
 
 
 class Shop:

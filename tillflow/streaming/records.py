@@ -19,7 +19,7 @@ from tillflow.functions.money import exact_sum, to_cents
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators import records
 from tillflow.operators.skew import unseen
-from tillflow.plans.ingest import load_records
+from tillflow.plans.ingest import create_tables, load_records
 from tillflow.sources.lake import Lake, Snapshot, Transaction
 from tillflow.streaming import runner, totals
 from tillflow.streaming.runner import Pace
@@ -39,6 +39,8 @@ _UNITS_SCHEMA = "arrival_date date, product_category_name string, units bigint,
 
 def start_ingest(stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES) -> StreamingQuery:
     """Split the stream into the typed tables and the dead letters. A batch reaches all of them or none."""
+    with lake.transaction() as transaction:
+        create_tables(transaction, tables)
     return runner.start("ingest", stream, lake, lambda tx, batch, number: load_records(tx, batch, tables, number), pace)
 
 
