@@ -13,59 +13,71 @@ from tillflow.functions.expressions import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number is *fragile* if parsing would spell it differently, like 7.00 or 1e2 but unlike 19.99.
 _FRACTION_OR_EXPONENT = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
-_SPELLING_SURVIVES = r"-?\d{1,7}+\.(?:\d{1,7}[1-9]|\d)(?![\deE])"
+_SPELLING_SURVIVES = r"-?(?!0\.000)\d{1,7}+\.(?:\d{1,7}[1-9]|\d)(?![\deE])"
+_FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SPELLING_SURVIVES})({_FRACTION_OR_EXPONENT})"
 # A quote after a letter closes a string, so with the colon this finds members, never text in a string.
-_FRAGILE_MEMBER = rf'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+(?!{_SPELLING_SURVIVES})({_FRACTION_OR_EXPONENT})'
-_NUMBER_MARK = "#number#"
+_END_OF_NAME = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
+# Read as text, a string that begins with a brace would pass for an object.
+_BRACE_IN_STRING = r'"(?=\{|\\u007[bB])'
+_NUMBER_MARK, _STRING_MARK = "#number#", "#string#"
+
+
+def parses_plainly(text: Column) -> Column:
+    """A quick test, which nearly every text passes, that it has no fragile number and no such string."""
+    return text.rlike(rf"\A(?:[^:]*:(?!\s*+(?:{_BRACE_IN_STRING}|{_FRAGILE_NUMBER})))*+[^:]*\z")
 
 
 def quote_numbers(text: Column) -> Column:
-    """Put quotes around the numbers that parsing would respell."""
-    return F.regexp_replace(text, _FRAGILE_MEMBER, '":"$1"')
+    """Put quotes around the fragile numbers, so that they keep their spelling."""
+    quoted = F.regexp_replace(text, _END_OF_NAME + _FRAGILE_NUMBER, '":"$1"')
+    return F.when(parses_plainly(text), text).otherwise(quoted)
 
 
-def mark_numbers(text: Column) -> Column:
-    """Like ``quote_numbers``, in a way that ``unmark_numbers`` can undo in a part of the text."""
-    return F.regexp_replace(text, _FRAGILE_MEMBER, f'":"{_NUMBER_MARK}$1"')
+def protect(text: Column) -> Column:
+    """Mark what parsing would distort, in a way that ``restore`` can undo in any part of the text."""
+    strings_marked = F.regexp_replace(text, _END_OF_NAME + _BRACE_IN_STRING, f'":"{_STRING_MARK}')
+    return F.regexp_replace(strings_marked, _END_OF_NAME + _FRAGILE_NUMBER, f'":"{_NUMBER_MARK}$1"')
 
 
-def unmark_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, f'"{_NUMBER_MARK}({_FRACTION_OR_EXPONENT})"', "$1")
+def restore(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}({_FRACTION_OR_EXPONENT})"|(?<=":"){_STRING_MARK}', "$1")
 
 
 def lower_names(members: Column) -> Column:
-    """A map with its keys in lower case; null if two of them then collide."""
+    """A map with its keys in lower case. If two then collide, a tuned session keeps the last."""
+    return F.transform_keys(members, lambda name, _: F.lower(name))
 
-    def renamed(names: Column) -> Column:
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), F.map_from_arrays(names, F.map_values(members)))
 
-    return let(F.transform(F.map_keys(members), lambda name: F.lower(name)), renamed)
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one well-formed JSON value: an end mark put after it comes second."""
+    followed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
+    return F.try_variant_get(followed, "$[1]", "string").eqNullSafe("#end#")
 
 
-def _only_value(text: Column, value_type: str) -> Column:
-    """An array that holds the value if ``text`` is exactly one JSON value, else null.
+def only_string(member: Column, text: Column, path: Column) -> Column:
+    """A ``member`` that was read from ``path`` of ``text``; null unless it is a string there.
 
-    The text is parsed as the content of a wrapper, whose end is reached only after a whole value.
+    A string field takes any JSON value. Only one that looks like another value is looked up again.
     """
-    wrapped = F.concat(F.lit('{"value":['), text, F.lit('],"end":[null]}'))
-    parsed = F.from_json(wrapped, f"map<string,array<{value_type}>>", STRICT)
-    return let(
-        parsed,
-        lambda parts: F.when(
-            (F.size(parts) == 2) & parts["end"].isNotNull() & (F.size(parts["value"]) == 1), parts["value"]
-        ),
-    )
+    is_ambiguous = member.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d[\d.E-]*+)\z)')
+    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
+    return F.when(~is_ambiguous, member).when(member.isNotNull() & (json_type == "STRING"), member)
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON value."""
-    return _only_value(text, "string").isNotNull()
+def object_fields(text: Column) -> Column:
+    """The raw fields of a JSON object: lower-case name to text. Null unless ``text`` is exactly one object.
 
+    The text is parsed as the content of a wrapper, whose end is reached only after a whole value.
+    """
+    wrapped = F.concat(F.lit('{"value":['), quote_numbers(text), F.lit('],"end":[null]}'))
 
-def object_fields(text: Column) -> Column:
-    """The raw fields of a JSON object: lower-case name to text. Null unless ``text`` is exactly one object."""
-    return let(_only_value(quote_numbers(text), "map<string,string>")[0], lower_names)
+    def only_object(parts: Column) -> Column:
+        is_whole = (F.size(parts) == 2) & parts["end"].isNotNull() & (F.size(parts["value"]) == 1)
+        return F.when(is_whole, parts["value"][0])
+
+    return lower_names(let(F.from_json(wrapped, "map<string,array<map<string,string>>>", STRICT), only_object))
 
 
 def json_string(text: Column) -> Column:

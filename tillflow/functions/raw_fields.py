@@ -7,7 +7,7 @@ One that does not is a *misfit*, and its typed value is null.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache, reduce
 
 from pyspark.sql import Column
@@ -59,16 +59,25 @@ def value_text(value: Column, type_name: str) -> Column:
     return value.cast("string")
 
 
-def canonical(text: Column, type_name: Column) -> Column:
-    """``value_text`` of a raw text whose type differs from row to row; null for a misfit."""
+def _of_any_type(type_name: Column, expression: Callable[[str], Column]) -> Column:
     return (
-        F.when(type_name == "string", text)
-        .when(type_name == "double", value_text(typed(text, "double"), "double"))
-        .when(type_name == "timestamp", value_text(typed(text, "timestamp"), "timestamp"))
-        .otherwise(value_text(typed(text, "int"), "int"))
+        F.when(type_name == "string", expression("string"))
+        .when(type_name == "double", expression("double"))
+        .when(type_name == "timestamp", expression("timestamp"))
+        .when(type_name.isNotNull(), expression("int"))
     )
 
 
+def is_misfit(text: Column, type_name: Column) -> Column:
+    """For a type that differs from row to row: whether ``text`` is a misfit. Null if either is null."""
+    return _of_any_type(type_name, lambda name: ~fits(text, name))
+
+
+def canonical(text: Column, type_name: Column) -> Column:
+    """``value_text`` of a raw text whose type differs from row to row; null for a misfit."""
+    return _of_any_type(type_name, lambda name: value_text(typed(text, name), name))
+
+
 @cache
 def _declarations(keys_only: bool) -> str:
     def declaration(table: Table, field: Field) -> str:
@@ -102,9 +111,14 @@ def declared_type(name: Column) -> Column:
     return F.expr(f"map({', '.join(tables)})")[F.col("table_name")][name]
 
 
+def map_declared(fields: Column, declared: Column, function: Callable[[Column, Column], Column]) -> Column:
+    """``function(declaration, text)`` for each declared field, in order. Each text is looked up once."""
+    return F.zip_with(declared, F.transform(declared, lambda field: fields[field["name"]]), function)
+
+
 def canonical_values(fields: Column, declared: Column) -> Column:
     """The ``canonical`` text of each declared field, in order."""
-    return F.transform(declared, lambda field: canonical(fields[field["name"]], field["type"]))
+    return map_declared(fields, declared, lambda field, text: canonical(text, field["type"]))
 
 
 def _escaped(part: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.catalog import PRODUCTS
-from tillflow.functions.expressions import constant
+from tillflow.functions.expressions import constant, once
 from tillflow.session import materialize
 
 MEASURES = [field.name for field in PRODUCTS.fields if field.type == "double"]
@@ -27,42 +27,62 @@ _FREEDOM = 5
 _UNKNOWN_MEASURE = -math.log(10 * _UNITS_PER_LOG)
 
 
-def _log_likelihood(value: Column, sums: Column, own: Column) -> Column:
-    count, total = sums["count"] - own, sums["total"] - own * value
-    mean = F.try_divide(total, count)
-    deviations = sums["squares"] - own * value * value - total * mean
-    variance = (deviations + _PSEUDO_PRODUCTS * _PSEUDO_SPREAD**2) / (count - 1 + _PSEUDO_PRODUCTS)
-    fit = -F.log(variance) / 2 - (_FREEDOM + 1) / 2 * F.log1p((value - mean) ** 2 / (_FREEDOM * variance))
-    return F.when(value.isNull(), 0.0).when(count == 0, _UNKNOWN_MEASURE).otherwise(fit)
+def _sums(measure: str) -> list[Column]:
+    value = F.col(measure)
+    sums = {"count": F.count(value), "total": F.sum(value), "squares": F.sum(value * value)}
+    return [column.alias(f"{measure}_{name}") for name, column in sums.items()]
 
 
-def _score(category: Column) -> Column:
-    own = category["label"].eqNullSafe(F.col("label")).cast("int")
-    fits = F.zip_with("values", category["sums"], lambda value, sums: _log_likelihood(value, sums, own))
-    others = category["products"] - own
-    score = F.aggregate(fits, F.log(others), lambda total, fit: total + fit)
-    return F.when(others > 0, F.struct(score.alias("score"), category["label"].alias("label")))
+def _profile(without_own: bool = False) -> Column:
+    """A category's prior and a bell curve per measure, from its sums, optionally less the row's own product."""
 
+    def curve(measure: str) -> Column:
+        count, total, squares = (F.col(f"{measure}_{name}") for name in ("count", "total", "squares"))
+        if without_own:
+            value = F.col(measure)
+            count, total, squares = count - 1, total - value, squares - value * value
+        mean = total / count
+        variance = (squares - total * mean + _PSEUDO_PRODUCTS * _PSEUDO_SPREAD**2) / (count - 1 + _PSEUDO_PRODUCTS)
+        shape = [mean.alias("mean"), (_FREEDOM * variance).alias("width"), (-F.log(variance) / 2).alias("peak")]
+        return F.when(count > 0, F.struct(*shape)).alias(measure)
 
-def fill_categories(products: DataFrame) -> DataFrame:
+    products = F.col("products") - int(without_own)
+    return F.when(products > 0, F.struct("label", F.log(products).alias("prior"), *map(curve, MEASURES)))
+
+
+def _score(profile: Column) -> Column:
+    """How well the row's measures fit a category, with its label; null without a profile."""
+    score = profile["prior"]
+    for measure in MEASURES:
+        value, curve = F.col(measure), profile[measure]
+        fit = curve["peak"] - (_FREEDOM + 1) / 2 * F.log1p((value - curve["mean"]) ** 2 / curve["width"])
+        score += F.when(value.isNull(), 0.0).otherwise(F.coalesce(fit, F.lit(_UNKNOWN_MEASURE)))
+    return F.when(profile.isNotNull(), F.struct(score.alias("score"), profile["label"].alias("label")))
+
+
+def _best_other(profiles: DataFrame) -> Column:
+    """The best ``_score`` among a page of categories, the row's own aside."""
+    page = [row.profile.asDict(recursive=True) for row in profiles.collect()]
+    candidates = constant(page, f"array<{profiles.schema['profile'].dataType.simpleString()}>")
+    others = F.filter(candidates, lambda profile: ~profile["label"].eqNullSafe(F.col("label")))
+    return F.array_max(F.transform(others, _score))
+
+
+def fill_categories(products: DataFrame, categories_per_page: int = CATEGORIES_PER_PAGE) -> DataFrame:
     """Each product with a ``predicted_category``, and a ``filled_category`` that prefers its own."""
-    values = [F.round(F.log1p(F.abs(name)) * _UNITS_PER_LOG).cast("bigint") for name in MEASURES]
-    label = F.nullif("product_category_name", F.lit(""))
-    rows = products.select("product_id", "product_category_name", label.alias("label"), F.array(*values).alias("values"))
-
-    def sums(value: Column) -> Column:
-        return F.struct(F.count(value).alias("count"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
-
-    per_measure = F.array(*(sums(F.col("values")[i]) for i in range(len(MEASURES))))
-    model = materialize(rows.dropna(subset=["label"]).groupBy("label").agg(F.count("*").alias("products"), per_measure.alias("sums")))
-    page_count = max(1, math.ceil(model.count() / CATEGORIES_PER_PAGE))
-    for page in range(page_count):
-        on_page = model.where(F.pmod(F.xxhash64("label"), F.lit(page_count)) == page).collect()
-        candidates = constant([row.asDict(recursive=True) for row in on_page], f"array<{model.schema.simpleString()}>")
-        best = F.array_max(F.transform(candidates, _score))
-        rows = materialize(rows).withColumn("best", F.greatest(best, "best")) if page else rows.withColumn("best", best)
+    values = {name: F.round(F.log1p(F.abs(name)) * _UNITS_PER_LOG).cast("bigint") for name in MEASURES}
+    rows = products.withColumns({"label": F.nullif("product_category_name", F.lit("")), **values})
+    sums = [column for measure in MEASURES for column in _sums(measure)]
+    model = materialize(rows.dropna(subset=["label"]).groupBy("label").agg(F.count("*").alias("products"), *sums))
+
+    with_own = rows.join(model, "label", "left").withColumn("own", once(_profile(without_own=True)))
+    scored = with_own.select(*rows.columns, _score(F.col("own")).alias("best"))
+    pages = math.ceil(model.count() / categories_per_page)
+    for page in range(pages):
+        profiles = model.where(F.pmod(F.xxhash64("label"), F.lit(pages)) == page).select(_profile().alias("profile"))
+        scored = (materialize(scored) if page else scored).withColumn("best", F.greatest("best", _best_other(profiles)))
     predicted = F.col("best.label")
-    return rows.select(
+    return scored.select(
         "product_id",
         "product_category_name",
         predicted.alias("predicted_category"),

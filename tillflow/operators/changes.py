@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, TOPIC_PREFIX, Table
 from tillflow.functions.expressions import as_column, let, once
-from tillflow.functions.json_text import STRICT, is_json, lower_names, mark_numbers, quote_numbers, unmark_numbers
+from tillflow.functions.json_text import (
+    STRICT,
+    is_json,
+    lower_names,
+    only_string,
+    parses_plainly,
+    protect,
+    quote_numbers,
+    restore,
+)
 from tillflow.operators.skew import OrderedGroups
 
 MESSAGE_ID = ["topic", "topic_partition", "topic_offset"]
-# With the id first, sorting by these can use a prefix that tells rows apart.
 ROW_ID = ["id", "table_name"]
 # Version order: these three, and last the content as text. A missing position is lowest.
 POSITION = ["ts_ms", "binlog_file", "binlog_pos"]
 
-# Text members are read as variants, since a string field would also take numbers and objects.
-_MEMBERS = (
-    "op variant, ts_ms bigint, source struct<gtid variant, file variant, pos bigint, ts_ms bigint>, "
-    "transaction struct<id variant, total_order bigint>"
-)
+_VERSION_MEMBERS = "op string, ts_ms bigint, source struct<gtid string, file string, pos bigint, ts_ms bigint>"
+_ALL_MEMBERS = f"{_VERSION_MEMBERS}, transaction struct<id string, total_order bigint>"
 
 
 def _plain_or_wrapped(members: str) -> str:
@@ -40,40 +45,48 @@ def _unwrap(content: Column, name: str) -> Column:
     return F.when(content["payload"].isNotNull(), content["payload"][name]).otherwise(content[name])
 
 
-def _text(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def _text(path: str) -> Column:
+    root = F.when(F.col("_envelope.is_wrapped"), "$.payload.").otherwise("$.")
+    return only_string(F.col(f"_envelope.members.{path}"), F.col("record_content"), F.concat(root, F.lit(path)))
 
 
 @cache
-def _parsed_content() -> Column:
-    """The content as a struct; null unless it is exactly one well-formed JSON object."""
+def _parsed_envelope(wanted: str) -> Column:
+    """The envelope as a struct; null unless the content is exactly one well-formed JSON object.
+
+    The content is parsed inside a wrapper, whose last member is reached only after a whole value.
+    """
     content = F.col("record_content")
-    schema = f"value array<{_plain_or_wrapped(_MEMBERS)}>, complete boolean, flaw string"
+    schema = f"value array<{_plain_or_wrapped(wanted)}>, complete boolean, flaw string"
     wrapped = F.concat(F.lit('{"value":['), content, F.lit('],"complete":true}'))
 
-    def only_object(parsed: Column) -> Column:
+    def envelope(parsed: Column) -> Column:
         # A flaw is broken syntax or merely a member of another type. Only such rows are read again.
-        sound = parsed["flaw"].isNull() | is_json(content)
-        return F.when(parsed["complete"] & (F.size(parsed["value"]) == 1) & sound, parsed["value"][0])
+        is_whole = parsed["complete"] & (F.size(parsed["value"]) == 1)
+        is_sound = F.when(is_whole, parsed["flaw"].isNull() | is_json(content))
+        value = parsed["value"][0]
+        members = F.coalesce(value["payload"], value.dropFields("payload"))
+        return F.when(is_sound, F.struct(members.alias("members"), value["payload"].isNotNull().alias("is_wrapped")))
 
-    return let(F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "flaw"}), only_object)
+    return let(F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "flaw"}), envelope)
 
 
 @cache
-def _envelope_columns() -> dict[str, Column]:
-    content = F.col("_content")
-    source, transaction = _unwrap(content, "source"), _unwrap(content, "transaction")
-    return {
-        "well_formed": content.isNotNull(),
-        "op": _text(_unwrap(content, "op")),
-        "ts_ms": _unwrap(content, "ts_ms"),
-        "binlog_file": F.coalesce(_text(source["file"]), F.lit("")),
-        "binlog_pos": source["pos"],
-        "binlog_gtid": F.coalesce(_text(source["gtid"]), F.lit("")),
-        "source_ts_ms": source["ts_ms"],
-        "transaction_id": _text(transaction["id"]),
-        "transaction_position": transaction["total_order"],
+def _envelope_columns(with_transaction: bool) -> dict[str, Column]:
+    members = F.col("_envelope.members")
+    columns = {
+        "well_formed": members.isNotNull(),
+        "op": _text("op"),
+        "ts_ms": members["ts_ms"],
+        "binlog_file": F.coalesce(_text("source.file"), F.lit("")),
+        "binlog_pos": members["source"]["pos"],
+        "binlog_gtid": F.coalesce(_text("source.gtid"), F.lit("")),
+        "source_ts_ms": members["source"]["ts_ms"],
     }
+    if with_transaction:
+        columns["transaction_id"] = _text("transaction.id")
+        columns["transaction_position"] = members["transaction"]["total_order"]
+    return columns
 
 
 def of_tables(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -88,10 +101,11 @@ def with_ids(log: DataFrame) -> DataFrame:
     return log.withColumns({"id": F.col("record_key"), "table_name": F.when(mapped, name)})
 
 
-def with_envelope(log: DataFrame) -> DataFrame:
+def with_envelope(log: DataFrame, with_transaction: bool = False) -> DataFrame:
     """Add the ids and the envelope's members. One that is absent or of another JSON type is null."""
-    parsed = with_ids(log).withColumn("_content", once(_parsed_content()))
-    return parsed.withColumns(_envelope_columns()).drop("_content")
+    envelope = _parsed_envelope(_ALL_MEMBERS if with_transaction else _VERSION_MEMBERS)
+    parsed = with_ids(log).withColumn("_envelope", once(envelope))
+    return parsed.withColumns(_envelope_columns(with_transaction)).drop("_envelope")
 
 
 def unusable_reason() -> Column:
@@ -106,9 +120,10 @@ def unusable_reason() -> Column:
     )
 
 
-def usable_messages(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+def usable_messages(log: DataFrame, tables: Sequence[Table] = TABLES, with_transaction: bool = False) -> DataFrame:
     """The usable messages with their envelopes, copies included. It takes no shuffle."""
-    return with_envelope(of_tables(log, tables).dropna(subset=["record_key"])).dropna(subset=["op", "ts_ms"])
+    keyed = of_tables(log, tables).dropna(subset=["record_key"])
+    return with_envelope(keyed, with_transaction).dropna(subset=["op", "ts_ms"])
 
 
 def earliest_copies(log: DataFrame) -> DataFrame:
@@ -121,10 +136,10 @@ def earliest_copies(log: DataFrame) -> DataFrame:
     return copies.select("*", "first.*").select(*log.columns)
 
 
-def distinct_changes(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+def distinct_changes(log: DataFrame, tables: Sequence[Table] = TABLES, with_transaction: bool = False) -> DataFrame:
     """Each change once, with its envelope and the ``arrived_at`` of its earliest copy."""
     copies = of_tables(log, tables).groupBy("record_key", "topic", "record_content")
-    return usable_messages(copies.agg(F.min("arrived_at").alias("arrived_at")), tables)
+    return usable_messages(copies.agg(F.min("arrived_at").alias("arrived_at")), tables, with_transaction)
 
 
 def is_delete(op: Column | str = "op") -> Column:
@@ -154,28 +169,31 @@ def _members(content: Column, names: Sequence[str], member_type: str) -> Column:
 def with_image_fields(changes: DataFrame, *images: str) -> DataFrame:
     """Add each of the named images, ``before`` or ``after``, as raw fields; null if it is missing."""
     members = _members(quote_numbers(F.col("record_content")), images, "map<string,string>")
-    fields = {name: let(_unwrap(F.col("_images"), name), lower_names) for name in images}
-    unwrapped = changes.withColumn("_images", once(members))
-    return unwrapped.select("*", F.inline(F.array(F.struct(*(v.alias(k) for k, v in fields.items()))))).drop("_images")
+    parsed = changes.withColumn("_images", once(members))
+    for name in images:
+        parsed = parsed.withColumn(name, once(lower_names(_unwrap(F.col("_images"), name))))
+    return parsed.drop("_images")
 
 
 def with_object_texts(changes: DataFrame, *names: str) -> DataFrame:
     """Add each of the named members of well-formed content as JSON text; null unless it is an object."""
-    content = F.col("record_content")
+    content, is_plain = F.col("record_content"), F.col("_is_plain")
 
     def object_text(name: str) -> Column:
         text = _unwrap(F.col("_texts"), name)
-        # A string that holds JSON would look the same. Only content that may have one is read again.
-        as_object = let(_members(content, [name], "map<string,string>"), lambda parsed: _unwrap(parsed, name))
-        return F.when(text.startswith("{") & (~content.contains('"{') | as_object.isNotNull()), unmark_numbers(text))
+        return F.when(text.startswith("{"), F.when(is_plain, text).otherwise(restore(text)))
 
-    parsed = changes.withColumn("_texts", once(_members(mark_numbers(content), names, "string")))
-    return parsed.withColumns({name: object_text(name) for name in names}).drop("_texts")
+    return (
+        changes.withColumn("_is_plain", parses_plainly(content))
+        .withColumn("_texts", once(_members(F.when(is_plain, content).otherwise(protect(content)), names, "string")))
+        .withColumns({name: object_text(name) for name in names})
+        .drop("_is_plain", "_texts")
+    )
 
 
 def flatten(log: DataFrame) -> DataFrame:
     """One row for each message of a table's topic, usable or not, with the envelope as columns."""
-    messages = with_envelope(of_tables(log).drop("arrived_at").distinct())
+    messages = with_envelope(of_tables(log).drop("arrived_at").distinct(), with_transaction=True)
     readable = messages.withColumn("record_content", F.when(F.col("well_formed"), F.col("record_content")))
     return with_object_texts(readable, "before", "after").select(
         "table_name",

@@ -36,6 +36,11 @@ def csv_files(lines: DataFrame) -> DataFrame:
     return lines.where(file_name().contains(".csv"))
 
 
+def files_named(lines: DataFrame, name: str) -> DataFrame:
+    """The lines of the files with this name, in any folder. The first test reaches the scan."""
+    return lines.where(F.col("file_path").endswith(name) & (file_name() == name))
+
+
 def table_files(lines: DataFrame) -> DataFrame:
     """The lines of the files that are named for a table, with its ``table_name``."""
     named = lines.withColumn("table_name", translate(file_name(), {table.export_file: table.name for table in TABLES}))

@@ -18,19 +18,10 @@ from tillflow.operators.changes import (
     newest_changes,
     of_tables,
     usable_messages,
-    version,
     with_envelope,
-    with_ids,
 )
 from tillflow.operators.replica import action, action_counts
-from tillflow.operators.skew import (
-    OrderedGroups,
-    exact_percentile,
-    nearest,
-    running_max,
-    running_min,
-    with_cumulative_counts,
-)
+from tillflow.operators.skew import OrderedGroups, exact_percentile, nearest, running_min, with_cumulative_counts
 
 _OFFSET_BLOCK_BITS = 14
 _FIVE_MINUTES_MS = 300_000
@@ -54,24 +45,18 @@ def audit_counts(log: DataFrame) -> DataFrame:
 def run_history(log: DataFrame, interval_seconds: int = 60, task_name: str | None = None) -> DataFrame:
     """What each run of a periodic merge of this log does, newest run first.
 
-    A change is merged by the first run strictly after its arrival. Within a run an id's changes
-    are taken newest first, so only the first of them can beat the newest of the earlier runs.
+    A change is merged by the first run strictly after its arrival. It takes effect if all newer
+    changes of its id come in later runs, and then replaces the last older one that took effect.
     """
     tables = [table for table in TABLES if task_name in (None, table.task_name)]
     run = floor_to(F.floor(F.unix_millis("arrived_at") / 1000), interval_seconds) + interval_seconds
     changes = distinct_changes(log, tables).select(*ROW_ID, *POSITION, "record_content", "op", run.alias("run"))
-    ids = OrderedGroups(
-        changes,
-        ROW_ID,
-        ["run", *POSITION],
-        last_resort="record_content",
-        descending=[*POSITION, "record_content"],
-        sized_by=with_ids(of_tables(log, tables)),
-    )
-    wins = F.col("stored").isNull() | (version() > F.col("stored"))
-    merged = ids.before(ids.rows, stored=running_max(version()))
+    ids = in_version_order(changes, log, tables)
+    wins = F.coalesce(F.col("run") < F.col("first_newer_run"), F.lit(True))
+    merged = ids.after(ids.rows, first_newer_run=running_min("run"))
+    merged = ids.before(merged, stored_op=nearest(F.when(wins, F.col("op"))))
     runs = (
-        merged.withColumn("action", action(wins, F.col("stored.op"), F.col("op")))
+        merged.withColumn("action", action(wins, F.col("stored_op"), F.col("op")))
         .groupBy("table_name", "run")
         .agg(F.count("*").alias("changes_in"), *action_counts())
     )
@@ -112,7 +97,8 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
 def transactions(log: DataFrame) -> DataFrame:
     """The source's transactions, put together across topics, with the positions that never came."""
-    members = distinct_changes(log).where(F.col("transaction_id").isNotNull() & (F.col("transaction_position") >= 1))
+    changes = distinct_changes(log, with_transaction=True)
+    members = changes.where(F.col("transaction_id").isNotNull() & (F.col("transaction_position") >= 1))
     table_no = F.array_position(F.lit([table.name for table in TABLES]), F.col("table_name")).cast("int")
     missing = F.max("transaction_position") - F.count_distinct("transaction_position")
     return members.groupBy("transaction_id").agg(

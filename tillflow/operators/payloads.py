@@ -17,6 +17,7 @@ from tillflow.functions.raw_fields import (
     canonical_values,
     declared_fields,
     declared_type,
+    is_misfit,
     row_key,
     stored_key,
     typed_key,
@@ -32,14 +33,13 @@ def schema_drift(log: DataFrame) -> DataFrame:
     images = with_image_fields(distinct_changes(log), "after")
     fields = images.select("table_name", "ts_ms", F.explode("after").alias("field_name", "text"))
     text, type_name = F.col("text"), F.col("type")
-    misfit = type_name.isNotNull() & text.isNotNull() & canonical(text, type_name).isNull()
     return (
         fields.withColumn("type", declared_type(F.col("field_name")))
         .groupBy("table_name", "field_name", type_name.isNotNull().alias("is_known"))
         .agg(
             F.count("*").alias("changes"),
             F.count_if(text.isNull()).alias("null_values"),
-            F.count_if(misfit).alias("misfit_values"),
+            F.count_if(is_misfit(text, type_name)).alias("misfit_values"),
             F.min("ts_ms").alias("first_seen_ms"),
             F.max("ts_ms").alias("last_seen_ms"),
         )

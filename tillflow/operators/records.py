@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tillflow.catalog import TABLES, Table
 from tillflow.functions.expressions import let, once, sum_or_zero
 from tillflow.functions.json_text import object_fields
-from tillflow.functions.raw_fields import canonical, declared_fields, row_key, typed, typed_key
+from tillflow.functions.raw_fields import declared_fields, is_misfit, map_declared, row_key, typed, typed_key
+from tillflow.operators.skew import matching
 
 RECORD_COLUMNS = ["sequence_number", "partition_key", "arrived_at", "data"]
+DEAD_LETTER_COLUMNS = [*RECORD_COLUMNS, "reason", "column_name"]
 TABLE_KEY = ["key", "table_name"]
 
 # What can be wrong with one field. The first of these that any field shows is the record's fault.
@@ -54,6 +56,14 @@ def for_tables(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return records.where(~F.lower("partition_key").isin(others)) if others else records
 
 
+def deliveries(records: DataFrame) -> DataFrame:
+    """Each record once, with the number of its ``copies``.
+
+    This shuffle also spreads the costly decoding evenly, however the stream itself is split.
+    """
+    return records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
+
+
 @cache
 def _fields() -> Column:
     text = F.try_to_binary("data", F.lit("base64")).cast("string")
@@ -62,16 +72,16 @@ def _fields() -> Column:
 
 @cache
 def _findings() -> Column:
-    def fault(field: Column) -> Column:
-        text = F.col("fields")[field["name"]]
+    def fault(field: Column, text: Column) -> Column:
         return (
             F.when(text.isNull(), F.when(field["is_key"], _MISSING_KEY))
             .when(field["type"] == "string", F.when(F.length(text) > field["max_length"], _TOO_LONG))
-            .when(canonical(text, field["type"]).isNull(), _BAD_TYPE)
+            .when(is_misfit(text, field["type"]), _BAD_TYPE)
         )
 
-    faults = F.transform(declared_fields(), fault).alias("field_faults")
-    return F.when(F.col("fields").isNotNull(), F.struct(faults, typed_key(F.col("fields")).alias("key")))
+    fields = F.col("fields")
+    faults = map_declared(fields, declared_fields(), fault).alias("field_faults")
+    return F.when(fields.isNotNull(), F.struct(faults, typed_key(fields).alias("key")))
 
 
 @cache
@@ -86,6 +96,11 @@ def _verdict() -> dict[str, Column]:
     return {"reason": reason, "column_name": F.get(declared_fields(), position)["name"]}
 
 
+def decode(records: DataFrame) -> DataFrame:
+    """Add ``table_name`` and the raw ``fields``, which are null unless a known table gets one JSON object."""
+    return records.withColumn("table_name", table_name()).withColumn("fields", once(_fields()))
+
+
 def judge(records: DataFrame) -> DataFrame:
     """Decode and check every record in one pass, without a shuffle. No content can make it fail.
 
@@ -93,29 +108,42 @@ def judge(records: DataFrame) -> DataFrame:
     the ``reason`` why the record cannot be stored (null if it is valid) and the first
     ``column_name`` that shows it.
     """
-    return (
-        records.withColumn("table_name", table_name())
-        .withColumn("fields", once(_fields()))
-        .withColumn("_findings", once(_findings()))
-        .select("*", "_findings.*")
-        .drop("_findings")
-        .withColumns(_verdict())
-    )
+    found = decode(records).withColumn("_findings", once(_findings()))
+    return found.select("*", "_findings.*").drop("_findings").withColumns(_verdict())
 
 
-def valid(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull())
-
+def first_per_key(judged: DataFrame) -> DataFrame:
+    """Reduce judged ``deliveries`` to the first valid record of each table and key, and every faulty one.
 
-def dead_letters(judged: DataFrame) -> DataFrame:
-    """The faulty records, unchanged and each once, with their reason."""
-    return judged.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason", "column_name").distinct()
+    ``records`` and ``copies`` count what each row stands for. A faulty record keeps its ``data`` and
+    forms a group of its own, under its sequence number; a valid one keeps its ``fields``.
+    """
+    is_valid = F.col("reason").isNull()
+    key = F.when(is_valid, F.col("key")).otherwise(F.col("sequence_number").cast("string"))
+    record = F.struct(
+        "sequence_number",
+        "partition_key",
+        "arrived_at",
+        "column_name",
+        F.when(~is_valid, F.col("data")).alias("data"),
+        F.when(is_valid, F.col("fields")).alias("fields"),
+    )
+    groups = judged.groupBy(key.alias("key"), "table_name", "reason").agg(
+        F.min_by(record, "sequence_number").alias("first"),
+        F.count("*").alias("records"),
+        F.sum("copies").alias("copies"),
+    )
+    return groups.select("*", "first.*").drop("first")
 
 
-def first_per_key(judged: DataFrame) -> DataFrame:
-    """Of the records with one table and key, the one with the least sequence number."""
-    first = F.min_by(F.struct("sequence_number", "arrived_at", "fields"), "sequence_number")
-    return judged.groupBy(*TABLE_KEY).agg(first.alias("first")).select(*TABLE_KEY, "first.*")
+def with_outcomes(firsts: DataFrame, stored_keys: DataFrame | None) -> DataFrame:
+    """Add what a load does with each row of ``first_per_key``: faulty, already_present or inserted."""
+    outcome = F.when(F.col("reason").isNotNull(), "faulty")
+    if stored_keys is not None:
+        present = matching(stored_keys, firsts, TABLE_KEY).distinct().withColumn("_present", F.lit(True))
+        firsts = firsts.join(present, TABLE_KEY, "left")
+        outcome = outcome.when(F.col("_present"), "already_present")
+    return firsts.withColumn("outcome", outcome.otherwise("inserted")).drop("_present")
 
 
 @cache
@@ -132,34 +160,26 @@ def stored_columns(table: Table) -> list[Column]:
     return columns
 
 
-def load_counts(judged: DataFrame, admitted: DataFrame) -> DataFrame:
-    """Account for every delivered record of each table, given the records that were inserted.
+def load_counts(outcomes: DataFrame) -> DataFrame:
+    """Account for every delivered record, in one row per table and one for records of no known table.
 
     ``redelivered``, ``faulty``, ``already_present``, ``repeated`` and ``inserted`` add up to ``delivered``.
     """
-    valid_key = F.when(F.col("reason").isNull(), F.col("key")).alias("key")
-    keys = (
-        judged.groupBy(valid_key, "table_name", "sequence_number")
-        .count()
-        .groupBy(*TABLE_KEY)
-        .agg(F.sum("count").alias("delivered"), F.count("*").alias("records"))
-        .join(admitted.select(*TABLE_KEY, F.lit(True).alias("admitted")), TABLE_KEY, "left")
-    )
-    records, is_valid, is_new = F.col("records"), F.col("key").isNotNull(), F.col("admitted").isNotNull()
-    return keys.groupBy(table_or_unknown()).agg(
-        F.sum("delivered").alias("delivered"),
-        F.sum(F.col("delivered") - records).alias("redelivered"),
-        sum_or_zero(F.when(~is_valid, records)).alias("faulty"),
-        sum_or_zero(F.when(is_valid & ~is_new, records)).alias("already_present"),
-        sum_or_zero(F.when(is_new, records - 1)).alias("repeated"),
-        F.count("admitted").alias("inserted"),
+    records, outcome = F.col("records"), F.col("outcome")
+    return outcomes.groupBy(table_or_unknown()).agg(
+        F.sum("copies").alias("delivered"),
+        F.sum(F.col("copies") - records).alias("redelivered"),
+        F.count_if(outcome == "faulty").alias("faulty"),
+        sum_or_zero(F.when(outcome == "already_present", records)).alias("already_present"),
+        sum_or_zero(F.when(outcome == "inserted", records - 1)).alias("repeated"),
+        F.count_if(outcome == "inserted").alias("inserted"),
     )
 
 
-def key_violations(judged: DataFrame) -> DataFrame:
+def key_violations(records: DataFrame) -> DataFrame:
     """Per table, each key that several records have, and the records without a complete key."""
-    records = judged.where(F.col("fields").isNotNull()).select(*TABLE_KEY, "sequence_number").distinct()
-    keys = records.groupBy(*TABLE_KEY).agg(
+    readable = decode(deliveries(records)).dropna(subset=["fields"]).withColumn("key", typed_key(F.col("fields")))
+    keys = readable.groupBy(*TABLE_KEY).agg(
         F.count("*").alias("records"),
         F.min("sequence_number").alias("first_sequence_number"),
         F.max("sequence_number").alias("last_sequence_number"),

@@ -26,6 +26,7 @@ from tillflow.operators.changes import (
     with_envelope,
     with_object_texts,
 )
+from tillflow.operators.skew import matching
 
 REPLICA_SCHEMA = (
     "id string, sourcedb_binlog_gtid string, sourcedb_binlog_file string, sourcedb_binlog_pos string, "
@@ -73,7 +74,7 @@ def with_stored_versions(newest: DataFrame, replicas: DataFrame) -> DataFrame:
         F.col("cdc_operation").alias("op"),
         "content_hash",
     )
-    known = replicas.join(newest.select(*ROW_ID), ROW_ID, "left_semi").select(*ROW_ID, stored.alias("stored"))
+    known = matching(replicas, newest, ROW_ID).select(*ROW_ID, stored.alias("stored"))
     new, old = F.struct(*POSITION), F.struct(*(f"stored.{name}" for name in POSITION))
     is_copy = F.xxhash64("record_content") == F.col("stored.content_hash")
     wins = F.when(F.col("stored").isNull() | (new > old), True).when((new < old) | is_copy, False)
@@ -82,8 +83,8 @@ def with_stored_versions(newest: DataFrame, replicas: DataFrame) -> DataFrame:
 
 def break_ties(compared: DataFrame, replicas: DataFrame) -> DataFrame:
     """Settle the open comparisons by content, the last step of version order."""
-    tied = compared.where(F.col("wins").isNull()).select(*ROW_ID)
-    rivals = replicas.join(tied, ROW_ID, "left_semi").select(*ROW_ID, F.col("record_content").alias("rival"))
+    tied = compared.where(F.col("wins").isNull())
+    rivals = matching(replicas, tied, ROW_ID).select(*ROW_ID, F.col("record_content").alias("rival"))
     wins = F.coalesce("wins", F.col("record_content") > F.col("rival"))
     return compared.join(rivals, ROW_ID, "left").withColumn("wins", wins).drop("rival")
 

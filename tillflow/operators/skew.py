@@ -44,14 +44,18 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def unseen(batch: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in the far larger ``stored``.
+def matching(stored: DataFrame, batch: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of the far larger ``stored`` whose key is in ``batch``, where each key occurs once.
 
-    An anti join alone would shuffle all stored keys. This way Spark can send a small batch's keys
-    to the stored table instead, and shuffles both only when the batch is large too.
+    Spark sends the keys of a small batch to the scan of the stored table, and shuffles both sides
+    only when the batch is large too. It knows the size of a batch that has been cached.
     """
-    known = stored.select(*on).join(batch.select(*on), on, "left_semi")
-    return batch.join(known, on, "left_anti").select(*batch.columns)
+    return stored.join(batch.select(*on), on)
+
+
+def unseen(batch: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``stored``. An anti join alone would shuffle all stored keys."""
+    return batch.join(matching(stored.select(*on), batch, on), on, "left_anti").select(*batch.columns)
 
 
 @dataclass(frozen=True)
@@ -68,10 +72,6 @@ def running_sum(value: Column | str) -> Running:
     return Running(as_column(value), F.sum, lambda v, _: F.sum(v), lambda near, far: F.coalesce(near + far, near, far))
 
 
-def running_max(value: Column | str) -> Running:
-    return Running(as_column(value), F.max, lambda v, _: F.max(v), F.greatest)
-
-
 def running_min(value: Column | str) -> Running:
     return Running(as_column(value), F.min, lambda v, _: F.min(v), F.least)
 
@@ -97,7 +97,7 @@ class OrderedGroups:
 
     ``sized_by`` is a cheap stand-in with the same key columns and at least as many rows per key.
     Without it the input is materialized, so that looking for hot keys doesn't compute it twice.
-    ``last_resort`` is a wide column that only breaks ties, and is left out of the range boundaries.
+    ``last_resort`` is a wide column that serves only to break ties. Slices shed it once they are sorted.
     """
 
     def __init__(
@@ -122,12 +122,13 @@ class OrderedGroups:
         self.rows = rows.withColumns({"_slice": F.lit(_WHOLE), "_position": F.lit(0).cast("bigint")})
         if hot:
             is_hot = fingerprint.isin(*hot)
-            slices = min(_MAX_SLICES, math.ceil(sum(hot.values()) / limit))
-            ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *self._sort(forward=True)[: len(order)])
+            count = min(_MAX_SLICES, math.ceil(sum(hot.values()) / limit))
+            ranges = rows.where(is_hot).repartitionByRange(count, *keys, *self._sort(forward=True)[: len(order)])
             numbered = ranges.sortWithinPartitions(*keys, *self._sort(forward=True)).withColumns(
                 {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
             )
-            self.rows = self.rows.where(~is_hot).unionByName(materialize(numbered))
+            slices = materialize(numbered.drop(last_resort) if last_resort else numbered)
+            self.rows = self.rows.where(~is_hot).unionByName(slices, allowMissingColumns=True)
 
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add a column for each aggregate, over the earlier rows of the group."""

@@ -12,9 +12,9 @@ from tillflow.functions.clock import instant
 from tillflow.functions.raw_fields import row_key
 from tillflow.operators import csv_exports
 from tillflow.operators.json_arrays import read_array_files
-from tillflow.operators.records import RECORD_COLUMNS
+from tillflow.operators.records import RECORD_COLUMNS, deliveries, judge
 from tillflow.operators.skew import unseen
-from tillflow.plans.ingest import load_records
+from tillflow.plans.ingest import load_judged
 from tillflow.session import materialize
 from tillflow.sources.lake import Lake
 
@@ -51,7 +51,7 @@ def json_root(lake: Lake) -> str:
 
 def read_json_datasets(lake: Lake, lines: DataFrame, table: Table) -> DataFrame:
     """The typed rows of the files named ``<table>.json``. Those that cannot be read are reported in the lake."""
-    files = read_array_files(lines.where(csv_exports.file_name() == f"{table.name}.json"), table)
+    files = read_array_files(csv_exports.files_named(lines, f"{table.name}.json"), table)
     with lake.transaction() as transaction:
         transaction.replace(UNREADABLE_FILES, files.unreadable)
     return files.rows
@@ -73,17 +73,18 @@ def load_exports(lake: Lake, lines: DataFrame, clock: datetime) -> None:
 
         published = csv_exports.as_stream_records(data, last_number).withColumn("arrived_at", instant(clock))
         transaction.append(PUBLISHED_LINES, published.select(*RECORD_COLUMNS, *_LINE))
-        load = load_records(transaction, transaction.read(PUBLISHED_LINES).where(F.col("sequence_number") > last_number))
+        records = transaction.read(PUBLISHED_LINES).where(F.col("sequence_number") > last_number)
+        judged = transaction.cache(judge(deliveries(records)))
+        loaded = load_judged(transaction, judged).select("sequence_number", F.lit("loaded").alias("loaded"))
 
-        loaded = load.admitted.select("sequence_number", F.lit("loaded").alias("loaded"))
-        records = load.judged.join(loaded, "sequence_number", "left").select(
+        traced = judged.join(loaded, "sequence_number", "left").select(
             *_LINE,
             "table_name",
             F.coalesce("reason", "loaded", F.lit("duplicate")).alias("outcome"),
             F.when(F.col("reason").isNull(), row_key("key")).alias("row_key"),
         )
-        broken = data.where(F.col("values").isNull()).select(*_LINE, "table_name", F.lit("broken_line").alias("outcome"))
-        trace = records.unionByName(broken, allowMissingColumns=True)
+        broken = data.where(F.col("values").isNull()).withColumn("outcome", F.lit("broken_line"))
+        trace = traced.unionByName(broken.select(*_LINE, "table_name", "outcome"), allowMissingColumns=True)
         transaction.append(LINE_TRACE, trace)
-        rejected = trace.where(F.col("row_key").isNull()).select(*_LINE, F.col("outcome").alias("reason"))
-        transaction.append(REJECTED_LINES, rejected.join(data.select(*_LINE, "line"), _LINE))
+        faulty = judged.dropna(subset=["reason"]).select(*_LINE, "reason").join(data.select(*_LINE, "line"), _LINE)
+        transaction.append(REJECTED_LINES, faulty.union(broken.select(*_LINE, "outcome", "line")))

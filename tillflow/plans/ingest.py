@@ -6,21 +6,21 @@ load can be repeated, and no record is lost: what cannot be stored goes to the d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import STREAM_RECORDS_SCHEMA, TABLES, Table
+from tillflow.catalog import STREAM_RECORDS_SCHEMA, TABLES, Table, table_named
 from tillflow.functions.clock import instant
 from tillflow.functions.raw_fields import row_key, stored_key
 from tillflow.operators import records as stream
-from tillflow.operators.records import RECORD_COLUMNS, TABLE_KEY
+from tillflow.operators.records import DEAD_LETTER_COLUMNS, RECORD_COLUMNS
 from tillflow.operators.skew import union_all, unseen
 from tillflow.operators.strict_batches import batch_verdicts, cut_into_batches
 from tillflow.sources.folders import Folders
+from tillflow.sources.inline import inline_rows
 from tillflow.sources.lake import Lake, Snapshot, Transaction
 from tillflow.sources.shop import Shop
 
@@ -29,15 +29,10 @@ LOAD_LOG = "load_log"
 STRICT_BATCHES = "strict_batches"
 REPLAY_LOG = "replay_log"
 
-_REPLAY_LOG_SCHEMA = "sequence_number bigint, outcome string, table_name string, row_key string, repaired_columns string"
-
-
-@dataclass(frozen=True)
-class Load:
-    """All records of a load with their faults, and those that it inserted."""
-
-    judged: DataFrame
-    admitted: DataFrame
+_LOAD_LOG_SCHEMA = (
+    "version bigint, batch_id bigint, table_name string, delivered bigint, redelivered bigint, faulty bigint, "
+    "already_present bigint, repeated bigint, inserted bigint"
+)
 
 
 def publish_tables(shop: Shop, location: str, clock: datetime, tables: Sequence[Table] = TABLES) -> None:
@@ -48,7 +43,8 @@ def publish_tables(shop: Shop, location: str, clock: datetime, tables: Sequence[
         first = published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).head()[0]
     records = union_all(stream.encode_rows(table, shop.table(table)) for table in tables)
     # Nothing is shuffled, so a task that is run again numbers its rows as before.
-    numbered = records.withColumns({"sequence_number": F.monotonically_increasing_id() + first, "arrived_at": instant(clock)})
+    number = F.monotonically_increasing_id() + first
+    numbered = records.withColumns({"sequence_number": number, "arrived_at": instant(clock)})
     numbered.select(*RECORD_COLUMNS, "row_key").write.mode("append").parquet(location)
 
 
@@ -82,44 +78,57 @@ def _stored_keys(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame | Non
     return union_all(keys) if keys else None
 
 
-def _new_rows(transaction: Transaction, judged: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The first record of each key that the tables lack, cached for the writes that follow."""
-    firsts = stream.first_per_key(judged)
-    stored = _stored_keys(transaction, tables)
-    return transaction.cache(firsts if stored is None else unseen(firsts, stored, TABLE_KEY))
+def _decide(transaction: Transaction, judged: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The first record of each key and the faulty ones, with their ``outcome``, cached for the writes."""
+    firsts, stored = stream.first_per_key(judged), _stored_keys(transaction, tables)
+    if stored is not None:
+        firsts = transaction.cache_now(firsts)
+    return transaction.cache(stream.with_outcomes(firsts, stored))
 
 
-def _insert(transaction: Transaction, admitted: DataFrame, tables: Sequence[Table]) -> None:
-    filled = {row.table_name for row in admitted.select("table_name").distinct().collect()}
-    create_tables(transaction, tables)
-    for table in tables:
-        if table.name in filled:
-            rows = admitted.where(F.col("table_name") == table.name)
-            transaction.append(table.stored_name, rows.select(*stream.stored_columns(table), "sequence_number"))
+def _insert(transaction: Transaction, admitted: DataFrame, table_names: Collection[str] | None = None) -> None:
+    """Append records to their tables. Without ``table_names``, a job finds out which tables get any."""
+    if table_names is None:
+        table_names = [row.table_name for row in admitted.select("table_name").distinct().collect()]
+    for table in map(table_named, table_names):
+        rows = admitted.where(F.col("table_name") == table.name)
+        transaction.append(table.stored_name, rows.select(*stream.stored_columns(table), "sequence_number"))
 
 
-def _keep_dead_letters(transaction: Transaction, letters: DataFrame) -> None:
+def _keep_dead_letters(transaction: Transaction, faulty: DataFrame) -> None:
+    letters = faulty.select(*DEAD_LETTER_COLUMNS)
     if transaction.before.has_rows(DEAD_LETTERS):
         letters = unseen(letters, transaction.before.read(DEAD_LETTERS), ["sequence_number"])
     transaction.append(DEAD_LETTERS, letters)
 
 
+def load_judged(
+    transaction: Transaction, judged: DataFrame, tables: Sequence[Table] = TABLES, batch_id: int | None = None
+) -> DataFrame:
+    """Like ``load_records``, for deliveries that have been judged already. Returns the inserted records."""
+    create_tables(transaction, tables)
+    outcomes = _decide(transaction, judged, tables)
+    admitted = outcomes.where(F.col("outcome") == "inserted")
+    per_table = stream.load_counts(outcomes).collect()
+
+    _insert(transaction, admitted, [counts.table_name for counts in per_table if counts.inserted])
+    if any(counts.faulty for counts in per_table):
+        _keep_dead_letters(transaction, outcomes.where(F.col("outcome") == "faulty"))
+    log = [{"version": transaction.version, "batch_id": batch_id, **counts.asDict()} for counts in per_table]
+    transaction.append(LOAD_LOG, inline_rows(transaction.spark, log, _LOAD_LOG_SCHEMA))
+    return admitted
+
+
 def load_records(
     transaction: Transaction, records: DataFrame, tables: Sequence[Table] = TABLES, batch_id: int | None = None
-) -> Load:
+) -> None:
     """Insert the valid records with new keys, keep the faulty ones, and log the counts per table."""
-    judged = transaction.cache(stream.judge(stream.for_tables(records, tables)))
-    # With the batch cached, its size is known when the joins with the stored tables are planned.
-    judged.count()
-    admitted = _new_rows(transaction, stream.valid(judged), tables)
-    _keep_dead_letters(transaction, stream.dead_letters(judged))
-    _insert(transaction, admitted, tables)
-    load = F.lit(transaction.version).cast("bigint").alias("version"), F.lit(batch_id).cast("bigint").alias("batch_id")
-    transaction.append(LOAD_LOG, stream.load_counts(judged, admitted).select(*load, "*"))
-    return Load(judged, admitted)
-
-
-def append_records(lake: Lake, records: DataFrame, tables: Sequence[Table] = TABLES, start_from: Shop | None = None) -> None:
+    load_judged(transaction, stream.judge(stream.deliveries(stream.for_tables(records, tables))), tables, batch_id)
+
+
+def append_records(
+    lake: Lake, records: DataFrame, tables: Sequence[Table] = TABLES, start_from: Shop | None = None
+) -> None:
     """Load ``records`` in one commit. Tables that the lake lacks start empty, or as those of ``start_from``."""
     with lake.transaction() as transaction:
         if start_from:
@@ -156,18 +165,20 @@ def load_strictly(lake: Lake, records: DataFrame, window_seconds: int = 10, batc
     Its records become dead letters. Records that an earlier load has dealt with are left out.
     """
     with lake.transaction() as transaction:
+        create_tables(transaction)
         handled = [read_table(transaction, table) for table in TABLES if transaction.has_rows(table.stored_name)]
         handled += [transaction.read(DEAD_LETTERS)] if transaction.has_rows(DEAD_LETTERS) else []
         if handled:
-            records = unseen(records, union_all(rows.select("sequence_number") for rows in handled), ["sequence_number"])
+            numbers = union_all(rows.select("sequence_number") for rows in handled)
+            records = unseen(transaction.cache_now(records.distinct()), numbers, ["sequence_number"])
         judged = transaction.cache(stream.judge(cut_into_batches(records, window_seconds, batch_size)))
-        batches = transaction.cache(batch_verdicts(judged, _stored_keys(transaction, TABLES)))
+        batches = transaction.cache_now(batch_verdicts(judged, _stored_keys(transaction, TABLES)))
         transaction.append(STRICT_BATCHES, batches.drop("batch"))
 
         rolled_back = batches.where(F.col("state") != "committed").select("batch", "state")
         reason = F.coalesce("reason", F.concat(F.lit("batch_"), "state"))
-        _keep_dead_letters(transaction, stream.dead_letters(judged.join(rolled_back, "batch").withColumn("reason", reason)))
-        _insert(transaction, transaction.cache(judged.join(rolled_back, "batch", "left_anti")), TABLES)
+        _keep_dead_letters(transaction, judged.join(rolled_back, "batch").withColumn("reason", reason))
+        _insert(transaction, transaction.cache(judged.join(rolled_back, "batch", "left_anti")))
 
 
 def replay_dead_letters(lake: Lake) -> None:
@@ -178,13 +189,14 @@ def replay_dead_letters(lake: Lake) -> None:
     """
     with lake.transaction() as transaction:
         create_tables(transaction)
-        transaction.create(REPLAY_LOG, _REPLAY_LOG_SCHEMA)
-        letters = transaction.read(DEAD_LETTERS).join(transaction.read(REPLAY_LOG), "sequence_number", "left_anti")
-        repaired = transaction.cache(stream.repair(stream.judge(letters.select(*RECORD_COLUMNS))))
-        repaired.count()
+        letters = transaction.read(DEAD_LETTERS).select(*RECORD_COLUMNS, F.lit(1).alias("copies"))
+        if transaction.has_rows(REPLAY_LOG):
+            letters = letters.join(transaction.read(REPLAY_LOG), "sequence_number", "left_anti")
+        repaired = transaction.cache(stream.repair(stream.judge(letters)))
         saved = F.col("repaired_columns").isNotNull()
-        admitted = _new_rows(transaction, repaired.where(saved), TABLES)
-        _insert(transaction, admitted, TABLES)
+        mended = repaired.where(saved).withColumn("reason", F.lit(None).cast("string"))
+        admitted = _decide(transaction, mended, TABLES).where(F.col("outcome") == "inserted")
+        _insert(transaction, admitted)
 
         loaded = admitted.select("sequence_number", F.lit("loaded").alias("loaded"))
         outcomes = repaired.join(loaded, "sequence_number", "left").select(

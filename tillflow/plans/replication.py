@@ -14,7 +14,7 @@ from tillflow.functions.clock import instant
 from tillflow.functions.expressions import translate
 from tillflow.operators import changes, history, replica
 from tillflow.operators.changes import MESSAGE_ID
-from tillflow.operators.skew import union_all, unseen
+from tillflow.operators.skew import matching, union_all, unseen
 from tillflow.sources.lake import DELETED, Lake, Routed, Snapshot, Transaction
 
 QUARANTINE = "change_quarantine"
@@ -177,10 +177,9 @@ def catch_up_table(transaction: Transaction, log: DataFrame, table: Table, expor
     The outcome depends on the newest change alone, so applying the log again changes nothing.
     """
     key, stored = list(table.key), transaction.read(table.stored_name)
-    newest = transaction.cache(history.newest_since(log, table, exported_at))
-    newest.count()
+    newest = transaction.cache_now(history.newest_since(log, table, exported_at))
     earlier = F.col("origin") if "origin" in stored.columns else F.lit(None)
-    known = stored.join(newest, key, "left_semi").select(*key, F.coalesce(earlier, F.lit("updated")).alias("origin"))
+    known = matching(stored, newest, key).select(*key, F.coalesce(earlier, F.lit("updated")).alias("origin"))
     rows = newest.join(known, key, "left").select(
         *table.columns, F.coalesce("origin", F.lit("inserted")).alias("origin"), changes.is_delete().alias(DELETED)
     )

@@ -49,18 +49,25 @@ def fields_of(table: Table, added: Sequence[NewColumn]) -> list[Field]:
     return [*table.fields, *(column.field for column in added if column.table_name == table.name)]
 
 
-def store_typed(transaction: Transaction, merge: Merge, table: Table, fields: Sequence[Field]) -> None:
-    """Apply a merge to the typed table. Rows written before a column existed read as null in it."""
+def applied_images(transaction: Transaction, merge: Merge) -> DataFrame:
+    """The changes that a merge applied, with the raw fields ``after`` them. All typed tables share this one parse."""
+    images = with_image_fields(merge.compared.where("wins"), "after")
+    return transaction.cache(images.select("table_name", "id", "op", "ts_ms", "after"))
+
+
+def store_typed(transaction: Transaction, images: DataFrame, table: Table, fields: Sequence[Field]) -> None:
+    """Apply ``applied_images`` to a typed table. Rows written before a column existed read as null in it."""
+    own = images.where(F.col("table_name") == table.name)
+    rows = own.select("id", *typed_columns("after", fields), is_delete().alias(DELETED))
+    transaction.upsert(typed_name(table), rows, ["id"])
+
+
+def create_typed(transaction: Transaction, table: Table, fields: Sequence[Field]) -> None:
     transaction.create(typed_name(table), ", ".join(["id string", *(f"{one.name} {one.type}" for one in fields)]))
-    if table in merge.tables:
-        changes = with_image_fields(merge.winners(table), "after")
-        rows = changes.select("id", *typed_columns("after", fields), is_delete().alias(DELETED))
-        transaction.upsert(typed_name(table), rows, ["id"])
 
 
-def _discover(merge: Merge, known: Sequence[NewColumn]) -> list[NewColumn]:
-    """The known new columns, with what this merge shows of them, and those that it brings."""
-    images = with_image_fields(merge.compared.where(F.col("wins") & ~is_delete()), "after")
+def _discover(images: DataFrame, known: Sequence[NewColumn]) -> list[NewColumn]:
+    """The known new columns, with what these images show of them, and those that they bring."""
     fields = images.select("table_name", "ts_ms", F.explode("after").alias("name", "text")).dropna(subset=["text"])
     undeclared = fields.where(declared_type(F.col("name")).isNull() & F.col("name").rlike(_COLUMN_NAME))
     fitting = F.array(*(F.when(F.bool_and(fits(F.col("text"), name)), name) for name in INFERRED_TYPES))
@@ -85,15 +92,17 @@ def evolve(transaction: Transaction, merge: Merge) -> None:
     Adding a column rewrites nothing. Only if a value no longer fits a new column's type is the
     table rebuilt, from the payloads in its replica, with the next wider type.
     """
+    images = applied_images(transaction, merge)
     before = new_columns(transaction)
-    after = _discover(merge, before)
+    after = _discover(images.where(~is_delete()), before)
     transaction.marks[_NEW_COLUMNS] = [asdict(column) for column in after]
     for table in TABLES:
         fields = fields_of(table, after)
-        if set(fields_of(table, before)) <= set(fields):
-            store_typed(transaction, merge, table, fields)
-        else:
+        create_typed(transaction, table, fields)
+        if not set(fields_of(table, before)) <= set(fields):
             transaction.replace(typed_name(table), typed_view(read_replicas(transaction, [table]), fields))
+        elif table in merge.tables:
+            store_typed(transaction, images, table, fields)
 
 
 def merge_and_evolve(lake: Lake, log: DataFrame, clock: datetime) -> None:

@@ -51,7 +51,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and the incomplete keys among the incoming records."""
-    return records.key_violations(records.judge(Shop(spark, data_dir).records))
+    return records.key_violations(Shop(spark, data_dir).records)
 
 
 def check_payments_against_items(spark: SparkSession, data_dir: str) -> DataFrame:

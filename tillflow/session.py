@@ -22,18 +22,26 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One JSON member of the wrong type must not hide the members beside it.
     "spark.sql.json.enablePartialResults": "true",
+    # A record that names a field twice must not stop a job.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Unlike the legacy type, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# What merely suits the jobs. These take effect only in a new session.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch runs the same plans. With these two, their generated code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillflow").config("spark.ui.enabled", "false")
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return tune(builder.config(map=settings or {}).getOrCreate())
+    builder = SparkSession.builder.appName("tillflow").config(map=STARTUP_SETTINGS | (settings or {}))
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -136,6 +136,11 @@ class Transaction(Snapshot):
         self._cached.append(rows.persist())
         return rows
 
+    def cache_now(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` at once, so that the joins planned afterwards know their true size."""
+        self.cache(rows).select().write.format("noop").mode("append").save()
+        return rows
+
     def new_folder(self, name: str) -> str:
         return f"{self._lake.root}/data/{name}-{self.version:08d}-{uuid.uuid4().hex[:12]}"
 

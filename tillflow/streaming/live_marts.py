@@ -22,7 +22,7 @@ from tillflow.operators.marts import DELIVERED_AT
 from tillflow.operators.reports import PROMISED_AT
 from tillflow.operators.skew import union_all
 from tillflow.plans.replication import Merge
-from tillflow.plans.typed_replicas import store_typed, typed_name
+from tillflow.plans.typed_replicas import create_typed, store_typed, typed_name
 from tillflow.sources.lake import DELETED, Lake, Snapshot, Transaction
 from tillflow.streaming import totals
 from tillflow.streaming.replication import EVERY_MINUTE, start_replication
@@ -59,6 +59,10 @@ def _touched_orders(merge: Merge, before: Tables, after: Tables) -> DataFrame:
     return union_all(rows.select("order_id") for rows in changed.values()).distinct()
 
 
+def _of_orders(rows: Tables, order_ids: DataFrame) -> Tables:
+    return {**rows, **{table: rows[table].join(order_ids, "order_id", "left_semi") for table in (ORDERS, PAYMENTS)}}
+
+
 def _follow(
     transaction: Transaction,
     merge: Merge,
@@ -69,7 +73,10 @@ def _follow(
 ) -> None:
     """Keep ``sums``, which must add up over disjoint sets of order ids and count its ``orders``."""
     for table in tables:
-        store_typed(transaction, merge, table, [field for field in table.fields if field.name in _USED[table]])
+        fields = [field for field in table.fields if field.name in _USED[table]]
+        create_typed(transaction, table, fields)
+        if table in merge.tables:
+            store_typed(transaction, with_image_fields(merge.winners(table), "after"), table, fields)
     after = {table: transaction.read(typed_name(table)) for table in tables}
     if not transaction.before.has_rows(name):
         totals.add(transaction, name, sums(after), [group], count="orders")
@@ -78,11 +85,8 @@ def _follow(
     before = {table: transaction.before.read(typed_name(table)) for table in tables}
     touched = transaction.cache(_touched_orders(merge, before, after))
     if touched.count():
-        old, new = (
-            sums({**side, **{table: side[table].join(touched, "order_id", "left_semi") for table in (ORDERS, PAYMENTS)}})
-            for side in (before, after)
-        )
-        taken_back = old.select(group, *((-F.col(column)).alias(column) for column in old.columns if column != group))
+        old, new = (sums(_of_orders(side, touched)) for side in (before, after))
+        taken_back = old.withColumns({column: -F.col(column) for column in old.columns if column != group})
         totals.add(transaction, name, new.unionByName(taken_back), [group], count="orders")
 
 

@@ -18,7 +18,7 @@ from tillflow.functions.clock import utc_date
 from tillflow.functions.money import exact_sum, to_cents
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators import records
-from tillflow.operators.skew import unseen
+from tillflow.operators.skew import matching, unseen
 from tillflow.plans.ingest import create_tables, load_records
 from tillflow.sources.lake import Lake, Snapshot, Transaction
 from tillflow.streaming import runner, totals
@@ -37,7 +37,9 @@ _MATCHES_SCHEMA = (
 _UNITS_SCHEMA = "arrival_date date, product_category_name string, units bigint, value decimal(38,10)"
 
 
-def start_ingest(stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES) -> StreamingQuery:
+def start_ingest(
+    stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES
+) -> StreamingQuery:
     """Split the stream into the typed tables and the dead letters. A batch reaches all of them or none."""
     with lake.transaction() as transaction:
         create_tables(transaction, tables)
@@ -50,10 +52,9 @@ def start_throughput(
     """Count records, redeliveries and faults per table in sliding windows of arrival time."""
 
     def count(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        flagged = records.judge(batch).groupBy(
-            "sequence_number", "arrived_at", records.table_or_unknown(), F.col("reason").isNotNull().alias("is_faulty")
-        )
-        delivered = transaction.cache(flagged.count())
+        judged = records.judge(records.deliveries(batch)).withColumn("is_faulty", F.col("reason").isNotNull())
+        columns = ["sequence_number", "arrived_at", records.table_or_unknown(), "is_faulty", "copies"]
+        delivered = transaction.cache(judged.select(*columns))
         first, last = delivered.agg(F.min("sequence_number"), F.max("sequence_number")).head()
         transaction.create(_SEEN_RECORDS, "sequence_number bigint")
         # Numbers grow with time, so this range skips all but the last few files.
@@ -63,7 +64,7 @@ def start_throughput(
         windows = marked.groupBy(F.window("arrived_at", length, slide)["start"].alias("window_start"), "table_name")
         counts = windows.agg(
             F.count_if(is_new).alias("records"),
-            (F.sum("count") - F.count_if(is_new)).alias("redeliveries"),
+            (F.sum("copies") - F.count_if(is_new)).alias("redeliveries"),
             F.count_if(is_new & F.col("is_faulty")).alias("faulty"),
         )
         totals.add(transaction, THROUGHPUT, counts, ["window_start", "table_name"])
@@ -77,21 +78,24 @@ def throughput(snapshot: Snapshot) -> DataFrame:
     return totals.read(snapshot, THROUGHPUT)
 
 
-def _first_arrivals(transaction: Transaction, judged: DataFrame, table: Table, kept: Sequence[str]) -> DataFrame:
-    """The batch's typed rows of ``table`` whose keys never came before. Their ``kept`` columns are remembered."""
-    name = f"first_{table.name}"
-    firsts = records.first_per_key(records.valid(judged).where(F.col("table_name") == table.name))
-    rows = firsts.select(*typed_columns("fields", table.fields), "arrived_at")
-    if transaction.before.has_rows(name):
-        rows = unseen(rows, transaction.before.read(name), list(table.key))
-    rows = transaction.cache(rows)
-    rows.count()
-    transaction.append(name, rows.select(*table.key, *kept))
+def _valid_firsts(transaction: Transaction, batch: DataFrame, *tables: Table) -> DataFrame:
+    """For these tables, the batch's first valid record of each key."""
+    wanted = batch.where(records.table_name().isin([table.name for table in tables]))
+    valid = records.judge(records.deliveries(wanted)).where(F.col("reason").isNull())
+    return transaction.cache_now(records.first_per_key(valid).select("table_name", "fields", "arrived_at"))
+
+
+def _first_arrivals(transaction: Transaction, firsts: DataFrame, table: Table, kept: Sequence[str]) -> DataFrame:
+    """The typed rows of ``table`` whose keys never came before. Their ``kept`` columns are remembered."""
+    rows = firsts.where(F.col("table_name") == table.name).select(*typed_columns("fields", table.fields), "arrived_at")
+    if transaction.before.has_rows(_remembered(table)):
+        rows = transaction.cache_now(unseen(rows, transaction.before.read(_remembered(table)), list(table.key)))
+    transaction.append(_remembered(table), rows.select(*table.key, *kept))
     return rows
 
 
-def _judged(batch: DataFrame, *tables: Table) -> DataFrame:
-    return records.judge(batch.where(records.table_name().isin([table.name for table in tables])))
+def _remembered(table: Table) -> str:
+    return f"first_{table.name}"
 
 
 def start_payment_matching(
@@ -103,20 +107,28 @@ def start_payment_matching(
         paired = orders.select("order_id", F.col("arrived_at").alias("order_arrived_at")).join(payments, "order_id")
         apart = F.abs(F.unix_micros("arrived_at") - F.unix_micros("order_arrived_at"))
         return paired.where(apart <= within // timedelta(microseconds=1)).select(
-            "order_id", "payment_sequential", "order_arrived_at", "payment_value", F.col("arrived_at").alias("payment_arrived_at")
+            "order_id",
+            "payment_sequential",
+            "order_arrived_at",
+            "payment_value",
+            F.col("arrived_at").alias("payment_arrived_at"),
         )
 
     def match(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        orders = _first_arrivals(transaction, _judged(batch, ORDERS), ORDERS, ["arrived_at"])
-        payments = _first_arrivals(transaction, _judged(batch, PAYMENTS), PAYMENTS, ["payment_value", "arrived_at"])
-        matches, before = pairs(orders, payments), transaction.before
-        if before.has_rows("first_orders"):
-            matches = matches.union(pairs(before.read("first_orders"), payments))
-            matches = matches.union(pairs(orders, before.read("first_payments")))
+        firsts, before = _valid_firsts(transaction, batch, ORDERS, PAYMENTS), transaction.before
+        orders = _first_arrivals(transaction, firsts, ORDERS, ["arrived_at"])
+        payments = _first_arrivals(transaction, firsts, PAYMENTS, ["payment_value", "arrived_at"])
+        matches = pairs(orders, payments)
+        if before.has_rows(_remembered(ORDERS)):
+            # Files are written in order of arrival, so this bound skips all but the last few.
+            earliest = firsts.agg(F.unix_micros(F.min("arrived_at"))).head()[0]
+            in_reach = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")) - F.lit(within)
+            matches = matches.union(pairs(before.read(_remembered(ORDERS)).where(in_reach), payments))
+            matches = matches.union(pairs(orders, before.read(_remembered(PAYMENTS)).where(in_reach)))
         transaction.append(MATCHES, matches)
 
     with lake.transaction() as transaction:
-        transaction.create("first_orders", "order_id string, arrived_at timestamp")
+        transaction.create(_remembered(ORDERS), "order_id string, arrived_at timestamp")
         transaction.create(MATCHES, _MATCHES_SCHEMA)
     return runner.start("payment_matching", stream, lake, match, pace)
 
@@ -124,7 +136,7 @@ def start_payment_matching(
 def orders_with_payments(snapshot: Snapshot) -> DataFrame:
     """All matches so far, and a row without payment for each order that has none yet."""
     matches = snapshot.read(MATCHES)
-    orders = snapshot.read("first_orders").withColumnRenamed("arrived_at", "order_arrived_at")
+    orders = snapshot.read(_remembered(ORDERS)).withColumnRenamed("arrived_at", "order_arrived_at")
     unpaid = orders.join(matches.select("order_id").distinct(), "order_id", "left_anti")
     return matches.unionByName(unpaid, allowMissingColumns=True)
 
@@ -133,13 +145,14 @@ def start_category_units(stream: DataFrame, products: DataFrame, lake: Lake, pac
     """Keep the units and sales value of streamed items per day of arrival and category."""
 
     def count(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        items = _first_arrivals(transaction, _judged(batch, ITEMS), ITEMS, [])
+        items = _first_arrivals(transaction, _valid_firsts(transaction, batch, ITEMS), ITEMS, [])
         sold = items.groupBy("product_id", utc_date("arrived_at").alias("arrival_date")).agg(
             F.count("*").alias("units"), exact_sum("price").alias("value")
         )
         group = ["arrival_date", "product_category_name"]
-        known = products.select("product_id", "product_category_name").join(items, "product_id", "left_semi")
-        totals.add(transaction, CATEGORY_UNITS, sold.join(known, "product_id", "left").select(*group, "units", "value"), group)
+        known = matching(products, items.select("product_id").distinct(), ["product_id"])
+        differences = sold.join(known, "product_id", "left").select(*group, "units", "value")
+        totals.add(transaction, CATEGORY_UNITS, differences, group)
 
     totals.declare(lake, CATEGORY_UNITS, _UNITS_SCHEMA)
     return runner.start("category_units", stream, lake, count, pace)

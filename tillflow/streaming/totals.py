@@ -19,7 +19,9 @@ def declare(lake: Lake, name: str, schema: str) -> None:
         transaction.create(name, schema)
 
 
-def add(transaction: Transaction, name: str, differences: DataFrame, group: Sequence[str], count: str | None = None) -> None:
+def add(
+    transaction: Transaction, name: str, differences: DataFrame, group: Sequence[str], count: str | None = None
+) -> None:
     """Add ``differences`` to the sums of their groups, and write only these groups.
 
     A group whose ``count`` column falls to zero disappears.
@@ -27,8 +29,7 @@ def add(transaction: Transaction, name: str, differences: DataFrame, group: Sequ
     sums = [column for column in differences.columns if column not in group]
     rows = differences.withColumn(_GROUP, F.struct(*group))
     if transaction.before.has_rows(name):
-        rows = transaction.cache(rows)
-        rows.count()
+        rows = transaction.cache_now(rows)
         rows = rows.unionByName(transaction.before.read(name).join(rows, _GROUP, "left_semi"))
     updated = rows.groupBy(_GROUP).agg(*(F.sum(column).alias(column) for column in sums))
     gone = F.col(count) == 0 if count else F.lit(False)
