@@ -9,7 +9,8 @@ from itertools import groupby, pairwise
 
 from tests.brute_force import values as v
 from tests.support import utc
-from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table
+from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table, table_named
+from tillflow.queries.quality import FOREIGN_KEYS
 
 _BY_TOPIC = {table.topic: table for table in TABLES}
 _JUNE, _EXPORT = v.millis(utc(2024, 6, 1)), v.millis(utc(2024, 7, 2))
@@ -256,6 +257,24 @@ def replication_lag_by_day(data):
         yield *group, len(lags), p50, p95, lags[-1], sum(lag > 300_000 for lag in lags), sum(row[3] for row in rows)
 
 
+def change_capture_outages(data):
+    delayed = [change for change in _changes(data) if change.source_ts and change.ts - change.source_ts > 300_000]
+    for table, changes in v.grouped(delayed, lambda change: change.table.name).items():
+        outages = []
+        for change in sorted(changes, key=lambda change: change.source_ts):
+            overlaps = outages and change.source_ts <= outages[-1][1]
+            start, end, count = outages.pop() if overlaps else (change.source_ts, change.ts, 0)
+            outages.append((start, max(end, change.ts), count + 1))
+        yield from ((table, v.from_millis(start), v.from_millis(end), count) for start, end, count in outages)
+
+
+def check_replica_references(data):
+    for child, column, parent in FOREIGN_KEYS:
+        known = {row[column] for row in _replica(data, table_named(parent))} | {None}
+        counts = Counter(row[column] for row in _replica(data, table_named(child)) if row[column] not in known)
+        yield from ((child, column, value, count) for value, count in counts.items())
+
+
 def order_status_transitions(data):
     moves = []
     for (_, row_id), history in _by_id(change for change in _changes(data, ORDERS) if change.op != "d").items():

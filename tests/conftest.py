@@ -6,24 +6,25 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import Dataset, setting
+from tests.support import Dataset, setting, write_tables
 from tillflow import Lake, build_session
 from tillflow.operators.skew import GROUP_ROWS
 
-AWKWARD = "awkward"
+AWKWARD, EMPTY = "awkward", "empty"
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
         default=f"sf0.01,{AWKWARD}",
-        help=f"what the results are checked on: folders of TEST_DATA_DIR, or {AWKWARD} with an optional seed",
+        help=f"what results are checked on: folders of TEST_DATA_DIR, {EMPTY}, or {AWKWARD} with an optional seed",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","), indirect=True)
+        names = metafunc.config.getoption("datasets").split(",")
+        metafunc.parametrize("dataset", names, indirect=True, scope="module")
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,8 @@ def open_dataset(tmp_path_factory):
             if name.startswith(AWKWARD):
                 folder = tmp_path_factory.mktemp(name)
                 awkward_shop.write(folder, seed=int(name.removeprefix(AWKWARD) or 0))
+            elif name == EMPTY:
+                folder = write_tables(tmp_path_factory.mktemp(name), {})
             else:
                 folder = Path(os.environ["TEST_DATA_DIR"]) / name
             opened[name] = Dataset(folder)
@@ -56,18 +59,25 @@ def open_dataset(tmp_path_factory):
     return open_one
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def dataset(request, spark, open_dataset):
     """Each dataset in turn. In the awkward one, groups of a few dozen rows already count as hot."""
     with setting(spark, GROUP_ROWS, "25" if request.param.startswith(AWKWARD) else None):
         yield open_dataset(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def awkward(open_dataset):
     return open_dataset(AWKWARD)
 
 
+@pytest.fixture
+def small_groups(spark):
+    """Makes a handful of rows with one key count as a hot group."""
+    with setting(spark, GROUP_ROWS, "10"):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import math
+import os
+import zlib
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -57,6 +60,36 @@ def write_tables(folder: Path, tables: dict[str, Sequence[dict]]) -> Path:
     return folder
 
 
+def add_file(folder: Path, feed: str, rows: Sequence[dict]) -> None:
+    """Let more rows of a feed arrive in a data folder, as one new file."""
+    files = folder / f"{feed}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    number = len(list(files.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[feed], rows), files / f"{number}.parquet")
+    # A stream takes files in the order of their modification times.
+    os.utime(files / f"{number}.parquet", (1_700_000_000 + number,) * 2)
+
+
+def in_parts(rows: Sequence[dict], count: int) -> list[Sequence[dict]]:
+    size = math.ceil(len(rows) / count)
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def record(number: int, table: str, fields: dict | str, at: datetime = utc(2024, 6, 1)) -> dict:
+    """A row of the record stream."""
+    text = fields if isinstance(fields, str) else json.dumps(fields)
+    data = base64.b64encode(text.encode()).decode()
+    return {"sequence_number": number, "partition_key": table, "arrived_at": at, "data": data}
+
+
+def change(table: catalog.Table, op: str, ts_ms: int, row: dict, pos: int = 0) -> dict:
+    """A row of the change log. Equal changes are the same message."""
+    envelope = {"after": None if op == "d" else row, "source": {"file": "log.1", "pos": pos}, "op": op, "ts_ms": ts_ms}
+    key, content = json.dumps({name: row[name] for name in table.key}), json.dumps(envelope)
+    place = {"topic": table.topic, "topic_partition": 0, "topic_offset": zlib.crc32((key + content).encode())}
+    return {"record_key": key, **place, "arrived_at": utc(2024, 6, 1), "record_content": content}
+
+
 class Dataset:
     """A data folder, with its tables as lists of dicts and as DuckDB views."""
 

@@ -1,6 +1,7 @@
 """Every query with an exact result, against SQL or against brute force."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -36,22 +37,30 @@ SORTED = {
 }
 
 
-def run(spark, dataset, name: str):
-    result = QUERIES[name](spark, dataset.folder).toArrow()
-    if name in SORTED:
-        columns, put_in_order = SORTED[name]
-        values = [row if len(row) > 1 else row[0] for row in rows_of(result.select(columns))]
-        assert values == put_in_order(values)
-    return result
+@pytest.fixture(scope="module")
+def results(request, spark, dataset):
+    """The result of each selected query. Small queries leave most cores idle, so several run at a time."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(lambda query: query(spark, dataset.folder).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_sql(spark, dataset, name):
-    result, expected = run(spark, dataset, name), dataset.sql(STATEMENTS[name])
+def test_query_agrees_with_sql(dataset, results, name):
+    result, expected = results[name].result(), dataset.sql(STATEMENTS[name])
     assert result.column_names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_agrees_with_brute_force(spark, dataset, name):
-    assert_same_rows(rows_of(run(spark, dataset, name)), BRUTE_FORCE[name](dataset))
+def test_query_agrees_with_brute_force(dataset, results, name):
+    assert_same_rows(rows_of(results[name].result()), BRUTE_FORCE[name](dataset))
+
+
+@pytest.mark.parametrize("name", SORTED)
+def test_rows_come_in_order(results, name):
+    columns, put_in_order = SORTED[name]
+    values = [row if len(row) > 1 else row[0] for row in rows_of(results[name].result().select(columns))]
+    assert values == put_in_order(values)

@@ -182,4 +182,4 @@ def table_named(name: str) -> Table:
     for table in TABLES:
         if name.lower() in (table.name, table.stored_name):
             return table
-    raise KeyError(f"no table {name!r}; the tables are {', '.join(table.name for table in TABLES)}")
+    raise ValueError(f"no table {name!r}; the tables are {', '.join(table.name for table in TABLES)}")

@@ -13,9 +13,10 @@ from tillflow.functions.expressions import let
 # How the shop's exports spell a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
-_RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -27,7 +28,7 @@ def split_record(line: Column) -> Column:
     """The unquoted fields of one record; null if it has a quote where none belongs."""
 
     def split(text: Column) -> Column:
-        quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD})"), 1)
+        quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
         return F.when(~text.contains('"'), F.split(text, ",")).when(
             text.rlike(_RECORD), F.transform(quoted_fields, _unquote)
         )
@@ -35,5 +36,10 @@ def split_record(line: Column) -> Column:
     return let(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line), split)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line is a sound start of a record, and stops within a quoted field."""
+    return line.rlike(_OPEN_RECORD)
+
+
 def null_if_missing(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_VALUES), value)

@@ -37,6 +37,11 @@ def translate(value: Column | str, mapping: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(part) for part in chain.from_iterable(mapping.items())))[as_column(value)]
 
 
+def base64_line(value: Column) -> Column:
+    """Text or bytes in padded base64, without the line breaks that Spark puts in."""
+    return F.replace(F.base64(value.cast("binary")), F.lit("\r\n"))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 

@@ -80,6 +80,11 @@ def object_fields(text: Column) -> Column:
     return lower_names(let(F.from_json(wrapped, "map<string,array<map<string,string>>>", STRICT), only_object))
 
 
+def row_json(row: Column) -> Column:
+    """A struct or map as the feeds spell it: with explicit nulls, and times as UTC text."""
+    return F.to_json(row, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"})
+
+
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string, with quotes and escapes; null stays null."""
     return F.to_json(text.cast("variant"))

@@ -55,6 +55,7 @@ def train(lake: Lake, reviews: DataFrame, created_before: datetime) -> None:
 def predict(model: Snapshot, reviews: DataFrame) -> DataFrame:
     """The ``bad_probability`` of each review of ``with_text``. Words never seen count for nothing."""
     review = ["order_id", "review_id", "is_bad"]
-    words = reviews.select(*review, F.explode_outer(_words()).alias("word")).join(model.read(WORD_WEIGHTS), "word", "left")
+    words = reviews.select(*review, F.explode_outer(_words()).alias("word"))
+    weighted = words.join(model.read(WORD_WEIGHTS), "word", "left")
     log_odds = F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)) + model.marks[_PRIOR]
-    return words.groupBy(*review).agg((1 / (1 + F.exp(-log_odds))).alias("bad_probability"))
+    return weighted.groupBy(*review).agg((1 / (1 + F.exp(-log_odds))).alias("bad_probability"))

@@ -36,7 +36,8 @@ def order_features(
         F.max("product_weight_g").alias("weight"),
         F.count("*").alias("units"),
     )
-    placed = orders.join(parcels, "order_id", "left").join(sellers, "seller_id", "left").join(customers, "customer_id", "left")
+    shipped = orders.join(parcels, "order_id", "left").join(sellers, "seller_id", "left")
+    placed = shipped.join(customers, "customer_id", "left")
     origin, destination = (F.coalesce(name, F.lit("?")) for name in ("seller_state", "customer_state"))
     days, promised_days = elapsed_days(PURCHASED_AT, DELIVERED_AT), elapsed_days(PURCHASED_AT, PROMISED_AT)
     return placed.select(

@@ -59,9 +59,11 @@ def forecast(orders: DataFrame, items: DataFrame, products: DataFrame, start: da
     for age, units in past.where(F.col("age") <= _HISTORY_DAYS).groupBy("age").agg(F.sum("units")).collect():
         totals[-age] = units
 
-    weights = past.groupBy(CATEGORY).agg(F.sum(F.col("units") * 0.5 ** (F.col("age") / _SHARE_HALF_LIFE_DAYS)).alias("weight"))
+    faded_units = F.col("units") * 0.5 ** (F.col("age") / _SHARE_HALF_LIFE_DAYS)
+    weights = past.groupBy(CATEGORY).agg(F.sum(faded_units).alias("weight"))
     share = F.coalesce(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()), F.lit(0.0))
-    ahead = weights.select(CATEGORY, share.alias("share"), F.posexplode(F.lit(project(totals, horizon))).alias("step", "total"))
+    shop_forecast = F.posexplode(F.lit(project(totals, horizon))).alias("step", "total")
+    ahead = weights.select(CATEGORY, share.alias("share"), shop_forecast)
     forecasts = ahead.withColumn("forecast_date", F.date_add(F.lit(start), F.col("step")))
     actual = days.toDF(CATEGORY, "forecast_date", "actual_units")
     return forecasts.join(actual, [CATEGORY, "forecast_date"], "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.clock import instant
 from tillflow.operators.reports import PURCHASED_AT
-from tillflow.operators.skew import OrderedGroups, lookup, running_sum
+from tillflow.operators.skew import OrderedGroups, lookup, running_count, running_sum
 from tillflow.session import materialize
 from tillflow.sources.lake import Lake
 
@@ -39,10 +39,10 @@ def _rankings(shelved: DataFrame) -> DataFrame:
     """Each shelf's products by their number of buyers: their ``place`` and their ``share`` of the shelf."""
     buyers = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     shelves = OrderedGroups(buyers, ["shelf"], ["buyers", "product_id"], descending=["buyers"])
-    ranked = shelves.before(shelves.rows, ahead=running_sum(F.lit(1)), more=running_sum("buyers"))
+    ranked = shelves.before(shelves.rows, ahead=running_count(), more=running_sum("buyers"))
     ranked = shelves.after(ranked, fewer=running_sum("buyers"))
     all_buyers = F.col("buyers") + F.coalesce("more", F.lit(0)) + F.coalesce("fewer", F.lit(0))
-    place = F.coalesce("ahead", F.lit(0)) + 1
+    place = F.col("ahead") + 1
     return ranked.select("shelf", "product_id", place.alias("place"), (F.col("buyers") / all_buyers).alias("share"))
 
 
@@ -56,7 +56,7 @@ def recommend(purchases: DataFrame, length: int = 10) -> DataFrame:
 
     owned = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
     all_owned = purchases.groupBy("customer_id").agg(F.count("*").alias("all_owned"))
-    weight = F.when(F.col("shelf") == _WHOLE_SHOP, 1 - _LOYALTY).otherwise(_LOYALTY * F.col("owned") / F.col("all_owned"))
+    weight = _LOYALTY * F.col("owned") / F.col("all_owned")
     # Going as much deeper as the customer owns leaves enough products that are new to them.
     depth, first = F.col("owned") + length, F.col("first")
     wanted = (

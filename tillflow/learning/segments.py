@@ -34,10 +34,11 @@ def segment(habits: DataFrame, segments: int = 5) -> DataFrame:
     """Add a ``segment``, numbered from 0 by rising spend. Measures are compared as standardized logarithms."""
     habits = materialize(habits)
     logs = [F.log1p(name) for name in MEASURES]
-    count, means, spreads = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).head()
+    moments = [F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]
+    count, *scales = habits.agg(F.count("*"), *moments).head()
     if not count:
         return habits.withColumn("segment", F.lit(0))
-    point = [(log - mean) / spread if spread > _CONSTANT else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
+    point = [(log - mean) / spread if spread > _CONSTANT else F.lit(0.0) for log, (mean, spread) in zip(logs, scales)]
     points = habits.withColumn("features", array_to_vector(F.array(*point)))
 
     model = KMeans(k=segments, seed=1, maxIter=20, tol=0.02).fit(points)

@@ -40,6 +40,10 @@ def _signals() -> dict[str, Column]:
     }
 
 
+def _step(signal: Column) -> Column:
+    return F.ceil(F.log1p(F.greatest(signal, F.lit(0))) * _STEPS_PER_LOG)
+
+
 def _order_steps(orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     value = F.col("payment_value")
     paid = payments.groupBy("order_id").agg(
@@ -52,13 +56,11 @@ def _order_steps(orders: DataFrame, items: DataFrame, payments: DataFrame, custo
     baskets = items.groupBy("order_id").agg(F.count("*").alias("units"), F.sum(amount).alias("billed"))
     dated = orders.withColumn("day", utc_date(PURCHASED_AT))
     days = dated.groupBy("customer_id", "day").agg(F.count("*").alias("orders_that_day"))
-    facts = lookup(dated.join(paid, "order_id", "left").join(baskets, "order_id", "left"), days, ["customer_id", "day"], "left")
+    facts = dated.join(paid, "order_id", "left").join(baskets, "order_id", "left")
+    facts = lookup(facts, days, ["customer_id", "day"], "left")
     facts = facts.join(customers.select("customer_id", F.lit(True).alias("known")), "customer_id", "left")
 
-    steps = [
-        F.struct(F.lit(name).alias("signal"), F.ceil(F.log1p(F.greatest(signal, F.lit(0))) * _STEPS_PER_LOG).alias("step"))
-        for name, signal in _signals().items()
-    ]
+    steps = [F.struct(F.lit(name).alias("signal"), _step(signal).alias("step")) for name, signal in _signals().items()]
     return facts.select("order_id", "customer_id", "points_at_stake", F.array(*steps).alias("steps"))
 
 

@@ -36,7 +36,8 @@ def _small_basket_pairs(lines: DataFrame) -> DataFrame:
     baskets = small.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
     firsts = baskets.select("products", F.posexplode("products").alias("position", "product_a"))
     later = F.slice("products", F.col("position") + 2, SMALL_BASKET)
-    return firsts.select("product_a", F.explode(later).alias("product_b")).groupBy(*PAIR).agg(F.count("*").alias("share"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("share"))
 
 
 def _blocked_join(left: DataFrame, right: DataFrame, on: list[str], size: str, member: str) -> DataFrame:
@@ -126,12 +127,15 @@ def _large_basket_neighbours(large: DataFrame) -> DataFrame:
     biggest = F.max(F.struct("size", "order_id")).alias("biggest")
     basket_set = F.struct(*(F.bit_xor(F.xxhash64("order_id", F.lit(seed))).alias(f"h{seed}") for seed in (0, 1)))
     products = large.groupBy("product_id").agg(biggest, basket_set.alias("basket_set"))
-    kinds = products.groupBy("basket_set", "biggest").agg(F.min("product_id").alias("product_id"), F.count("*").alias("n"))
+    kinds = products.groupBy("basket_set", "biggest").agg(
+        F.min("product_id").alias("product_id"), F.count("*").alias("n")
+    )
     lines = materialize(lookup(large, kinds, "product_id"))
 
     members = lines.select("order_id", "size", F.col("product_id").alias("other"), "n")
-    searched = lines.where(F.col("order_id") != F.col("biggest.order_id")).select("order_id", "size", "basket_set", "biggest")
-    met = _blocked_join(searched, members, ["order_id"], "size", "other")
+    searched = lines.where(F.col("order_id") != F.col("biggest.order_id"))
+    seekers = searched.select("order_id", "size", "basket_set", "biggest")
+    met = _blocked_join(seekers, members, ["order_id"], "size", "other")
     further = (
         met.select("basket_set", F.col("biggest.order_id").alias("order_id"), "other", "n")
         .distinct()
@@ -179,8 +183,12 @@ def copurchase_rank(items: DataFrame, iterations: int = 20) -> DataFrame:
     def shards(count: str) -> Column:
         return F.ceil(F.col(count) / group_rows(items.sparkSession))
 
-    shared = lines.join(products, "product_id").withColumns({"basket": F.concat(F.lit("o"), "order_id"), "back": F.lit(1)})
-    private = products.withColumns({"basket": F.concat(F.lit("p"), "product_id"), "back": -F.col("degree"), "size": F.lit(1)})
+    shared = lines.join(products, "product_id").withColumns(
+        {"basket": F.concat(F.lit("order "), "order_id"), "back": F.lit(1)}
+    )
+    private = products.withColumns(
+        {"basket": F.concat(F.lit("product "), "product_id"), "back": -F.col("degree"), "size": F.lit(1)}
+    )
     edges = materialize(
         shared.unionByName(private, allowMissingColumns=True).select(
             "product_id",

@@ -28,6 +28,7 @@ from tillflow.functions.json_text import (
 )
 from tillflow.operators.skew import OrderedGroups
 
+LOG_COLUMNS = ["record_key", "topic", "topic_partition", "topic_offset", "arrived_at", "record_content"]
 MESSAGE_ID = ["topic", "topic_partition", "topic_offset"]
 ROW_ID = ["id", "table_name"]
 # Version order: these three, and last the content as text. A missing position is lowest.
@@ -94,6 +95,12 @@ def of_tables(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     return log.where(F.col("topic").isin([table.topic for table in tables]))
 
 
+def without_other_tables(log: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Leave out the topics of all other tables. Messages of no table stay, to be reported."""
+    others = [table.topic for table in TABLES if table not in tables]
+    return log.where(~F.col("topic").isin(others)) if others else log
+
+
 def with_ids(log: DataFrame) -> DataFrame:
     """Add ``id`` and ``table_name``, which is null for a topic of no table. Nothing is parsed."""
     name = F.lower(F.substring("topic", len(TOPIC_PREFIX) + 1, 255))
@@ -133,7 +140,7 @@ def earliest_copies(log: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("arrived_at", "topic_partition", "topic_offset")).alias("first")
     copies = log.groupBy("record_key", "topic", "record_content").agg(first)
-    return copies.select("*", "first.*").select(*log.columns)
+    return copies.select("*", "first.*").select(*LOG_COLUMNS)
 
 
 def distinct_changes(log: DataFrame, tables: Sequence[Table] = TABLES, with_transaction: bool = False) -> DataFrame:

@@ -72,7 +72,7 @@ def with_numeric_columns(data: DataFrame) -> DataFrame:
     unbroken = data.where(F.col("values").isNotNull())
     cells = unbroken.select("file_path", F.posexplode("values").alias("position", "value"))
     columns = cells.groupBy("file_path", "position").agg(F.bool_and(fits(F.col("value"), "double")).alias("numeric"))
-    flags = F.array_sort(F.collect_list(F.struct("position", "numeric")))["numeric"]
+    flags = F.sort_array(F.collect_list(F.struct("position", "numeric")))["numeric"]
     return lookup(unbroken, columns.groupBy("file_path").agg(flags.alias("numeric")), "file_path")
 
 

@@ -14,6 +14,7 @@ from tillflow.functions.expressions import once
 from tillflow.functions.json_text import object_fields
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators.changes import (
+    LOG_COLUMNS,
     POSITION,
     ROW_ID,
     distinct_changes,
@@ -27,7 +28,7 @@ from tillflow.operators.changes import (
     with_image_fields,
     with_object_texts,
 )
-from tillflow.operators.skew import OrderedGroups, nearest, running_sum
+from tillflow.operators.skew import OrderedGroups, nearest, running_count
 
 _MS_PER_HOUR = 3_600_000
 
@@ -49,7 +50,7 @@ def compact(log: DataFrame, horizon: datetime) -> DataFrame:
     newest = F.max(version("topic", "topic_partition", "topic_offset", "arrived_at")).alias("newest")
     groups = changes.groupBy(*ROW_ID, kept_anyway).agg(newest, (F.count("*") - 1).alias("replaced_changes"))
     kept = groups.select("*", "newest.*", F.col("id").alias("record_key"))
-    return kept.select(*log.columns, "table_name", "op", "ts_ms", "replaced_changes")
+    return kept.select(*LOG_COLUMNS, "table_name", "op", "ts_ms", "replaced_changes")
 
 
 def replicas_at(log: DataFrame, moment: datetime) -> DataFrame:
@@ -71,6 +72,12 @@ def replicas_at(log: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def current_texts(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The live rows of all tables after the whole log: their ``table_name`` and these text columns."""
+    live = with_image_fields(newest_changes(usable_messages(log)).where(~is_delete()), "after")
+    return live.select("table_name", *(F.col("after")[name].alias(name) for name in columns))
+
+
 def deleted_rows(log: DataFrame) -> DataFrame:
     """The ids whose newest change is a delete, with the last content known of them."""
     write = ~is_delete()
@@ -111,13 +118,13 @@ def row_versions(log: DataFrame, table: Table) -> DataFrame:
     changes = ids.before(ids.rows, previous=nearest(F.struct("op", "state")))
     unchanged = ~is_delete("previous.op") & (F.col("previous.state") == F.col("state"))
     edges = changes.withColumn("opens", ~is_delete() & ~unchanged.eqNullSafe(True)).where(F.col("opens") | is_delete())
-    edges = ids.before(edges, earlier_versions=running_sum(F.col("opens").cast("int")))
+    edges = ids.before(edges, earlier_versions=running_count("opens"))
     return (
         ids.after(edges, valid_to_ms=nearest("ts_ms"))
         .where("opens")
         .select(
             "id",
-            (F.coalesce("earlier_versions", F.lit(0)) + 1).alias("version_no"),
+            (F.col("earlier_versions") + 1).alias("version_no"),
             "state.*",
             F.col("ts_ms").alias("valid_from_ms"),
             "valid_to_ms",

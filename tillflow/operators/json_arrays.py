@@ -16,7 +16,7 @@ from tillflow.catalog import Table
 from tillflow.functions.expressions import once, or_zero
 from tillflow.functions.json_text import is_json, object_fields
 from tillflow.functions.raw_fields import typed_columns
-from tillflow.operators.skew import OrderedGroups, lookup, running_sum
+from tillflow.operators.skew import OrderedGroups, lookup, running_count, running_sum
 from tillflow.session import materialize
 
 # A JSON string cannot span lines, so every line of a sound file begins outside of one.
@@ -49,8 +49,8 @@ def _pieces(lines: DataFrame) -> DataFrame:
         .otherwise("content")
     )
     placed = files.before(files.rows, depth=running_sum("step")).withColumn("role", role)
-    numbered = files.before(placed, commas=running_sum((F.col("role") == "comma").cast("int")))
-    return numbered.withColumn("element_no", F.coalesce("commas", F.lit(0)) + 1)
+    numbered = files.before(placed, commas=running_count(F.col("role") == "comma"))
+    return numbered.withColumn("element_no", F.col("commas") + 1)
 
 
 def read_array_files(lines: DataFrame, table: Table) -> ArrayFiles:
@@ -67,7 +67,7 @@ def read_array_files(lines: DataFrame, table: Table) -> ArrayFiles:
     )
 
     content = pieces.where(F.col("role") == "content").join(framed, "file_path", "left_semi")
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "piece_no", "piece")))["piece"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "piece_no", "piece")))["piece"]
     texts = content.groupBy("file_path", "element_no").agg(F.array_join(in_order, "\n").alias("text"))
     parsed = texts.withColumn("fields", once(object_fields(F.col("text"))))
     sound = parsed.where(F.col("fields").isNotNull() | is_json(F.col("text")))

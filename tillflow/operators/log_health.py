@@ -133,6 +133,25 @@ def lag_by_day(log: DataFrame) -> DataFrame:
     )
 
 
+def capture_outages(log: DataFrame, tolerance_ms: int = _FIVE_MINUTES_MS) -> DataFrame:
+    """Per table, the spans in which changes happened at the source but were not captured.
+
+    A change that waited longer than the tolerance shows an outage from its source time to its
+    capture. Overlapping waits form one outage. They are summed by the minute before they are joined up.
+    """
+    delayed = distinct_changes(log).where(F.col("ts_ms") - F.col("source_ts_ms") > tolerance_ms)
+    minutes = delayed.groupBy("table_name", floor_to(F.col("source_ts_ms"), min(tolerance_ms, 60_000))).agg(
+        F.min("source_ts_ms").alias("from_ms"), F.max("ts_ms").alias("until_ms"), F.count("*").alias("changes")
+    )
+    wait = F.format_string("%d milliseconds", F.col("until_ms") - F.col("from_ms"))
+    outages = minutes.groupBy("table_name", F.session_window(F.timestamp_millis("from_ms"), wait)).agg(
+        F.timestamp_millis(F.min("from_ms")).alias("started_at"),
+        F.timestamp_millis(F.max("until_ms")).alias("recovered_at"),
+        F.sum("changes").alias("delayed_changes"),
+    )
+    return outages.drop("session_window")
+
+
 def hot_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys with about ``share`` or more of their topic's rows, from one sketch per topic.
 

@@ -37,20 +37,20 @@ def product_units(recent: DataFrame, items: DataFrame, products: DataFrame) -> D
     return units.join(products.select("product_id", "product_category_name"), "product_id")
 
 
-def _by_translated_category(sold: DataFrame, categories: DataFrame, measure: Column) -> DataFrame:
+def _per_category(sold: DataFrame, categories: DataFrame, measure: Column) -> DataFrame:
     translations = categories.select("product_category_name", "product_category_name_english")
     return sold.groupBy("product_category_name").agg(measure).join(translations, "product_category_name")
 
 
 def category_sales(recent: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """How many different products of each category sold. ``category_units`` counts the units."""
-    sales = _by_translated_category(product_units(recent, items, products), categories, F.count("*").alias("unit_sales"))
+    sales = _per_category(product_units(recent, items, products), categories, F.count("*").alias("unit_sales"))
     return sales.select("product_category_name_english", "unit_sales").orderBy(F.desc("unit_sales"))
 
 
 def category_units(recent: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """How many units of each category sold."""
-    sales = _by_translated_category(product_units(recent, items, products), categories, F.sum("units").alias("units"))
+    sales = _per_category(product_units(recent, items, products), categories, F.sum("units").alias("units"))
     return sales.select("product_category_name", "product_category_name_english", "units").orderBy(F.desc("units"))
 
 

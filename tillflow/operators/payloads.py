@@ -1,31 +1,13 @@
-"""What the change log's row images hold, compared with the catalog, each other and the source tables."""
+"""What the change log's row images hold, compared with the catalog and with each other."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import Table
-from tillflow.functions.clock import date_of_ms, epoch_ms
-from tillflow.functions.expressions import once
-from tillflow.functions.json_text import object_fields
-from tillflow.functions.raw_fields import (
-    canonical,
-    canonical_values,
-    declared_fields,
-    declared_type,
-    is_misfit,
-    row_key,
-    stored_key,
-    typed_key,
-    value_text,
-)
-from tillflow.operators.changes import distinct_changes, is_delete, newest_changes, usable_messages, with_image_fields
-from tillflow.operators.records import TABLE_KEY
-from tillflow.operators.skew import union_all
+from tillflow.functions.clock import date_of_ms
+from tillflow.functions.raw_fields import canonical, declared_fields, declared_type, is_misfit
+from tillflow.operators.changes import distinct_changes, with_image_fields
 
 
 def schema_drift(log: DataFrame) -> DataFrame:
@@ -70,40 +52,3 @@ def changed_columns(log: DataFrame) -> DataFrame:
             F.count_distinct("id").alias("ids"),
         )
     )
-
-
-def reconcile(sources: Mapping[Table, DataFrame], log: DataFrame, as_of: datetime) -> DataFrame:
-    """The keys on which the source tables and their replicas as of the same moment disagree.
-
-    Both sides are brought to one shape, a key and an array of values, so one join serves all tables.
-    """
-    captured = usable_messages(log, list(sources)).where(F.col("ts_ms") < epoch_ms(as_of))
-    live = with_image_fields(newest_changes(captured).where(~is_delete()), "after")
-    replicas = (
-        live.withColumn("key_fields", once(object_fields(F.col("id"))))
-        .withColumn("key", once(typed_key(F.col("key_fields"))))
-        .dropna(subset=["key"])
-        .select(*TABLE_KEY, canonical_values(F.col("after"), declared_fields()).alias("replica"))
-    )
-    tables = union_all(
-        rows.select(
-            stored_key(table).alias("key"),
-            F.lit(table.name).alias("table_name"),
-            F.array(*(value_text(F.col(field.name), field.type) for field in table.fields)).alias("source"),
-        )
-        for table, rows in sources.items()
-    )
-    source, replica = F.col("source"), F.col("replica")
-    differing = F.filter(declared_fields(), lambda field, i: ~field["is_key"] & ~source[i].eqNullSafe(replica[i]))
-    issue = (
-        F.when(replica.isNull(), "missing_in_replica")
-        .when(source.isNull(), "extra_in_replica")
-        .when(F.size(differing) > 0, "different")
-    )
-    pairs = tables.join(replicas, TABLE_KEY, "full").where(~source.eqNullSafe(replica))
-    return pairs.select(
-        "table_name",
-        row_key("key").alias("row_key"),
-        issue.alias("issue"),
-        F.when(issue == "different", F.array_join(differing["name"], ",")).alias("differing_columns"),
-    ).dropna(subset=["issue"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,20 +12,16 @@ from tillflow.functions.money import EXACT, exact_sum
 from tillflow.operators.skew import union_all
 
 
-def _value_counts(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """The non-null values of these table columns, as text, with their number of rows."""
-    values = union_all(
-        tables[table].select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")
-        )
-        for table, column in columns
-    )
-    return values.dropna().groupBy("table_name", "column_name", "value").count()
+def _values(tables: Mapping[str, DataFrame], table: str, column: str) -> DataFrame:
+    """The non-null values of a table's column, as text."""
+    names = [F.lit(table).alias("table_name"), F.lit(column).alias("column_name")]
+    return tables[table].dropna(subset=[column]).select(*names, F.col(column).cast("string").alias("value"))
 
 
 def duplicate_values(tables: Mapping[str, DataFrame], unique: Sequence[tuple[str, str]]) -> DataFrame:
     """Each value that repeats in a (table, column) declared ``unique``. Nulls never fail."""
-    repeated = _value_counts(tables, unique).where(F.col("count") > 1)
+    values = union_all(_values(tables, table, column) for table, column in unique)
+    repeated = values.groupBy(*values.columns).count().where(F.col("count") > 1)
     return repeated.toDF("table_name", "column_name", "duplicate_value", "occurrences")
 
 
@@ -34,22 +30,19 @@ def dangling_values(tables: Mapping[str, DataFrame], links: Sequence[tuple[str,
 
     All links share one shuffle, in which a parent that several children point to is read once.
     """
-    children = union_all(
-        tables[child].select(
-            F.col(column).cast("string").alias("missing_value"),
-            F.lit(f"{parent}.{column}").alias("target"),
-            F.lit(child).alias("table_name"),
-            F.lit(column).alias("column_name"),
-        )
-        for child, column, parent in links
+    sides = {(table, column, parent) for child, column, parent in links for table in (child, parent)}
+    values = union_all(
+        _values(tables, table, column).withColumn("parent", F.lit(parent)) for table, column, parent in sorted(sides)
+    )
+    children = sorted({child for child, _, _ in links})
+    counts = values.groupBy("value", "column_name", "parent").agg(
+        F.bool_or(F.col("table_name") == F.col("parent")).alias("in_parent"),
+        *(F.count_if(F.col("table_name") == child).alias(child) for child in children),
     )
-    parents = union_all(
-        tables[parent].select(F.col(column).cast("string").alias("missing_value"), F.lit(f"{parent}.{column}").alias("target"))
-        for parent, column in sorted({(parent, column) for _, column, parent in links})
+    dangling = counts.where(~F.col("in_parent")).unpivot(["column_name", "value"], children, "table_name", "child_rows")
+    return dangling.where(F.col("child_rows") > 0).select(
+        "table_name", "column_name", F.col("value").alias("missing_value"), "child_rows"
     )
-    counts = children.dropna().groupBy(*children.columns).agg(F.count("*").alias("child_rows"))
-    dangling = counts.join(parents.distinct(), ["missing_value", "target"], "left_anti")
-    return dangling.select("table_name", "column_name", "missing_value", "child_rows")
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,7 +77,7 @@ def payment_mismatches(items: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders whose payments differ from their items and freight, or that lack either."""
     zero = F.lit(0).cast(EXACT)
 
-    def total(*amounts: str):
+    def total(*amounts: str) -> Column:
         return F.round(sum(F.coalesce(exact_sum(amount), zero) for amount in amounts), 2)
 
     billed = items.groupBy("order_id").agg(total("price", "freight_value").alias("items_total"))

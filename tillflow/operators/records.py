@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, Table
-from tillflow.functions.expressions import let, once, sum_or_zero
-from tillflow.functions.json_text import object_fields
+from tillflow.functions.expressions import base64_line, let, once, sum_or_zero
+from tillflow.functions.json_text import object_fields, row_json
 from tillflow.functions.raw_fields import declared_fields, is_misfit, map_declared, row_key, typed, typed_key
 from tillflow.operators.skew import matching
 
@@ -22,12 +22,10 @@ TABLE_KEY = ["key", "table_name"]
 FIELD_FAULTS = ("missing_key", "bad_type", "too_long")
 _MISSING_KEY, _BAD_TYPE, _TOO_LONG = range(len(FIELD_FAULTS))
 
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
-
 
 def record_data(row: Column) -> Column:
     """A struct or map as the ``data`` of a record: JSON with explicit nulls, in one line of base64."""
-    return F.replace(F.base64(F.to_json(row, _JSON_OPTIONS).cast("binary")), F.lit("\r\n"))
+    return base64_line(row_json(row))
 
 
 def encode_rows(table: Table, rows: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from tillflow.operators.changes import (
     with_envelope,
     with_object_texts,
 )
-from tillflow.operators.skew import matching
 
 REPLICA_SCHEMA = (
     "id string, sourcedb_binlog_gtid string, sourcedb_binlog_file string, sourcedb_binlog_pos string, "
@@ -62,7 +61,7 @@ def quarantine_rows(reduced: DataFrame) -> DataFrame:
 
 
 def with_stored_versions(newest: DataFrame, replicas: DataFrame) -> DataFrame:
-    """Add the ``stored`` version of each id, and whether the new change ``wins`` against it.
+    """Add the version of each id that is ``stored`` in ``replicas``, and whether the new change ``wins``.
 
     Only the replicas' narrow version columns are read. ``wins`` is null in the rare case that
     different content sits at the same position; ``break_ties`` settles those.
@@ -74,7 +73,7 @@ def with_stored_versions(newest: DataFrame, replicas: DataFrame) -> DataFrame:
         F.col("cdc_operation").alias("op"),
         "content_hash",
     )
-    known = matching(replicas, newest, ROW_ID).select(*ROW_ID, stored.alias("stored"))
+    known = replicas.select(*ROW_ID, stored.alias("stored"))
     new, old = F.struct(*POSITION), F.struct(*(f"stored.{name}" for name in POSITION))
     is_copy = F.xxhash64("record_content") == F.col("stored.content_hash")
     wins = F.when(F.col("stored").isNull() | (new > old), True).when((new < old) | is_copy, False)
@@ -83,8 +82,7 @@ def with_stored_versions(newest: DataFrame, replicas: DataFrame) -> DataFrame:
 
 def break_ties(compared: DataFrame, replicas: DataFrame) -> DataFrame:
     """Settle the open comparisons by content, the last step of version order."""
-    tied = compared.where(F.col("wins").isNull())
-    rivals = matching(replicas, tied, ROW_ID).select(*ROW_ID, F.col("record_content").alias("rival"))
+    rivals = replicas.select(*ROW_ID, F.col("record_content").alias("rival"))
     wins = F.coalesce("wins", F.col("record_content") > F.col("rival"))
     return compared.join(rivals, ROW_ID, "left").withColumn("wins", wins).drop("rival")
 

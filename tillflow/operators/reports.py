@@ -11,7 +11,7 @@ from tillflow.functions.clock import elapsed_days, instant, run_dates, utc_date,
 from tillflow.functions.expressions import or_zero
 from tillflow.functions.money import exact_sum, money_sum, to_cents
 from tillflow.operators.marts import DELIVERED_AT, WINDOW_DAYS, order_payments
-from tillflow.operators.skew import exact_percentile, with_cumulative_counts
+from tillflow.operators.skew import exact_percentile, lookup, with_cumulative_counts
 
 PURCHASED_AT = "order_purchase_timestamp"
 PROMISED_AT = "order_estimated_delivery_date"
@@ -68,7 +68,7 @@ def seller_scores(sellers: DataFrame, items: DataFrame, orders: DataFrame, revie
     scores = reviews.groupBy("order_id").agg(
         F.count("review_score").alias("reviews"), F.sum("review_score").alias("score")
     )
-    totals = shipments.join(scores, "order_id", "left").groupBy("seller_id").agg(
+    totals = lookup(shipments, scores, "order_id", "left").groupBy("seller_id").agg(
         F.count("*").alias("orders"),
         *(F.sum(name).alias(name) for name in ("units", "value", "late_units", "reviews", "score")),
     )
@@ -116,7 +116,7 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_people"))
     )
     size = F.first("active_people").over(Window.partitionBy("cohort_month").orderBy("months_since"))
-    return cohorts.withColumn("cohort_size", size).withColumn("retention", F.col("active_people") / F.col("cohort_size"))
+    return cohorts.withColumns({"cohort_size": size, "retention": F.col("active_people") / size})
 
 
 def rolling_buyers(orders: DataFrame, customers: DataFrame, last_run: date) -> DataFrame:

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import as_column
+from tillflow.functions.expressions import as_column, sum_or_zero
 from tillflow.session import materialize
 
 # The session setting for how many rows of one key a single task may be given.
@@ -72,6 +72,12 @@ def running_sum(value: Column | str) -> Running:
     return Running(as_column(value), F.sum, lambda v, _: F.sum(v), lambda near, far: F.coalesce(near + far, near, far))
 
 
+def running_count(condition: Column | str | None = None) -> Running:
+    """The number of rows, or of those that meet a condition. Unlike the others, it is 0 without any."""
+    counted = F.lit(1) if condition is None else as_column(condition).cast("int")
+    return replace(running_sum(counted), in_window=sum_or_zero)
+
+
 def running_min(value: Column | str) -> Running:
     return Running(as_column(value), F.min, lambda v, _: F.min(v), F.least)
 

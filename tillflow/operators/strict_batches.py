@@ -11,12 +11,16 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import floor_to
+from tillflow.functions.clock import floor_to, utc_date
 from tillflow.operators.records import TABLE_KEY
-from tillflow.operators.skew import OrderedGroups, group_rows, lookup, running_sum, union_all
+from tillflow.operators.skew import OrderedGroups, group_rows, lookup, running_count, union_all
 from tillflow.session import materialize
 from tillflow.sources.inline import inline_rows
 
+# A micro-batch of the record stream waits this long, and holds at most this many records.
+WINDOW_SECONDS = 10
+BATCH_SIZE = 500
+
 # The most claims on contested keys that one pass settles one by one.
 _CLAIMS_IN_ORDER = 20_000
 
@@ -26,12 +30,24 @@ def cut_into_batches(records: DataFrame, window_seconds: int, batch_size: int) -
     start = floor_to(F.unix_seconds("arrived_at"), window_seconds)
     windowed = records.withColumn("window_start", F.timestamp_seconds(start))
     windows = OrderedGroups(windowed.distinct(), ["window_start"], ["sequence_number"], sized_by=windowed)
-    numbered = windows.before(windows.rows, earlier=running_sum(F.lit(1)))
-    batch_no = (F.floor(F.coalesce("earlier", F.lit(0)) / batch_size) + 1).cast("int")
+    numbered = windows.before(windows.rows, earlier=running_count())
+    batch_no = (F.floor(F.col("earlier") / batch_size) + 1).cast("int")
     batch = F.shiftleft((start / window_seconds).cast("bigint"), 32) + batch_no
     return numbered.select(*windowed.columns, batch_no.alias("batch_no"), batch.alias("batch"))
 
 
+def batches_per_day(records: DataFrame, window_seconds: int = WINDOW_SECONDS, size: int = BATCH_SIZE) -> DataFrame:
+    """How many batches these settings make of each day's records, and so how many commits they save."""
+    start = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), window_seconds))
+    windows = records.groupBy(start.alias("start")).agg(F.count_distinct("sequence_number").alias("records"))
+    days = windows.groupBy(utc_date("start").alias("arrival_date")).agg(
+        F.sum("records").alias("records"),
+        F.sum(F.ceil(F.col("records") / size)).alias("batches"),
+        F.least(F.max("records"), F.lit(size)).alias("largest_batch"),
+    )
+    return days.withColumn("records_per_batch", F.col("records") / F.col("batches"))
+
+
 def batch_verdicts(judged: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
     """One row per batch with its ``state``: committed, invalid_record or duplicate_key."""
     keys = judged.groupBy("batch", "window_start", "batch_no", *TABLE_KEY).agg(

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillflow.catalog import CUSTOMERS, table_named
+from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, table_named
 from tillflow.functions.clock import as_utc
 from tillflow.operators.marts import city_report
 from tillflow.operators.points import points_earned
@@ -30,10 +30,11 @@ def run_day(lake: Lake, shop: Shop, clock: datetime) -> DataFrame:
         ingest.load_records(transaction, shop.records)
 
     def award(transaction: Transaction) -> None:
-        loyalty.award_points(transaction, clock)
+        orders, payments = (transaction.read(table.stored_name) for table in (ORDERS, PAYMENTS))
+        loyalty.award_points(transaction, orders, payments, clock)
 
     def refresh(transaction: Transaction) -> None:
-        marts = models.mart_models(clock.date(), as_tables=[models.ORDERS_MODEL, models.CATEGORY_MODEL, models.CITY_MODEL])
+        marts = models.mart_models(clock.date(), as_tables=models.MARTS)
         models.build(marts, lambda name: transaction.before.read(table_named(name).stored_name), transaction)
 
     for number, stage in enumerate((load, award, refresh), start=1):

@@ -6,7 +6,7 @@ load can be repeated, and no record is lost: what cannot be stored goes to the d
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tillflow.functions.raw_fields import row_key, stored_key
 from tillflow.operators import records as stream
 from tillflow.operators.records import DEAD_LETTER_COLUMNS, RECORD_COLUMNS
 from tillflow.operators.skew import union_all, unseen
-from tillflow.operators.strict_batches import batch_verdicts, cut_into_batches
+from tillflow.operators.strict_batches import BATCH_SIZE, WINDOW_SECONDS, batch_verdicts, cut_into_batches
 from tillflow.sources.folders import Folders
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.lake import Lake, Snapshot, Transaction
@@ -35,13 +35,13 @@ _LOAD_LOG_SCHEMA = (
 )
 
 
-def publish_tables(shop: Shop, location: str, clock: datetime, tables: Sequence[Table] = TABLES) -> None:
-    """Add every row of the tables to the stream at ``location``, numbered after the records it has."""
-    spark, first = shop.spark, 0
+def publish(datasets: Mapping[Table, DataFrame], location: str, clock: datetime) -> None:
+    """Add every row of the datasets to the stream at ``location``, numbered after the records it has."""
+    records = union_all(stream.encode_rows(table, rows) for table, rows in datasets.items())
+    spark, first = records.sparkSession, 0
     if Folders(spark, location).names(location):
         published = spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(location)
         first = published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).head()[0]
-    records = union_all(stream.encode_rows(table, shop.table(table)) for table in tables)
     # Nothing is shuffled, so a task that is run again numbers its rows as before.
     number = F.monotonically_increasing_id() + first
     numbered = records.withColumns({"sequence_number": number, "arrived_at": instant(clock)})
@@ -158,7 +158,9 @@ def stored_rows(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFra
     )
 
 
-def load_strictly(lake: Lake, records: DataFrame, window_seconds: int = 10, batch_size: int = 500) -> None:
+def load_strictly(
+    lake: Lake, records: DataFrame, window_seconds: int = WINDOW_SECONDS, batch_size: int = BATCH_SIZE
+) -> None:
     """Load in strict mode: a faulty record or a repeated key rolls back its whole batch.
 
     The verdicts are worked out first, so no row of a rolled-back batch is ever written to a table.

@@ -7,28 +7,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS
+from tillflow.catalog import CUSTOMERS
 from tillflow.functions.clock import instant
 from tillflow.operators import points
 from tillflow.operators.marts import DELIVERED_AT
 from tillflow.operators.skew import unseen
+from tillflow.plans.ingest import copy_tables
 from tillflow.sources.lake import Lake, Snapshot, Transaction
+from tillflow.sources.shop import Shop
 
 AWARDS = "points_awards"
 LEDGER = "points_ledger"
-TABLES_READ = (CUSTOMERS, ORDERS, PAYMENTS)
 
 
 def _not_yet_in(snapshot: Snapshot, name: str, orders: DataFrame) -> DataFrame:
     return unseen(orders, snapshot.read(name), ["order_id"]) if snapshot.has_rows(name) else orders
 
 
-def award_points(transaction: Transaction, clock: datetime) -> None:
+def award_points(transaction: Transaction, orders: DataFrame, payments: DataFrame, clock: datetime) -> None:
     """Raise the balances in the lake's customer table for the orders that are due at ``clock``.
 
     Only the customers who earn are written, together with the record of the orders they earn for.
     """
-    customers, orders, payments = (transaction.read(table.stored_name) for table in TABLES_READ)
+    customers = transaction.read(CUSTOMERS.stored_name)
     due = _not_yet_in(transaction, AWARDS, orders.where(points.due(clock)))
     entries = transaction.cache(points.ledger_entries(due, payments, customers, instant(clock)))
     transaction.create(AWARDS, points.LEDGER_SCHEMA)
@@ -37,6 +38,13 @@ def award_points(transaction: Transaction, clock: datetime) -> None:
         transaction.upsert(CUSTOMERS.stored_name, points.credited(customers, entries), CUSTOMERS.key)
 
 
+def run_award(lake: Lake, shop: Shop, clock: datetime) -> None:
+    """The daily award for the shop's orders, in one commit. The balances start as those of its customers."""
+    with lake.transaction() as transaction:
+        copy_tables(transaction, shop, [CUSTOMERS])
+        award_points(transaction, shop.orders, shop.payments, clock)
+
+
 def awarded_at(snapshot: Snapshot, clock: datetime) -> DataFrame:
     """The orders that the run at ``clock`` credited."""
     return snapshot.read(AWARDS).where(F.col("award_time") == instant(clock))

@@ -20,6 +20,7 @@ from tillflow.sources.lake import Transaction
 ORDERS_MODEL = "previous_month_orders"
 CATEGORY_MODEL = "previous_month_category_sales"
 CITY_MODEL = "previous_month_city_revenue"
+MARTS = (ORDERS_MODEL, CATEGORY_MODEL, CITY_MODEL)
 
 
 @dataclass(frozen=True)
@@ -109,4 +110,5 @@ def run_tests(models: Sequence[Model], built: Mapping[str, DataFrame]) -> DataFr
     tests = summarize_tests(models, built).unpivot(
         ["model", "column_name", "model_rows"], ["unique", "not_null"], "test_name", "failures"
     )
-    return tests.select("model", "test_name", "column_name", "model_rows", "failures", (F.col("failures") == 0).alias("passed"))
+    passed = (F.col("failures") == 0).alias("passed")
+    return tests.select("model", "test_name", "column_name", "model_rows", "failures", passed)

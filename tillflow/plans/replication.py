@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, Table
-from tillflow.functions.clock import instant
+from tillflow.functions.clock import as_utc
 from tillflow.functions.expressions import translate
 from tillflow.operators import changes, history, replica
-from tillflow.operators.changes import MESSAGE_ID
-from tillflow.operators.skew import matching, union_all, unseen
+from tillflow.operators.changes import MESSAGE_ID, ROW_ID
+from tillflow.operators.skew import unseen
+from tillflow.sources.inline import inline_rows
 from tillflow.sources.lake import DELETED, Lake, Routed, Snapshot, Transaction
 
 QUARANTINE = "change_quarantine"
@@ -22,7 +23,7 @@ RUNS = "replication_runs"
 MERGE_REPORT = "merge_report"
 COMPACTED_LOG = "compacted_change_log"
 
-RUNS_SCHEMA = (
+_RUNS_SCHEMA = (
     "task_name string, scheduled_time timestamp, state string, messages bigint, "
     "inserted bigint, updated bigint, deleted bigint"
 )
@@ -41,14 +42,21 @@ class Merge:
         return self.compared.where(F.col("wins") & (F.col("table_name") == table.name))
 
 
-def _stored_replicas(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
-    return union_all(snapshot.read(table.replica_name).withColumn("table_name", F.lit(table.name)) for table in tables)
+def _replicas(tables: Sequence[Table]) -> Routed:
+    return Routed("table_name", {table.name: table.replica_name for table in tables})
+
+
+def _flat_tables(tables: Sequence[Table]) -> Routed:
+    return Routed("table_name", {table.name: f"{table.name}_changes" for table in tables})
+
+
+def _table_name_first(rows: DataFrame) -> DataFrame:
+    return rows.select("table_name", *rows.drop("table_name").columns)
 
 
 def read_replicas(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The live rows of the replicas, with their ``table_name``."""
-    live = replica.live_rows(_stored_replicas(snapshot, tables))
-    return live.select("table_name", *(name for name in live.columns if name != "table_name"))
+    return _table_name_first(replica.live_rows(snapshot.read(_replicas(tables))))
 
 
 def register_view(snapshot: Snapshot, table: Table) -> DataFrame:
@@ -65,14 +73,51 @@ def _keep_unusable(transaction: Transaction, reduced: DataFrame) -> None:
     transaction.append(QUARANTINE, unusable)
 
 
-def _compare(transaction: Transaction, newest: DataFrame, stored: Sequence[Table]) -> DataFrame:
-    if not stored:
-        return newest.withColumns({"stored": F.lit(None).cast(_NOT_STORED), "wins": F.lit(True)})
-    replicas = _stored_replicas(transaction, stored)
-    compared = transaction.cache(replica.with_stored_versions(newest, replicas))
-    if compared.where(F.col("wins").isNull()).isEmpty():
-        return compared
-    return transaction.cache(replica.break_ties(compared, replicas))
+def _tally(compared: DataFrame) -> dict[str | None, Row]:
+    """Per table: what the merge does, and how many ids are ``tied``. Unusable messages count under None."""
+    done = compared.withColumn("action", replica.action(F.col("wins"), F.col("stored.op"), F.col("op")))
+    per_table = done.groupBy(F.when(F.col("unusable").isNull(), F.col("table_name"))).agg(
+        F.sum("messages").alias("messages"), *replica.action_counts(), F.count_if(F.col("wins").isNull()).alias("tied")
+    )
+    return {counts[0]: counts for counts in per_table.collect()}
+
+
+def _compare(
+    transaction: Transaction, reduced: DataFrame, tables: Sequence[Table]
+) -> tuple[DataFrame, dict[str | None, Row]]:
+    """The reduced batch with its ``stored`` versions and ``wins``, cached, and its ``_tally``."""
+    replicas = _replicas([table for table in tables if transaction.has_rows(table.replica_name)])
+    if not replicas.tables:
+        unopposed = {"stored": F.lit(None).cast(_NOT_STORED), "wins": F.lit(True)}
+        compared = transaction.cache(reduced).withColumns(unopposed)
+        return compared, _tally(compared)
+
+    def stored_rows(batch: DataFrame) -> DataFrame:
+        return transaction.read(replicas, matching=batch.where(F.col("unusable").isNull()).select(*ROW_ID))
+
+    reduced = transaction.cache_now(reduced)
+    compared = transaction.cache(replica.with_stored_versions(reduced, stored_rows(reduced)))
+    tally = _tally(compared)
+    if any(counts.tied for name, counts in tally.items() if name):
+        rivals = stored_rows(compared.where(F.col("wins").isNull()))
+        compared = transaction.cache(replica.break_ties(compared, rivals))
+        tally = _tally(compared)
+    return compared, tally
+
+
+def create_replicas(transaction: Transaction, tables: Sequence[Table] = TABLES) -> None:
+    """Create the replicas, the quarantine and the record of runs where they are absent."""
+    for table in tables:
+        transaction.create(table.replica_name, replica.REPLICA_SCHEMA)
+    transaction.create(QUARANTINE, replica.QUARANTINE_SCHEMA)
+    transaction.create(RUNS, _RUNS_SCHEMA)
+
+
+def record_runs(transaction: Transaction, clock: datetime, state: str, counts: Mapping[Table, dict]) -> None:
+    """Add one run of each of these tables' tasks to the record."""
+    run = {"scheduled_time": as_utc(clock).isoformat(), "state": state}
+    runs = [{"task_name": table.task_name, **run, **own} for table, own in counts.items()]
+    transaction.append(RUNS, inline_rows(transaction.spark, runs, _RUNS_SCHEMA))
 
 
 def merge_changes(transaction: Transaction, log: DataFrame, clock: datetime, tables: Sequence[Table] = TABLES) -> Merge:
@@ -81,30 +126,14 @@ def merge_changes(transaction: Transaction, log: DataFrame, clock: datetime, tab
     A change applies only if it is newer than the stored one. Any split of a log into batches, in
     any order and with any repeats, thus gives the same replicas. Only changed rows are written.
     """
-    for table in tables:
-        transaction.create(table.replica_name, replica.REPLICA_SCHEMA)
-    transaction.create(QUARANTINE, replica.QUARANTINE_SCHEMA)
-    transaction.create(RUNS, RUNS_SCHEMA)
-
-    other_topics = [table.topic for table in TABLES if table not in tables]
-    reduced = transaction.cache(replica.reduce_messages(log.where(~F.col("topic").isin(other_topics))))
-    usable = F.col("unusable").isNull()
-    present = {row[0] for row in reduced.select(F.when(usable, F.col("table_name"))).distinct().collect()}
-    touched = [table for table in tables if table.name in present]
-    stored = [table for table in touched if transaction.has_rows(table.replica_name)]
-
-    merge = Merge(_compare(transaction, reduced.where(usable), stored), touched)
-    if None in present:
-        _keep_unusable(transaction, reduced)
-    if touched:
-        replicas = Routed("table_name", {table.name: table.replica_name for table in touched})
-        transaction.upsert(replicas, replica.replica_rows(merge.compared.where("wins"), clock), ["id"])
-        runs = replica.merge_report(merge.compared).groupBy(
-            translate("table_name", {table.name: table.task_name for table in touched}).alias("task_name"),
-            instant(clock).alias("scheduled_time"),
-            F.lit("succeeded").alias("state"),
-        )
-        transaction.append(RUNS, runs.agg(F.sum("batch_changes").alias("messages"), *replica.action_counts()))
+    create_replicas(transaction, tables)
+    compared, tally = _compare(transaction, replica.reduce_messages(changes.without_other_tables(log, tables)), tables)
+    merge = Merge(compared.where(F.col("unusable").isNull()), [table for table in tables if table.name in tally])
+    if merge.tables:
+        transaction.upsert(_replicas(merge.tables), replica.replica_rows(merge.compared.where("wins"), clock), ["id"])
+        record_runs(transaction, clock, "succeeded", {table: tally[table.name].asDict() for table in merge.tables})
+    if None in tally:
+        _keep_unusable(transaction, compared)
     return merge
 
 
@@ -137,21 +166,14 @@ def quarantine_log(lake: Lake, log: DataFrame) -> None:
         transaction.replace(QUARANTINE, unusable.distinct())
 
 
-def flat_table_name(table: Table) -> str:
-    return f"{table.name}_changes"
-
-
 def flatten_log(lake: Lake, log: DataFrame) -> None:
-    """Store the log's messages with their envelopes as columns, in one table per source table."""
+    """Store the log's messages with their envelopes as columns, in one table ``<table>_changes`` each."""
     with lake.transaction() as transaction:
-        flat_tables = Routed("table_name", {table.name: flat_table_name(table) for table in TABLES})
-        transaction.replace(flat_tables, changes.flatten(log))
+        transaction.replace(_flat_tables(TABLES), changes.flatten(log))
 
 
 def read_flat_changes(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFrame:
-    return union_all(
-        snapshot.read(flat_table_name(table)).select(F.lit(table.name).alias("table_name"), "*") for table in tables
-    )
+    return _table_name_first(snapshot.read(_flat_tables(tables)))
 
 
 def compact_log(lake: Lake, log: DataFrame, horizon: datetime) -> None:
@@ -176,10 +198,11 @@ def catch_up_table(transaction: Transaction, log: DataFrame, table: Table, expor
     Touched rows get an ``origin``: ``updated`` if the export had their key, else ``inserted``.
     The outcome depends on the newest change alone, so applying the log again changes nothing.
     """
-    key, stored = list(table.key), transaction.read(table.stored_name)
+    key = list(table.key)
     newest = transaction.cache_now(history.newest_since(log, table, exported_at))
+    stored = transaction.read(table.stored_name, matching=newest.select(*key))
     earlier = F.col("origin") if "origin" in stored.columns else F.lit(None)
-    known = matching(stored, newest, key).select(*key, F.coalesce(earlier, F.lit("updated")).alias("origin"))
+    known = stored.select(*key, F.coalesce(earlier, F.lit("updated")).alias("origin"))
     rows = newest.join(known, key, "left").select(
         *table.columns, F.coalesce("origin", F.lit("inserted")).alias("origin"), changes.is_delete().alias(DELETED)
     )

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.catalog import CATEGORIES, TABLES
-from tillflow.operators import log_health, payloads
+from tillflow.catalog import CATEGORIES, TABLES, Table
+from tillflow.operators import log_health, payloads, reconciliation
 from tillflow.queries.dates import EXPORTED_AT
 from tillflow.sources.shop import Shop
 
 
+def _keyed_tables(shop: Shop) -> dict[Table, DataFrame]:
+    """All tables but the categories, whose key is not enforced."""
+    return {table: shop.table(table) for table in TABLES if table != CATEGORIES}
+
+
 def replica_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's log and replica, counted by operation, side by side."""
     return log_health.audit_counts(Shop(spark, data_dir).change_log)
@@ -25,6 +30,11 @@ def replication_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.lag_by_day(Shop(spark, data_dir).change_log)
 
 
+def change_capture_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which a table's changes were not captured, so that its replica stood still."""
+    return log_health.capture_outages(Shop(spark, data_dir).change_log)
+
+
 def change_log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that never reached the log, so that they can be fetched again."""
     return log_health.offset_gaps(Shop(spark, data_dir).change_log)
@@ -53,5 +63,10 @@ def changed_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_source_and_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows on which the exported tables and their replicas disagree: lost or unlogged changes."""
     shop = Shop(spark, data_dir)
-    sources = {table: shop.table(table) for table in TABLES if table != CATEGORIES}
-    return payloads.reconcile(sources, shop.change_log, EXPORTED_AT)
+    return reconciliation.reconcile(_keyed_tables(shop), shop.change_log, EXPORTED_AT)
+
+
+def replica_repair_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change messages that, once merged, make the replicas agree with the exported tables."""
+    shop = Shop(spark, data_dir)
+    return reconciliation.repair_messages(_keyed_tables(shop), shop.change_log, EXPORTED_AT)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.catalog import CUSTOMERS, ORDERS, REVIEWS, Table
+from tillflow.catalog import CUSTOMERS, ORDERS, REVIEWS, TABLES, Table
+from tillflow.operators.strict_batches import batches_per_day
 from tillflow.plans import ingest
 from tillflow.queries.dates import EXPORTED_AT
 from tillflow.session import scratch_folder
@@ -28,8 +29,8 @@ def _appended(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def publish_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row of the eight tables to one stream, as encoded JSON keyed by table name."""
-    location = scratch_folder(spark, "stream")
-    ingest.publish_tables(Shop(spark, data_dir), location, EXPORTED_AT)
+    shop, location = Shop(spark, data_dir), scratch_folder(spark, "stream")
+    ingest.publish({table: shop.table(table) for table in TABLES}, location, EXPORTED_AT)
     return spark.read.schema("partition_key string, row_key string, data string").parquet(location)
 
 
@@ -82,6 +83,11 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(ingest.REPLAY_LOG)
 
 
+def ingest_batching_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records share a micro-batch on each day, to choose the batch size and wait by."""
+    return batches_per_day(Shop(spark, data_dir).records)
+
+
 def stream_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, redeliveries and faults per table, in one-hour windows that start every quarter hour."""
     lake = Lake.scratch(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import CUSTOMERS
 from tillflow.operators import accounts, points
-from tillflow.plans import ingest, loyalty
+from tillflow.plans import loyalty
 from tillflow.queries.dates import RUN_CLOCK
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
@@ -17,9 +17,7 @@ from tillflow.streaming.runner import DRAIN
 def award_reward_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noon job: credit the orders whose return period has just ended, and show every balance."""
     lake = Lake.scratch(spark)
-    with lake.transaction() as transaction:
-        ingest.copy_tables(transaction, Shop(spark, data_dir), loyalty.TABLES_READ)
-        loyalty.award_points(transaction, RUN_CLOCK)
+    loyalty.run_award(lake, Shop(spark, data_dir), RUN_CLOCK)
     done = lake.snapshot()
     return points.award_statement(done.read(CUSTOMERS.stored_name), loyalty.awarded_at(done, RUN_CLOCK))
 

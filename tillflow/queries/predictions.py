@@ -17,7 +17,8 @@ from tillflow.sources.shop import Shop
 def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each new order will take, learned from past deliveries."""
     shop = Shop(spark, data_dir)
-    features = materialize(delivery.order_features(shop.orders, shop.items, shop.customers, shop.sellers, shop.products))
+    tables = shop.orders, shop.items, shop.customers, shop.sellers, shop.products
+    features = materialize(delivery.order_features(*tables))
     model = delivery.train(Lake.scratch(spark), features, TRAINING_END)
     return delivery.predict(model, features.where(F.col(PURCHASED_AT) >= instant(TRAINING_END)))
 

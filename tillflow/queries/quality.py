@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES
 from tillflow.operators import quality, records
+from tillflow.operators.history import current_texts
+from tillflow.session import materialize
 from tillflow.sources.shop import Shop
 
 # (table, column)
@@ -49,6 +52,15 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dangling_values(_tables(spark, data_dir), FOREIGN_KEYS)
 
 
+def check_replica_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The foreign keys that point nowhere in the replicas, as after a lost insert or a delete without its children."""
+    log = Shop(spark, data_dir).change_log
+    linked = sorted({column for _, column, _ in FOREIGN_KEYS})
+    rows = materialize(current_texts(log, linked))
+    replicas = {table.stored_name: rows.where(F.col("table_name") == table.name) for table in TABLES}
+    return quality.dangling_values(replicas, FOREIGN_KEYS)
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and the incomplete keys among the incoming records."""
     return records.key_violations(Shop(spark, data_dir).records)

@@ -14,6 +14,10 @@ class Folders:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -28,6 +32,10 @@ class Folders:
     def size(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def remove(self, folder: str) -> None:
+        """Only for a folder that this run has made itself."""
+        self._files.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

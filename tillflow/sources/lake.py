@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
@@ -55,7 +55,7 @@ class Stored:
 
 @dataclass(frozen=True)
 class Routed:
-    """Several tables of one schema, filled by one write: a row goes to ``tables[row[column]]``."""
+    """Several tables of one schema, read or written as one: a row belongs to ``tables[row[column]]``."""
 
     column: str
     tables: Mapping[str, str]
@@ -88,30 +88,52 @@ class Snapshot:
         """False if nothing was ever written to the table. It costs no job."""
         return name in self._stored() and bool(self._stored()[name].layers)
 
-    def read(self, name: str) -> DataFrame:
-        if name not in self._stored():
-            raise KeyError(f"no table {name!r} in version {self.version}; there are {self.names()}")
-        table = self._stored()[name]
-        if not table.layers:
-            return no_rows(self.spark, table.schema).drop(DELETED)
-        return _without_deleted(self._resolve(table.layers, table.key))
+    def read(self, target: str | Routed, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of a table, or only those that agree with one of the distinct rows of ``matching``.
+
+        That join is made right at the scan, so looking up a small batch never shuffles the table.
+        """
+        routes = target.tables if isinstance(target, Routed) else {None: target}
+        bases, patches = [], []
+        for value, name in routes.items():
+            if name not in self._stored():
+                raise KeyError(f"no table {name!r} in version {self.version}; there are {self.names()}")
+            table = self._tables[name]
+            tag = {} if value is None else {target.column: F.lit(value)}
+            base, *own_patches = (rows.withColumns(tag) for rows in self._base_and_patches(table))
+            bases.append(base)
+            patches += own_patches
+        return _without_deleted(_patched(_union(bases), patches, [*table.key, *tag], matching))
+
+    def _base_and_patches(self, table: Stored) -> list[DataFrame]:
+        layers = table.layers
+        if not layers:
+            return [no_rows(self.spark, table.schema)]
+        first_patch = next((i for i, layer in enumerate(layers) if i and layer.patch), len(layers))
+        return [self._scan(layers[:first_patch]), *(self._scan([layer]) for layer in layers[first_patch:])]
 
     def _scan(self, layers: Sequence[Layer]) -> DataFrame:
         runs = groupby(layers, key=lambda layer: layer.schema)
         return _union([self.spark.read.schema(schema).parquet(*(one.path for one in run)) for schema, run in runs])
 
-    def _resolve(self, layers: Sequence[Layer], key: Sequence[str]) -> DataFrame:
-        """The newest row of each key. Only the patches are regrouped; the base is just filtered."""
-        first_patch = next((i for i, layer in enumerate(layers) if i and layer.patch), len(layers))
-        base, patches = self._scan(layers[:first_patch]), layers[first_patch:]
-        if not patches:
-            return base
-        newest = self._scan(patches)
-        if len(patches) > 1:
-            stacked = _union([self._scan([one]).withColumn("_layer", F.lit(i)) for i, one in enumerate(patches)])
-            values = [F.max_by(name, "_layer").alias(name) for name in newest.columns if name not in key]
-            newest = stacked.groupBy(*key).agg(*values) if values else newest.distinct()
-        return _union([base.join(newest.select(*key), list(key), "left_anti").select(*base.columns), newest])
+
+def _patched(base: DataFrame, patches: Sequence[DataFrame], key: list[str], matching: DataFrame | None) -> DataFrame:
+    """The newest row of each key. Only the patches are regrouped; the base is just filtered."""
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        return rows if matching is None else rows.join(matching, matching.columns).select(*rows.columns)
+
+    def newest(stacked: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "_layer").alias(name) for name in stacked.columns if name not in key]
+        return stacked.groupBy(*key).agg(*values).select(*stacked.columns).drop("_layer")
+
+    if not patches:
+        return narrowed(base)
+    layers = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate([base, *patches])]
+    if matching is not None and set(matching.columns) <= set(key):
+        return newest(narrowed(_union(layers)))
+    unchanged = narrowed(base).join(_union(patches).select(*key), key, "left_anti").select(*base.columns)
+    return _union([unchanged, narrowed(newest(_union(layers[1:])) if len(patches) > 1 else patches[0])])
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
@@ -123,24 +145,34 @@ def _without_deleted(rows: DataFrame) -> DataFrame:
 class Transaction(Snapshot):
     """Changes to any number of tables. Writes run side by side; ``read`` waits for them and sees them."""
 
-    def __init__(self, lake: Lake, before: Snapshot, pool: ThreadPoolExecutor):
+    def __init__(self, lake: Lake, before: Snapshot, cleanup: ExitStack):
         super().__init__(lake.spark, before.version + 1, dict(before._tables), dict(before.marks))
         self.before = before
         self._lake = lake
-        self._pool = pool
+        self._cleanup = cleanup
+        self._pool = ThreadPoolExecutor(_PARALLEL_WRITES)
         self._pending: list[tuple[Future, bool]] = []
-        self._cached: list[DataFrame] = []
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for the several writes that use them, until the transaction ends."""
-        self._cached.append(rows.persist())
-        return rows
+        self._cleanup.callback(rows.unpersist)
+        return rows.persist()
 
     def cache_now(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` at once, so that the joins planned afterwards know their true size."""
         self.cache(rows).select().write.format("noop").mode("append").save()
         return rows
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to the shared folder until the transaction ends.
+
+        Unlike a cache, this cuts the plan, which in a chain of lookups would double at every step.
+        """
+        folder = scratch_folder(self.spark, "staged")
+        rows.write.parquet(folder)
+        self._cleanup.callback(Folders(self.spark, folder).remove, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def new_folder(self, name: str) -> str:
         return f"{self._lake.root}/data/{name}-{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -204,7 +236,8 @@ class Transaction(Snapshot):
         while start and table.layers[start - 1].size <= sum(layer.size for layer in table.layers[start:]):
             start -= 1
         kept, folded = table.layers[:start], table.layers[start:]
-        rows = self._resolve(folded, table.key)
+        base, *patches = self._base_and_patches(replace(table, layers=folded))
+        rows = _patched(base, patches, list(table.key), None)
         (layer,) = self._write(name, rows if kept else _without_deleted(rows), ())[name].layers
         patch = bool(kept) and any(one.patch for one in folded)
         self._tables[name] = replace(table, layers=[*kept, replace(layer, patch=patch)])
@@ -259,21 +292,19 @@ class Lake:
         }
         return Snapshot(self.spark, version, tables, state["marks"])
 
-    def read(self, name: str) -> DataFrame:
-        return self.snapshot().read(name)
+    def read(self, target: str | Routed) -> DataFrame:
+        return self.snapshot().read(target)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit at the end of the block. After an error nothing is visible."""
-        pool = ThreadPoolExecutor(_PARALLEL_WRITES)
-        transaction = Transaction(self, self.snapshot(), pool)
-        try:
-            yield transaction
-            transaction._commit()
-        finally:
-            pool.shutdown(cancel_futures=True)
-            for rows in transaction._cached:
-                rows.unpersist()
+        with ExitStack() as cleanup:
+            transaction = Transaction(self, self.snapshot(), cleanup)
+            try:
+                yield transaction
+                transaction._commit()
+            finally:
+                transaction._pool.shutdown(cancel_futures=True)
 
     def retired_folders(self) -> list[str]:
         """The folders that the latest version no longer uses, for a retention policy to clear."""

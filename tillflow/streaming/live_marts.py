@@ -17,7 +17,7 @@ from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, Table
 from tillflow.functions.clock import date_of_ms, utc_date
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators import marts, points
-from tillflow.operators.changes import is_delete, with_image_fields
+from tillflow.operators.changes import ROW_ID, is_delete, with_image_fields
 from tillflow.operators.marts import DELIVERED_AT
 from tillflow.operators.reports import PROMISED_AT
 from tillflow.operators.skew import union_all
@@ -45,22 +45,29 @@ _USED = {
 Tables = Mapping[Table, DataFrame]
 
 
-def _changed_rows(merge: Merge, table: Table, before: Tables, after: Tables) -> DataFrame:
-    """The old and new forms of the rows that the merge changed in a used column."""
-    ids = merge.winners(table).select("id")
-    old, new = (side[table].join(ids, "id", "left_semi").select("id", *_USED[table]) for side in (before, after))
-    return old.union(new).groupBy(*old.columns).count().where(F.col("count") == 1)
+def _changed_rows(transaction: Transaction, applied: DataFrame, table: Table) -> DataFrame:
+    """The old and new forms of the rows that the ``applied`` changes altered in a used column."""
+    ids = applied.where(F.col("table_name") == table.name).select("id")
+    old, new = (side.read(typed_name(table), matching=ids) for side in (transaction.before, transaction))
+    return old.unionByName(new).groupBy(*old.columns).count().where(F.col("count") == 1)
 
 
-def _touched_orders(merge: Merge, before: Tables, after: Tables) -> DataFrame:
-    changed = {table: _changed_rows(merge, table, before, after) for table in before}
+def _touched_orders(transaction: Transaction, merge: Merge) -> DataFrame:
+    applied = transaction.stage(merge.compared.where("wins").select(*ROW_ID))
+    changed = {table: _changed_rows(transaction, applied, table) for table in merge.tables}
     if CUSTOMERS in changed:
-        changed[CUSTOMERS] = after[ORDERS].join(changed[CUSTOMERS], "customer_id", "left_semi")
-    return union_all(rows.select("order_id") for rows in changed.values()).distinct()
+        moved = transaction.stage(changed[CUSTOMERS].select("customer_id").distinct())
+        changed[CUSTOMERS] = transaction.read(typed_name(ORDERS), matching=moved)
+    return transaction.stage(union_all(rows.select("order_id") for rows in changed.values()).distinct())
 
 
-def _of_orders(rows: Tables, order_ids: DataFrame) -> Tables:
-    return {**rows, **{table: rows[table].join(order_ids, "order_id", "left_semi") for table in (ORDERS, PAYMENTS)}}
+def _rows_of(order_ids: DataFrame, side: Snapshot, transaction: Transaction, tables: Sequence[Table]) -> Tables:
+    """These orders with their payments and customers, on one side of the merge."""
+    rows = {table: side.read(typed_name(table), matching=order_ids) for table in (ORDERS, PAYMENTS)}
+    if CUSTOMERS in tables:
+        rows[ORDERS] = transaction.stage(rows[ORDERS])
+        rows[CUSTOMERS] = side.read(typed_name(CUSTOMERS), matching=rows[ORDERS].select("customer_id").distinct())
+    return rows
 
 
 def _follow(
@@ -77,15 +84,13 @@ def _follow(
         create_typed(transaction, table, fields)
         if table in merge.tables:
             store_typed(transaction, with_image_fields(merge.winners(table), "after"), table, fields)
-    after = {table: transaction.read(typed_name(table)) for table in tables}
-    if not transaction.before.has_rows(name):
-        totals.add(transaction, name, sums(after), [group], count="orders")
-        return
 
-    before = {table: transaction.before.read(typed_name(table)) for table in tables}
-    touched = transaction.cache(_touched_orders(merge, before, after))
-    if touched.count():
-        old, new = (sums(_of_orders(side, touched)) for side in (before, after))
+    if not transaction.before.has_rows(name):
+        everything = {table: transaction.read(typed_name(table)) for table in tables}
+        totals.add(transaction, name, sums(everything), [group], count="orders")
+    elif merge.tables:
+        touched = _touched_orders(transaction, merge)
+        old, new = (sums(_rows_of(touched, side, transaction, tables)) for side in (transaction.before, transaction))
         taken_back = old.withColumns({column: -F.col(column) for column in old.columns if column != group})
         totals.add(transaction, name, new.unionByName(taken_back), [group], count="orders")
 

@@ -11,11 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.catalog import CHANGE_LOG_SCHEMA, TABLES, Table
 from tillflow.functions.expressions import translate
-from tillflow.operators.changes import MESSAGE_ID
-from tillflow.operators.replica import REPLICA_SCHEMA
+from tillflow.operators.changes import MESSAGE_ID, without_other_tables
 from tillflow.operators.skew import union_all, unseen
-from tillflow.plans.replication import RUNS, RUNS_SCHEMA, Merge, merge_changes
-from tillflow.sources.inline import inline_rows
+from tillflow.plans.replication import Merge, create_replicas, merge_changes, record_runs
 from tillflow.sources.lake import Lake, Routed, Snapshot, Transaction
 from tillflow.streaming import runner, totals
 from tillflow.streaming.runner import Pace
@@ -82,12 +80,9 @@ def start_replication(
             then(transaction, merged)
 
     def record_failure(lake: Lake) -> None:
-        failed = {"scheduled_time": datetime.now(UTC).isoformat(), "state": "failed"}
         with lake.transaction() as transaction:
-            runs = [{"task_name": table.task_name, **failed} for table in tables]
-            transaction.append(RUNS, inline_rows(lake.spark, runs, RUNS_SCHEMA))
+            record_runs(transaction, datetime.now(UTC), "failed", {table: {} for table in tables})
 
     with lake.transaction() as transaction:
-        for table in tables:
-            transaction.create(table.replica_name, REPLICA_SCHEMA)
-    return runner.start(name, stream, lake, merge, pace, record_failure)
+        create_replicas(transaction, tables)
+    return runner.start(name, without_other_tables(stream, tables), lake, merge, pace, record_failure)

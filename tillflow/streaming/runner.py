@@ -68,6 +68,7 @@ def start(
                     raise
                 time.sleep(pace.retry_pause_seconds * 2**attempt)
 
-    trigger = {"availableNow": True} if pace.drain else {"processingTime": f"{int(pace.interval_seconds * 1000)} milliseconds"}
-    writer = stream.writeStream.foreachBatch(commit_with_retries).trigger(**trigger)
+    interval = f"{int(pace.interval_seconds * 1000)} milliseconds"
+    writer = stream.writeStream.foreachBatch(commit_with_retries)
+    writer = writer.trigger(availableNow=True) if pace.drain else writer.trigger(processingTime=interval)
     return writer.option("checkpointLocation", f"{lake.root}/streams/{name}").start()

@@ -27,11 +27,15 @@ def add(
     A group whose ``count`` column falls to zero disappears.
     """
     sums = [column for column in differences.columns if column not in group]
-    rows = differences.withColumn(_GROUP, F.struct(*group))
+
+    def per_group(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_GROUP).agg(*(F.sum(column).alias(column) for column in sums))
+
+    updated = per_group(differences.withColumn(_GROUP, F.struct(*group)))
     if transaction.before.has_rows(name):
-        rows = transaction.cache_now(rows)
-        rows = rows.unionByName(transaction.before.read(name).join(rows, _GROUP, "left_semi"))
-    updated = rows.groupBy(_GROUP).agg(*(F.sum(column).alias(column) for column in sums))
+        changes = transaction.stage(updated)
+        stored = transaction.before.read(name, matching=changes.select(_GROUP))
+        updated = per_group(changes.union(stored.select(*changes.columns)))
     gone = F.col(count) == 0 if count else F.lit(False)
     transaction.upsert(name, updated.select(f"{_GROUP}.*", *sums, _GROUP, gone.alias(DELETED)), [_GROUP])
 
