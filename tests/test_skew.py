@@ -23,7 +23,7 @@ def test_scans_over_slices_agree_with_whole_groups(spark, small_groups, side, de
     rows = skewed_rows()
     groups = skew.OrderedGroups(frame(spark, "k string, t int, v int", rows), ["k"], ["t"], descending=descending)
     scans = {"sum": skew.running_sum, "least": skew.running_min, "near": skew.nearest}
-    aggregates = {name: scan("v") for name, scan in scans.items()} | {"rows": skew.running_count()}
+    aggregates = {name: scan("v") for name, scan in scans.items()} | {"count": skew.running_count()}
     scanned = getattr(groups, side)(groups.rows, **aggregates)
 
     expected = []

@@ -15,9 +15,9 @@ from tillflow.operators.changes import (
     distinct_changes,
     in_version_order,
     is_delete,
-    newest_changes,
     of_tables,
-    usable_messages,
+    unusable_reason,
+    version,
     with_envelope,
 )
 from tillflow.operators.replica import action, action_counts
@@ -28,18 +28,26 @@ _FIVE_MINUTES_MS = 300_000
 
 
 def audit_counts(log: DataFrame) -> DataFrame:
-    """Each table's messages and its live ids, counted by operation. The two are expected to differ."""
-    logged = with_envelope(of_tables(log)).select(*MESSAGE_ID, "table_name", "op").distinct()
-    live = newest_changes(usable_messages(log)).where(~is_delete())
-    sides = [
-        rows.groupBy("table_name", "op").count().withColumn("table_name", translate("table_name", names))
-        for rows, names in (
-            (logged, {table.name: table.log_name for table in TABLES}),
-            (live, {table.name: table.replica_name for table in TABLES}),
-        )
-    ]
-    counts = sides[0].union(sides[1]).toDF("table_name", "cdc_operation", "row_count")
-    return counts.orderBy("table_name", F.asc_nulls_last("cdc_operation"))
+    """Each table's messages and its live ids, counted by operation. The two are expected to differ.
+
+    The log is read once: each message is entered under its place, and if usable also under its id.
+    """
+    place = F.concat_ws(":", "topic_offset", "topic_partition")
+    op_only = version().withField("record_content", F.lit(""))
+    as_message = F.struct(place.alias("id"), F.lit(True).alias("in_log"), op_only.alias("version"))
+    as_change = F.struct("id", F.lit(False).alias("in_log"), version().alias("version"))
+    both = F.array(as_message, F.when(unusable_reason().isNull(), as_change))
+    entries = with_envelope(of_tables(log)).select("table_name", F.inline(both))
+    newest = entries.dropna(subset=["id"]).groupBy(*ROW_ID, "in_log").agg(F.max("version")["op"].alias("op"))
+    counts = newest.where(F.col("in_log") | ~is_delete()).groupBy("table_name", "in_log", "op").count()
+
+    log_name = translate("table_name", {table.name: table.log_name for table in TABLES})
+    replica_name = translate("table_name", {table.name: table.replica_name for table in TABLES})
+    return counts.select(
+        F.when(F.col("in_log"), log_name).otherwise(replica_name).alias("table_name"),
+        F.col("op").alias("cdc_operation"),
+        F.col("count").alias("row_count"),
+    ).orderBy("table_name", F.asc_nulls_last("cdc_operation"))
 
 
 def run_history(log: DataFrame, interval_seconds: int = 60, task_name: str | None = None) -> DataFrame:

@@ -11,10 +11,10 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.functions.expressions import as_column, sum_or_zero
+from tillflow.functions.expressions import as_column
 from tillflow.session import materialize
 
 # The session setting for how many rows of one key a single task may be given.
@@ -60,12 +60,16 @@ def unseen(batch: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of each row. It skips nulls and is null without values."""
+    """An aggregate over the rows on one side of each row. It skips nulls and is ``empty`` without values."""
 
     value: Column
     in_window: Callable[[Column], Column]
     of_slice: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    empty: int | None = None
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.coalesce(self.in_window(self.value).over(window), F.lit(self.empty))
 
 
 def running_sum(value: Column | str) -> Running:
@@ -73,9 +77,9 @@ def running_sum(value: Column | str) -> Running:
 
 
 def running_count(condition: Column | str | None = None) -> Running:
-    """The number of rows, or of those that meet a condition. Unlike the others, it is 0 without any."""
+    """The number of rows, or of those that meet a condition."""
     counted = F.lit(1) if condition is None else as_column(condition).cast("int")
-    return replace(running_sum(counted), in_window=sum_or_zero)
+    return replace(running_sum(counted), empty=0)
 
 
 def running_min(value: Column | str) -> Running:
@@ -151,7 +155,7 @@ class OrderedGroups:
         direction = 1 if forward else -1
         position = F.col("_position") * direction
         window = _earlier_rows([*self._keys, "_slice"], [*self._sort(forward), position])
-        scanned = rows.withColumns({name: one.in_window(one.value).over(window) for name, one in aggregates.items()})
+        scanned = rows.withColumns({name: one.over(window) for name, one in aggregates.items()})
         if not self._sliced:
             return scanned
 
@@ -172,7 +176,7 @@ class OrderedGroups:
         )
 
 
-def _earlier_rows(partition: list[Column | str], order: list[Column]):
+def _earlier_rows(partition: list[Column | str], order: list[Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +61,16 @@ STARTER_MODELS = (
 )
 
 
+def _materialize(model: Model, rows: DataFrame, transaction: Transaction | None) -> DataFrame:
+    if model.materialization == "table":
+        if transaction is None:
+            raise ValueError(f"the model {model.name} is a table, so it needs a transaction")
+        transaction.replace(model.name, rows)
+        rows = transaction.read(model.name)
+    rows.createOrReplaceTempView(model.name)
+    return rows
+
+
 def build(
     models: Sequence[Model],
     source: Callable[[str], DataFrame],
@@ -73,22 +82,18 @@ def build(
     ``source`` gives the table for any name that is no model. Tables are written to ``transaction``.
     """
     by_name = {model.name: model for model in models}
-    order = list(TopologicalSorter({model.name: set(model.reads) & set(by_name) for model in models}).static_order())
-    wanted = set(only or by_name)
-    for name in reversed(order):
-        if name in wanted:
-            wanted.update(by_name[name].reads)
-
     built: dict[str, DataFrame] = {}
-    for model in (by_name[name] for name in order if name in wanted):
-        rows = model.query(*(built[name] if name in by_name else source(name) for name in model.reads))
-        if model.materialization == "table":
-            if transaction is None:
-                raise ValueError(f"the model {model.name} is a table, so it needs a transaction")
-            transaction.replace(model.name, rows)
-            rows = transaction.read(model.name)
-        rows.createOrReplaceTempView(model.name)
-        built[model.name] = rows
+
+    def read(name: str) -> DataFrame:
+        if name not in by_name:
+            return source(name)
+        if name not in built:
+            model = by_name[name]
+            built[name] = _materialize(model, model.query(*map(read, model.reads)), transaction)
+        return built[name]
+
+    for name in only or by_name:
+        read(name)
     return built
 
 
