@@ -27,7 +27,10 @@ EDGES = [utc(2024, 5, 31), utc(2024, 7, 1), utc(2024, 6, 20, 12), utc(2024, 6, 1
 # JSON source text, since the spelling of a value decides whether it fits.
 ODD_JSON = {
     "string": ["12", "1.50", "true", '{"a":[1,"}"]}', '"' + "x" * 256 + '"', '"' + "\U0001f600" * 6 + '"', '"\\u00e9"'],
-    "int": ['"7"', "7.0", "7.00", "7e0", "12345678.0", "2147483648", "-2147483648", '" 7"', '"7\\n"', '"+7"', '""', "-0"],
+    "int": [
+        *['"7"', "7.0", "7.00", "7e0", "12345678.0", "2147483648", "-2147483648"],
+        *['" 7"', '"7\\n"', '"+7"', '""', "-0"],
+    ],
     "double": ['"1.5"', "1e2", "1E-2", "1e999", '"1."', '".5"', '"NaN"', '"1,5"', "-0.0", "2.50", '"1d"', "[1]"],
     "timestamp": [
         '"0000-00-00 00:00:00"',
@@ -93,7 +96,8 @@ class Maker:
             if self.chance(oddness):
                 text = self.pick(["null", None, *ODD_JSON[field.type]])
             if text is not None:
-                members.append(f'"{field.name.upper() if self.chance(0.1) else field.name}"{self.pick([":", " : "])}{text}')
+                name = field.name.upper() if self.chance(0.1) else field.name
+                members.append(f'"{name}"{self.pick([":", " : "])}{text}')
         if self.chance(0.1):
             members.append(self.pick(['"Extra":1', '"extra":null', '"extra":{"n":2}', '"tier":"3"', '"tier":2.5']))
         return "{" + ",".join(members) + "}"
@@ -101,7 +105,8 @@ class Maker:
     def corrupted(self, text: str) -> str:
         cut = text[: self.random.randrange(len(text))]
         flaws = [cut, text + "x", text + text, f"{text},{text}", f"[{text}]", text[:-1] + ",}", text + "}", "null", ""]
-        return self.pick([*flaws, text.replace('"', "'"), text.replace("null", "NaN"), text.replace("null", "nul"), f" {text}\n"])
+        misspelled = [text.replace('"', "'"), text.replace("null", "NaN"), text.replace("null", "nul")]
+        return self.pick([*flaws, *misspelled, f" {text}\n"])
 
     def stream(self) -> list[dict]:
         records, arrival = [], utc(2024, 6, 1, 22)
@@ -125,7 +130,10 @@ class Maker:
             "pos": self.pick([900, 1000, 1000, None, "5", -1]),
             "ts_ms": self.pick([ms - 5, ms - 400_000, ms + 9, None]),
         }
-        transaction = {"id": self.pick([f"t{self.random.randrange(40)}", 3]), "total_order": self.pick([0, 1, 2, 5, "1"])}
+        transaction = {
+            "id": self.pick([f"t{self.random.randrange(40)}", 3]),
+            "total_order": self.pick([0, 1, 2, 5, "1"]),
+        }
         members = {
             "before": self.object_text(table, before, 0.05) if before and self.chance(0.8) else "null",
             "after": self.object_text(table, after, 0.05) if op != "d" else "null",
@@ -136,7 +144,8 @@ class Maker:
         }
         for name in members:
             if self.chance(0.03):
-                members[name] = self.pick(["null", "[{}]", "1.5", '"1717200000000"', json.dumps('{"order_id":"o1"}'), "{}"])
+                object_in_string = json.dumps('{"order_id":"o1"}')
+                members[name] = self.pick(["null", "[{}]", "1.5", '"1717200000000"', object_in_string, "{}"])
         text = "{" + ",".join(f'"{name}":{value}' for name, value in members.items() if not self.chance(0.01)) + "}"
         if self.chance(0.2):
             return f'{{"op":"x","schema":{{"a":1}},"payload":{text}}}'
@@ -161,7 +170,8 @@ class Maker:
                 place = message["topic"], message["topic_partition"]
                 offsets[place] = offsets.get(place, 16_370) + self.pick([1] * 9 + [2, 40_000])
                 arrival = self.pick([self.moment(), utc(2024, 6, 24)]) + timedelta(microseconds=self.pick([0, -1, 999]))
-                messages += [{**message, "topic_offset": offsets[place], "arrived_at": arrival}] * self.pick([1] * 9 + [2])
+                placed = {**message, "topic_offset": offsets[place], "arrived_at": arrival}
+                messages += [placed] * self.pick([1] * 9 + [2])
         self.random.shuffle(messages)
         return messages
 
@@ -193,7 +203,8 @@ class Maker:
 
         whole = array(30, "\r\n ")
         sound = [whole, array(5, ""), "[]", " [\n\n ] ", "[\n1\n]"]
-        broken = ["[,]", "[1,]", "[,1]", "[1,,2]", "[1\n2]", "[1][2]", "[1]]", "[1}", '["a\nb"]', '{"a":[1]}', "", "[1] x"]
+        broken = ["[,]", "[1,]", "[,1]", "[1,,2]", "[1\n2]", "[1][2]", "[1]]", "[1}"]
+        broken += ['["a\nb"]', '{"a":[1]}', "", "[1] x"]
         return [*sound, *broken, "[{]}", "x[1]", "[tru]", "[01]", whole[:-1], whole[:900], whole.replace("null", "nul")]
 
     def export_lines(self) -> list[dict]:
@@ -217,16 +228,18 @@ class Maker:
         items = []
         for order, size in enumerate([33, 34, 40, 45, 90, 120]):
             products = self.random.sample(range(130), size)
-            items += [{"order_id": f"bulk{order}", "order_item_id": i, "product_id": f"p{p}"} for i, p in enumerate(products)]
+            for position, product in enumerate(products):
+                items.append({"order_id": f"bulk{order}", "order_item_id": position, "product_id": f"p{product}"})
         return items
 
 
 def write(folder: Path, seed: int = 0) -> Path:
     maker = Maker(seed)
-    attempts = {"customers": 50, "sellers": 8, "products": 120, "orders": 150, "items": 400, "payments": 300, "reviews": 150}
+    attempts = dict(customers=50, sellers=8, products=120, orders=150, items=400, payments=300, reviews=150)
     tables = {table.stored_name: maker.table(table, attempts[table.name]) for table in TABLES if table.name in attempts}
     tables["shop_items"] += maker.large_baskets()
-    translations = [("toys", "Toy"), ("toys", "Toy"), ("books", "Book"), ("books", None), ("tools", "Toy"), ("", "None"), (None, "X")]
+    translations = [("toys", "Toy"), ("toys", "Toy"), ("books", "Book"), ("books", None)]
+    translations += [("tools", "Toy"), ("", "None"), (None, "X")]
     tables["product_categories"] = [dict(zip(catalog.CATEGORIES.columns, row)) for row in translations]
     feeds = {"stream_records": maker.stream(), "change_log": maker.change_log(), "export_lines": maker.export_lines()}
     return write_tables(folder, tables | feeds)

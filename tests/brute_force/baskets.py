@@ -15,7 +15,8 @@ def product_copurchase_rank(data):
     scores = {product: 1 / len(weights) for product in weights}
     for _ in range(20):
         scores = {
-            product: 0.15 / len(weights) + 0.85 * sum(scores[n] * weight / strength[n] for n, weight in neighbours.items())
+            product: 0.15 / len(weights)
+            + 0.85 * sum(scores[other] * weight / strength[other] for other, weight in neighbours.items())
             for product, neighbours in weights.items()
         }
     return [(product, len(weights[product]), strength[product], scores[product]) for product in weights]

@@ -13,7 +13,7 @@ from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRO
 from tillflow.queries.quality import FOREIGN_KEYS
 
 _BY_TOPIC = {table.topic: table for table in TABLES}
-_JUNE, _EXPORT = v.millis(utc(2024, 6, 1)), v.millis(utc(2024, 7, 2))
+_JUNE, _EXPORT, _LOG_END = v.millis(utc(2024, 6, 1)), v.millis(utc(2024, 7, 2)), v.millis(utc(2024, 7, 10))
 
 
 def _member(parent, name: str, kind: type):
@@ -68,7 +68,8 @@ def _changes(data, table: Table | None = None) -> list[_Message]:
     """The earliest copy of each change, in version order."""
     usable = [message for message in _messages(data) if not message.reason and table in (None, message.table)]
     copies = v.grouped(usable, lambda message: (message.table.name, message.id, message.version))
-    return sorted((min(group, key=lambda copy: copy.arrived_at) for group in copies.values()), key=lambda one: one.version)
+    earliest = (min(group, key=lambda copy: copy.arrived_at) for group in copies.values())
+    return sorted(earliest, key=lambda change: change.version)
 
 
 def _by_id(changes) -> dict[tuple[str, str], list[_Message]]:
@@ -103,13 +104,14 @@ def quarantine_unusable_changes(data):
 def flatten_change_log(data):
     for m in (message for message in _messages(data) if message.table):
         place = m.table.name, m.row["topic_partition"], m.row["topic_offset"], m.id
-        yield *place, m.op, m.ts, m.source_ts, m.gtid, m.file, m.pos, m.transaction, m.before is not None, m.after is not None, m.after
+        images = m.before is not None, m.after is not None, m.after
+        yield *place, m.op, m.ts, m.source_ts, m.gtid, m.file, m.pos, m.transaction, *images
 
 
 def replica_initial_load(data):
     for c in _live(_changes(data)):
         pos = None if c.pos is None else str(c.pos)
-        yield c.table.name, c.id, c.gtid, c.file, pos, c.after, c.op, c.source, c.source_ts, c.ts, v.millis(utc(2024, 7, 10))
+        yield c.table.name, c.id, c.gtid, c.file, pos, c.after, c.op, c.source, c.source_ts, c.ts, _LOG_END
 
 
 def replicate_change_stream(data):
@@ -154,7 +156,8 @@ def replication_run_history(data):
         newest = []
         for time, taken in sorted(v.grouped(history, run).items()):
             after = [max(newest + taken, key=lambda change: change.version)]
-            runs.append((f"{table.upper()}_CDC_TASK_REPLICATION", v.from_millis(time), len(taken), _action(newest, after)))
+            task = f"{table.upper()}_CDC_TASK_REPLICATION"
+            runs.append((task, v.from_millis(time), len(taken), _action(newest, after)))
             newest = after
     for group, ids in v.grouped(runs, lambda one: one[:2]).items():
         actions = Counter(action for *_, action in ids)
@@ -172,7 +175,8 @@ def replica_point_in_time(data):
     for row_id, history in _by_id(_changes(data)).items():
         old = [change for change in history if change.ts < _JUNE]
         if _is_live(old):
-            yield *row_id, old[-1].op, old[-1].ts, old[-1].pos, min((c.ts for c in history[len(old) :]), default=None), old[-1].after
+            next_change = min((change.ts for change in history[len(old) :]), default=None)
+            yield *row_id, old[-1].op, old[-1].ts, old[-1].pos, next_change, old[-1].after
 
 
 def customer_history_versions(data):
@@ -195,7 +199,8 @@ def recover_deleted_rows(data):
 
 def upsert_orders_from_log(data):
     exported = {row["order_id"]: row for row in data.rows("shop_orders")}
-    newest = {change.key[0]: change for change in _changes(data, ORDERS) if change.ts >= _EXPORT and change.key[0] is not None}
+    recent = [change for change in _changes(data, ORDERS) if change.ts >= _EXPORT]
+    newest = {change.key[0]: change for change in recent if change.key[0] is not None}
     yield from ((*row.values(), "kept") for order_id, row in exported.items() if order_id not in newest)
     for order_id, change in newest.items():
         if change.op != "d":
@@ -228,7 +233,11 @@ def changed_column_counts(data):
 
 
 def payload_schema_drift(data):
-    found = [(c.table.name, name, text, c.ts) for c in _changes(data) for name, text in (v.raw_fields(c.after) or {}).items()]
+    found = [
+        (change.table.name, name, text, change.ts)
+        for change in _changes(data)
+        for name, text in (v.raw_fields(change.after) or {}).items()
+    ]
     for (table, name), rows in v.grouped(found, lambda row: row[:2]).items():
         kind = {field.name: field.type for field in v.BY_NAME[table].fields}.get(name)
         *_, texts, times = zip(*rows)
@@ -246,7 +255,12 @@ def check_change_transactions(data):
 
 def replication_lag_by_day(data):
     timed = [
-        (table, v.from_millis(c.source_ts).date(), v.millis(c.arrived_at) - c.source_ts, any(n.arrived_at < c.arrived_at for n in history[i:]))
+        (
+            table,
+            v.from_millis(c.source_ts).date(),
+            v.millis(c.arrived_at) - c.source_ts,
+            any(newer.arrived_at < c.arrived_at for newer in history[i:]),
+        )
         for (table, _), history in _by_id(_changes(data)).items()
         for i, c in enumerate(history)
         if c.source_ts is not None
@@ -278,7 +292,8 @@ def check_replica_references(data):
 def order_status_transitions(data):
     moves = []
     for (_, row_id), history in _by_id(change for change in _changes(data, ORDERS) if change.op != "d").items():
-        stays = [(status, next(changes).ts) for status, changes in groupby(history, lambda one: one.values["order_status"])]
+        runs = groupby(history, lambda change: change.values["order_status"])
+        stays = [(status, next(changes).ts) for status, changes in runs]
         moves += [(old, new, row_id, (end - start) / 3_600_000) for (old, start), (new, end) in pairwise(stays)]
     for group, rows in v.grouped(moves, lambda row: row[:2]).items():
         *_, ids, hours = zip(*rows)
@@ -290,43 +305,52 @@ def _matching(rows: list[dict], column: str) -> dict:
 
 
 def live_city_revenue_from_log(data):
-    payments, customers = _matching(_replica(data, PAYMENTS), "order_id"), _matching(_replica(data, CUSTOMERS), "customer_id")
+    payments = _matching(_replica(data, PAYMENTS), "order_id")
+    customers = _matching(_replica(data, CUSTOMERS), "customer_id")
     pairs = [
         (customer["customer_city"], payment["payment_value"])
         for order in filter(v.is_recent, _replica(data, ORDERS))
         for payment in payments[order["order_id"]]
         for customer in customers[order["customer_id"]]
     ]
-    return [(city, v.money(value for _, value in rows)) for city, rows in v.grouped(pairs, lambda pair: pair[0]).items()]
+    cities = v.grouped(pairs, lambda pair: pair[0])
+    return [(city, v.money(value for _, value in rows)) for city, rows in cities.items()]
 
 
 def category_sales_from_log(data):
     recent = {order["order_id"] for order in _replica(data, ORDERS) if v.is_recent(order)} - {None}
     sold = {item["product_id"] for item in _replica(data, ITEMS) if item["order_id"] in recent} - {None}
-    products = _matching([row for row in _replica(data, PRODUCTS) if row["product_id"] in sold], "product_category_name")
-    return [(english, len(products[name])) for name, english in map(dict.values, _replica(data, CATEGORIES)) if products[name]]
+    products = [row for row in _replica(data, PRODUCTS) if row["product_id"] in sold]
+    of_category = _matching(products, "product_category_name")
+    translations = map(dict.values, _replica(data, CATEGORIES))
+    return [(english, len(of_category[name])) for name, english in translations if of_category[name]]
 
 
 def stream_points_awards(data):
     payments = _matching([row for row in _replica(data, PAYMENTS) if row["payment_value"] is not None], "order_id")
     for customer, orders in _matching(_replica(data, ORDERS), "customer_id").items():
-        pairs = [payment for order in orders if v.hours_since_delivery(order) >= 240 for payment in payments[order["order_id"]]]
+        matured = [order for order in orders if v.hours_since_delivery(order) >= 240]
+        pairs = [payment for order in matured for payment in payments[order["order_id"]]]
         if pairs:
-            yield customer, len({pair["order_id"] for pair in pairs}), sum(round(pair["payment_value"] / 10) for pair in pairs)
+            points = sum(round(pair["payment_value"] / 10) for pair in pairs)
+            yield customer, len({pair["order_id"] for pair in pairs}), points
 
 
 def stream_overdue_orders(data):
     for change in _live(_changes(data, ORDERS)):
         order, today = change.values, v.from_millis(_changes(data, ORDERS)[-1].ts).date()
-        waiting = order["order_delivered_customer_date"] is None and order["order_status"] not in ("canceled", "delivered")
+        closed = order["order_status"] in ("canceled", "delivered")
+        waiting = order["order_delivered_customer_date"] is None and not closed
         promised = order["order_estimated_delivery_date"]
         if waiting and promised and promised.date() < today:
-            yield change.id, order["order_id"], order["customer_id"], order["order_status"], (today - promised.date()).days
+            days = (today - promised.date()).days
+            yield change.id, order["order_id"], order["customer_id"], order["order_status"], days
 
 
 def city_revenue_at_order_time(data):
     city_now = {row["customer_id"]: row["customer_city"] for row in data.rows("shop_customers")}
-    payments, histories = _matching(data.rows("shop_payments"), "order_id"), v.grouped(_changes(data, CUSTOMERS), lambda c: c.key[0])
+    payments = _matching(data.rows("shop_payments"), "order_id")
+    histories = v.grouped(_changes(data, CUSTOMERS), lambda change: change.key[0])
     placed = []
     for order in filter(v.is_recent, data.rows("shop_orders")):
         customer, bought = order["customer_id"], order["order_purchase_timestamp"]
@@ -335,17 +359,21 @@ def city_revenue_at_order_time(data):
             city = known[-1].values["customer_city"] if _is_live(known) else city_now[customer]
             placed.append((city, city != city_now[customer], payments[order["order_id"]]))
     for city, orders in v.grouped(placed, lambda row: row[0]).items():
-        yield city, len(orders), sum(row[1] for row in orders), v.money(one["payment_value"] for row in orders for one in row[2])
+        revenue = v.money(payment["payment_value"] for row in orders for payment in row[2])
+        yield city, len(orders), sum(row[1] for row in orders), revenue
 
 
 def link_customer_accounts(data):
-    images = [v.raw_fields(image) or {} for change in _changes(data, CUSTOMERS) for image in (change.before, change.after)]
+    changes = _changes(data, CUSTOMERS)
+    images = [v.raw_fields(image) or {} for change in changes for image in (change.before, change.after)]
     pairs = {(row.get("customer_id"), row.get("customer_unique_id")) for row in [*data.rows("shop_customers"), *images]}
     component: dict[tuple, set] = {}
     for account, person in filter(all, pairs):
-        merged = component.get(("account", account), {("account", account)}) | component.get(("person", person), {("person", person)})
+        ends = ("account", account), ("person", person)
+        merged = set().union(*(component.get(end, {end}) for end in ends))
         component |= dict.fromkeys(merged, merged)
-    groups = v.grouped(data.rows("shop_customers"), lambda row: min(component.get(("account", row["customer_id"]), [row["customer_id"]])))
+    least = {name: min(members) for (kind, name), members in component.items() if kind == "account"}
+    groups = v.grouped(data.rows("shop_customers"), lambda row: least.get(row["customer_id"], row["customer_id"]))
     for rows in groups.values():
         ids = [row["customer_id"] for row in rows]
         yield from ((one, min(ids), len(ids), v.total(row["reward_points"] for row in rows)) for one in ids)

@@ -42,7 +42,10 @@ def _csv_files(data) -> list[tuple[str, list[str], dict[int, list | None]]]:
         header = _split(lines.pop(1)) if ".csv" in _name(path) and 1 in lines else None
         if header:
             rows = {number: _split(line) or [] for number, line in lines.items()}
-            values = {n: [None if x in _MISSING else x for x in row] if len(row) == len(header) else None for n, row in rows.items()}
+            values = {
+                number: [None if text in _MISSING else text for text in row] if len(row) == len(header) else None
+                for number, row in rows.items()
+            }
             files.append((path, header, values))
     return files
 
@@ -53,12 +56,14 @@ def _all_fit(texts, kind: str) -> bool:
 
 def convert_csv_exports(data):
     for path, header, lines in _csv_files(data):
-        output = path.removesuffix(_name(path)) + _name(path).replace("shop_", "").replace("_dataset", "").replace(".csv", ".json")
+        name = _name(path).replace("shop_", "").replace("_dataset", "").replace(".csv", ".json")
+        output = path.removesuffix(_name(path)) + name
         for i, column in enumerate(header):
             texts = {number: row[i] for number, row in lines.items() if row}
             numeric = _all_fit(texts.values(), "double")
             for number, text in texts.items():
-                yield path, number, i + 1, output, column, *((None, v.typed(text, "double")) if numeric else (text, None))
+                value = (None, v.typed(text, "double")) if numeric else (text, None)
+                yield path, number, i + 1, output, column, *value
 
 
 def infer_export_schemas(data):
@@ -72,7 +77,8 @@ def infer_export_schemas(data):
         present = [text for text in cells if text is not None]
         fitting = [kind for kind in ("integer", "double", "timestamp", "string") if _all_fit(present, kind)]
         longest = max(map(len, present), default=None)
-        yield *group, len(files), cells.count(None), len(present), len(set(present)), longest, fitting[0] if present else "empty"
+        inferred = fitting[0] if present else "empty"
+        yield *group, len(files), cells.count(None), len(present), len(set(present)), longest, inferred
 
 
 def load_exports_to_tables(data):

@@ -30,7 +30,8 @@ class _Record:
 @cache
 def _records(data) -> list[_Record]:
     records = []
-    for number, (row, *others) in sorted(v.grouped(data.rows("stream_records"), lambda row: row["sequence_number"]).items()):
+    copies = v.grouped(data.rows("stream_records"), lambda row: row["sequence_number"])
+    for number, (row, *others) in sorted(copies.items()):
         record = _Record(row, 1 + len(others), number, row["arrived_at"], v.BY_NAME.get(row["partition_key"].lower()))
         try:
             record.fields = v.raw_fields(v.parse_json(base64.b64decode(row["data"]).decode()))
@@ -52,13 +53,15 @@ def _inserted(data, table: Table, existing: bool = False) -> list[_Record]:
 
 
 def _stored(data, table: Table, existing: bool = False) -> list[tuple]:
-    return [(*v.stored_row(table, record.fields).values(), record.number) for record in _inserted(data, table, existing)]
+    records = _inserted(data, table, existing)
+    return [(*v.stored_row(table, record.fields).values(), record.number) for record in records]
 
 
 def ingest_stream_to_tables(data):
     for table in TABLES:
         for record in _inserted(data, table):
-            yield table.name, v.row_key(record.key), record.number, list(v.stored_row(table, record.fields).values()).count(None)
+            nulls = list(v.stored_row(table, record.fields).values()).count(None)
+            yield table.name, v.row_key(record.key), record.number, nulls
 
 
 def ingest_dead_letters(data):
@@ -90,12 +93,14 @@ def ingest_load_counts(data):
                 seen.add(record.key)
         delivered = sum(record.copies for record in records)
         outcomes = [counts[outcome] for outcome in ("faulty", "present", "repeated", "inserted")]
-        yield name, delivered, delivered - len(records), *outcomes, len(existing) + counts["inserted"] if table else None
+        rows_after = len(existing) + counts["inserted"] if table else None
+        yield name, delivered, delivered - len(records), *outcomes, rows_after
 
 
 def ingest_atomic_batches(data, batch_size: int = 500):
     stored = set()
-    for start, records in sorted(v.grouped(_records(data), lambda record: v.millis(record.arrived_at) // 10_000).items()):
+    windows = v.grouped(_records(data), lambda record: v.millis(record.arrived_at) // 10_000)
+    for start, records in sorted(windows.items()):
         for number, first in enumerate(range(0, len(records), batch_size), start=1):
             batch = records[first : first + batch_size]
             keys = {(record.table_name, record.key) for record in batch}
@@ -106,7 +111,8 @@ def ingest_atomic_batches(data, batch_size: int = 500):
             else:
                 state = "committed"
                 stored |= keys
-            yield v.from_millis(start * 10_000), number, batch[0].number, len(batch), state, len(batch) * (state == "committed")
+            inserted = len(batch) if state == "committed" else 0
+            yield v.from_millis(start * 10_000), number, batch[0].number, len(batch), state, inserted
 
 
 def replay_dead_letters(data):
@@ -126,7 +132,8 @@ def check_primary_keys(data):
     groups = v.grouped(readable, lambda record: (record.table_name, None if None in record.key else record.key))
     for (name, key), records in groups.items():
         if key is None or len(records) > 1:
-            yield name, "duplicate" if key else "null_key", key and v.row_key(key), len(records), records[0].number, records[-1].number
+            violation = "duplicate" if key else "null_key"
+            yield name, violation, key and v.row_key(key), len(records), records[0].number, records[-1].number
 
 
 def stream_throughput_windows(data):
@@ -135,7 +142,8 @@ def stream_throughput_windows(data):
     for (start, name), pairs in v.grouped(placed, lambda pair: (pair[0], pair[1].table_name)).items():
         records = [record for _, record in pairs]
         further = sum(record.copies - 1 for record in records)
-        yield v.from_millis(start * quarter), name, len(records), further, sum(bool(record.reason) for record in records)
+        faulty = sum(bool(record.reason) for record in records)
+        yield v.from_millis(start * quarter), name, len(records), further, faulty
 
 
 def stream_orders_with_payments(data):
@@ -151,25 +159,29 @@ def stream_orders_with_payments(data):
 
 def stream_category_units(data):
     category = {product["product_id"]: product["product_category_name"] for product in data.rows("shop_products")}
-    groups = v.grouped(_inserted(data, ITEMS), lambda item: (item.arrived_at.date(), category.get(item.fields.get("product_id"))))
+    streamed = _inserted(data, ITEMS)
+    groups = v.grouped(streamed, lambda item: (item.arrived_at.date(), category.get(item.fields.get("product_id"))))
     for group, items in groups.items():
         yield *group, len(items), v.money(v.typed(item.fields.get("price"), "double") for item in items)
 
 
 def daily_shop_run(data):
     customers, orders, payments = (
-        data.rows(table.stored_name) + [v.stored_row(table, record.fields) for record in _inserted(data, table, existing=True)]
+        data.rows(table.stored_name)
+        + [v.stored_row(table, record.fields) for record in _inserted(data, table, existing=True)]
         for table in (CUSTOMERS, ORDERS, PAYMENTS)
     )
-    orders_of, payments_of = v.grouped(orders, lambda row: row["customer_id"]), v.grouped(payments, lambda row: row["order_id"])
+    orders_of = v.grouped(orders, lambda row: row["customer_id"])
+    payments_of = v.grouped((row for row in payments if row["payment_value"] is not None), lambda row: row["order_id"])
 
     def paid(customer: dict, counts) -> list[float]:
         own = [order for order in orders_of[customer["customer_id"]] if counts(order)]
-        return [one["payment_value"] for order in own for one in payments_of[order["order_id"]] if one["payment_value"] is not None]
+        return [payment["payment_value"] for order in own for payment in payments_of[order["order_id"]]]
 
     for city, locals_ in v.grouped(customers, lambda row: row["customer_city"]).items():
         members = [customer for customer in locals_ if customer["reward_points"] is not None]
-        due = [value for customer in members for value in paid(customer, lambda order: 240 <= v.hours_since_delivery(order) < 264)]
+        due = [value for customer in members for value in paid(customer, v.is_due)]
         awarded = sum(round(value / 10) for value in due)
         balance = sum(customer["reward_points"] for customer in members) + awarded if members else None
-        yield city, len(locals_), awarded, balance, v.money(value for customer in locals_ for value in paid(customer, v.is_recent))
+        revenue = v.money(value for customer in locals_ for value in paid(customer, v.is_recent))
+        yield city, len(locals_), awarded, balance, revenue

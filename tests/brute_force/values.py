@@ -41,8 +41,11 @@ def parse_json(text: str | None):
 def raw_fields(value) -> dict | None:
     def text(member):
         if member is None or isinstance(member, str):
-            return member
-        return member.text if isinstance(member, Spelled) else json.dumps(member, separators=(",", ":"), ensure_ascii=False)
+            # UTF-8 has no place for half a surrogate pair, so it becomes a question mark.
+            return member and member.encode(errors="replace").decode()
+        if isinstance(member, Spelled):
+            return member.text
+        return json.dumps(member, separators=(",", ":"), ensure_ascii=False)
 
     return {name.lower(): text(member) for name, member in value.items()} if isinstance(value, dict) else None
 
@@ -94,7 +97,8 @@ def field_faults(table: Table, fields: dict) -> dict[str, str]:
 
 def first_fault(table: Table, fields: dict) -> tuple[str | None, str | None]:
     faults = field_faults(table, fields)
-    found = ((kind, name) for kind in ("missing_key", "bad_type", "too_long") for name in faults if faults[name] == kind)
+    kinds = ("missing_key", "bad_type", "too_long")
+    found = ((kind, name) for kind in kinds for name in faults if faults[name] == kind)
     return next(found, (None, None))
 
 
@@ -137,3 +141,7 @@ def is_recent(order: dict) -> bool:
 def hours_since_delivery(order: dict) -> float:
     delivered = order["order_delivered_customer_date"]
     return -math.inf if delivered is None else (CLOCK - delivered) / timedelta(hours=1)
+
+
+def is_due(order: dict) -> bool:
+    return 240 <= hours_since_delivery(order) < 264

@@ -50,9 +50,19 @@ def test_dropped_files_are_converted_and_loaded(spark, run, lake, tmp_path):
     assert "loaded" in run("load", drops, lake.root)
 
 
+def test_dropped_json_datasets_are_published(spark, run, lake, tmp_path):
+    drops, stream = tmp_path / "drops", str(tmp_path / "stream")
+    drops.mkdir()
+    (drops / "order_items.json").write_text('[\n{"order_id": "o", "order_item_id": 1}\n]')
+    (drops / "sellers.json").write_text("[")
+    assert "sellers.json" in run("publish-files", drops, lake.root, stream)
+    assert_same_rows(spark.read.parquet(stream).select("partition_key", "row_key"), [("items", "o|1")])
+
+
 def test_changes_are_routed_and_replicated(run, data, lake):
     run("route", data, lake.root, "--drain")
-    run("replicate", data, lake.root, "--drain", "--tables", "sellers")
+    run("replicate", data, lake.root, "--drain", "--tables", "sellers", "--typed")
+    assert lake.read("sellers_typed").head().seller_id == "s"
     assert lake.read(SELLERS.log_name).count() == lake.read(SELLERS.replica_name).count() == 1
     assert "succeeded" in run("runs", lake.root, "--task", SELLERS.task_name)
 

@@ -57,7 +57,7 @@ def test_conversion_writes_typed_records_and_replaces_earlier_output(spark, lake
 def test_unreadable_array_files_are_reported(spark, lake):
     texts = {"sound": '[{"Product_Id": "p"}]', "empty": "[]", "cut": '[{"product_id": "q"}, {', "flawed": "[1, tru]"}
     lines = lines_of(spark, {f"{folder}/products.json": [text] for folder, text in texts.items()})
-    assert_same_rows(exports.read_json_datasets(lake, lines, PRODUCTS).select("product_id"), [("p",)])
+    assert_same_rows(exports.read_json_datasets(lake, lines)[PRODUCTS].select("product_id"), [("p",)])
     reported = [("cut/products.json", "not_one_array"), ("flawed/products.json", "malformed_element")]
     assert_same_rows(lake.read(exports.UNREADABLE_FILES), reported)
 

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.brute_force import records as brute_force
-from tests.support import add_file, assert_same_rows, frame, in_parts, record, rows_of, utc
+from tests.support import add_file, assert_same_rows, frame, in_parts, record, rows_of, setting, utc
 from tillflow import Shop
 from tillflow.catalog import CUSTOMERS, SELLERS, STREAM_RECORDS_SCHEMA, TABLES
 from tillflow.functions.raw_fields import typed_columns
@@ -15,6 +15,8 @@ from tillflow.streaming import records as streaming
 from tillflow.streaming.runner import DRAIN, Pace
 
 CLOCK = utc(2024, 6, 1)
+# Turned off, a few batches already lie in several ranges.
+SMALL_RANGES_MERGE = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def stream_of(spark, *records: dict):
@@ -123,7 +125,8 @@ def test_loading_again_inserts_nothing(spark, awkward, lake):
 
 
 def test_strict_mode_with_small_batches(spark, awkward, lake, small_groups):
-    ingest.load_strictly(lake, Shop(spark, awkward.folder).records, batch_size=3)
+    with setting(spark, SMALL_RANGES_MERGE, "false"):
+        ingest.load_strictly(lake, Shop(spark, awkward.folder).records, batch_size=3)
     batches = list(brute_force.ingest_atomic_batches(awkward, batch_size=3))
     assert_same_rows(lake.read(ingest.STRICT_BATCHES), batches)
     inserted, records = sum(batch[5] for batch in batches), sum(batch[3] for batch in batches)
@@ -131,15 +134,16 @@ def test_strict_mode_with_small_batches(spark, awkward, lake, small_groups):
     assert lake.read(ingest.DEAD_LETTERS).count() == records - inserted
 
 
-def test_a_rolled_back_batch_frees_its_keys_along_a_chain(spark, lake, small_groups):
+def test_a_rolled_back_batch_frees_its_keys_along_a_chain(spark, lake):
     """Each batch shares a seller with the next, so every second one commits. A second load finds nothing to do."""
     records = [
         record(2 * batch + i, "sellers", {"seller_id": str(batch + i)}, CLOCK + timedelta(seconds=10 * batch))
         for batch in range(16)
         for i in (0, 1)
     ]
-    for _ in range(2):
-        ingest.load_strictly(lake, stream_of(spark, *records))
+    with setting(spark, SMALL_RANGES_MERGE, "false"):
+        for _ in range(2):
+            ingest.load_strictly(lake, stream_of(spark, *records))
     states = [row.state for row in lake.read(ingest.STRICT_BATCHES).orderBy("window_start").collect()]
     assert states == ["committed", "duplicate_key"] * 8
     assert_same_rows(lake.read(SELLERS.stored_name).select("seller_id"), [(str(i),) for i in range(16)])

@@ -9,7 +9,8 @@ def source_rows(spark, *messages: tuple):
     """Rows as Spark's Kafka source gives them, from partition, offset, key and value."""
     common = {"topic": SELLERS.topic, "timestamp": utc(2024, 6, 1)}
     rows = [dict(zip(["partition", "offset", "key", "value"], message)) | common for message in messages]
-    text = frame(spark, "key string, value string, topic string, partition int, offset bigint, timestamp timestamp", rows)
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    text = frame(spark, schema, rows)
     return text.withColumns({name: text[name].cast("binary") for name in ("key", "value")})
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, setting
-from tillflow.sources.lake import DELETED, MAX_LAYERS, ConcurrentCommit, Routed
+from tillflow.sources.lake import DELETED, LAYERS_PER_FOLD, ConcurrentCommit, Routed
 
 
 def pairs(spark, values: dict):
@@ -37,19 +37,20 @@ def test_the_slower_of_two_writers_is_refused(spark, lake):
     assert lake.read("a").count() == 5
 
 
-def test_upserts_agree_with_a_dict_across_folds_and_old_versions_stay(spark, lake):
+@pytest.mark.parametrize("first_rows", [12, 5_000], ids=["base_is_folded", "base_stays"])
+def test_upserts_agree_with_a_dict_across_folds_and_old_versions_stay(spark, lake, first_rows):
     random, states = Random(3), [{}]
-    for number in range(MAX_LAYERS + 4):
-        keys = random.sample(range(12), 4) if number else range(400)
+    for number in range(2 * LAYERS_PER_FOLD + 1):
+        keys = random.sample(range(12), 4) if number else range(first_rows)
         batch = {key: random.choice([None, f"{key} of {number}", ""]) for key in keys}
         with lake.transaction() as transaction:
             transaction.upsert("t", pairs(spark, batch), ["k"])
         states.append({key: value for key, value in (states[-1] | batch).items() if value is not None})
-    for version in (2, MAX_LAYERS + 1, len(states) - 1):
+    for version in (2, LAYERS_PER_FOLD + 1, len(states) - 1):
         assert_same_rows(lake.snapshot(version).read("t"), states[version].items())
 
     files = lake.read("t").inputFiles()
-    assert len({file.rsplit("/", 1)[0] for file in files}) <= MAX_LAYERS
+    assert len({file.rsplit("/", 1)[0] for file in files}) <= LAYERS_PER_FOLD
     assert lake.retired_folders() and not any(folder in file for folder in lake.retired_folders() for file in files)
 
 

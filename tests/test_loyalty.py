@@ -68,5 +68,5 @@ def test_the_daily_run_goes_on_where_it_stopped(spark, awkward, lake, monkeypatc
             daily.run_day(lake, shop, RUN_CLOCK)
     for _ in range(2):
         assert_same_rows(daily.run_day(lake, shop, RUN_CLOCK), brute_force.daily_shop_run(awkward))
-    assert lake.latest_version() == 3
+    assert lake.read(ingest.LOAD_LOG).agg(F.sum("delivered")).head()[0] == len(awkward.rows("stream_records"))
     assert {*models.MARTS, ingest.DEAD_LETTERS} <= set(lake.snapshot().names())

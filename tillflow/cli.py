@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import TABLES, table_named
 from tillflow.functions.clock import as_utc
-from tillflow.plans import daily, exports, ingest, loyalty, models, replication
+from tillflow.plans import daily, exports, ingest, loyalty, models, replication, typed_replicas
 from tillflow.queries import all_queries
 from tillflow.session import build_session
 from tillflow.sources.drops import read_drop_folder
@@ -38,6 +38,7 @@ _ARGUMENTS = {
     "--clock": {"help": "the time of the run, ISO format, UTC unless stated", "type": moment, "default": "now"},
     "--tables": {"help": "only these tables", "nargs": "+", "type": table_named, "default": TABLES},
     "--as-table": {"help": "the models to store; the others are views", "nargs": "+", "default": ()},
+    "--typed": {"help": "also keep typed tables that widen as new fields appear", "action": "store_true"},
     "--task": {"help": "only the runs of this task"},
     "--drain": {"help": "take what is there and stop", "action": "store_true"},
     "--interval": {"help": "seconds between looks for new data", "type": float},
@@ -77,6 +78,14 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     ingest.publish({table: shop.table(table) for table in options.tables}, options.stream, options.clock)
 
 
+def publish_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish dropped JSON datasets to a record stream, and list the files that cannot be read."""
+    lake = Lake(spark, options.lake)
+    datasets = exports.read_json_datasets(lake, read_drop_folder(spark, options.drops), options.tables)
+    ingest.publish(datasets, options.stream, options.clock)
+    return lake.read(exports.UNREADABLE_FILES)
+
+
 def ingest_stream(spark: SparkSession, options: Namespace) -> None:
     """Split the record stream into the typed tables."""
     stream = Shop(spark, options.data).record_stream(options.batch_files)
@@ -99,7 +108,8 @@ def route(spark: SparkSession, options: Namespace) -> None:
 def replicate(spark: SparkSession, options: Namespace) -> None:
     """Keep the replicas current from the change feed."""
     stream, lake = Shop(spark, options.data).change_stream(options.batch_files), Lake(spark, options.lake)
-    start_replication(stream, lake, _pace(options, EVERY_MINUTE), options.tables).awaitTermination()
+    then = typed_replicas.evolve if options.typed else None
+    start_replication(stream, lake, _pace(options, EVERY_MINUTE), options.tables, then).awaitTermination()
 
 
 def runs(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -137,10 +147,11 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "convert": (convert, ["drops", "lake"]),
     "load": (load_drops, ["drops", "lake", "--clock", "--out"]),
     "publish": (publish, ["data", "stream", "--tables", "--clock"]),
+    "publish-files": (publish_files, ["drops", "lake", "stream", "--tables", "--clock", "--out"]),
     "ingest": (ingest_stream, ["data", "lake", "--tables", *_STREAM_OPTIONS]),
     "replay": (replay, ["lake", "--out"]),
     "route": (route, ["data", "lake", *_STREAM_OPTIONS]),
-    "replicate": (replicate, ["data", "lake", "--tables", *_STREAM_OPTIONS]),
+    "replicate": (replicate, ["data", "lake", "--tables", "--typed", *_STREAM_OPTIONS]),
     "runs": (runs, ["lake", "--task", "--out"]),
     "award": (award, ["data", "lake", "--clock", "--out"]),
     "marts": (build_marts, ["data", "lake", "--clock", "--as-table", "--out"]),

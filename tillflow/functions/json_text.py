@@ -13,32 +13,41 @@ from tillflow.functions.expressions import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+JSON_STRING = f'"{_REST_OF_STRING}'
+
 # A number is *fragile* if parsing would spell it differently, like 7.00 or 1e2 but unlike 19.99.
 _FRACTION_OR_EXPONENT = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
 _SPELLING_SURVIVES = r"-?(?!0\.000)\d{1,7}+\.(?:\d{1,7}[1-9]|\d)(?![\deE])"
-_FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SPELLING_SURVIVES})({_FRACTION_OR_EXPONENT})"
-# A quote after a letter closes a string, so with the colon this finds members, never text in a string.
-_END_OF_NAME = r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
+_FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SPELLING_SURVIVES}){_FRACTION_OR_EXPONENT}"
 # Read as text, a string that begins with a brace would pass for an object.
-_BRACE_IN_STRING = r'"(?=\{|\\u007[bB])'
+_QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
 _NUMBER_MARK, _STRING_MARK = "#number#", "#string#"
 
 
+def _replace_values(text: Column, value: str, template: str, opening: str = "") -> Column:
+    """Replace each member's value that matches ``opening`` and then ``value``, the template's ``$2``.
+
+    The search skips strings whole, so it never changes text inside one.
+    """
+    up_to_value = rf'\G((?:{JSON_STRING}|[^":]++|:(?!\s*+{opening}{value}))*+:\s*+{opening})'
+    return F.regexp_replace(text, f"{up_to_value}({value})", f"$1{template}")
+
+
 def parses_plainly(text: Column) -> Column:
-    """A quick test, which nearly every text passes, that it has no fragile number and no such string."""
-    return text.rlike(rf"\A(?:[^:]*:(?!\s*+(?:{_BRACE_IN_STRING}|{_FRAGILE_NUMBER})))*+[^:]*\z")
+    """A quick test, which nearly every text passes, that parsing would distort none of its members."""
+    return text.rlike(rf"\A(?:[^:]*:(?!\s*+(?:{_QUOTE_BEFORE_BRACE}|{_FRAGILE_NUMBER})))*+[^:]*\z")
 
 
 def quote_numbers(text: Column) -> Column:
     """Put quotes around the fragile numbers, so that they keep their spelling."""
-    quoted = F.regexp_replace(text, _END_OF_NAME + _FRAGILE_NUMBER, '":"$1"')
-    return F.when(parses_plainly(text), text).otherwise(quoted)
+    return F.when(parses_plainly(text), text).otherwise(_replace_values(text, _FRAGILE_NUMBER, '"$2"'))
 
 
 def protect(text: Column) -> Column:
     """Mark what parsing would distort, in a way that ``restore`` can undo in any part of the text."""
-    strings_marked = F.regexp_replace(text, _END_OF_NAME + _BRACE_IN_STRING, f'":"{_STRING_MARK}')
-    return F.regexp_replace(strings_marked, _END_OF_NAME + _FRAGILE_NUMBER, f'":"{_NUMBER_MARK}$1"')
+    strings_marked = _replace_values(text, _REST_OF_STRING, f"{_STRING_MARK}$2", opening=_QUOTE_BEFORE_BRACE)
+    return _replace_values(strings_marked, _FRAGILE_NUMBER, f'"{_NUMBER_MARK}$2"')
 
 
 def restore(text: Column) -> Column:

@@ -36,9 +36,12 @@ def csv_files(lines: DataFrame) -> DataFrame:
     return lines.where(file_name().contains(".csv"))
 
 
-def files_named(lines: DataFrame, name: str) -> DataFrame:
-    """The lines of the files with this name, in any folder. The first test reaches the scan."""
-    return lines.where(F.col("file_path").endswith(name) & (file_name() == name))
+def is_json_dataset(table: Table) -> Column:
+    """Whether a file, in any folder, has the name that the naming rule gives to the table's export."""
+    name = table.export_file
+    for old, new in NAMING_RULE:
+        name = name.replace(old, new)
+    return F.col("file_path").endswith(f"/{name}") | (F.col("file_path") == name)
 
 
 def table_files(lines: DataFrame) -> DataFrame:

@@ -12,24 +12,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import Table
 from tillflow.functions.expressions import once, or_zero
-from tillflow.functions.json_text import is_json, object_fields
-from tillflow.functions.raw_fields import typed_columns
-from tillflow.operators.skew import OrderedGroups, lookup, running_count, running_sum
+from tillflow.functions.json_text import JSON_STRING, is_json, object_fields
+from tillflow.operators.skew import OrderedGroups, running_count, running_sum
 from tillflow.session import materialize
 
 # A JSON string cannot span lines, so every line of a sound file begins outside of one.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT_OBJECT = rf'\{{(?:[^"\[\]{{}}]++|{_STRING})*+\}}'
-_PIECE = rf'(?:[^"\[\]{{}},]++|{_STRING}|{_FLAT_OBJECT})++|[\[\]{{}},"]'
+_FLAT_OBJECT = rf'\{{(?:[^"\[\]{{}}]++|{JSON_STRING})*+\}}'
+_PIECE = rf'(?:[^"\[\]{{}},]++|{JSON_STRING}|{_FLAT_OBJECT})++|[\[\]{{}},"]'
 
 
 @dataclass(frozen=True)
 class ArrayFiles:
-    """``rows`` has one typed row per element; ``unreadable`` names the other files, with a ``reason``."""
+    """``elements`` has the raw ``fields`` of each element; ``unreadable`` names the other files, with a ``reason``."""
 
-    rows: DataFrame
+    elements: DataFrame
     unreadable: DataFrame
 
 
@@ -53,7 +50,7 @@ def _pieces(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("element_no", F.col("commas") + 1)
 
 
-def read_array_files(lines: DataFrame, table: Table) -> ArrayFiles:
+def read_array_files(lines: DataFrame) -> ArrayFiles:
     """Read each file that is exactly one well-formed array. Any other file gives no rows at all."""
     pieces = _pieces(lines)
     count = {role: F.count_if(F.col("role") == role) for role in ("open", "close", "stray", "comma", "content")}
@@ -71,7 +68,7 @@ def read_array_files(lines: DataFrame, table: Table) -> ArrayFiles:
     texts = content.groupBy("file_path", "element_no").agg(F.array_join(in_order, "\n").alias("text"))
     parsed = texts.withColumn("fields", once(object_fields(F.col("text"))))
     sound = parsed.where(F.col("fields").isNotNull() | is_json(F.col("text")))
-    elements = materialize(sound.select("file_path", "element_no", *typed_columns("fields", table.fields)))
+    elements = materialize(sound.select("file_path", "element_no", "fields"))
 
     found = elements.groupBy("file_path").agg(F.count("*").alias("found"))
     files = lines.select("file_path").distinct().join(framed, "file_path", "left").join(found, "file_path", "left")
@@ -79,5 +76,5 @@ def read_array_files(lines: DataFrame, table: Table) -> ArrayFiles:
         F.col("expected") != F.col("found"), "malformed_element"
     )
     verdicts = files.select("file_path", "is_array", "expected", or_zero("found"))
-    unreadable = verdicts.select("file_path", reason.alias("reason")).dropna()
-    return ArrayFiles(lookup(elements, unreadable, "file_path", "left_anti"), unreadable)
+    unreadable = materialize(verdicts.select("file_path", reason.alias("reason")).dropna())
+    return ArrayFiles(elements.join(unreadable, "file_path", "left_anti"), unreadable)

@@ -6,24 +6,18 @@ commits therefore depends on the verdicts of earlier ones, but only through the
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import floor_to, utc_date
 from tillflow.operators.records import TABLE_KEY
-from tillflow.operators.skew import OrderedGroups, group_rows, lookup, running_count, union_all
+from tillflow.operators.skew import OrderedGroups, lookup, running_count, union_all
 from tillflow.session import materialize
-from tillflow.sources.inline import inline_rows
 
 # A micro-batch of the record stream waits this long, and holds at most this many records.
 WINDOW_SECONDS = 10
 BATCH_SIZE = 500
 
-# The most claims on contested keys that one pass settles one by one.
-_CLAIMS_IN_ORDER = 20_000
-
 
 def cut_into_batches(records: DataFrame, window_seconds: int, batch_size: int) -> DataFrame:
     """Each record once, with its ``window_start``, its ``batch_no`` there and a ``batch`` that sorts by both."""
@@ -77,40 +71,50 @@ def batch_verdicts(judged: DataFrame, stored_keys: DataFrame | None = None) -> D
 
 
 def outrun_batches(claims: DataFrame) -> DataFrame:
-    """The batches that lose one of their keys to an earlier batch that commits.
+    """Of the batches that claim keys, those that lose one to an earlier batch that commits.
 
-    Each pass commits every batch that is first in line for all of its keys, and rejects those
-    queued behind them. A chain of batches that each wait for the one before would need a pass per
-    link, so each pass also settles the earliest few thousand open claims in order.
+    Only contested keys matter. Each pass settles ranges of batches side by side, rejects those that
+    wait for a key now taken, and leaves the rest to the next pass. The first range is always settled whole.
     """
-    spark = claims.sparkSession
-    limit = min(_CLAIMS_IN_ORDER, group_rows(spark))
     rejected = []
     while True:
         queues = claims.groupBy("key").agg(F.min("batch").alias("head"), F.count("*").alias("length"))
-        claims = materialize(lookup(claims, queues.where(F.col("length") > 1), "key"))
-        earliest = claims.select("batch", "key").orderBy("batch").limit(limit).collect()
-        if len(earliest) < limit:
-            lost = [{"batch": batch} for batch, commits in _settle(earliest).items() if not commits]
-            return union_all([*rejected, inline_rows(spark, lost, "batch bigint")])
-
-        whole_batches = [claim for claim in earliest if claim.batch < earliest[-1].batch]
-        settled = [{"batch": batch} for batch, commits in _settle(whole_batches).items() if commits]
-        waiting = claims.where(F.col("batch") != F.col("head")).select("batch")
-        waiting = waiting.join(inline_rows(spark, settled, "batch bigint"), "batch", "left_anti").distinct()
-        taken = claims.join(waiting, "batch", "left_anti").select("key")
-        open_claims = claims.join(waiting, "batch", "left_semi").select("batch", "key")
-        rejected.append(materialize(open_claims.join(taken, "key", "left_semi").select("batch").distinct()))
-        claims = open_claims.join(rejected[-1], "batch", "left_anti")
-
-
-def _settle(claims: list) -> dict[int, bool]:
-    """Whether each batch commits, given its claims in batch order."""
-    taken: set[str] = set()
-    commits = {}
-    for batch, own in groupby(claims, key=lambda claim: claim.batch):
-        keys = {claim.key for claim in own}
-        commits[batch] = taken.isdisjoint(keys)
-        if commits[batch]:
-            taken |= keys
-    return commits
+        contested = lookup(claims, queues.where(F.col("length") > 1), "key")
+        # No list is longer than a batch.
+        batches = contested.groupBy("batch").agg(
+            F.collect_list("key").alias("keys"), F.min("head").alias("first_rival")
+        )
+        verdicts, verdict = materialize(_settle_ranges(batches)), F.col("verdict")
+        rejected.append(verdicts.where(verdict == "rejected").select("batch"))
+        if verdicts.where(verdict == "open").isEmpty():
+            return union_all(rejected)
+
+        keys = verdicts.select("batch", "verdict", F.explode("keys").alias("key"))
+        waiting, taken = keys.where(verdict == "open"), keys.where(verdict == "committed")
+        rejected.append(waiting.join(taken, "key", "left_semi").select("batch").distinct())
+        claims = waiting.join(rejected[-1], "batch", "left_anti")
+
+
+def _settle_ranges(batches: DataFrame) -> DataFrame:
+    """Add each batch's ``verdict``, as far as its own range decides it: committed, rejected or open.
+
+    Every verdict rests on the ones before it, which no window function can express.
+    """
+
+    def settle(chunks):
+        taken, in_doubt, range_start = set(), set(), None
+
+        def verdict(batch: int, keys, first_rival: int) -> str:
+            nonlocal range_start
+            range_start = batch if range_start is None else range_start
+            if not taken.isdisjoint(keys):
+                return "rejected"
+            is_open = first_rival < range_start or not in_doubt.isdisjoint(keys)
+            (in_doubt if is_open else taken).update(keys)
+            return "open" if is_open else "committed"
+
+        for chunk in chunks:
+            yield chunk.assign(verdict=list(map(verdict, chunk["batch"], chunk["keys"], chunk["first_rival"])))
+
+    in_order = batches.repartitionByRange("batch").sortWithinPartitions("batch")
+    return in_order.mapInPandas(settle, "batch bigint, keys array<string>, first_rival bigint, verdict string")

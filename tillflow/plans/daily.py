@@ -11,39 +11,30 @@ from tillflow.functions.clock import as_utc
 from tillflow.operators.marts import city_report
 from tillflow.operators.points import points_earned
 from tillflow.plans import ingest, loyalty, models
-from tillflow.sources.lake import Lake, Transaction
+from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
-
-_PROGRESS = "daily_run"
+from tillflow.streaming.records import start_ingest
+from tillflow.streaming.runner import DRAIN
 
 
 def run_day(lake: Lake, shop: Shop, clock: datetime) -> DataFrame:
-    """Ingest the stream, award points, refresh the marts, and return the report per city.
+    """Ingest the stream's new records, award points, refresh the marts, and return the report per city.
 
-    Each stage is one commit, which also notes that the stage is done for this clock. A restart
-    goes on with the first stage that is not.
+    Each stage commits on its own and can be repeated: the stream resumes from its checkpoint, no
+    order is credited twice, and the marts are replaced. After a failure, just run the day again.
     """
-    clock = as_utc(clock)
-
-    def load(transaction: Transaction) -> None:
+    with lake.transaction() as transaction:
         ingest.copy_tables(transaction, shop)
-        ingest.load_records(transaction, shop.records)
+    start_ingest(shop.record_stream(), lake, DRAIN).awaitTermination()
 
-    def award(transaction: Transaction) -> None:
+    with lake.transaction() as transaction:
         orders, payments = (transaction.read(table.stored_name) for table in (ORDERS, PAYMENTS))
         loyalty.award_points(transaction, orders, payments, clock)
 
-    def refresh(transaction: Transaction) -> None:
-        marts = models.mart_models(clock.date(), as_tables=models.MARTS)
+    with lake.transaction() as transaction:
+        marts = models.mart_models(as_utc(clock).date(), as_tables=models.MARTS)
         models.build(marts, lambda name: transaction.before.read(table_named(name).stored_name), transaction)
 
-    for number, stage in enumerate((load, award, refresh), start=1):
-        with lake.transaction() as transaction:
-            last_clock, stages_done = transaction.marks.get(_PROGRESS, (None, 0))
-            if last_clock != clock.isoformat() or stages_done < number:
-                stage(transaction)
-                transaction.marks[_PROGRESS] = [clock.isoformat(), number]
-
     done = lake.snapshot()
     earned = points_earned(loyalty.awarded_at(done, clock))
     return city_report(done.read(CUSTOMERS.stored_name), earned, done.read(models.CITY_MODEL))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import Table
+from tillflow.catalog import TABLES, Table
 from tillflow.functions.clock import instant
-from tillflow.functions.raw_fields import row_key
+from tillflow.functions.raw_fields import row_key, typed_columns
 from tillflow.operators import csv_exports
 from tillflow.operators.json_arrays import read_array_files
 from tillflow.operators.records import RECORD_COLUMNS, deliveries, judge
@@ -49,12 +52,17 @@ def json_root(lake: Lake) -> str:
     return lake.snapshot().marks[_JSON_ROOT]
 
 
-def read_json_datasets(lake: Lake, lines: DataFrame, table: Table) -> DataFrame:
-    """The typed rows of the files named ``<table>.json``. Those that cannot be read are reported in the lake."""
-    files = read_array_files(csv_exports.files_named(lines, f"{table.name}.json"), table)
+def read_json_datasets(lake: Lake, lines: DataFrame, tables: Sequence[Table] = TABLES) -> dict[Table, DataFrame]:
+    """Per table, the typed rows of its JSON files. The files that cannot be read are reported in the lake."""
+    files = read_array_files(lines.where(reduce(or_, map(csv_exports.is_json_dataset, tables))))
     with lake.transaction() as transaction:
         transaction.replace(UNREADABLE_FILES, files.unreadable)
-    return files.rows
+
+    def rows(table: Table) -> DataFrame:
+        own = files.elements.where(csv_exports.is_json_dataset(table))
+        return own.select("file_path", "element_no", *typed_columns("fields", table.fields))
+
+    return {table: rows(table) for table in tables}
 
 
 def load_exports(lake: Lake, lines: DataFrame, clock: datetime) -> None:

@@ -42,7 +42,7 @@ def publish(datasets: Mapping[Table, DataFrame], location: str, clock: datetime)
     if Folders(spark, location).names(location):
         published = spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(location)
         first = published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).head()[0]
-    # Nothing is shuffled, so a task that is run again numbers its rows as before.
+    # These numbers are unique and rising, with gaps, and need no shuffle.
     number = F.monotonically_increasing_id() + first
     numbered = records.withColumns({"sequence_number": number, "arrived_at": instant(clock)})
     numbered.select(*RECORD_COLUMNS, "row_key").write.mode("append").parquet(location)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, Table
 from tillflow.functions.clock import as_utc
-from tillflow.functions.expressions import translate
 from tillflow.operators import changes, history, replica
 from tillflow.operators.changes import MESSAGE_ID, ROW_ID
 from tillflow.operators.skew import unseen

@@ -89,18 +89,20 @@ def _discover(images: DataFrame, known: Sequence[NewColumn]) -> list[NewColumn]:
 def evolve(transaction: Transaction, merge: Merge) -> None:
     """Apply a merge to the typed tables, adding a column for each new field, in the same commit.
 
-    Adding a column rewrites nothing. Only if a value no longer fits a new column's type is the
-    table rebuilt, from the payloads in its replica, with the next wider type.
+    Adding a column rewrites nothing. A table is built from the payloads in its replica only if it
+    starts later than that, or if a value needs a wider type than a new column has so far.
+    As the ``then`` of ``start_replication``, this runs without stopping the stream.
     """
     images = applied_images(transaction, merge)
     before = new_columns(transaction)
     after = _discover(images.where(~is_delete()), before)
     transaction.marks[_NEW_COLUMNS] = [asdict(column) for column in after]
     for table in TABLES:
-        fields = fields_of(table, after)
+        name, fields = typed_name(table), fields_of(table, after)
+        starts_late = transaction.before.has_rows(table.replica_name) and not transaction.before.has_rows(name)
         create_typed(transaction, table, fields)
-        if not set(fields_of(table, before)) <= set(fields):
-            transaction.replace(typed_name(table), typed_view(read_replicas(transaction, [table]), fields))
+        if starts_late or not set(fields_of(table, before)) <= set(fields):
+            transaction.replace(name, typed_view(read_replicas(transaction, [table]), fields))
         elif table in merge.tables:
             store_typed(transaction, images, table, fields)
 

@@ -24,7 +24,7 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the product files that each hold one JSON array into typed rows."""
-    return exports.read_json_datasets(Lake.scratch(spark), Shop(spark, data_dir).export_lines, PRODUCTS)
+    return exports.read_json_datasets(Lake.scratch(spark), Shop(spark, data_dir).export_lines, [PRODUCTS])[PRODUCTS]
 
 
 def load_exports_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:

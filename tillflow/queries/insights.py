@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import baskets, history, reports
+from tillflow.operators import baskets, centrality, history, reports
 from tillflow.queries.dates import RUN_DATE
 from tillflow.sources.shop import Shop
 
@@ -51,4 +51,4 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.copurchase_rank(Shop(spark, data_dir).items)
+    return centrality.copurchase_rank(Shop(spark, data_dir).items)

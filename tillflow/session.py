@@ -20,6 +20,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cached micro-batch gets as many partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # It is mostly JSON text, on which the cache's encodings spend time and save nothing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # One JSON member of the wrong type must not hide the members beside it.
     "spark.sql.json.enablePartialResults": "true",
     # A record that names a field twice must not stop a job.

@@ -29,8 +29,8 @@ from tillflow.sources.inline import no_rows
 
 # A row of an upsert with this column set to true removes its key.
 DELETED = "_deleted"
-# Beyond this many layers, a commit folds a table's newest ones together.
-MAX_LAYERS = 8
+# Fewer layers than this are not worth folding together.
+LAYERS_PER_FOLD = 6
 _PARALLEL_WRITES = 12
 
 
@@ -227,15 +227,16 @@ class Transaction(Snapshot):
         return self._tables
 
     def _fold(self, name: str) -> None:
-        """Fold the newest layers, down to the first one that outweighs all those above it.
+        """Fold a table's newest layers into one, from the first that those above it outweigh.
 
-        A row is thus rewritten only when the data around it has doubled.
+        An old row is thus rewritten only when its layer doubles, and the layers stay few.
         """
         table = self._tables[name]
-        start = len(table.layers) - 2
-        while start and table.layers[start - 1].size <= sum(layer.size for layer in table.layers[start:]):
-            start -= 1
+        sizes = [layer.size for layer in table.layers]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
         kept, folded = table.layers[:start], table.layers[start:]
+        if len(folded) < LAYERS_PER_FOLD:
+            return
         base, *patches = self._base_and_patches(replace(table, layers=folded))
         rows = _patched(base, patches, list(table.key), None)
         (layer,) = self._write(name, rows if kept else _without_deleted(rows), ())[name].layers
@@ -243,7 +244,7 @@ class Transaction(Snapshot):
         self._tables[name] = replace(table, layers=[*kept, replace(layer, patch=patch)])
 
     def _commit(self) -> None:
-        for name in [name for name, table in self._stored().items() if len(table.layers) > MAX_LAYERS]:
+        for name in self.names():
             self._fold(name)
         if self._tables == self.before._tables and self.marks == self.before.marks:
             return
