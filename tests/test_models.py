@@ -1,14 +1,44 @@
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, utc, write_tables
 from tillflow import Shop
 from tillflow.plans import models
 from tillflow.queries import sql_statements
 from tillflow.queries.dates import RUN_DATE
 
 
+def test_the_marts_of_a_shop_worked_out_by_hand(spark, tmp_path):
+    # order: customer, delivery, payments, products
+    orders = {
+        "first_second": ("north", utc(2024, 5, 31), [1.0, 0.005], ["ball", "ball", "kite"]),
+        "last_second": ("south", utc(2024, 6, 30, 23, 59, 59), [2.0], ["ball", "novel", "unknown"]),
+        "unvalued": ("island", utc(2024, 6, 15), [None], []),
+        "unpaid": ("hill", utc(2024, 6, 15), [], []),
+        "too_early": ("north", utc(2024, 5, 30, 23, 59, 59), [100.0], ["doll"]),
+        "too_late": ("north", utc(2024, 7, 1), [100.0], ["doll"]),
+        "undelivered": ("north", None, [100.0], ["doll"]),
+    }
+    cities = {"north": "twin", "south": "twin", "island": "isle", "hill": "top"}
+    categories = {"ball": "toys", "kite": "toys", "doll": "toys", "novel": "untranslated"}
+    tables = defaultdict(list)
+    for name, (customer, delivered, values, products) in orders.items():
+        own = {"order_id": name}
+        tables["shop_orders"].append({**own, "customer_id": customer, "order_delivered_customer_date": delivered})
+        tables["shop_payments"] += [{**own, "payment_sequential": i, "payment_value": v} for i, v in enumerate(values)]
+        tables["shop_items"] += [{**own, "order_item_id": i, "product_id": p} for i, p in enumerate(products)]
+    tables["shop_customers"] = [{"customer_id": c, "customer_city": cities[c], "customer_state": c} for c in cities]
+    tables["shop_products"] = [{"product_id": p, "product_category_name": name} for p, name in categories.items()]
+    tables["product_categories"] = [{"product_category_name": "toys", "product_category_name_english": "Toys"}]
+
+    built = models.build(models.mart_models(RUN_DATE), Shop(spark, write_tables(tmp_path, tables)).named)
+    assert {row[0] for row in rows_of(built[models.ORDERS_MODEL])} == set(list(orders)[:4])
+    assert rows_of(built[models.CATEGORY_MODEL]) == [("Toys", 2)]
+    assert rows_of(built[models.CITY_MODEL]) == [("isle", None), ("twin", 3.01)]
+
+
 @pytest.mark.parametrize("as_tables", [(), models.MARTS])
 def test_models_are_built_in_order_and_replace_an_earlier_build(spark, awkward, lake, as_tables):
     for run_date in (date(2024, 4, 30), RUN_DATE):

@@ -51,6 +51,7 @@ def protect(text: Column) -> Column:
 
 
 def restore(text: Column) -> Column:
+    """Undo ``protect`` in a member that was read back as JSON text."""
     return F.regexp_replace(text, f'"{_NUMBER_MARK}({_FRACTION_OR_EXPONENT})"|(?<=":"){_STRING_MARK}', "$1")
 
 

@@ -65,7 +65,8 @@ def deliveries(records: DataFrame) -> DataFrame:
 @cache
 def _fields() -> Column:
     text = F.try_to_binary("data", F.lit("base64")).cast("string")
-    return F.when(F.col("table_name").isNotNull(), object_fields(F.try_validate_utf8(text)))
+    is_padded = F.octet_length("data") % 4 == 0
+    return F.when(F.col("table_name").isNotNull() & is_padded, object_fields(F.try_validate_utf8(text)))
 
 
 @cache

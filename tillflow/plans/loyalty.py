@@ -11,7 +11,7 @@ from tillflow.catalog import CUSTOMERS
 from tillflow.functions.clock import instant
 from tillflow.operators import points
 from tillflow.operators.marts import DELIVERED_AT
-from tillflow.operators.skew import unseen
+from tillflow.operators.skew import matching, unseen
 from tillflow.plans.ingest import copy_tables
 from tillflow.sources.lake import Lake, Snapshot, Transaction
 from tillflow.sources.shop import Shop
@@ -30,8 +30,12 @@ def award_points(transaction: Transaction, orders: DataFrame, payments: DataFram
     Only the customers who earn are written, together with the record of the orders they earn for.
     """
     customers = transaction.read(CUSTOMERS.stored_name)
-    due = _not_yet_in(transaction, AWARDS, orders.where(points.due(clock)))
-    entries = transaction.cache(points.ledger_entries(due, payments, customers, instant(clock)))
+    due = transaction.cache_now(orders.where(points.due(clock)).select("order_id", "customer_id"))
+    # One day's orders are a small part of all, so the other tables are narrowed to them before any shuffle.
+    payments = matching(payments, due, ["order_id"])
+    customers = matching(customers, due.select("customer_id").distinct(), ["customer_id"])
+    uncredited = _not_yet_in(transaction, AWARDS, due)
+    entries = transaction.cache(points.ledger_entries(uncredited, payments, customers, instant(clock)))
     transaction.create(AWARDS, points.LEDGER_SCHEMA)
     if entries.count():
         transaction.append(AWARDS, entries)

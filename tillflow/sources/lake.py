@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -40,6 +40,8 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Layer:
+    """One folder of Parquet files, with its size in bytes."""
+
     path: str
     schema: str
     size: int
@@ -48,10 +50,22 @@ class Layer:
 
 @dataclass(frozen=True)
 class Stored:
+    """A table: its layers, oldest first, and the key by which its patches apply."""
+
     schema: str
     key: Sequence[str] = ()
     layers: Sequence[Layer] = field(default_factory=list)
 
+    @property
+    def foldable(self) -> Sequence[Layer]:
+        """The newest layers, from the first that those above it outweigh, if they are worth folding into one.
+
+        An old row is thus rewritten only when its layer doubles, and the layers stay few.
+        """
+        sizes = [layer.size for layer in self.layers]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
+        return self.layers[start:] if len(sizes) - start >= LAYERS_PER_FOLD else []
+
 
 @dataclass(frozen=True)
 class Routed:
@@ -70,7 +84,7 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 class Snapshot:
-    """The tables and marks of one version."""
+    """The tables of one version, and its *marks*: small JSON values that jobs commit with them."""
 
     def __init__(self, spark: SparkSession, version: int, tables: dict[str, Stored], marks: dict[str, object]):
         self.spark = spark
@@ -198,8 +212,10 @@ class Transaction(Snapshot):
         self._submit(target, rows, key=tuple(key), keep=True)
 
     def _submit(self, target: str | Routed, rows: DataFrame, key: Sequence[str], keep: bool) -> None:
-        write = inheritable_thread_target(self.spark)(self._write)
-        self._pending.append((self._pool.submit(write, target, rows, key), keep))
+        self._pending.append((self._in_background(self._write, target, rows, key), keep))
+
+    def _in_background(self, function: Callable, *arguments: object) -> Future:
+        return self._pool.submit(inheritable_thread_target(self.spark)(function), *arguments)
 
     def _write(self, target: str | Routed, rows: DataFrame, key: Sequence[str]) -> dict[str, Stored]:
         folders = self._lake.folders
@@ -226,26 +242,18 @@ class Transaction(Snapshot):
                 self._tables[name] = Stored(new.schema, new.key or old.key, [*old.layers, *new.layers]) if old else new
         return self._tables
 
-    def _fold(self, name: str) -> None:
-        """Fold a table's newest layers into one, from the first that those above it outweigh.
-
-        An old row is thus rewritten only when its layer doubles, and the layers stay few.
-        """
-        table = self._tables[name]
-        sizes = [layer.size for layer in table.layers]
-        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
-        kept, folded = table.layers[:start], table.layers[start:]
-        if len(folded) < LAYERS_PER_FOLD:
-            return
+    def _folded(self, name: str, table: Stored) -> Stored:
+        kept, folded = table.layers[: -len(table.foldable)], table.foldable
         base, *patches = self._base_and_patches(replace(table, layers=folded))
         rows = _patched(base, patches, list(table.key), None)
         (layer,) = self._write(name, rows if kept else _without_deleted(rows), ())[name].layers
         patch = bool(kept) and any(one.patch for one in folded)
-        self._tables[name] = replace(table, layers=[*kept, replace(layer, patch=patch)])
+        return replace(table, layers=[*kept, replace(layer, patch=patch)])
 
     def _commit(self) -> None:
-        for name in self.names():
-            self._fold(name)
+        due = {name: table for name, table in self._stored().items() if table.foldable}
+        folds = {name: self._in_background(self._folded, name, table) for name, table in due.items()}
+        self._tables |= {name: fold.result() for name, fold in folds.items()}
         if self._tables == self.before._tables and self.marks == self.before.marks:
             return
         state = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "marks": self.marks}
