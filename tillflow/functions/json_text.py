@@ -97,4 +97,5 @@ def row_json(row: Column) -> Column:
 
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string, with quotes and escapes; null stays null."""
-    return F.to_json(text.cast("variant"))
+    needs_escapes = text.rlike(r'["\\\x00-\x1f]')
+    return F.when(needs_escapes, F.to_json(text.cast("variant"))).otherwise(F.concat(F.lit('"'), text, F.lit('"')))

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow.catalog import PRODUCTS
-from tillflow.functions.expressions import constant, once
 from tillflow.session import materialize
 
 MEASURES = [field.name for field in PRODUCTS.fields if field.type == "double"]
 # About this many categories are sent to the tasks at a time.
-CATEGORIES_PER_PAGE = 1_000
+CATEGORIES_PER_PAGE = 10_000
 
 _UNITS_PER_LOG = 100
 # A category's spread counts as measured on two further products, at 0.4 in logarithms.
@@ -25,62 +26,62 @@ _PSEUDO_PRODUCTS, _PSEUDO_SPREAD = 2, 0.4 * _UNITS_PER_LOG
 # Student's t with so many degrees of freedom forgives one mistyped measure.
 _FREEDOM = 5
 _UNKNOWN_MEASURE = -math.log(10 * _UNITS_PER_LOG)
+_SCORED_LABEL = "struct<score double, label string>"
 
 
-def _sums(measure: str) -> list[Column]:
-    value = F.col(measure)
-    sums = {"count": F.count(value), "total": F.sum(value), "squares": F.sum(value * value)}
-    return [column.alias(f"{measure}_{name}") for name, column in sums.items()]
+def _learn(rows: DataFrame) -> DataFrame:
+    """Per label: its number of ``products``, and for each measure the ``counts``, ``totals`` and ``squares``."""
+    values = [F.col(name) for name in MEASURES]
+    return rows.dropna(subset=["label"]).groupBy("label").agg(
+        F.count("*").alias("products"),
+        F.array(*map(F.count, values)).alias("counts"),
+        F.array(*map(F.sum, values)).alias("totals"),
+        F.array(*(F.sum(value * value) for value in values)).alias("squares"),
+    )
+
 
+def _best_of(categories: list[Row]) -> Column:
+    """Each product's best category among these, with its score. The label is null if there is none.
 
-def _profile(without_own: bool = False) -> Column:
-    """A category's prior and a bell curve per measure, from its sums, optionally less the row's own product."""
+    This is NumPy, since Spark would interpret its higher-order functions once per product and category.
+    """
 
-    def curve(measure: str) -> Column:
-        count, total, squares = (F.col(f"{measure}_{name}") for name in ("count", "total", "squares"))
-        if without_own:
-            value = F.col(measure)
-            count, total, squares = count - 1, total - value, squares - value * value
+    def log_odds(category: Row, values: np.ndarray, is_own: np.ndarray) -> np.ndarray:
+        own = is_own[:, None]
+        count = np.array(category.counts, float) - own
+        total = np.array(category.totals, float) - own * values
+        squares = np.array(category.squares, float) - own * values**2
         mean = total / count
         variance = (squares - total * mean + _PSEUDO_PRODUCTS * _PSEUDO_SPREAD**2) / (count - 1 + _PSEUDO_PRODUCTS)
-        shape = [mean.alias("mean"), (_FREEDOM * variance).alias("width"), (-F.log(variance) / 2).alias("peak")]
-        return F.when(count > 0, F.struct(*shape)).alias(measure)
-
-    products = F.col("products") - int(without_own)
-    return F.when(products > 0, F.struct("label", F.log(products).alias("prior"), *map(curve, MEASURES)))
-
-
-def _score(profile: Column) -> Column:
-    """How well the row's measures fit a category, with its label; null without a profile."""
-    score = profile["prior"]
-    for measure in MEASURES:
-        value, curve = F.col(measure), profile[measure]
-        fit = curve["peak"] - (_FREEDOM + 1) / 2 * F.log1p((value - curve["mean"]) ** 2 / curve["width"])
-        score += F.when(value.isNull(), 0.0).otherwise(F.coalesce(fit, F.lit(_UNKNOWN_MEASURE)))
-    return F.when(profile.isNotNull(), F.struct(score.alias("score"), profile["label"].alias("label")))
+        fit = -np.log(variance) / 2 - (_FREEDOM + 1) / 2 * np.log1p((values - mean) ** 2 / (_FREEDOM * variance))
+        fit = np.select([np.isnan(values), count == 0], [0.0, _UNKNOWN_MEASURE], fit)
+        return np.log(category.products - is_own) + fit.sum(axis=1)
 
+    @F.pandas_udf(_SCORED_LABEL)
+    def best(products: pd.DataFrame) -> pd.DataFrame:
+        values = products[MEASURES].to_numpy(float, na_value=np.nan)
+        top, labels = np.full(len(products), -np.inf), np.full(len(products), None, object)
+        for category in sorted(categories):
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = log_odds(category, values, products["label"].isin([category.label]).to_numpy())
+            wins = np.isfinite(scores) & (scores >= top)
+            top[wins], labels[wins] = scores[wins], category.label
+        return pd.DataFrame({"score": top, "label": labels})
 
-def _best_other(profiles: DataFrame) -> Column:
-    """The best ``_score`` among a page of categories, the row's own aside."""
-    page = [row.profile.asDict(recursive=True) for row in profiles.collect()]
-    candidates = constant(page, f"array<{profiles.schema['profile'].dataType.simpleString()}>")
-    others = F.filter(candidates, lambda profile: ~profile["label"].eqNullSafe(F.col("label")))
-    return F.array_max(F.transform(others, _score))
+    return best(F.struct("label", *MEASURES))
 
 
 def fill_categories(products: DataFrame, categories_per_page: int = CATEGORIES_PER_PAGE) -> DataFrame:
     """Each product with a ``predicted_category``, and a ``filled_category`` that prefers its own."""
     values = {name: F.round(F.log1p(F.abs(name)) * _UNITS_PER_LOG).cast("bigint") for name in MEASURES}
     rows = products.withColumns({"label": F.nullif("product_category_name", F.lit("")), **values})
-    sums = [column for measure in MEASURES for column in _sums(measure)]
-    model = materialize(rows.dropna(subset=["label"]).groupBy("label").agg(F.count("*").alias("products"), *sums))
+    model = materialize(_learn(rows))
 
-    with_own = rows.join(model, "label", "left").withColumn("own", once(_profile(without_own=True)))
-    scored = with_own.select(*rows.columns, _score(F.col("own")).alias("best"))
     pages = math.ceil(model.count() / categories_per_page)
+    scored = rows.withColumn("best", F.lit(None).cast(_SCORED_LABEL))
     for page in range(pages):
-        profiles = model.where(F.pmod(F.xxhash64("label"), F.lit(pages)) == page).select(_profile().alias("profile"))
-        scored = (materialize(scored) if page else scored).withColumn("best", F.greatest("best", _best_other(profiles)))
+        best = _best_of(model.where(F.pmod(F.xxhash64("label"), F.lit(pages)) == page).collect())
+        scored = (materialize(scored) if page else scored).withColumn("best", F.greatest("best", best))
     predicted = F.col("best.label")
     return scored.select(
         "product_id",

@@ -7,8 +7,6 @@ That needs no labels and no assumed distribution, and it says why an order stand
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +39,7 @@ def _signals() -> dict[str, Column]:
 
 
 def _step(signal: Column) -> Column:
-    return F.ceil(F.log1p(F.greatest(signal, F.lit(0))) * _STEPS_PER_LOG)
+    return F.ceil(F.log1p(F.greatest(signal, F.lit(0))) * _STEPS_PER_LOG).cast("int")
 
 
 def _order_steps(orders: DataFrame, items: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
@@ -72,12 +70,11 @@ def score_orders(
     histograms = stepped.select(F.inline("steps")).groupBy("signal", "step").count()
     signal = Window.partitionBy("signal")
     reached = F.sum("count").over(signal.orderBy(F.desc("step"))) / F.sum("count").over(signal)
-    shares = defaultdict(dict)
-    for name, step, share in histograms.select("signal", "step", reached).collect():
-        shares[name][step] = share
-    share_of = constant(shares, "map<string,map<string,double>>")
+    shares = {(name, step): share for name, step, share in histograms.select("signal", "step", reached).collect()}
+    all_steps = range(max((step for _, step in shares), default=0) + 1)
+    by_step = [[shares.get((name, step)) for step in all_steps] for name in _signals()]
 
-    found = F.transform("steps", lambda one: share_of[one["signal"]][one["step"].cast("string")])
+    found = F.zip_with(constant(by_step, "array<array<double>>"), "steps", lambda known, one: known[one["step"]])
     scored = stepped.withColumn("shares", found)
     reasons = F.filter(F.col("steps.signal"), lambda _, i: F.col("shares")[i] <= rare)
     return scored.select(

@@ -23,6 +23,8 @@ _DEFAULT_GROUP_ROWS = 200_000
 # Together these two bound the summaries that are broadcast: one row per hot key and slice it touches.
 _MAX_HOT_KEYS = 10_000
 _MAX_SLICES = 50_000
+# Slices go to tasks by hash, which evens out only if a task gets several.
+_SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _WHOLE = -1
 
@@ -132,14 +134,23 @@ class OrderedGroups:
         self.rows = rows.withColumns({"_slice": F.lit(_WHOLE), "_position": F.lit(0).cast("bigint")})
         if hot:
             is_hot = fingerprint.isin(*hot)
-            count = min(_MAX_SLICES, math.ceil(sum(hot.values()) / limit))
-            ranges = rows.where(is_hot).repartitionByRange(count, *keys, *self._sort(forward=True)[: len(order)])
-            numbered = ranges.sortWithinPartitions(*keys, *self._sort(forward=True)).withColumns(
-                {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-            )
-            slices = materialize(numbered.drop(last_resort) if last_resort else numbered)
+            count = min(_MAX_SLICES, math.ceil(_SLICES_PER_TASK * sum(hot.values()) / limit))
+            slices = self._cut(rows.where(is_hot), count, last_resort)
             self.rows = self.rows.where(~is_hot).unionByName(slices, allowMissingColumns=True)
 
+    def _cut(self, hot_rows: DataFrame, count: int, last_resort: str | None) -> DataFrame:
+        """The rows with their ``_slice`` and ``_position``. Materializing them fixes the sampled boundaries."""
+        order = [*self._keys, *self._sort(forward=True)]
+        # Cached, the rows are not computed once for the sample and again for the shuffle.
+        ranges = hot_rows.persist().repartitionByRange(count, *(order[:-1] if last_resort else order))
+        numbered = ranges.sortWithinPartitions(*order).withColumns(
+            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        )
+        try:
+            return materialize(numbered.drop(last_resort) if last_resort else numbered)
+        finally:
+            hot_rows.unpersist()
+
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add a column for each aggregate, over the earlier rows of the group."""
         return self._scan(rows, aggregates, forward=True)

@@ -20,10 +20,13 @@ BATCH_SIZE = 500
 
 
 def cut_into_batches(records: DataFrame, window_seconds: int, batch_size: int) -> DataFrame:
-    """Each record once, with its ``window_start``, its ``batch_no`` there and a ``batch`` that sorts by both."""
+    """Give each of these distinct, cached records its ``window_start``, its ``batch_no`` there, and a ``batch``.
+
+    That is one number which sorts by both.
+    """
     start = floor_to(F.unix_seconds("arrived_at"), window_seconds)
     windowed = records.withColumn("window_start", F.timestamp_seconds(start))
-    windows = OrderedGroups(windowed.distinct(), ["window_start"], ["sequence_number"], sized_by=windowed)
+    windows = OrderedGroups(windowed, ["window_start"], ["sequence_number"], sized_by=windowed)
     numbered = windows.before(windows.rows, earlier=running_count())
     batch_no = (F.floor(F.col("earlier") / batch_size) + 1).cast("int")
     batch = F.shiftleft((start / window_seconds).cast("bigint"), 32) + batch_no

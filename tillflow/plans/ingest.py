@@ -170,17 +170,19 @@ def load_strictly(
         create_tables(transaction)
         handled = [read_table(transaction, table) for table in TABLES if transaction.has_rows(table.stored_name)]
         handled += [transaction.read(DEAD_LETTERS)] if transaction.has_rows(DEAD_LETTERS) else []
+        delivered = stream.deliveries(records)
         if handled:
             numbers = union_all(rows.select("sequence_number") for rows in handled)
-            records = unseen(transaction.cache_now(records.distinct()), numbers, ["sequence_number"])
-        judged = transaction.cache(stream.judge(cut_into_batches(records, window_seconds, batch_size)))
-        batches = transaction.cache_now(batch_verdicts(judged, _stored_keys(transaction, TABLES)))
+            delivered = unseen(transaction.cache_now(delivered), numbers, ["sequence_number"])
+        judged = transaction.cache_now(stream.judge(delivered))
+        batched = transaction.cache(cut_into_batches(judged, window_seconds, batch_size))
+        batches = transaction.cache_now(batch_verdicts(batched, _stored_keys(transaction, TABLES)))
         transaction.append(STRICT_BATCHES, batches.drop("batch"))
 
         rolled_back = batches.where(F.col("state") != "committed").select("batch", "state")
         reason = F.coalesce("reason", F.concat(F.lit("batch_"), "state"))
-        _keep_dead_letters(transaction, judged.join(rolled_back, "batch").withColumn("reason", reason))
-        _insert(transaction, transaction.cache(judged.join(rolled_back, "batch", "left_anti")))
+        _keep_dead_letters(transaction, batched.join(rolled_back, "batch").withColumn("reason", reason))
+        _insert(transaction, transaction.cache(batched.join(rolled_back, "batch", "left_anti")))
 
 
 def replay_dead_letters(lake: Lake) -> None:
