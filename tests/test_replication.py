@@ -101,6 +101,23 @@ def test_revenue_moves_with_its_customer(spark, lake, tmp_path):
         assert_same_rows(live_marts.city_revenue(lake.snapshot()), [(city, 12.5)])
 
 
+def test_a_restart_with_a_later_clock_brings_the_orders_matured_since(spark, lake, tmp_path):
+    order = {"order_id": "o", "customer_id": "c", "order_delivered_customer_date": "2024-06-25 00:00:00"}
+    payment = {"order_id": "o", "payment_sequential": 1, "payment_value": 30}
+    add_file(tmp_path, "change_log", [change(ORDERS, "c", 1, order), change(PAYMENTS, "c", 1, payment)])
+    for clock, expected in ((RUN_CLOCK, []), (CLOCK, [("c", 1, 3)]), (utc(2024, 7, 11), [("c", 1, 3)])):
+        live_marts.start_points(Shop(spark, tmp_path).change_stream(), lake, clock, DRAIN).awaitTermination()
+        assert_same_rows(live_marts.earned_points(lake.snapshot()), expected)
+
+
+def test_a_mart_refuses_replicas_whose_earlier_merges_it_has_missed(spark, lake, tmp_path):
+    add_file(tmp_path, "change_log", [change(ORDERS, "c", 1, {"order_id": "o"})])
+    shop = Shop(spark, tmp_path)
+    replication.load_replicas(lake, shop.change_log, CLOCK)
+    with pytest.raises(ValueError, match="a lake of its own"):
+        live_marts.start_points(shop.change_stream(), lake, CLOCK, DRAIN)
+
+
 def test_a_failed_merge_is_recorded_and_tried_again(spark, lake, tmp_path):
     errors = [OSError("the file system is away")]
 

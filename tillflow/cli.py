@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import TABLES, table_named
 from tillflow.functions.clock import as_utc
-from tillflow.plans import daily, exports, ingest, loyalty, models, replication, typed_replicas
+from tillflow.plans import daily, exports, ingest, loyalty, models, replication
 from tillflow.queries import all_queries
 from tillflow.session import build_session
 from tillflow.sources.drops import read_drop_folder
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
 from tillflow.streaming.records import start_ingest
-from tillflow.streaming.replication import EVERY_MINUTE, start_replication, start_routing
+from tillflow.streaming.replication import EVERY_MINUTE, start_replication, start_routing, start_typed_replication
 from tillflow.streaming.runner import Pace
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def moment(text: str) -> datetime:
+    """A time from the command line: ``now``, or ISO format."""
     return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
@@ -108,8 +109,8 @@ def route(spark: SparkSession, options: Namespace) -> None:
 def replicate(spark: SparkSession, options: Namespace) -> None:
     """Keep the replicas current from the change feed."""
     stream, lake = Shop(spark, options.data).change_stream(options.batch_files), Lake(spark, options.lake)
-    then = typed_replicas.evolve if options.typed else None
-    start_replication(stream, lake, _pace(options, EVERY_MINUTE), options.tables, then).awaitTermination()
+    start = start_typed_replication if options.typed else start_replication
+    start(stream, lake, _pace(options, EVERY_MINUTE), options.tables).awaitTermination()
 
 
 def runs(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -74,6 +74,7 @@ def train(lake: Lake, features: DataFrame, delivered_before: datetime) -> Pipeli
 
 
 def load(lake: Lake) -> PipelineModel | None:
+    """The model that was last trained in this lake, if any."""
     folder = lake.snapshot().marks.get(_MODEL)
     return PipelineModel.load(folder) if folder else None
 

@@ -78,5 +78,6 @@ def recommend(purchases: DataFrame, length: int = 10) -> DataFrame:
 
 
 def store_recommendations(lake: Lake, purchases: DataFrame) -> None:
+    """Replace the lake's recommendation table."""
     with lake.transaction() as transaction:
         transaction.replace(RECOMMENDATIONS, recommend(purchases))

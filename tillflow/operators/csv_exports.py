@@ -33,6 +33,7 @@ def output_path() -> Column:
 
 
 def csv_files(lines: DataFrame) -> DataFrame:
+    """The lines of the files with ``.csv`` anywhere in their name."""
     return lines.where(file_name().contains(".csv"))
 
 
@@ -67,6 +68,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def broken_lines(data: DataFrame) -> DataFrame:
+    """Of ``data_lines``, those with a stray quote or the wrong number of fields."""
     return data.where(F.col("values").isNull()).select("file_path", "line_no", "line")
 
 

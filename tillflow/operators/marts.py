@@ -94,6 +94,7 @@ def city_totals(recent: DataFrame, payments: DataFrame, customers: DataFrame) ->
 
 
 def rounded_city_revenue(totals: DataFrame) -> DataFrame:
+    """The city mart from ``city_totals``. A city whose payments all lack a value has a null revenue."""
     revenue = F.when(F.col("valued") > 0, to_cents("paid")).alias("revenue")
     return totals.select("customer_city", revenue).orderBy(F.desc_nulls_first("revenue"))
 

@@ -56,6 +56,7 @@ def ledger_entries(orders: DataFrame, payments: DataFrame, customers: DataFrame,
 
 
 def points_earned(entries: DataFrame) -> DataFrame:
+    """The sum of these ledger entries per customer."""
     return entries.groupBy("customer_id").agg(F.sum("points").alias("points_earned"))
 
 

@@ -98,6 +98,7 @@ def action(wins: Column, op_before: Column, op_after: Column) -> Column:
 
 
 def action_counts() -> list[Column]:
+    """The aggregates that count an ``action`` column: inserted, updated and deleted."""
     names = {"insert": "inserted", "update": "updated", "delete": "deleted"}
     return [F.count_if(F.col("action") == done).alias(name) for done, name in names.items()]
 

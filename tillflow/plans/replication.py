@@ -104,9 +104,18 @@ def _compare(
     return compared, tally
 
 
-def create_replicas(transaction: Transaction, tables: Sequence[Table] = TABLES) -> None:
-    """Create the replicas, the quarantine and the record of runs where they are absent."""
+def create_replicas(transaction: Transaction, tables: Sequence[Table] = TABLES, follower: str | None = None) -> None:
+    """Create the replicas, the quarantine and the record of runs where they are absent.
+
+    A ``follower`` is a job that keeps further tables in step with these replicas. It must see every
+    merge, so replicas that were filled with another follower, or with none, are refused.
+    """
     for table in tables:
+        mark = f"follower:{table.name}"
+        if transaction.has_rows(table.replica_name) and transaction.marks.get(mark) != follower:
+            owner = transaction.marks.get(mark) or "plain replication"
+            raise ValueError(f"the replica of {table.name} belongs to {owner}; give this job a lake of its own")
+        transaction.marks[mark] = follower
         transaction.create(table.replica_name, replica.REPLICA_SCHEMA)
     transaction.create(QUARANTINE, replica.QUARANTINE_SCHEMA)
     transaction.create(RUNS, _RUNS_SCHEMA)
@@ -119,13 +128,19 @@ def record_runs(transaction: Transaction, clock: datetime, state: str, counts: M
     transaction.append(RUNS, inline_rows(transaction.spark, runs, _RUNS_SCHEMA))
 
 
-def merge_changes(transaction: Transaction, log: DataFrame, clock: datetime, tables: Sequence[Table] = TABLES) -> Merge:
+def merge_changes(
+    transaction: Transaction,
+    log: DataFrame,
+    clock: datetime,
+    tables: Sequence[Table] = TABLES,
+    follower: str | None = None,
+) -> Merge:
     """Merge messages into the replicas of ``tables``, quarantine the unusable ones, and record the run.
 
     A change applies only if it is newer than the stored one. Any split of a log into batches, in
     any order and with any repeats, thus gives the same replicas. Only changed rows are written.
     """
-    create_replicas(transaction, tables)
+    create_replicas(transaction, tables, follower)
     compared, tally = _compare(transaction, replica.reduce_messages(changes.without_other_tables(log, tables)), tables)
     merge = Merge(compared.where(F.col("unusable").isNull()), [table for table in tables if table.name in tally])
     if merge.tables:
@@ -172,6 +187,7 @@ def flatten_log(lake: Lake, log: DataFrame) -> None:
 
 
 def read_flat_changes(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """What ``flatten_log`` stored for these tables."""
     return _table_name_first(snapshot.read(_flat_tables(tables)))
 
 

@@ -17,6 +17,8 @@ from tillflow.operators.skew import union_all
 from tillflow.plans.replication import Merge, merge_changes, read_replicas
 from tillflow.sources.lake import DELETED, Lake, Snapshot, Transaction
 
+JOB_NAME = "typed_replication"
+
 # A field beyond this many, or with a name unfit for a column, stays in the replica's payload only.
 MAX_NEW_COLUMNS = 500
 _COLUMN_NAME = r"\A(?!id\z)[a-z][a-z0-9_]{0,127}\z"
@@ -42,10 +44,12 @@ def typed_name(table: Table) -> str:
 
 
 def new_columns(snapshot: Snapshot) -> list[NewColumn]:
+    """The columns that have been added so far, oldest first."""
     return [NewColumn(**column) for column in snapshot.marks.get(_NEW_COLUMNS, [])]
 
 
 def fields_of(table: Table, added: Sequence[NewColumn]) -> list[Field]:
+    """A typed table's columns: those of the catalog, then its own among the ``added`` ones."""
     return [*table.fields, *(column.field for column in added if column.table_name == table.name)]
 
 
@@ -89,9 +93,8 @@ def _discover(images: DataFrame, known: Sequence[NewColumn]) -> list[NewColumn]:
 def evolve(transaction: Transaction, merge: Merge) -> None:
     """Apply a merge to the typed tables, adding a column for each new field, in the same commit.
 
-    Adding a column rewrites nothing. A table is built from the payloads in its replica only if it
-    starts later than that, or if a value needs a wider type than a new column has so far.
-    As the ``then`` of ``start_replication``, this runs without stopping the stream.
+    Adding a column rewrites nothing. Only if a value no longer fits a new column's type is the
+    table rebuilt, from the payloads in its replica, with the next wider type.
     """
     images = applied_images(transaction, merge)
     before = new_columns(transaction)
@@ -99,9 +102,8 @@ def evolve(transaction: Transaction, merge: Merge) -> None:
     transaction.marks[_NEW_COLUMNS] = [asdict(column) for column in after]
     for table in TABLES:
         name, fields = typed_name(table), fields_of(table, after)
-        starts_late = transaction.before.has_rows(table.replica_name) and not transaction.before.has_rows(name)
         create_typed(transaction, table, fields)
-        if starts_late or not set(fields_of(table, before)) <= set(fields):
+        if not set(fields_of(table, before)) <= set(fields):
             transaction.replace(name, typed_view(read_replicas(transaction, [table]), fields))
         elif table in merge.tables:
             store_typed(transaction, images, table, fields)
@@ -110,7 +112,7 @@ def evolve(transaction: Transaction, merge: Merge) -> None:
 def merge_and_evolve(lake: Lake, log: DataFrame, clock: datetime) -> None:
     """Merge one batch into the replicas and their typed tables."""
     with lake.transaction() as transaction:
-        evolve(transaction, merge_changes(transaction, log, clock))
+        evolve(transaction, merge_changes(transaction, log, clock, follower=JOB_NAME))
 
 
 def describe_columns(snapshot: Snapshot) -> DataFrame:

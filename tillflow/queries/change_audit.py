@@ -16,57 +16,96 @@ def _keyed_tables(shop: Shop) -> dict[Table, DataFrame]:
 
 
 def replica_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's log and replica, counted by operation, side by side."""
+    """Each table's log and replica, counted by operation, side by side.
+
+    The log counts every message and the replica only live rows, so the two differ. A delete in a replica
+    would be a bug.
+    """
     return log_health.audit_counts(Shop(spark, data_dir).change_log)
 
 
 def replication_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of each table's minutely merge, newest first, with what each inserted, updated and deleted."""
+    """The runs of each table's minutely merge, newest first, with what each inserted, updated and deleted.
+
+    This is worked out from the log's arrival times, so it also covers the past. The runs that a lake has
+    really seen are in ``plans.replication.recorded_runs``.
+    """
     return log_health.run_history(Shop(spark, data_dir).change_log)
 
 
 def replication_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long changes take from the source to the log, and how many arrive out of order."""
+    """How long changes take from the source to the log, and how many arrive out of order.
+
+    One row per table and day at the source, with exact percentiles. Snapshot rows have no source time and do
+    not count.
+    """
     return log_health.lag_by_day(Shop(spark, data_dir).change_log)
 
 
 def change_capture_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans in which a table's changes were not captured, so that its replica stood still."""
+    """The spans in which a table's changes were not captured, so that its replica stood still.
+
+    One row per table and outage. An outage is made of the overlapping waits of changes that were captured
+    more than five minutes after they happened.
+    """
     return log_health.capture_outages(Shop(spark, data_dir).change_log)
 
 
 def change_log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that never reached the log, so that they can be fetched again."""
+    """The ranges of offsets that never reached the log, so that they can be fetched again.
+
+    One row per gap in a topic's partition, with the arrival times on both sides of it.
+    """
     return log_health.offset_gaps(Shop(spark, data_dir).change_log)
 
 
 def check_change_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source's transactions, with their holes and the time over which they arrived."""
+    """The source's transactions, with their holes and the time over which they arrived.
+
+    One row per transaction, across all tables. A loss after its last seen position cannot be noticed.
+    """
     return log_health.transactions(Shop(spark, data_dir).change_log)
 
 
 def approx_hot_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that make up a hundredth or more of their topic."""
+    """The keys that make up a hundredth or more of their topic.
+
+    No such key is missed, and none below half that share is reported. Redeliveries and tombstones count,
+    since they are load too.
+    """
     return log_health.hot_keys(Shop(spark, data_dir).change_log)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the payloads really carry, when they appeared, and how often they don't fit."""
+    """The fields that the payloads really carry, when they appeared, and how often they don't fit.
+
+    One row per table and top-level field. ``is_known`` is false for a field that the catalog lacks.
+    """
     return payloads.schema_drift(Shop(spark, data_dir).change_log)
 
 
 def changed_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that the source's updates touch, per table and day."""
+    """The columns that the source's updates touch, per table and day.
+
+    Typed values are compared, so a number that merely gains quotes is no change.
+    """
     return payloads.changed_columns(Shop(spark, data_dir).change_log)
 
 
 def reconcile_source_and_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows on which the exported tables and their replicas disagree: lost or unlogged changes."""
+    """The rows on which the exported tables and their replicas disagree: lost or unlogged changes.
+
+    One row per key that is missing in the replica, extra in it, or different, and then in which columns.
+    """
     shop = Shop(spark, data_dir)
     return reconciliation.reconcile(_keyed_tables(shop), shop.change_log, EXPORTED_AT)
 
 
 def replica_repair_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change messages that, once merged, make the replicas agree with the exported tables."""
+    """Change messages that, once merged, make the replicas agree with the exported tables.
+
+    One message per finding of ``reconcile_source_and_replica``. Changes made after the export still win over
+    them.
+    """
     shop = Shop(spark, data_dir)
     return reconciliation.repair_messages(_keyed_tables(shop), shop.change_log, EXPORTED_AT)

@@ -13,22 +13,38 @@ from tillflow.sources.shop import Shop
 
 
 def convert_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every CSV file to JSON records, with numbers inferred per file and explicit nulls."""
+    """Convert every CSV file to JSON records, with numbers inferred per file and explicit nulls.
+
+    Returns one row per cell. A column counts as numeric only where all of its values in that file are
+    numbers, so one stray word keeps it as text. Broken lines go to the table ``broken_lines``.
+    """
     return exports.convert_to_json(Lake.scratch(spark), Shop(spark, data_dir).export_lines)
 
 
 def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the columns of the CSV files across all drops, to see what a load would meet."""
+    """Profile the columns of the CSV files across all drops, to see what a load would meet.
+
+    One row per file name and column, with its fill, its distinct values and the narrowest type that fits
+    every value.
+    """
     return csv_exports.profile_columns(csv_exports.csv_files(Shop(spark, data_dir).export_lines))
 
 
 def read_json_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the product files that each hold one JSON array into typed rows."""
+    """Read the product files that each hold one JSON array into typed rows.
+
+    One row per element, unchecked, with misfits as null. A damaged file gives no rows at all, since half a
+    dataset would pass for a whole one; it is listed in ``unreadable_files``.
+    """
     return exports.read_json_datasets(Lake.scratch(spark), Shop(spark, data_dir).export_lines, [PRODUCTS])[PRODUCTS]
 
 
 def load_exports_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the table files over the stream into the typed tables, and tell what became of each line."""
+    """Take the table files over the stream into the typed tables, and tell what became of each line.
+
+    One row per data line, whose ``outcome`` is loaded, duplicate, broken_line or a record's fault. Among
+    lines with one key, the first by path and line number is loaded.
+    """
     lake = Lake.scratch(spark)
     exports.load_exports(lake, Shop(spark, data_dir).export_lines, RUN_CLOCK)
     return lake.read(exports.LINE_TRACE)

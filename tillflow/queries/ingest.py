@@ -28,55 +28,87 @@ def _appended(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def publish_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every row of the eight tables to one stream, as encoded JSON keyed by table name."""
+    """Publish every row of the eight tables to one stream, as encoded JSON keyed by table name.
+
+    One record per row, with nothing checked or dropped. One stream for all tables is cheaper than eight.
+    """
     shop, location = Shop(spark, data_dir), scratch_folder(spark, "stream")
     ingest.publish({table: shop.table(table) for table in TABLES}, location, EXPORTED_AT)
     return spark.read.schema("partition_key string, row_key string, data string").parquet(location)
 
 
 def ingest_stream_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stream into eight empty typed tables, and list the rows that they then hold."""
+    """Split the stream into eight empty typed tables, and list the rows that they then hold.
+
+    Each stored row is listed with its key, the record that it came from and its number of null columns.
+    """
     return ingest.stored_rows(_ingested(spark, data_dir))
 
 
 def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the stream, and list the records that could not be stored, each with its reason."""
+    """Ingest the stream, and list the records that could not be stored, each with its reason.
+
+    The records are unchanged, so they can be replayed. ``column_name`` is the first column at fault.
+    """
     return _ingested(spark, data_dir).read(ingest.DEAD_LETTERS)
 
 
 def ingest_atomic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest in strict mode, where one bad record rolls back its batch, and list each batch's fate."""
+    """Ingest in strict mode, where one bad record rolls back its batch, and list each batch's fate.
+
+    A batch is up to 500 records of one ten-second window. Its ``state`` is committed, invalid_record or
+    duplicate_key. The keys of a rolled-back batch stay free for later ones.
+    """
     lake = Lake.scratch(spark)
     ingest.load_strictly(lake, Shop(spark, data_dir).records)
     return lake.read(ingest.STRICT_BATCHES)
 
 
 def ingest_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stream to copies of the shop's tables, and account for every delivered record."""
+    """Append the stream to copies of the shop's tables, and account for every delivered record.
+
+    One row per table, and one named ``unknown`` for records of none. The five outcomes add up to
+    ``delivered``.
+    """
     shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
     ingest.append_records(lake, shop.records, start_from=shop)
     return ingest.last_load_counts(lake.snapshot())
 
 
 def ingest_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stream's orders into an empty typed table."""
+    """Load the stream's orders into an empty typed table.
+
+    One row per order, from its first valid record. Fields are matched by name, never by position.
+    """
     lake = Lake.scratch(spark)
     ingest.append_records(lake, Shop(spark, data_dir).records, [ORDERS])
     return ingest.read_table(lake.snapshot(), ORDERS)
 
 
 def ingest_customers_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table after the stream's new customers are added, with the default balance."""
+    """The customer table after the stream's new customers are added, with the default balance.
+
+    Existing rows stay as they are and have no ``sequence_number``. Only an absent balance becomes 0; an
+    explicit null stays.
+    """
     return _appended(spark, data_dir, CUSTOMERS)
 
 
 def ingest_reviews_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews that the stream adds to the review table, their text intact."""
+    """The reviews that the stream adds to the review table, their text intact.
+
+    The key is the order together with the review id. A review with overlong text is a dead letter and is
+    never cut.
+    """
     return _appended(spark, data_dir, REVIEWS).dropna(subset=["sequence_number"])
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the stream, load the dead letters that can be repaired, and list each letter's outcome."""
+    """Ingest the stream, load the dead letters that can be repaired, and list each letter's outcome.
+
+    A repair nulls misfits and cuts long text, but never touches a key. The outcome is loaded, superseded by a
+    row with the same key, or dead.
+    """
     lake = Lake.scratch(spark)
     ingest.append_records(lake, Shop(spark, data_dir).records)
     ingest.replay_dead_letters(lake)
@@ -84,26 +116,38 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_batching_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records share a micro-batch on each day, to choose the batch size and wait by."""
+    """How many records share a micro-batch on each day, to choose the batch size and wait by.
+
+    One row per day of arrival. ``records_per_batch`` is the factor by which batching cuts the commits.
+    """
     return batches_per_day(Shop(spark, data_dir).records)
 
 
 def stream_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, redeliveries and faults per table, in one-hour windows that start every quarter hour."""
+    """Records, redeliveries and faults per table, in one-hour windows that start every quarter hour.
+
+    One row per window and table. A record counts in four windows, however late it is read.
+    """
     lake = Lake.scratch(spark)
     records.start_throughput(Shop(spark, data_dir).record_stream(), lake, DRAIN).awaitTermination()
     return records.throughput(lake.snapshot())
 
 
 def stream_orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed order with the payments that came within an hour of it, or with none."""
+    """Each streamed order with the payments that came within an hour of it, or with none.
+
+    A payment may come before or after its order. Of records with one key, only the first counts.
+    """
     lake = Lake.scratch(spark)
     records.start_payment_matching(Shop(spark, data_dir).record_stream(), lake, DRAIN).awaitTermination()
     return records.orders_with_payments(lake.snapshot())
 
 
 def stream_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live units and sales value per day and category, from the streamed items."""
+    """Live units and sales value per day and category, from the streamed items.
+
+    Days are those of arrival. Items of unknown or uncategorized products count under a null category.
+    """
     shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
     records.start_category_units(shop.record_stream(), shop.products, lake, DRAIN).awaitTermination()
     return records.category_units(lake.snapshot())

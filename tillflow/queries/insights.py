@@ -10,45 +10,72 @@ from tillflow.sources.shop import Shop
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's volume, missed shipping deadlines and reviews."""
+    """Every seller's volume, missed shipping deadlines and reviews.
+
+    A unit is late if it reached the carrier after its deadline. An order's reviews count once for each of its
+    sellers.
+    """
     shop = Shop(spark, data_dir)
     return reports.seller_scores(shop.sellers, shop.items, shop.orders, shop.reviews)
 
 
 def delivery_times_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery speed and broken promises from each seller state to each customer state."""
+    """Delivery speed and broken promises from each seller state to each customer state.
+
+    One row per route, with the mean and the exact 90th percentile of the days from purchase to delivery.
+    """
     shop = Shop(spark, data_dir)
     return reports.route_delivery_times(shop.orders, shop.items, shop.sellers, shop.customers)
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between statuses, and how long they stay in each."""
+    """How orders move between statuses, and how long they stay in each.
+
+    One row per pair of statuses, from the change log. An order's present status has no length yet and does
+    not count.
+    """
     return history.status_transitions(Shop(spark, data_dir).change_log)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people of each first-purchase month buy again in later months."""
+    """How many people of each first-purchase month buy again in later months.
+
+    A person may have several accounts. Months in which nobody of a cohort bought have no row.
+    """
     shop = Shop(spark, data_dir)
     return reports.cohort_retention(shop.orders, shop.customers)
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the different buyers per state in a rolling 31-day window, for every day."""
+    """An estimate of the different buyers per state in a rolling 31-day window, for every day.
+
+    ``orders`` is exact. ``buyers`` counts people, not accounts, with a standard error below one percent.
+    """
     shop = Shop(spark, data_dir)
     return reports.rolling_buyers(shop.orders, shop.customers, RUN_DATE)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and the upper quantiles of order value, per month."""
+    """Estimates of the median and the upper quantiles of order value, per month.
+
+    Each estimate is the value of a real order, at most a thousandth of the month's orders from the true
+    position.
+    """
     shop = Shop(spark, data_dir)
     return reports.order_value_quantiles(shop.orders, shop.payments)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that share orders, with confidence and lift, for cross-selling."""
+    """The pairs of products that share orders, with confidence and lift, for cross-selling.
+
+    One row per pair in at least two orders. Orders of any size count, and a product once in each.
+    """
     return baskets.bought_together(Shop(spark, data_dir).items)
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of joint purchases."""
+    """How central each product is in the network of joint purchases.
+
+    PageRank after 20 iterations, for each product that shares an order with another. The scores add up to 1.
+    """
     return centrality.copurchase_rank(Shop(spark, data_dir).items)

@@ -15,7 +15,12 @@ from tillflow.streaming.runner import DRAIN
 
 
 def award_reward_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The noon job: credit the orders whose return period has just ended, and show every balance."""
+    """The noon job: credit the orders whose return period has just ended, and show every balance.
+
+    One row per customer. An order is due from 240 to just under 264 hours after delivery, whatever its
+    status. ``strict_reward_points`` shows what a bare SQL update would store: null for all who earned
+    nothing.
+    """
     lake = Lake.scratch(spark)
     loyalty.run_award(lake, Shop(spark, data_dir), RUN_CLOCK)
     done = lake.snapshot()
@@ -23,26 +28,38 @@ def award_reward_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on all daily runs at once, into a ledger with one entry per order and running totals."""
+    """Catch up on all daily runs at once, into a ledger with one entry per order and running totals.
+
+    An entry's ``award_time`` is the first noon at or after the end of its order's return period.
+    """
     shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
     loyalty.backfill_ledger(lake, shop.orders, shop.payments, shop.customers, RUN_CLOCK)
     return loyalty.read_ledger(lake.snapshot())
 
 
 def points_pending_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that customers will get for orders still in their return period."""
+    """The points that customers will get for orders still in their return period.
+
+    One row per customer with such an order, with their balance and the time of their next award.
+    """
     shop = Shop(spark, data_dir)
     return points.pending_points(shop.orders, shop.payments, shop.customers, RUN_CLOCK)
 
 
 def stream_points_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's earned points, kept current from the change stream as orders and payments change."""
+    """Each customer's earned points, kept current from the change stream as orders and payments change.
+
+    One row per customer with a matured, paid order. An update or a delete takes earlier points back.
+    """
     lake = Lake.scratch(spark)
     live_marts.start_points(Shop(spark, data_dir).change_stream(), lake, RUN_CLOCK, DRAIN).awaitTermination()
     return live_marts.earned_points(lake.snapshot())
 
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the accounts of one person, through every person id that they ever had, and pool their points."""
+    """Group the accounts of one person, through every person id that they ever had, and pool their points.
+
+    One row per account. Links hold over chains of any length, and a group is named for its least account.
+    """
     shop = Shop(spark, data_dir)
     return accounts.account_groups(shop.customers, shop.change_log)

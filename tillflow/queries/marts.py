@@ -20,40 +20,64 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def previous_month_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base model: the orders delivered on the run date or in the 30 days before."""
+    """The base model: the orders delivered on the run date or in the 30 days before.
+
+    Only the UTC date of delivery counts, not the status. Each mart is also registered as a view under its
+    name.
+    """
     return _mart(spark, data_dir, models.ORDERS_MODEL)
 
 
 def previous_month_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different products of each category sold in the last 31 days, under English names."""
+    """How many different products of each category sold in the last 31 days, under English names.
+
+    Despite its name, ``unit_sales`` counts a product once however often it sold. There is one row per
+    translation of a category, so none for a category without one.
+    """
     return _mart(spark, data_dir, models.CATEGORY_MODEL)
 
 
 def previous_month_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments for the orders of the last 31 days, by the customer's city."""
+    """The payments for the orders of the last 31 days, by the customer's city.
+
+    Highest first, after any null. Cities are told apart by their exact name alone, not by state.
+    """
     return _mart(spark, data_dir, models.CITY_MODEL)
 
 
 def previous_month_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many units of each category sold in the last 31 days."""
+    """How many units of each category sold in the last 31 days.
+
+    Every item is one unit. There is one row per translation of a category, highest first.
+    """
     shop = Shop(spark, data_dir)
     return marts.category_units(marts.recent_orders(shop.orders, RUN_DATE), shop.items, shop.products, shop.categories)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's five best-selling products of the last 31 days."""
+    """Each category's five best-selling products of the last 31 days.
+
+    Ties go to the lesser product id. ``unit_share`` is of all the category's units.
+    """
     shop = Shop(spark, data_dir)
     return marts.top_products(marts.recent_orders(shop.orders, RUN_DATE), shop.items, shop.products)
 
 
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the three marts in the order of their dependencies, and run their column tests."""
+    """Build the three marts in the order of their dependencies, and run their column tests.
+
+    One row per model and test, ``unique`` or ``not_null``. A failed test is reported and stops nothing.
+    """
     declared = models.mart_models(RUN_DATE)
     return models.run_tests(declared, models.build(declared, Shop(spark, data_dir).named))
 
 
 def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the template models, a stored table and two views of it, and test them."""
+    """Build the template models, a stored table and two views of it, and test them.
+
+    One row per model. The table holds the review scores and two inline rows, one of them null, so it shows
+    what a failing test looks like.
+    """
     with Lake.scratch(spark).transaction() as transaction:
         built = models.build(models.STARTER_MODELS, Shop(spark, data_dir).named, transaction)
     return models.summarize_tests(models.STARTER_MODELS, built).select(
@@ -66,25 +90,38 @@ def starter_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_revenue_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city mart of every past run date, as a rolling series."""
+    """The city mart of every past run date, as a rolling series.
+
+    One row per run date and city. Those of the last date equal ``previous_month_city_revenue``.
+    """
     shop = Shop(spark, data_dir)
     return marts.rolling_city_revenue(shop.orders, shop.payments, shop.customers, RUN_DATE)
 
 
 def city_revenue_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent revenue by the city where the customer lived when ordering."""
+    """Recent revenue by the city where the customer lived when ordering.
+
+    The change log gives that city, and today's stands in where it has none. ``moved_orders`` counts where the
+    two differ.
+    """
     shop = Shop(spark, data_dir)
     return marts.city_revenue_when_ordered(shop.orders, shop.payments, shop.customers, shop.change_log, RUN_DATE)
 
 
 def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by calendar month, state and city, with subtotals and a grand total."""
+    """Revenue by calendar month, state and city, with subtotals and a grand total.
+
+    Months are those of delivery. ``level`` tells a subtotal from a group whose state or city really is null.
+    """
     shop = Shop(spark, data_dir)
     return marts.monthly_rollup(shop.orders, shop.payments, shop.customers)
 
 
 def order_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one wide row per order, with its customer, items, payments and latest review."""
+    """Store one wide row per order, with its customer, items, payments and latest review.
+
+    Every order has a row, with zero counts and null sums for what it lacks.
+    """
     reads = ["orders", "customers", "items", "payments", "reviews"]
     facts = models.Model("order_facts", reads, reports.order_facts, "order_id", materialization="table")
     with Lake.scratch(spark).transaction() as transaction:
@@ -92,7 +129,10 @@ def order_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_sales_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category mart from the change log alone: replicas, their typed views, then the models."""
+    """The category mart from the change log alone: replicas, their typed views, then the models.
+
+    A product counts under its newest category, and deleted rows count nowhere.
+    """
     lake = Lake.scratch(spark)
     replication.load_replicas(lake, Shop(spark, data_dir).change_log, LOG_END, [ORDERS, ITEMS, PRODUCTS, CATEGORIES])
     replicas = lake.snapshot()
@@ -104,19 +144,30 @@ def category_sales_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_city_revenue_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city mart, kept current from the change stream."""
+    """The city mart, kept current from the change stream.
+
+    Updates and deletes take back what a row had added, so a customer who moves takes their revenue along.
+    """
     lake = Lake.scratch(spark)
     live_marts.start_city_revenue(Shop(spark, data_dir).change_stream(), lake, RUN_DATE, DRAIN).awaitTermination()
     return live_marts.city_revenue(lake.snapshot())
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The undelivered orders past their promised date, kept current from the change stream."""
+    """The undelivered orders past their promised date, kept current from the change stream.
+
+    Today is the date of the newest order change. An order leaves the list when it is delivered, canceled or
+    deleted.
+    """
     lake = Lake.scratch(spark)
     live_marts.start_overdue_orders(Shop(spark, data_dir).change_stream(), lake, DRAIN).awaitTermination()
     return live_marts.overdue_orders(lake.snapshot())
 
 
 def daily_shop_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scheduled run: ingest the stream, award points, refresh the marts, and report per city."""
+    """One scheduled run: ingest the stream, award points, refresh the marts, and report per city.
+
+    One row per city: its customers, the points just awarded, all balances and the revenue of the last 31
+    days.
+    """
     return daily.run_day(Lake.scratch(spark), Shop(spark, data_dir), RUN_CLOCK)

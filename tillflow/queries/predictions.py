@@ -15,7 +15,11 @@ from tillflow.sources.shop import Shop
 
 
 def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each new order will take, learned from past deliveries."""
+    """The days that each new order will take, learned from past deliveries.
+
+    One row per order placed since training ended, with its real duration if known. The model is saved in the
+    lake.
+    """
     shop = Shop(spark, data_dir)
     tables = shop.orders, shop.items, shop.customers, shop.sellers, shop.products
     features = materialize(delivery.order_features(*tables))
@@ -24,19 +28,29 @@ def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_bad_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each new review is a complaint, learned from the text of past ones."""
+    """The chance that each new review is a complaint, learned from the text of past ones.
+
+    A complaint is a score of 1 or 2. One row per review with text since training ended. The model is saved in
+    the lake.
+    """
     reviews, lake = complaints.with_text(Shop(spark, data_dir).reviews), Lake.scratch(spark)
     complaints.train(lake, reviews, TRAINING_END)
     return complaints.predict(lake.snapshot(), reviews.where(F.col("review_creation_date") >= instant(TRAINING_END)))
 
 
 def fill_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for each product from its measures, to fill the gaps and cross-check the rest."""
+    """A category for each product from its measures, to fill the gaps and cross-check the rest.
+
+    A product's own category never enters its prediction, so labelled rows show the true accuracy.
+    """
     return categories.fill_categories(Shop(spark, data_dir).products)
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products for each customer, from everybody's purchases."""
+    """Ten products for each customer, from everybody's purchases.
+
+    One row per customer and rank. No list holds a product that its customer has bought already.
+    """
     shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
     purchases = recommendations.purchases_before(shop.orders, shop.items, shop.customers, shop.products, TRAINING_END)
     recommendations.store_recommendations(lake, purchases)
@@ -44,18 +58,28 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily units four weeks ahead, for stock planning."""
+    """Each category's daily units four weeks ahead, for stock planning.
+
+    One row per category and day, beside the units really sold, which the forecast never sees.
+    """
     shop = Shop(spark, data_dir)
     return demand.forecast(shop.orders, shop.items, shop.products, FORECAST_START)
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of customers by recency, frequency and spend, to aim loyalty offers."""
+    """Five segments of customers by recency, frequency and spend, to aim loyalty offers.
+
+    One row per customer who has ordered. Segments are numbered from 0 by rising spend.
+    """
     shop = Shop(spark, data_dir)
     return segments.segment(segments.customer_habits(shop.orders, shop.payments, shop.customers, RUN_CLOCK))
 
 
 def flag_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each order's payments, basket and timing are, to review it before it earns points."""
+    """How unusual each order's payments, basket and timing are, to review it before it earns points.
+
+    One row per order, with the points at stake. A ``flagged`` order has its rare signals listed as
+    ``reasons``.
+    """
     shop = Shop(spark, data_dir)
     return unusual_orders.score_orders(shop.orders, shop.items, shop.payments, shop.customers)

@@ -38,22 +38,35 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def check_unique_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each value that repeats in a column declared unique."""
+    """Each value that repeats in a column declared unique.
+
+    The columns are those of ``UNIQUE_COLUMNS``. Nulls never fail, and no rows means that all is well.
+    """
     return quality.duplicate_values(_tables(spark, data_dir), UNIQUE_COLUMNS)
 
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How filled each column of the eight tables is, and whether it passes the not-null test."""
+    """How filled each column of the eight tables is, and whether it passes the not-null test.
+
+    One row per column. Empty text is counted apart and does not fail the test.
+    """
     return quality.null_counts(_tables(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign keys that point nowhere, which the marts' joins would drop in silence."""
+    """The foreign keys that point nowhere, which the marts' joins would drop in silence.
+
+    One row per link of ``FOREIGN_KEYS`` and missing value, with the number of rows that use it. Nulls are not
+    reported.
+    """
     return quality.dangling_values(_tables(spark, data_dir), FOREIGN_KEYS)
 
 
 def check_replica_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The foreign keys that point nowhere in the replicas, as after a lost insert or a delete without its children."""
+    """The foreign keys that point nowhere in the replicas, as after a lost insert or a delete without its children.
+
+    The rows are as in ``check_references``, but for the live rows at the end of the change log.
+    """
     log = Shop(spark, data_dir).change_log
     linked = sorted({column for _, column, _ in FOREIGN_KEYS})
     rows = materialize(current_texts(log, linked))
@@ -62,11 +75,17 @@ def check_replica_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated and the incomplete keys among the incoming records."""
+    """The repeated and the incomplete keys among the incoming records.
+
+    One row per repeated key, and one per table for its records without a key. A redelivery is no repeat.
+    """
     return records.key_violations(Shop(spark, data_dir).records)
 
 
 def check_payments_against_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose payments don't add up to their items and freight."""
+    """The orders whose payments don't add up to their items and freight.
+
+    One row per order that is overpaid or underpaid by a cent or more, or lacks either side.
+    """
     shop = Shop(spark, data_dir)
     return quality.payment_mismatches(shop.items, shop.payments)

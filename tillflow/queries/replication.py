@@ -30,35 +30,53 @@ def _replica_view(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
 
 
 def route_change_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the change feed in one raw log table per source table, and sum up each topic."""
+    """Land the change feed in one raw log table per source table, and sum up each topic.
+
+    One row per topic seen. A topic of no table has no ``target_table`` and lands in ``unmapped_messages``.
+    """
     lake = Lake.scratch(spark)
     streaming.start_routing(Shop(spark, data_dir).change_stream(), lake, DRAIN).awaitTermination()
     return streaming.topic_summary(lake.snapshot())
 
 
 def flatten_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each message with its envelope as plain columns."""
+    """Store each message with its envelope as plain columns.
+
+    Unusable messages stay in, with nulls for what they lack, so the log can be searched in plain SQL.
+    """
     lake = Lake.scratch(spark)
     replication.flatten_log(lake, Shop(spark, data_dir).change_log)
     return replication.read_flat_changes(lake.snapshot())
 
 
 def quarantine_unusable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the messages that cannot be merged, each with its reason."""
+    """Set aside the messages that cannot be merged, each with its reason.
+
+    Left in, a message without a time or an operation could outrank a real change. Reasons are unmapped_topic,
+    tombstone, malformed, missing_key, missing_op and missing_ts.
+    """
     lake = Lake.scratch(spark)
     replication.quarantine_log(lake, Shop(spark, data_dir).change_log)
     return lake.read(replication.QUARANTINE)
 
 
 def replica_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all replicas from the whole log: the newest change of each id that is not deleted."""
+    """Build all replicas from the whole log: the newest change of each id that is not deleted.
+
+    A row holds the change's whole ``payload`` as JSON, unknown fields included, and its place in the source's
+    log.
+    """
     lake = Lake.scratch(spark)
     replication.load_replicas(lake, Shop(spark, data_dir).change_log, LOG_END)
     return replication.read_replicas(lake.snapshot())
 
 
 def replica_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the replicas of the earlier arrivals, merge the last batch, and tell what it did to each id."""
+    """Store the replicas of the earlier arrivals, merge the last batch, and tell what it did to each id.
+
+    One row per id in the batch. Its ``action`` is insert, update, delete or, as for a change that comes too
+    late, none.
+    """
     log, lake = Shop(spark, data_dir).change_log, Lake.scratch(spark)
     in_last_batch = F.col("arrived_at") >= instant(LAST_BATCH_START)
     replication.load_replicas(lake, log.where(~in_last_batch), LAST_BATCH_START)
@@ -67,7 +85,10 @@ def replica_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep all replicas current from the change stream, and list their rows."""
+    """Keep all replicas current from the change stream, and list their rows.
+
+    The result is that of loading the whole log, whatever the order of arrival and the split into batches.
+    """
     lake = Lake.scratch(spark)
     streaming.start_replication(Shop(spark, data_dir).change_stream(), lake, DRAIN).awaitTermination()
     return replication.read_replicas(lake.snapshot()).select(
@@ -82,22 +103,35 @@ def replicate_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_view_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category replica as a plain table, read from the stored payloads."""
+    """The category replica as a plain table, read from the stored payloads.
+
+    Also registered as the view ``product_categories_replica``.
+    """
     return _replica_view(spark, data_dir, CATEGORIES)
 
 
 def replica_view_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order replica as a typed table."""
+    """The order replica as a typed table.
+
+    Values that do not fit, such as zero dates, read as null. Also registered as the view ``orders_replica``.
+    """
     return _replica_view(spark, data_dir, ORDERS)
 
 
 def replica_view_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item replica, with its two-column key, as a typed table."""
+    """The item replica, with its two-column key, as a typed table.
+
+    Also registered as the view ``items_replica``.
+    """
     return _replica_view(spark, data_dir, ITEMS)
 
 
 def evolve_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build typed replicas of the early log, let the rest widen them, and describe their columns."""
+    """Build typed replicas of the early log, let the rest widen them, and describe their columns.
+
+    One row per table and column. A column that the source added has the narrowest type that fits its values,
+    and the time at which it was first seen. Older rows stay, with null in it.
+    """
     log, lake = Shop(spark, data_dir).change_log, Lake.scratch(spark)
     early = F.col("arrived_at") < instant(SCHEMA_BASELINE)
     typed_replicas.merge_and_evolve(lake, log.where(early), SCHEMA_BASELINE)
@@ -106,7 +140,10 @@ def evolve_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_orders_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a copy of the exported orders up to date with the changes logged since the export."""
+    """Bring a copy of the exported orders up to date with the changes logged since the export.
+
+    Returns the whole table. Each order's ``origin`` says whether it was kept, updated or inserted.
+    """
     shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
     with lake.transaction() as transaction:
         ingest.copy_tables(transaction, shop, [ORDERS])
@@ -115,7 +152,11 @@ def upsert_orders_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the log to its recent changes and, of the older ones, each id's newest."""
+    """Shrink the log to its recent changes and, of the older ones, each id's newest.
+
+    One row per kept change, with the number of older ones that it stands for. The source log is left as it
+    is.
+    """
     lake = Lake.scratch(spark)
     replication.compact_log(lake, Shop(spark, data_dir).change_log, COMPACTION_HORIZON)
     return lake.read(replication.COMPACTED_LOG).select(
@@ -129,17 +170,28 @@ def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tables as they stood at a past moment, for audits and restores."""
+    """All tables as they stood at a past moment, for audits and restores.
+
+    The time of capture counts, not that of arrival. ``next_change_ms`` tells until when each row held.
+    """
     return history.replicas_at(Shop(spark, data_dir).change_log, RESTORE_POINT)
 
 
 def customer_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each account, with the span in which it held."""
+    """Every version of each account, with the span in which it held.
+
+    An update that changes no column opens no version, and a delete ends one. A live account has exactly one
+    current version.
+    """
     lake = Lake.scratch(spark)
     replication.build_history(lake, Shop(spark, data_dir).change_log, CUSTOMERS)
     return lake.read(replication.history_table_name(CUSTOMERS))
 
 
 def recover_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows deleted at the source, with their last known content."""
+    """The rows deleted at the source, with their last known content.
+
+    The ``image`` is the delete's own, or else that of the last write. Rows that were written again are left
+    out.
+    """
     return history.deleted_rows(Shop(spark, data_dir).change_log)

@@ -7,13 +7,14 @@ before the merge, and adds what they add after it.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, Table
+from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, Field, Table
 from tillflow.functions.clock import date_of_ms, utc_date
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators import marts, points
@@ -21,7 +22,7 @@ from tillflow.operators.changes import ROW_ID, is_delete, with_image_fields
 from tillflow.operators.marts import DELIVERED_AT
 from tillflow.operators.reports import PROMISED_AT
 from tillflow.operators.skew import union_all
-from tillflow.plans.replication import Merge
+from tillflow.plans.replication import Merge, create_replicas
 from tillflow.plans.typed_replicas import create_typed, store_typed, typed_name
 from tillflow.sources.lake import DELETED, Lake, Snapshot, Transaction
 from tillflow.streaming import totals
@@ -45,6 +46,10 @@ _USED = {
 Tables = Mapping[Table, DataFrame]
 
 
+def _used_fields(table: Table) -> list[Field]:
+    return [field for field in table.fields if field.name in _USED[table]]
+
+
 def _changed_rows(transaction: Transaction, applied: DataFrame, table: Table) -> DataFrame:
     """The old and new forms of the rows that the ``applied`` changes altered in a used column."""
     ids = applied.where(F.col("table_name") == table.name).select("id")
@@ -70,64 +75,75 @@ def _rows_of(order_ids: DataFrame, side: Snapshot, transaction: Transaction, tab
     return rows
 
 
-def _follow(
-    transaction: Transaction,
-    merge: Merge,
-    tables: Sequence[Table],
-    name: str,
-    group: str,
-    sums: Callable[[Tables], DataFrame],
-) -> None:
-    """Keep ``sums``, which must add up over disjoint sets of order ids and count its ``orders``."""
-    for table in tables:
-        fields = [field for field in table.fields if field.name in _USED[table]]
-        create_typed(transaction, table, fields)
-        if table in merge.tables:
-            store_typed(transaction, with_image_fields(merge.winners(table), "after"), table, fields)
-
-    if not transaction.before.has_rows(name):
-        everything = {table: transaction.read(typed_name(table)) for table in tables}
-        totals.add(transaction, name, sums(everything), [group], count="orders")
-    elif merge.tables:
-        touched = _touched_orders(transaction, merge)
-        old, new = (sums(_rows_of(touched, side, transaction, tables)) for side in (transaction.before, transaction))
-        taken_back = old.withColumns({column: -F.col(column) for column in old.columns if column != group})
-        totals.add(transaction, name, new.unionByName(taken_back), [group], count="orders")
+@dataclass(frozen=True)
+class _LiveSums:
+    """A table of ``sums`` per ``group``. They must add up over disjoint sets of order ids and count their ``orders``.
+
+    ``as_of`` is the date or clock that they are for.
+    """
+
+    name: str
+    tables: Sequence[Table]
+    group: str
+    sums: Callable[[Tables], DataFrame]
+    as_of: str
+
+    def start(self, stream: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
+        with lake.transaction() as transaction:
+            create_replicas(transaction, self.tables, follower=self.name)
+            for table in self.tables:
+                create_typed(transaction, table, _used_fields(table))
+            transaction.create(self.name, self._of_everything(transaction).schema.toNullable().toDDL())
+            if transaction.has_rows(self.name) and transaction.marks[self.name] != self.as_of:
+                self._rebuild(transaction)
+            transaction.marks[self.name] = self.as_of
+        return start_replication(stream, lake, pace, self.tables, self._follow, self.name)
+
+    def _of_everything(self, snapshot: Snapshot) -> DataFrame:
+        return self.sums({table: snapshot.read(typed_name(table)) for table in self.tables})
+
+    def _rebuild(self, transaction: Transaction) -> None:
+        transaction.drop(self.name)
+        totals.add(transaction, self.name, self._of_everything(transaction), [self.group], count="orders")
+
+    def _follow(self, transaction: Transaction, merge: Merge) -> None:
+        for table in merge.tables:
+            store_typed(transaction, with_image_fields(merge.winners(table), "after"), table, _used_fields(table))
+        if not transaction.has_rows(self.name):
+            self._rebuild(transaction)
+        elif merge.tables:
+            touched, sides = _touched_orders(transaction, merge), (transaction.before, transaction)
+            old, new = (self.sums(_rows_of(touched, side, transaction, self.tables)) for side in sides)
+            taken_back = old.withColumns({name: -F.col(name) for name in old.columns if name != self.group})
+            totals.add(transaction, self.name, new.unionByName(taken_back), [self.group], count="orders")
 
 
 def start_city_revenue(stream: DataFrame, lake: Lake, run_date: date, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
-    """Keep the city revenue mart of ``run_date`` current."""
-    tables = (ORDERS, PAYMENTS, CUSTOMERS)
+    """Keep the city revenue mart of ``run_date`` current. Restart it with a later date to move the window."""
 
     def sums(rows: Tables) -> DataFrame:
         return marts.city_totals(marts.recent_orders(rows[ORDERS], run_date), rows[PAYMENTS], rows[CUSTOMERS])
 
-    def follow(transaction: Transaction, merge: Merge) -> None:
-        _follow(transaction, merge, tables, CITY_TOTALS, "customer_city", sums)
-
-    totals.declare(lake, CITY_TOTALS, "customer_city string, orders bigint, valued bigint, paid decimal(38,10)")
-    return start_replication(stream, lake, pace, tables, follow, name="city_revenue")
+    mart = _LiveSums(CITY_TOTALS, (ORDERS, PAYMENTS, CUSTOMERS), "customer_city", sums, run_date.isoformat())
+    return mart.start(stream, lake, pace)
 
 
 def city_revenue(snapshot: Snapshot) -> DataFrame:
+    """The mart of ``start_city_revenue`` as of its last batch."""
     return marts.rounded_city_revenue(totals.read(snapshot, CITY_TOTALS))
 
 
 def start_points(stream: DataFrame, lake: Lake, clock: datetime, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
-    """Keep each customer's points for the orders that have matured by ``clock`` current."""
-    tables = (ORDERS, PAYMENTS)
+    """Keep each customer's points for the orders matured by ``clock`` current. Restart it to move the clock."""
 
     def sums(rows: Tables) -> DataFrame:
         return points.matured_totals(rows[ORDERS], rows[PAYMENTS], clock)
 
-    def follow(transaction: Transaction, merge: Merge) -> None:
-        _follow(transaction, merge, tables, POINTS, "customer_id", sums)
-
-    totals.declare(lake, POINTS, "customer_id string, orders bigint, points bigint")
-    return start_replication(stream, lake, pace, tables, follow, name="points")
+    return _LiveSums(POINTS, (ORDERS, PAYMENTS), "customer_id", sums, clock.isoformat()).start(stream, lake, pace)
 
 
 def earned_points(snapshot: Snapshot) -> DataFrame:
+    """The points of ``start_points`` as of its last batch."""
     return totals.read(snapshot, POINTS)
 
 

@@ -75,6 +75,7 @@ def start_throughput(
 
 
 def throughput(snapshot: Snapshot) -> DataFrame:
+    """The counts of ``start_throughput`` as of its last batch."""
     return totals.read(snapshot, THROUGHPUT)
 
 
@@ -159,4 +160,5 @@ def start_category_units(stream: DataFrame, products: DataFrame, lake: Lake, pac
 
 
 def category_units(snapshot: Snapshot) -> DataFrame:
+    """The totals of ``start_category_units`` as of its last batch."""
     return totals.read(snapshot, CATEGORY_UNITS).withColumn("sales_value", to_cents("value")).drop("value")

@@ -13,6 +13,7 @@ from tillflow.catalog import CHANGE_LOG_SCHEMA, TABLES, Table
 from tillflow.functions.expressions import translate
 from tillflow.operators.changes import MESSAGE_ID, without_other_tables
 from tillflow.operators.skew import union_all, unseen
+from tillflow.plans import typed_replicas
 from tillflow.plans.replication import Merge, create_replicas, merge_changes, record_runs
 from tillflow.sources.lake import Lake, Routed, Snapshot, Transaction
 from tillflow.streaming import runner, totals
@@ -37,9 +38,9 @@ def start_routing(stream: DataFrame, lake: Lake, pace: Pace = Pace()) -> Streami
             # Offsets grow with time, so this bound lets the lookup skip the older files.
             recent = F.col("topic_offset") >= messages.agg(F.min("topic_offset")).head()[0]
             messages = unseen(messages, union_all(landed).where(recent), MESSAGE_ID)
+        totals.add(transaction, _DELIVERIES, batch.groupBy("topic").agg(F.count("*").alias("rows_read")), ["topic"])
         log = F.coalesce(translate("topic", _LOG_OF_TOPIC), F.lit(UNMAPPED))
         transaction.append(Routed("log", dict(zip(_LOGS, _LOGS))), messages.withColumn("log", log))
-        totals.add(transaction, _DELIVERIES, batch.groupBy("topic").agg(F.count("*").alias("rows_read")), ["topic"])
 
     with lake.transaction() as transaction:
         transaction.create(_DELIVERIES, "topic string, rows_read bigint")
@@ -73,9 +74,10 @@ def start_replication(
 
     ``then`` keeps further tables in step: what it writes is committed together with the merge.
     """
+    follower = name if then else None
 
     def merge(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        merged = merge_changes(transaction, batch, datetime.now(UTC), tables)
+        merged = merge_changes(transaction, batch, datetime.now(UTC), tables, follower)
         if then:
             then(transaction, merged)
 
@@ -84,5 +86,12 @@ def start_replication(
             record_runs(transaction, datetime.now(UTC), "failed", {table: {} for table in tables})
 
     with lake.transaction() as transaction:
-        create_replicas(transaction, tables)
+        create_replicas(transaction, tables, follower)
     return runner.start(name, without_other_tables(stream, tables), lake, merge, pace, record_failure)
+
+
+def start_typed_replication(
+    stream: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, tables: Sequence[Table] = TABLES
+) -> StreamingQuery:
+    """Like ``start_replication``, with a typed table per replica that gains columns while the stream runs."""
+    return start_replication(stream, lake, pace, tables, typed_replicas.evolve, typed_replicas.JOB_NAME)

@@ -32,9 +32,9 @@ def add(
         return rows.groupBy(_GROUP).agg(*(F.sum(column).alias(column) for column in sums))
 
     updated = per_group(differences.withColumn(_GROUP, F.struct(*group)))
-    if transaction.before.has_rows(name):
+    if transaction.has_rows(name):
         changes = transaction.stage(updated)
-        stored = transaction.before.read(name, matching=changes.select(_GROUP))
+        stored = transaction.read(name, matching=changes.select(_GROUP))
         updated = per_group(changes.union(stored.select(*changes.columns)))
     gone = F.col(count) == 0 if count else F.lit(False)
     transaction.upsert(name, updated.select(f"{_GROUP}.*", *sums, _GROUP, gone.alias(DELETED)), [_GROUP])
