@@ -272,7 +272,8 @@ def replication_lag_by_day(data):
 
 
 def change_capture_outages(data):
-    delayed = [change for change in _changes(data) if change.source_ts and change.ts - change.source_ts > 300_000]
+    timed = [change for change in _changes(data) if change.source_ts is not None]
+    delayed = [change for change in timed if change.ts - change.source_ts > 300_000]
     for table, changes in v.grouped(delayed, lambda change: change.table.name).items():
         outages = []
         for change in sorted(changes, key=lambda change: change.source_ts):

@@ -4,10 +4,10 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, setting, utc
+from tests.support import assert_same_rows, frame, record, setting, utc
 from tillflow.catalog import CUSTOMERS, PRODUCTS
 from tillflow.functions.csv_text import split_record
-from tillflow.plans import exports
+from tillflow.plans import exports, ingest
 from tillflow.sources.drops import read_drop_folder
 
 CLOCK = utc(2024, 6, 1)
@@ -40,7 +40,7 @@ def test_a_bad_quote_costs_only_its_own_line(spark, tmp_path):
         "notes.txt": ['"not', 'a record"'],
     }
     for name, lines in files.items():
-        (tmp_path / name).write_text("\n".join(lines))
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8-sig")
     assert_same_rows(read_drop_folder(spark, tmp_path), numbered(files))
 
 
@@ -73,3 +73,9 @@ def test_a_later_load_takes_only_new_lines(spark, lake):
     assert_same_rows(lake.read(exports.LINE_TRACE).groupBy("outcome").count(), outcomes)
     rejected = lake.read(exports.REJECTED_LINES).select("line", "reason")
     assert_same_rows(rejected, [("x,", "missing_key"), ("x", "broken_line")])
+
+
+def test_dead_letters_of_files_and_of_the_stream_do_not_hide_each_other(spark, lake):
+    exports.load_exports(lake, lines_of(spark, {CUSTOMERS.export_file: ["customer_id", "NA"]}), CLOCK)
+    ingest.append_records(lake, frame(spark, "stream_records", [record(number, "coupons", {}) for number in range(4)]))
+    assert lake.read(ingest.DEAD_LETTERS).count() == 5

@@ -28,6 +28,8 @@ LINE_TRACE = "line_trace"
 REJECTED_LINES = "rejected_lines"
 
 _JSON_ROOT = "json_root"
+# Lines are numbered far below the records of any stream, so both can be loaded into one lake.
+_FIRST_NUMBER = -(2**62)
 _LINE = ["file_path", "line_no"]
 
 
@@ -73,10 +75,10 @@ def load_exports(lake: Lake, lines: DataFrame, clock: datetime) -> None:
     """
     with lake.transaction() as transaction:
         data = csv_exports.data_lines(csv_exports.table_files(lines))
-        last_number = 0
+        last_number = _FIRST_NUMBER
         if transaction.has_rows(LINE_TRACE):
             data = unseen(data, transaction.read(LINE_TRACE), _LINE)
-            last_number = transaction.read(PUBLISHED_LINES).agg(F.max("sequence_number")).head()[0] or 0
+            last_number = transaction.read(PUBLISHED_LINES).agg(F.max("sequence_number")).head()[0] or last_number
         data = transaction.cache(data)
 
         published = csv_exports.as_stream_records(data, last_number).withColumn("arrived_at", instant(clock))

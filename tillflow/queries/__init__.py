@@ -34,6 +34,7 @@ def sql_statements() -> dict[str, str]:
     """For the queries that SQL can state: a plain DuckDB statement over the tables, by query name.
 
     They are written for clarity, not for scale, and the tests compare the queries with them.
+    Amounts become decimals by way of text, because DuckDB's direct cast loses digits of large ones.
     """
     files = (resources.files(__name__) / "sql").iterdir()
     texts = {file.name.removesuffix(".sql"): file.read_text() for file in files if file.name.endswith(".sql")}

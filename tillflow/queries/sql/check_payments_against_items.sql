@@ -1,9 +1,10 @@
 WITH billed AS (
     SELECT order_id, round(sum(
-        CAST(coalesce(price, 0) AS DECIMAL(36, 10)) + CAST(coalesce(freight_value, 0) AS DECIMAL(36, 10))), 2) AS items
+        CAST(coalesce(price, 0)::VARCHAR AS DECIMAL(36, 10))
+        + CAST(coalesce(freight_value, 0)::VARCHAR AS DECIMAL(36, 10))), 2) AS items
     FROM shop_items GROUP BY ALL
 ), paid AS (
-    SELECT order_id, round(sum(CAST(coalesce(payment_value, 0) AS DECIMAL(38, 10))), 2) AS paid
+    SELECT order_id, round(sum(CAST(coalesce(payment_value, 0)::VARCHAR AS DECIMAL(38, 10))), 2) AS paid
     FROM shop_payments GROUP BY ALL
 )
 SELECT order_id,

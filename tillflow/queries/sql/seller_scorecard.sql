@@ -2,7 +2,7 @@ WITH sold AS (
     SELECT * FROM shop_items JOIN shop_orders USING (order_id)
 ), volume AS (
     SELECT seller_id, count(*) AS units, count(DISTINCT order_id) AS orders,
-        CAST(round(sum(CAST(price AS DECIMAL(38, 10))), 2) AS DOUBLE) AS sales_value,
+        CAST(round(sum(CAST(price::VARCHAR AS DECIMAL(38, 10))), 2) AS DOUBLE) AS sales_value,
         count(*) FILTER (order_delivered_carrier_date > shipping_limit_date) AS late_units
     FROM sold GROUP BY ALL
 ), scores AS (
