@@ -27,7 +27,7 @@ def basket_lines(items: DataFrame) -> DataFrame:
     return materialize(lookup(lookup(lines, sizes, "order_id"), counts, "product_id"))
 
 
-def _small_basket_pairs(lines: DataFrame) -> DataFrame:
+def small_basket_pairs(lines: DataFrame) -> DataFrame:
     """The pairs in small baskets, with the number of those that they ``share``."""
     small = lines.where(F.col("size").between(2, SMALL_BASKET))
     baskets = small.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
@@ -92,7 +92,7 @@ def bought_together(items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two baskets, with confidence and lift."""
     lines = basket_lines(items)
     repeated = lines.where(F.col("baskets") > 1)
-    shares = _small_basket_pairs(repeated)
+    shares = small_basket_pairs(repeated)
     large = repeated.where(F.col("size") > SMALL_BASKET)
     if not large.isEmpty():
         candidates = shares.select(*PAIR).union(_large_basket_candidates(large)).distinct()
@@ -146,7 +146,7 @@ def _large_basket_neighbours(large: DataFrame) -> DataFrame:
 
 def neighbour_counts(lines: DataFrame) -> DataFrame:
     """For each product that shares a basket, the number of different products that it shares one with."""
-    pairs = _small_basket_pairs(lines)
+    pairs = small_basket_pairs(lines)
     large = lines.where(F.col("size") > SMALL_BASKET)
     has_large = not large.isEmpty()
     if has_large:

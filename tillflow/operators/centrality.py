@@ -1,58 +1,53 @@
 """PageRank of the products, two of which are linked with the number of baskets that they share.
 
-The links are never built, since a basket has as many as the square of its size. Scores flow from
-products to baskets and back, which is linear in the items. That hands each product its own share
-back once per basket, so a private basket with a negative weight takes it away again.
+The links of a large basket are never built, since they number the square of its size. Scores flow
+into such a basket and back, which is linear in its items. That also hands each product its own share
+back, so a link to itself with a negative weight takes it away again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.baskets import basket_lines, neighbour_counts
+from tillflow.operators.baskets import SMALL_BASKET, basket_lines, neighbour_counts, small_basket_pairs
 from tillflow.operators.skew import group_rows
 from tillflow.session import materialize
 
 DAMPING = 0.85
-_ITERATIONS_PER_CHECKPOINT = 4
 
 
-def _shards(edge_count: str, limit: int) -> Column:
-    """A node's edges lie in this many shards, so that those of a hot one go to several tasks."""
-    return F.ceil(F.col(edge_count) / limit)
+def _node(kind: str, name: str, most_edges: Column, limit: int) -> Column:
+    """A node's ``name``, and the number of ``shards`` that keeps each share of its edges within the limit."""
+    return F.struct(F.concat(F.lit(f"{kind} "), name).alias("name"), F.ceil(most_edges / limit).alias("shards"))
 
 
-def _edges(lines: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    """Between products and baskets, with the weight of the way ``there`` and of the way ``back``."""
-    shared = lines.join(products, "product_id").withColumns(
-        {"basket": F.concat(F.lit("order "), "order_id"), "back": F.lit(1)}
-    )
-    private = products.withColumns(
-        {"basket": F.concat(F.lit("product "), "product_id"), "back": -F.col("degree"), "size": F.lit(1)}
-    )
-    return shared.unionByName(private, allowMissingColumns=True).select(
-        "product_id",
-        "basket",
-        (DAMPING / F.col("strength")).alias("there"),
-        "back",
-        _shards("degree", limit).alias("product_id_shards"),
-        _shards("size", limit).alias("basket_shards"),
-        F.pmod(F.xxhash64("basket"), _shards("degree", limit)).alias("product_id_shard"),
-        F.pmod(F.xxhash64("product_id"), _shards("size", limit)).alias("basket_shard"),
-    )
+def _edges(rows: DataFrame, source: str, target: str, weight: Column) -> DataFrame:
+    """An edge for each row, between the nodes in two of its columns."""
+    shard = F.pmod(F.xxhash64(target), F.col(source)["shards"])
+    edges = rows.select(f"{source}.name", shard, f"{target}.name", f"{target}.shards", weight)
+    return edges.toDF("name", "shard", "target", "shards", "weight")
+
+
+def _direct_edges(lines: DataFrame, large: DataFrame, products: DataFrame) -> DataFrame:
+    """From product to product: both ways for the pairs of small baskets, and to itself for its ``large`` ones."""
+    pairs = small_basket_pairs(lines)
+    to_itself = large.groupBy("product_id").count().select("product_id", "product_id", -F.col("count"))
+    links = pairs.union(pairs.select("product_b", "product_a", "share")).union(to_itself)
+    sources = products.select(F.col("product_id").alias("product_a"), "product", "per_link")
+    targets = products.select(F.col("product_id").alias("product_b"), F.col("product").alias("other"))
+    ends = links.join(sources, "product_a").join(targets, "product_b")
+    return _edges(ends, "product", "other", F.col("share") * F.col("per_link"))
 
 
 @contextmanager
-def _one_way(edges: DataFrame, source: str, target: str, weight: str, partitions: int) -> Iterator[DataFrame]:
-    """The edges in one direction, partitioned and sorted by their source once for all iterations."""
-    directed = edges.select(source, f"{source}_shard", target, f"{target}_shards", weight)
-    named = directed.toDF("node", "shard", "target", "shards", "weight")
-    cached = named.repartition(partitions, "node", "shard").sortWithinPartitions("node", "shard").persist()
+def _partitioned(edges: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """The edges, partitioned and sorted by their source once for all iterations."""
+    cached = materialize(edges).repartition(partitions, "name", "shard").sortWithinPartitions("name", "shard").persist()
     try:
         cached.count()
         yield cached
@@ -62,30 +57,41 @@ def _one_way(edges: DataFrame, source: str, target: str, weight: str, partitions
 
 def _hop(values: DataFrame, edges: DataFrame, plus: float = 0.0) -> DataFrame:
     """Send each node's value along its edges, and sum what arrives at the other ends."""
-    per_shard = values.select("node", "value", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-    arrived = edges.join(per_shard, ["node", "shard"]).groupBy(F.col("target").alias("node"), "shards")
+    per_shard = values.select("name", "value", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+    arrived = edges.join(per_shard, ["name", "shard"]).groupBy(F.col("target").alias("name"), "shards")
     return arrived.agg((F.sum(F.col("value") * F.col("weight")) + plus).alias("value"))
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20) -> DataFrame:
     """Each product that shares a basket: its ``neighbours``, the ``strength`` of all its links, its ``score``."""
     lines, limit = basket_lines(items).where(F.col("size") > 1), group_rows(items.sparkSession)
+    size = F.col("size")
     products = materialize(
-        lines.groupBy("product_id").agg(F.count("*").alias("degree"), F.sum(F.col("size") - 1).alias("strength"))
+        lines.groupBy("product_id").agg(
+            F.sum(size - 1).alias("strength"),
+            (DAMPING / F.sum(size - 1)).alias("per_link"),
+            _node("product", "product_id", F.sum(F.least(size, F.lit(SMALL_BASKET))), limit).alias("product"),
+        )
     )
-    product_count, line_count = (count or 1 for count in products.agg(F.count("*"), F.sum("degree")).head())
-    edges, partitions = materialize(_edges(lines, products, limit)), math.ceil(line_count / limit)
-
-    start = 1 / product_count
-    scores = products.select("product_id", _shards("degree", limit), F.lit(start)).toDF("node", "shards", "value")
-    with (
-        _one_way(edges, "product_id", "basket", "there", partitions) as there,
-        _one_way(edges, "basket", "product_id", "back", partitions) as back,
-    ):
+    line_count, large_count = lines.agg(F.count("*"), F.count_if(size > SMALL_BASKET)).head()
+    start, partitions = 1 / max(products.count(), 1), max(math.ceil(line_count / limit), 1)
+    large = lines.where(size > SMALL_BASKET)
+    members = large.join(products, "product_id").withColumn("basket", _node("order", "order_id", size, limit))
+
+    # With large baskets each iteration uses the scores twice, so the plan doubles and is cut sooner.
+    checkpoint_every = 2 if large_count else 5
+    scores = products.select("product.*", F.lit(start).alias("value"))
+    with ExitStack() as cached:
+        to_products, to_baskets = _direct_edges(lines, large, products), None
+        if large_count:
+            to_products = to_products.union(_edges(members, "basket", "product", F.lit(1.0)))
+            to_baskets = _edges(members, "product", "basket", F.col("per_link"))
+            to_baskets = cached.enter_context(_partitioned(to_baskets, partitions))
+        to_products = cached.enter_context(_partitioned(to_products, partitions))
         for remaining in reversed(range(iterations)):
-            scores = _hop(_hop(scores, there), back, plus=(1 - DAMPING) * start)
-            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+            sent = scores.union(_hop(scores, to_baskets)) if large_count else scores
+            scores = _hop(sent, to_products, plus=(1 - DAMPING) * start)
+            if remaining % checkpoint_every == 0:
                 scores = materialize(scores)
-    scored = scores.select(F.col("node").alias("product_id"), F.col("value").alias("score"))
-    ranked = products.join(neighbour_counts(lines), "product_id").join(scored, "product_id")
-    return ranked.select("product_id", "neighbours", "strength", "score")
+    ranked = products.join(neighbour_counts(lines), "product_id").withColumn("name", F.col("product.name"))
+    return ranked.join(scores, "name").select("product_id", "neighbours", "strength", F.col("value").alias("score"))
