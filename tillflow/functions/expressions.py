@@ -14,6 +14,16 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name as Spark must be given it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds a dot."""
+    return F.col(quoted(name))
+
+
 def constant(value: object, type_name: str) -> Column:
     """A nested literal, from anything that can be written as JSON."""
     return F.from_json(F.lit(json.dumps(value)), type_name)

@@ -36,6 +36,10 @@ class Folders:
         """Only for a folder that this run has made itself."""
         self._files.delete(self._path(folder), True)
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._files.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"cannot rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
