@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,14 @@ from tillflow.operators.reports import PROMISED_AT, PURCHASED_AT
 from tillflow.sources.lake import Lake
 
 _MODEL = "delivery_model"
-_FEATURES = ["route", "origin", "destination", "same_state", "promise_known", "log_promise", "log_weight", "log_units"]
-# Few enough for the normal equations, which need one pass over the orders.
-_HASHED_FEATURES = 512
-_LONGEST_DAYS = 365.0
+_PLACES = ["route", "origin", "destination"]
+_AMOUNTS = ["same_state", "promise_known", "log_promise", "log_weight", "log_units"]
+_LOG_OF_LARGEST_DOUBLE = math.floor(math.log(sys.float_info.max))
 
 
-def _log_of(amount: Column, most: float) -> Column:
-    """A logarithm that absurd or missing values cannot throw off."""
-    return F.log1p(F.least(F.greatest(amount, F.lit(0.0)), F.lit(most)))
+def _log_of(amount: Column) -> Column:
+    """A logarithm that keeps the sign, and is 0 for a missing amount."""
+    return F.coalesce(F.signum(amount) * F.log1p(F.abs(amount)), F.lit(0.0))
 
 
 def order_features(
@@ -38,7 +39,7 @@ def order_features(
     )
     shipped = orders.join(parcels, "order_id", "left").join(sellers, "seller_id", "left")
     placed = shipped.join(customers, "customer_id", "left")
-    origin, destination = (F.coalesce(name, F.lit("?")) for name in ("seller_state", "customer_state"))
+    origin, destination = (F.format_string("[%s]", name) for name in ("seller_state", "customer_state"))
     days, promised_days = elapsed_days(PURCHASED_AT, DELIVERED_AT), elapsed_days(PURCHASED_AT, PROMISED_AT)
     return placed.select(
         "order_id",
@@ -48,11 +49,11 @@ def order_features(
         F.concat_ws(">", origin, destination).alias("route"),
         origin.alias("origin"),
         destination.alias("destination"),
-        (F.col("seller_state") == F.col("customer_state")).alias("same_state"),
+        (F.col("seller_state") == F.col("customer_state")).eqNullSafe(True).alias("same_state"),
         promised_days.isNotNull().alias("promise_known"),
-        _log_of(promised_days, _LONGEST_DAYS).alias("log_promise"),
-        _log_of(F.col("weight"), 1e6).alias("log_weight"),
-        _log_of(F.col("units"), 1e3).alias("log_units"),
+        _log_of(promised_days).alias("log_promise"),
+        _log_of(F.col("weight")).alias("log_weight"),
+        _log_of(F.col("units")).alias("log_units"),
     )
 
 
@@ -60,13 +61,19 @@ def train(lake: Lake, features: DataFrame, delivered_before: datetime) -> Pipeli
     """Fit the model and save it in the lake. Without training orders there is none.
 
     It learns the logarithm of the duration, so it aims at the typical order and not at the mean.
+    Every route and state has a weight of its own, and one that was never seen has none.
     """
     known = features.where(F.col(DELIVERED_AT) < instant(delivered_before)).dropna(subset=["actual_days"])
     if known.isEmpty():
         return None
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LinearRegression(solver="normal", regParam=0.02)
-    model = Pipeline(stages=[hasher, regression]).fit(known.withColumn("label", F.log1p("actual_days")))
+    indexes, flags = ([f"{name}_{form}" for name in _PLACES] for form in ("index", "flags"))
+    stages = [
+        StringIndexer(inputCols=_PLACES, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
+        VectorAssembler(inputCols=[*flags, *_AMOUNTS], outputCol="features"),
+        LinearRegression(regParam=0.02),
+    ]
+    model = Pipeline(stages=stages).fit(known.withColumn("label", F.log1p("actual_days")))
     with lake.transaction() as transaction:
         transaction.marks[_MODEL] = folder = transaction.new_folder(_MODEL)
         model.save(folder)
@@ -83,5 +90,5 @@ def predict(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """``predicted_days`` for each order, beside its ``actual_days`` if it has been delivered."""
     if model is None:
         return features.select("order_id", "actual_days", F.lit(None).cast("double").alias("predicted_days"))
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(_LONGEST_DAYS))
+    days = F.greatest(F.expm1(F.least("prediction", F.lit(_LOG_OF_LARGEST_DOUBLE))), F.lit(0.0))
     return model.transform(features).select("order_id", "actual_days", days.alias("predicted_days"))

@@ -6,6 +6,7 @@ the whole shop, and the category gets its recent share of the shop's forecast.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -19,8 +20,10 @@ from tillflow.session import materialize
 
 CATEGORY = "product_category_name"
 
-_HISTORY_DAYS = 26 * 7
-_LEVEL_DAYS = 28
+# All history counts, fading with age: fastest for the level, slowest for the weekday pattern.
+_LEVEL_HALF_LIFE_DAYS = 10
+_TREND_HALF_LIFE_DAYS = 42
+_PATTERN_HALF_LIFE_DAYS = 182
 _SHARE_HALF_LIFE_DAYS = 90
 # A day above this multiple of its week's median is a promotion, and is cut down to it.
 _PROMOTION = 2.0
@@ -40,14 +43,16 @@ def project(totals: np.ndarray, horizon: int) -> list[float]:
     weeks = totals.reshape(-1, 7).astype(float)
     typical = np.median(weeks, axis=1, keepdims=True)
     weeks = np.minimum(weeks, _PROMOTION * np.maximum(typical, 1))
+    ages = 7 * np.arange(len(weeks))[::-1] + 4
     # One unit on every weekday keeps the pattern flat while there is little to go by.
-    pattern = weeks.sum(axis=0) + 1
-    series = weeks.ravel()
-    level = series[-_LEVEL_DAYS:].mean()
-    earlier = series[-3 * _LEVEL_DAYS : -_LEVEL_DAYS].mean()
-    slope = _TREND_DAMPING * (level - earlier) / (1.5 * _LEVEL_DAYS)
+    pattern = 0.5 ** (ages / _PATTERN_HALF_LIFE_DAYS) @ weeks + 1
+    (level, level_age), (earlier, earlier_age) = (
+        np.average([weeks.mean(axis=1), ages], axis=1, weights=0.5 ** (ages / half_life))
+        for half_life in (_LEVEL_HALF_LIFE_DAYS, _TREND_HALF_LIFE_DAYS)
+    )
+    slope = _TREND_DAMPING * (level - earlier) / max(earlier_age - level_age, 7)
     ahead = np.arange(horizon)
-    return (np.maximum(level + slope * (ahead + _LEVEL_DAYS / 2), 0) * pattern[ahead % 7] / pattern.mean()).tolist()
+    return (np.maximum(level + slope * (ahead + level_age), 0) * pattern[ahead % 7] / pattern.mean()).tolist()
 
 
 def forecast(orders: DataFrame, items: DataFrame, products: DataFrame, start: date, horizon: int = 28) -> DataFrame:
@@ -55,8 +60,9 @@ def forecast(orders: DataFrame, items: DataFrame, products: DataFrame, start: da
     days = materialize(daily_units(orders, items, products, start + timedelta(days=horizon)))
     past = days.withColumn("age", F.datediff(F.lit(start), "day")).where(F.col("age") > 0)
 
-    totals = np.zeros(_HISTORY_DAYS)
-    for age, units in past.where(F.col("age") <= _HISTORY_DAYS).groupBy("age").agg(F.sum("units")).collect():
+    by_age = dict(past.groupBy("age").agg(F.sum("units")).collect())
+    totals = np.zeros(7 * math.ceil(max(by_age, default=1) / 7))
+    for age, units in by_age.items():
         totals[-age] = units
 
     faded_units = F.col("units") * 0.5 ** (F.col("age") / _SHARE_HALF_LIFE_DAYS)
