@@ -15,14 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import as_column
-from tillflow.session import materialize
+from tillflow.session import materialize, measured
 
 # The session setting for how many rows of one key a single task may be given.
 GROUP_ROWS = "spark.tillflow.groupRows"
 _DEFAULT_GROUP_ROWS = 200_000
-# Together these two bound the summaries that are broadcast: one row per hot key and slice it touches.
-_MAX_HOT_KEYS = 10_000
-_MAX_SLICES = 50_000
 # Slices go to tasks by hash, which evens out only if a task gets several.
 _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -130,13 +127,16 @@ class OrderedGroups:
         fingerprint = F.xxhash64(*keys) if keys else F.lit(0)
         limit = group_rows(rows.sparkSession)
         hot = _hot_keys(sized_by.select(fingerprint.alias("key")), limit)
-        self._sliced = bool(hot)
-        self.rows = rows.withColumns({"_slice": F.lit(_WHOLE), "_position": F.lit(0).cast("bigint")})
-        if hot:
-            is_hot = fingerprint.isin(*hot)
-            count = min(_MAX_SLICES, math.ceil(_SLICES_PER_TASK * sum(hot.values()) / limit))
-            slices = self._cut(rows.where(is_hot), count, last_resort)
-            self.rows = self.rows.where(~is_hot).unionByName(slices, allowMissingColumns=True)
+        hot_rows = hot.agg(F.sum("rows")).head()[0]
+        self._sliced = bool(hot_rows)
+        unsliced = {"_slice": F.lit(_WHOLE), "_position": F.lit(0).cast("bigint")}
+        self.rows = rows.withColumns(unsliced)
+        if hot_rows:
+            hot, is_hot = measured(hot.select(F.col("key").alias("_hot"))), fingerprint == F.col("_hot")
+            count = math.ceil(_SLICES_PER_TASK * hot_rows / limit)
+            slices = self._cut(rows.join(hot, is_hot, "left_semi"), count, last_resort)
+            ordinary = rows.join(hot, is_hot, "left_anti").withColumns(unsliced)
+            self.rows = ordinary.unionByName(slices, allowMissingColumns=True)
 
     def _cut(self, hot_rows: DataFrame, count: int, last_resort: str | None) -> DataFrame:
         """The rows with their ``_slice`` and ``_position``. Materializing them fixes the sampled boundaries."""
@@ -181,7 +181,7 @@ class OrderedGroups:
             of, *(one.in_window(F.col(name)).over(slices).alias(f"_far_{name}") for name, one in aggregates.items())
         )
         return (
-            scanned.join(F.broadcast(carried), F.struct(*self._keys, "_slice") == of, "left")
+            scanned.join(measured(carried), F.struct(*self._keys, "_slice") == of, "left")
             .withColumns({name: one.combine(F.col(name), F.col(f"_far_{name}")) for name, one in aggregates.items()})
             .drop(*carried.columns)
         )
@@ -191,11 +191,11 @@ def _earlier_rows(partition: list[Column | str], order: list[Column]) -> WindowS
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _hot_keys(keys: DataFrame, limit: int) -> dict[int, float]:
-    """The keys with more than about ``limit`` rows, and their sizes. The estimate affects no result."""
+def _hot_keys(keys: DataFrame, limit: int) -> DataFrame:
+    """Every ``key`` with more than about ``limit`` rows, and its ``rows``. The estimate affects no result."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = keys.sample(fraction, seed=1).groupBy("key").count().where(F.col("count") > limit * fraction)
-    return {key: count / fraction for key, count in counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()}
+    counts = keys.sample(fraction, seed=1).groupBy("key").agg((F.count("*") / fraction).alias("rows"))
+    return counts.where(F.col("rows") > limit)
 
 
 def with_cumulative_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

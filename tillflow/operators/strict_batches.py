@@ -6,17 +6,22 @@ commits therefore depends on the verdicts of earlier ones, but only through the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import floor_to, utc_date
+from tillflow.operators.accounts import connected_components
 from tillflow.operators.records import TABLE_KEY
-from tillflow.operators.skew import OrderedGroups, lookup, running_count, union_all
+from tillflow.operators.skew import OrderedGroups, group_rows, lookup, running_count, running_sum, union_all
 from tillflow.session import materialize
 
 # A micro-batch of the record stream waits this long, and holds at most this many records.
 WINDOW_SECONDS = 10
 BATCH_SIZE = 500
+# Pairs of wait and size to choose between.
+BATCH_SETTINGS = ((1, 100), (WINDOW_SECONDS, BATCH_SIZE), (60, BATCH_SIZE), (60, 10_000))
 
 
 def cut_into_batches(records: DataFrame, window_seconds: int, batch_size: int) -> DataFrame:
@@ -33,14 +38,17 @@ def cut_into_batches(records: DataFrame, window_seconds: int, batch_size: int) -
     return numbered.select(*windowed.columns, batch_no.alias("batch_no"), batch.alias("batch"))
 
 
-def batches_per_day(records: DataFrame, window_seconds: int = WINDOW_SECONDS, size: int = BATCH_SIZE) -> DataFrame:
-    """How many batches these settings make of each day's records, and so how many commits they save."""
-    start = F.timestamp_seconds(floor_to(F.unix_seconds("arrived_at"), window_seconds))
-    windows = records.groupBy(start.alias("start")).agg(F.count_distinct("sequence_number").alias("records"))
-    days = windows.groupBy(utc_date("start").alias("arrival_date")).agg(
+def batches_per_day(records: DataFrame, settings: Sequence[tuple[int, int]] = BATCH_SETTINGS) -> DataFrame:
+    """How many batches each setting makes of each day's records, and so how many commits it saves."""
+    seconds = records.groupBy(F.unix_seconds("arrived_at").alias("second")).agg(F.count_distinct("sequence_number").alias("n"))
+    choices = F.stack(F.lit(len(settings)), *(F.lit(value) for setting in settings for value in setting))
+    start = F.timestamp_seconds(F.col("second") - F.pmod("second", "wait_seconds")).alias("start")
+    setting = ["wait_seconds", "batch_size"]
+    windows = seconds.select("*", choices.alias(*setting)).groupBy(start, *setting).agg(F.sum("n").alias("records"))
+    days = windows.groupBy(utc_date("start").alias("arrival_date"), *setting).agg(
         F.sum("records").alias("records"),
-        F.sum(F.ceil(F.col("records") / size)).alias("batches"),
-        F.least(F.max("records"), F.lit(size)).alias("largest_batch"),
+        F.sum(F.ceil(F.col("records") / F.col("batch_size"))).alias("batches"),
+        F.least(F.max("records"), "batch_size").alias("largest_batch"),
     )
     return days.withColumn("records_per_batch", F.col("records") / F.col("batches"))
 
@@ -77,7 +85,8 @@ def outrun_batches(claims: DataFrame) -> DataFrame:
     """Of the batches that claim keys, those that lose one to an earlier batch that commits.
 
     Only contested keys matter. Each pass settles ranges of batches side by side, rejects those that
-    wait for a key now taken, and leaves the rest to the next pass. The first range is always settled whole.
+    wait for a key now taken, and leaves the rest to the next pass. Ranges have a fixed size. What the first
+    pass leaves is split into components that share no key, and the first range of each is settled whole.
     """
     rejected = []
     while True:
@@ -87,6 +96,11 @@ def outrun_batches(claims: DataFrame) -> DataFrame:
         batches = contested.groupBy("batch").agg(
             F.collect_list("key").alias("keys"), F.min("head").alias("first_rival")
         )
+        if rejected:
+            roots = connected_components(contested.select("batch", "head")).toDF("batch", "root")
+            batches = batches.join(roots, "batch", "left").withColumn("component", F.coalesce("root", "batch"))
+        else:
+            batches = batches.withColumn("component", F.lit(0))
         verdicts, verdict = materialize(_settle_ranges(batches)), F.col("verdict")
         rejected.append(verdicts.where(verdict == "rejected").select("batch"))
         if verdicts.where(verdict == "open").isEmpty():
@@ -95,7 +109,7 @@ def outrun_batches(claims: DataFrame) -> DataFrame:
         keys = verdicts.select("batch", "verdict", F.explode("keys").alias("key"))
         waiting, taken = keys.where(verdict == "open"), keys.where(verdict == "committed")
         rejected.append(waiting.join(taken, "key", "left_semi").select("batch").distinct())
-        claims = waiting.join(rejected[-1], "batch", "left_anti")
+        claims = materialize(waiting.join(rejected[-1], "batch", "left_anti"))
 
 
 def _settle_ranges(batches: DataFrame) -> DataFrame:
@@ -105,11 +119,12 @@ def _settle_ranges(batches: DataFrame) -> DataFrame:
     """
 
     def settle(chunks):
-        taken, in_doubt, range_start = set(), set(), None
+        taken, in_doubt, current, range_start = set(), set(), None, None
 
-        def verdict(batch: int, keys, first_rival: int) -> str:
-            nonlocal range_start
-            range_start = batch if range_start is None else range_start
+        def verdict(component: int, number: int, batch: int, keys, first_rival: int) -> str:
+            nonlocal taken, in_doubt, current, range_start
+            if current != (component, number):
+                taken, in_doubt, current, range_start = set(), set(), (component, number), batch
             if not taken.isdisjoint(keys):
                 return "rejected"
             is_open = first_rival < range_start or not in_doubt.isdisjoint(keys)
@@ -117,7 +132,11 @@ def _settle_ranges(batches: DataFrame) -> DataFrame:
             return "open" if is_open else "committed"
 
         for chunk in chunks:
-            yield chunk.assign(verdict=list(map(verdict, chunk["batch"], chunk["keys"], chunk["first_rival"])))
-
-    in_order = batches.repartitionByRange("batch").sortWithinPartitions("batch")
-    return in_order.mapInPandas(settle, "batch bigint, keys array<string>, first_rival bigint, verdict string")
+            yield chunk[["batch", "keys"]].assign(verdict=list(map(verdict, *(chunk[name] for name in chunk))))
+
+    components = OrderedGroups(batches, ["component"], ["batch"])
+    counted = components.before(components.rows, earlier_keys=running_sum(F.size("keys")))
+    number = F.expr(f"coalesce(earlier_keys, 0) div {group_rows(batches.sparkSession)}").alias("range")
+    ranges = counted.select("component", number, "batch", "keys", "first_rival")
+    in_order = ranges.repartition("component", "range").sortWithinPartitions("component", "range", "batch")
+    return in_order.mapInPandas(settle, "batch bigint, keys array<string>, verdict string")

@@ -118,7 +118,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batching_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records share a micro-batch on each day, to choose the batch size and wait by.
 
-    One row per day of arrival. ``records_per_batch`` is the factor by which batching cuts the commits.
+    One row per day of arrival and setting. ``records_per_batch`` is the factor by which it cuts the commits.
     """
     return batches_per_day(Shop(spark, data_dir).records)
 

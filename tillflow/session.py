@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+PUSHED_LIST_LENGTH = 500
 
 # What the jobs rely on. All of these can be set on a running session.
 RUNTIME_SETTINGS = {
@@ -30,6 +31,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Unlike the legacy type, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Parquet skips pages for each value of a list this long. Of a longer one it uses only the range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST_LENGTH),
 }
 # What merely suits the jobs. These take effect only in a new session.
 STARTUP_SETTINGS = {
@@ -97,3 +100,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a table: Spark then knows its size, and broadcasts it only if it is small."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
