@@ -4,10 +4,12 @@ import math
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import cache
 from itertools import groupby, pairwise
 
 from tests.brute_force import values as v
+from tests.brute_force.records import _records
 from tests.support import utc
 from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table, table_named
 from tillflow.queries.quality import FOREIGN_KEYS
@@ -378,3 +380,87 @@ def link_customer_accounts(data):
     for rows in groups.values():
         ids = [row["customer_id"] for row in rows]
         yield from ((one, min(ids), len(ids), v.total(row["reward_points"] for row in rows)) for one in ids)
+
+
+def check_change_continuity(data):
+    for row_id, history in _by_id(_changes(data)).items():
+        for number, (previous, change) in enumerate(pairwise([None, *history]), start=1):
+            exists, issue, differing = previous is not None and previous.op != "d", None, None
+            if change.op in ("u", "d") and not exists:
+                issue = "missing_insert"
+            elif change.op == "c" and exists:
+                issue = "missing_delete"
+            elif change.op in ("u", "d") and change.before is not None and previous.after is not None:
+                found = v.typed_row(change.table, v.raw_fields(change.before))
+                differing = ",".join(name for name in found if found[name] != previous.values[name])
+                issue = differing and "missing_update"
+            if issue:
+                yield *row_id, number, issue, differing, change.ts, previous and previous.ts
+
+
+def live_marts_on_shared_replicas(data):
+    today = v.from_millis(max((change.ts for change in _changes(data)), default=0)).date()
+    delivered = [order for order in _replica(data, ORDERS) if order["order_delivered_customer_date"]]
+    recent = [order for order in delivered if 0 <= (today - order["order_delivered_customer_date"].date()).days <= 30]
+    yield from ((today, "orders", order["order_id"], None, None) for order in recent)
+
+    items, products = _matching(_replica(data, ITEMS), "order_id"), _matching(_replica(data, PRODUCTS), "product_id")
+    sold = [product for order in recent for item in items[order["order_id"]] for product in products[item["product_id"]]]
+    of_category = _matching(sold, "product_category_name")
+    for name, english in map(dict.values, _replica(data, CATEGORIES)):
+        if of_category[name]:
+            yield today, "category_sales", english, len({product["product_id"] for product in of_category[name]}), None
+
+    payments = _matching(_replica(data, PAYMENTS), "order_id")
+    customers = _matching(_replica(data, CUSTOMERS), "customer_id")
+    pairs = [(c, p) for order in recent for p in payments[order["order_id"]] for c in customers[order["customer_id"]]]
+    for city, rows in v.grouped(pairs, lambda pair: pair[0]["customer_city"]).items():
+        yield today, "city_revenue", city, None, v.money(payment["payment_value"] for _, payment in rows)
+
+
+def onboard_change_topics(data):
+    def live(messages) -> int:
+        usable = [m for m in messages if m.id is not None and m.op is not None and m.ts is not None]
+        return sum(max(own, key=lambda m: m.version).op != "d" for own in v.grouped(usable, lambda m: m.id).values())
+
+    added = {CATEGORIES.topic, f"{ORDERS.topic}_STAGING"}
+    for topic, messages in v.grouped(_messages(data), lambda message: message.row["topic"]).items():
+        early = [message for message in messages if message.arrived_at < utc(2024, 6, 1)]
+        caught_up = len(early) if topic in added else 0
+        if topic in _BY_TOPIC or topic in added:
+            yield topic, f"{topic.split('.')[-1]}_CDC", len(messages) - caught_up, caught_up, 0, live(early), live(messages)
+        else:
+            yield topic, None, 0, 0, len(messages), None, None
+
+
+def revenue_journal_from_log(data):
+    booked, journaled = {}, set()
+    for close in sorted({change.arrived_at.date() for change in _changes(data)}):
+        orders, payments = (
+            [change.values for change in _live(one for one in _changes(data, table) if one.arrived_at.date() <= close)]
+            for table in (ORDERS, PAYMENTS)
+        )
+        paid = _matching(payments, "order_id")
+        pairs = [(o, p) for o in orders if o["order_delivered_customer_date"] for p in paid[o["order_id"]]]
+        entries = v.grouped(pairs, lambda pair: (pair[0]["order_id"], pair[0]["order_delivered_customer_date"].date()))
+        amounts = {entry: v.money(p["payment_value"] for _, p in rows) or 0.0 for entry, rows in entries.items()}
+        changed = [entry for entry in amounts | booked if amounts.get(entry, 0.0) != booked.get(entry, 0.0)]
+        for entry in changed:
+            new, old = (Decimal(repr(side.get(entry, 0.0))) for side in (amounts, booked))
+            yield close, *entry, float(new), float(new - old), entry[0] in journaled
+        booked, journaled = amounts, journaled | {order_id for order_id, _ in changed}
+
+
+def erase_closed_accounts(data):
+    histories = _by_id(_changes(data, CUSTOMERS)).values()
+    closed = {history[-1].key[0] for history in histories if not _is_live(history)} - {None}
+    objects = [(t.stored_name, row[t.key[0]], row) for t in (CUSTOMERS, ORDERS) for row in data.rows(t.stored_name)]
+    objects += [("stream_records", str(record.number), record.fields) for record in _records(data)]
+    for message in _messages(data):
+        entry = "{topic}|{topic_partition}|{topic_offset}".format(**message.row)
+        objects += [("change_log", entry, v.raw_fields(image)) for image in (message.before, message.after)]
+    erased = Counter()
+    for store, entry, fields in objects:
+        if fields and fields.get("customer_id") in closed:
+            erased[store, entry, fields["customer_id"]] += sum(fields.get(c) is not None for c in CUSTOMERS.columns)
+    return [(*mention, values) for mention, values in erased.items()]

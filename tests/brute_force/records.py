@@ -185,3 +185,26 @@ def daily_shop_run(data):
         balance = sum(customer["reward_points"] for customer in members) + awarded if members else None
         revenue = v.money(value for customer in locals_ for value in paid(customer, v.is_recent))
         yield city, len(locals_), awarded, balance, revenue
+
+
+def award_points_during_ingest(data):
+    tables = {table: list(map(dict, data.rows(table.stored_name))) for table in (CUSTOMERS, ORDERS, PAYMENTS)}
+    inserted = {record.number for table in tables for record in _inserted(data, table, existing=True)}
+    noon = v.CLOCK.replace(month=5, day=1)
+    for record in _records(data):
+        while noon <= record.arrived_at:
+            payments, earned = v.grouped(tables[PAYMENTS], lambda payment: payment["order_id"]), Counter()
+            for order in tables[ORDERS]:
+                delivered = order["order_delivered_customer_date"]
+                if delivered and timedelta(hours=240) <= noon - delivered < timedelta(hours=264):
+                    for payment in payments[order["order_id"]]:
+                        if payment["payment_value"] is not None:
+                            earned[order["customer_id"]] += round(payment["payment_value"] / 10)
+            for customer in tables[CUSTOMERS]:
+                if (key := customer["customer_id"]) in earned:
+                    if customer["reward_points"] is not None:
+                        customer["reward_points"] += earned[key]
+                    yield noon, key, earned[key], customer["reward_points"]
+            noon += timedelta(days=1)
+        if record.number in inserted:
+            tables[record.table].append(v.stored_row(record.table, record.fields))

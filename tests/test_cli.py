@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import assert_same_rows, change, record, utc, write_tables
-from tillflow.catalog import SELLERS
+from tillflow.catalog import CUSTOMERS, SELLERS
 from tillflow.cli import main
 from tillflow.plans import models
 from tillflow.queries import all_queries
@@ -46,10 +46,21 @@ def test_dropped_files_are_converted_and_loaded(spark, run, lake, tmp_path):
     drops = tmp_path / "drops"
     drops.mkdir()
     (drops / SELLERS.export_file).write_text("seller_id\ns\n")
-    assert spark.read.json(run("convert", drops, lake.root).strip()).head().seller_id == "s"
+    assert spark.read.json(run("convert", drops, lake.root).strip() + "/sellers.json").head().seller_id == "s"
     assert "loaded" in run("load", drops, lake.root)
 
 
+def test_a_drop_is_converted_published_and_ingested(run, lake, tmp_path):
+    (tmp_path / "drops" / "day 1").mkdir(parents=True)
+    (tmp_path / "drops" / "day 1" / CUSTOMERS.export_file).write_text("customer_id,customer_zip_code_prefix\na,1\nb,x\na,2\n")
+    converted = run("convert", tmp_path / "drops", lake.root).strip()
+    run("publish-files", converted, lake.root, tmp_path / "feed" / "stream_records.parquet")
+    run("ingest", tmp_path / "feed", lake.root, "--drain", "--batch-records", 2)
+    customers = lake.read(CUSTOMERS.stored_name).select("customer_id", "customer_zip_code_prefix", "reward_points")
+    assert_same_rows(customers, [("a", 1, 0)])
+    assert_same_rows(lake.read("dead_letters").select("reason", "column_name"), [("bad_type", "customer_zip_code_prefix")])
+
+
 def test_dropped_json_datasets_are_published(spark, run, lake, tmp_path):
     drops, stream = tmp_path / "drops", str(tmp_path / "stream")
     drops.mkdir()
@@ -68,6 +79,7 @@ def test_changes_are_routed_and_replicated(run, data, lake):
 
 
 def test_the_scheduled_jobs_share_a_lake(run, data, lake):
+    run("seed", data, lake.root, "--tables", "customers")
     assert "due" in run("award", data, lake.root, "--clock", CLOCK)
     assert "false" not in run("marts", data, lake.root, "--clock", CLOCK, "--as-table", models.CITY_MODEL)
     assert "|lisa|1|4|5|41.25|" in run("daily", data, lake.root, "--clock", CLOCK).replace(" ", "")

@@ -1,13 +1,18 @@
+import base64
 import csv
 import json
+from pathlib import Path
 from random import Random
 
 from pyspark.sql import functions as F
 
+from tests.brute_force import exports as brute_force
+from tests.brute_force import values as v
 from tests.support import assert_same_rows, frame, record, setting, utc
-from tillflow.catalog import CUSTOMERS, PRODUCTS
+from tillflow.catalog import CUSTOMERS, PRODUCTS, TABLES
 from tillflow.functions.csv_text import split_record
 from tillflow.plans import exports, ingest
+from tillflow.queries import all_queries
 from tillflow.sources.drops import read_drop_folder
 
 CLOCK = utc(2024, 6, 1)
@@ -48,7 +53,9 @@ def test_conversion_writes_typed_records_and_replaces_earlier_output(spark, lake
     exports.convert_to_json(lake, lines_of(spark, {"d/old.csv": ["a", "1", "1,2"]}))
     drop = {"d/shop_stock_dataset.csv": ["name,count\r", '"a ""b""",007\r', "12,NA\r", "broken\r"]}
     exports.convert_to_json(lake, lines_of(spark, drop))
-    written = [(row.output_path, json.loads(row.value)) for row in spark.read.text(exports.json_root(lake)).collect()]
+    root = Path(exports.json_root(lake))
+    parts = [(str(part.parent.relative_to(root)), part.read_text()) for part in root.rglob("part-*")]
+    written = [(folder, json.loads(line)) for folder, text in parts for line in text.splitlines()]
     records = [{"name": 'a "b"', "count": 7}, {"name": "12", "count": None}]
     assert_same_rows(written, [("d/stock.json", record) for record in records])
     assert_same_rows(lake.read(exports.BROKEN_LINES), [("d/shop_stock_dataset.csv", 4, "broken\r")])
@@ -79,3 +86,21 @@ def test_dead_letters_of_files_and_of_the_stream_do_not_hide_each_other(spark, l
     exports.load_exports(lake, lines_of(spark, {CUSTOMERS.export_file: ["customer_id", "NA"]}), CLOCK)
     ingest.append_records(lake, frame(spark, "stream_records", [record(number, "coupons", {}) for number in range(4)]))
     assert lake.read(ingest.DEAD_LETTERS).count() == 5
+
+
+def test_converted_files_are_published_unaltered_and_in_order(spark, dataset):
+    tables, expected = {table.export_file: table.name for table in TABLES}, {}
+    for path, number, _, _, column, text, value in brute_force.convert_csv_exports(dataset):
+        if table := tables.get(path.rsplit("/", 1)[-1]):
+            expected.setdefault((table, path, number), {})[column] = text if value is None else value
+    for path, lines in brute_force._files(dataset).items():
+        elements = v.parse_json("\n".join(lines.values())) if path.rsplit("/", 1)[-1] == "products.json" else None
+        for number, element in enumerate(elements if isinstance(elements, list) else [], start=1):
+            expected["products", path, number] = element
+
+    rows = all_queries()["publish_converted_files"](spark, dataset.folder).orderBy("sequence_number").collect()
+    published = {(row.partition_key, row.file_path, row.record_no): json.loads(base64.b64decode(row.data)) for row in rows}
+    assert published == expected and len({row.sequence_number for row in rows}) == len(rows) == len(expected)
+    assert list(published) == sorted(expected, key=lambda place: (exports.PUBLISHING_ORDER.index(place[0]), *place[1:]))
+    counts = [(len(one), [*one.values()].count(None)) if isinstance(one, dict) else (None, None) for one in published.values()]
+    assert [(row.fields, row.null_fields) for row in rows] == counts

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -9,8 +10,11 @@ from tests.support import add_file, assert_same_rows, frame, in_parts, record, r
 from tillflow import Shop
 from tillflow.catalog import CUSTOMERS, SELLERS, STREAM_RECORDS_SCHEMA, TABLES
 from tillflow.functions.raw_fields import typed_columns
+from tillflow.operators import strict_batches
 from tillflow.operators.records import decode, judge
-from tillflow.plans import ingest
+from tillflow.operators.skew import GROUP_ROWS
+from tillflow.plans import ingest, loyalty
+from tillflow.queries.dates import FIRST_STREAM_AWARD
 from tillflow.streaming import records as streaming
 from tillflow.streaming.runner import DRAIN, Pace
 
@@ -41,6 +45,9 @@ def test_the_first_fault_and_its_column_are_named(spark):
         ("sellers", '{"seller_id": "s", "Seller_Id": "named twice"}', None, None),
         ("coupons", "{", "unknown_table", None),
         ("sellers", '{"seller_id": "s"} x', "malformed", None),
+        ("sellers", '{"seller_id":"s"}],"end":[null]} junk', "malformed", None),
+        ("sellers", '{"seller_id":"s"},{}]', "malformed", None),
+        ("sellers", '{"seller_id":"s"}]', "malformed", None),
         ("sellers", "{'seller_id': 's'}", "malformed", None),
         ("sellers", '{"seller_zip_code_prefix": "x"}', "missing_key", "seller_id"),
         ("sellers", '{"seller_id": "s", "seller_zip_code_prefix": 1e2}', "bad_type", "seller_zip_code_prefix"),
@@ -67,10 +74,12 @@ def test_batches_late_redeliveries_and_restarts_do_not_matter(spark, awkward, la
     rows = awkward.rows("stream_records")
     is_copy = [i > 0 and row == rows[i - 1] for i, row in enumerate(rows)]
     early, late = in_parts([row for row, copy in zip(rows, is_copy) if not copy], 2)
-    for files in ([early], [late, [row for row, copy in zip(rows, is_copy) if copy]]):
+    pace = replace(DRAIN, batch_records=len(early))
+    # The later records come in the older file, and all the redeliveries after a restart.
+    for files in ([late, early], [[row for row, copy in zip(rows, is_copy) if copy]]):
         for file in files:
             add_file(tmp_path, "stream_records", file)
-        start(Shop(spark, tmp_path).record_stream(max_files=1), *lookups, lake, DRAIN).awaitTermination()
+        start(Shop(spark, tmp_path).record_stream(), *lookups, lake, pace).awaitTermination()
 
     assert_same_rows(read(lake.snapshot()), getattr(brute_force, name)(awkward))
     if start is streaming.start_ingest:
@@ -141,7 +150,7 @@ def test_a_rolled_back_batch_frees_its_keys_along_a_chain(spark, lake):
         for batch in range(16)
         for i in (0, 1)
     ]
-    with setting(spark, SMALL_RANGES_MERGE, "false"):
+    with setting(spark, GROUP_ROWS, "16"):
         for _ in range(2):
             ingest.load_strictly(lake, stream_of(spark, *records))
     states = [row.state for row in lake.read(ingest.STRICT_BATCHES).orderBy("window_start").collect()]
@@ -165,3 +174,50 @@ def test_replay_loads_repaired_rows_once_and_overwrites_none(spark, lake):
     outcomes = lake.read(ingest.REPLAY_LOG).select("sequence_number", "outcome")
     assert_same_rows(outcomes, [(1, "superseded"), (3, "loaded"), (4, "dead")])
     assert lake.read(ingest.DEAD_LETTERS).count() == 3
+
+
+def test_a_stop_between_two_ranges_of_a_backlog_loses_and_repeats_nothing(spark, lake, tmp_path, monkeypatch):
+    def fail_in_second_batch(transaction, batch, tables, batch_no):
+        if batch_no == 1:
+            raise OSError("the file system is away")
+        ingest.load_records(transaction, batch, tables, batch_no)
+
+    def run():
+        pace = Pace(drain=True, retries=0, batch_records=1)
+        streaming.start_ingest(Shop(spark, tmp_path).record_stream(), lake, pace).awaitTermination()
+
+    for number, key in ((9, "s"), (5, "t"), (1, "s")):
+        add_file(tmp_path, "stream_records", [record(number, "sellers", {"seller_id": key})])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(streaming, "load_records", fail_in_second_batch)
+        run()
+    run()
+    assert_same_rows(lake.read(SELLERS.stored_name).select("seller_id", "sequence_number"), [("s", 1), ("t", 5)])
+    logged = lake.read(ingest.LOAD_LOG).select("batch_id", "delivered", "inserted")
+    assert_same_rows(logged, [(0, 1, 1), (1, 1, 1), (2, 1, 0)])
+
+
+def test_awards_within_the_stream_do_not_depend_on_its_batches(spark, awkward, lake, tmp_path):
+    with lake.transaction() as transaction:
+        ingest.copy_tables(transaction, Shop(spark, awkward.folder))
+    for part in in_parts(sorted(awkward.rows("stream_records"), key=lambda row: row["sequence_number"]), 3):
+        add_file(tmp_path, "stream_records", part)
+        stream = Shop(spark, tmp_path).record_stream()
+        streaming.start_ingest(stream, lake, DRAIN, first_award=FIRST_STREAM_AWARD).awaitTermination()
+    assert_same_rows(lake.read(loyalty.STATEMENTS), brute_force.award_points_during_ingest(awkward))
+    assert dict(lake.read(CUSTOMERS.stored_name).dtypes)["reward_points"] == "int"
+
+
+@pytest.mark.parametrize(("partitions", "chains", "group_rows", "passes"), [(4, 1, None, 1), (32, 1, None, 1), (4, 20, "40", 2)])
+def test_the_passes_over_chains_of_batches_do_not_grow_with_the_partitions(
+    spark, monkeypatch, partitions, chains, group_rows, passes
+):
+    """Batch n shares a key with batch n + chains, so the chains are interleaved and every second link loses."""
+    settle, calls = strict_batches._settle_ranges, []
+    monkeypatch.setattr(strict_batches, "_settle_ranges", lambda batches: calls.append(1) or settle(batches))
+    keys = F.explode(F.array("id", F.col("id") + chains).cast("array<string>"))
+    with setting(spark, "spark.sql.shuffle.partitions", str(partitions)), setting(spark, GROUP_ROWS, group_rows):
+        with setting(spark, SMALL_RANGES_MERGE, "false"):
+            outrun = strict_batches.outrun_batches(spark.range(200).select("id", keys).toDF("batch", "key"))
+    assert_same_rows(outrun, [(batch,) for batch in range(200) if batch // chains % 2])
+    assert len(calls) == passes

@@ -44,6 +44,22 @@ def test_each_order_is_awarded_once_on_the_day_it_matures(spark, lake, tmp_path)
     assert balances_after(RUN_CLOCK + timedelta(days=1)) == today | {"tomorrow": 7}
 
 
+def test_the_balance_keeps_its_type_and_points_beyond_it_are_held(spark, lake, tmp_path):
+    nearly_full, day = 2**31 - 3, timedelta(days=1)
+    tables = {"shop_customers": [{"customer_id": "c", "reward_points": nearly_full}], "shop_orders": [], "shop_payments": []}
+    for at, value in enumerate([50.0, -40.0]):
+        delivered = RUN_CLOCK + (at - 10) * day
+        tables["shop_orders"].append({"order_id": str(at), "customer_id": "c", "order_delivered_customer_date": delivered})
+        tables["shop_payments"].append({"order_id": str(at), "payment_sequential": 1, "payment_value": value})
+    shop = Shop(spark, write_tables(tmp_path / "shop", tables))
+    for clock, stored, held in ((RUN_CLOCK, nearly_full, 5), (RUN_CLOCK + day, nearly_full + 1, 0)):
+        loyalty.run_award(lake, shop, clock)
+        assert lake.read(CUSTOMERS.stored_name).dtypes == shop.customers.dtypes
+        assert lake.read(CUSTOMERS.stored_name).head().reward_points == stored
+        assert rows_of(lake.read(loyalty.HELD_POINTS)) == ([("c", held)] if held else [])
+        assert loyalty.balances(lake.snapshot()).head().reward_points == stored + held
+
+
 def test_a_ledger_filled_in_steps_equals_one_filled_at_once(spark, awkward, lake):
     shop = Shop(spark, awkward.folder)
     for clock in (RUN_CLOCK - timedelta(days=30), RUN_CLOCK, RUN_CLOCK):

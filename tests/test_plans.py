@@ -1,13 +1,17 @@
 """The properties of the physical plans that the jobs' cost at scale rests on."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import plan_of, setting
+from tests.support import change, frame, plan_of, record, setting, utc
 from tillflow import Shop
-from tillflow.catalog import ORDERS
+from tillflow.catalog import ORDERS, SELLERS
 from tillflow.operators import changes, records, replica
+from tillflow.plans import ingest, replication
 from tillflow.queries import all_queries
 from tillflow.session import CHECKPOINT_DIR, scratch_folder
+from tillflow.streaming import replication as routing
+from tillflow.streaming.runner import DRAIN
 
 
 @pytest.fixture
@@ -25,6 +29,44 @@ def test_the_window_of_the_marts_and_their_columns_reach_the_scan(plan):
     assert "order_status" not in city_mart and "payment_type" not in city_mart
 
 
+@pytest.mark.parametrize("name", ["previous_month_city_revenue", "points_pending_by_customer"])
+def test_payments_are_narrowed_to_the_recent_orders_before_they_are_summed(plan, name):
+    steps = plan(name)
+    assert steps.rindex("partial_sum") < steps.index("LeftSemi") < steps.index("shop_payments")
+
+
+def scans(spark, rows) -> set[str]:
+    """All file scans behind the rows, those below a cache included."""
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        steps = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    return {step.split("FileScan")[1] for step in steps if "FileScan" in step}
+
+
+def test_a_merge_reads_only_its_own_keys_of_its_own_tables(spark, awkward, lake):
+    replication.load_replicas(lake, Shop(spark, awkward.folder).change_log, utc(2024, 7, 1))
+    batch = frame(spark, "change_log", [change(SELLERS, "u", 1, {"seller_id": "it's"})])
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"), lake.transaction() as transaction:
+        found = scans(spark, replication.merge_changes(transaction, batch, utc(2024, 7, 2)).compared)
+    assert found and all("table_name=sellers" in scan and """EqualTo(id,{"seller_id": "it's"})""" in scan for scan in found)
+
+
+def test_ingest_reads_only_its_own_keys_of_its_own_tables(spark, awkward, lake):
+    ingest.append_records(lake, Shop(spark, awkward.folder).records)
+    batch = records.judge(records.deliveries(frame(spark, "stream_records", [record(0, "sellers", {"seller_id": "s"})])))
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"), lake.transaction() as transaction:
+        found = scans(spark, ingest.load_judged(transaction, batch))
+    assert found and all(SELLERS.stored_name in scan and "EqualTo(seller_id,s)" in scan for scan in found)
+
+
+def test_routing_reads_only_the_batchs_own_offsets_of_its_own_logs(spark, awkward, lake):
+    routing.start_routing(Shop(spark, awkward.folder).change_stream(), lake, DRAIN).awaitTermination()
+    message = change(SELLERS, "u", 1, {"seller_id": "s"}) | {"topic_offset": 77}
+    batch = frame(spark, "change_log", [message]).withColumn("log", F.lit(SELLERS.log_name))
+    with lake.transaction() as transaction:
+        (scan,) = scans(spark, routing._not_yet_landed(transaction, batch))
+    assert SELLERS.log_name in scan and "GreaterThanOrEqual(topic_offset,77)" in scan
+
+
 def test_top_products_are_limited_before_the_shuffle(plan):
     assert "row_number(), 5, Partial" in plan("top_products_per_category")
 

@@ -4,13 +4,13 @@ from pyspark.sql import functions as F
 from tests.brute_force import changes as brute_force
 from tests.support import add_file, assert_same_rows, change, frame, in_parts, rows_of, utc
 from tillflow import Shop
-from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, SELLERS, TABLES
-from tillflow.operators import history, reconciliation
-from tillflow.plans import ingest, replication, typed_replicas
-from tillflow.queries import sql_statements
+from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, SELLERS, TABLES, mapped_tables
+from tillflow.operators import changes, history, log_health, payloads, reconciliation
+from tillflow.plans import ingest, models, replication, typed_replicas
+from tillflow.queries import all_queries, sql_statements
 from tillflow.queries.dates import EXPORTED_AT, RUN_CLOCK, RUN_DATE
 from tillflow.streaming import live_marts
-from tillflow.streaming.replication import start_replication, start_routing, topic_summary
+from tillflow.streaming.replication import start_mapped_replication, start_replication, start_routing, topic_summary
 from tillflow.streaming.runner import DRAIN, Pace
 
 CLOCK = utc(2024, 7, 10)
@@ -110,12 +110,62 @@ def test_a_restart_with_a_later_clock_brings_the_orders_matured_since(spark, lak
         assert_same_rows(live_marts.earned_points(lake.snapshot()), expected)
 
 
-def test_a_mart_refuses_replicas_whose_earlier_merges_it_has_missed(spark, lake, tmp_path):
-    add_file(tmp_path, "change_log", [change(ORDERS, "c", 1, {"order_id": "o"})])
-    shop = Shop(spark, tmp_path)
-    replication.load_replicas(lake, shop.change_log, CLOCK)
-    with pytest.raises(ValueError, match="a lake of its own"):
-        live_marts.start_points(shop.change_stream(), lake, CLOCK, DRAIN)
+def test_one_replication_feeds_all_live_marts_and_those_that_join_later(spark, awkward, lake, tmp_path):
+    first, *later = in_parts(awkward.rows("change_log"), 3)
+    replication.load_replicas(lake, log_of(spark, *first), CLOCK)
+    live = live_marts.sales_marts()
+    for part in later:
+        add_file(tmp_path, "change_log", part)
+        live_marts.start_marts(Shop(spark, tmp_path).change_stream(), lake, live, DRAIN, TABLES).awaitTermination()
+        live = [*live, live_marts.points_mart(RUN_CLOCK), live_marts.open_orders()]
+
+    done, expected = lake.snapshot(), list(brute_force.live_marts_on_shared_replicas(awkward))
+    live_marts.sales_models(done)
+    assert_same_rows(spark.table(models.ORDERS_MODEL).select("order_id"), [(r[2],) for r in expected if r[1] == "orders"])
+    assert_same_rows(spark.table(models.CATEGORY_MODEL), [r[2:4] for r in expected if r[1] == "category_sales"])
+    assert_same_rows(spark.table(models.CITY_MODEL), [r[2::2] for r in expected if r[1] == "city_revenue"])
+    assert_same_rows(live_marts.earned_points(done), brute_force.stream_points_awards(awkward))
+    assert_same_rows(live_marts.overdue_orders(done), brute_force.stream_overdue_orders(awkward))
+
+
+def test_an_order_leaves_the_live_marts_when_another_change_moves_the_date(spark, lake, tmp_path):
+    def recent_after(*messages: dict) -> list[tuple]:
+        add_file(tmp_path, "change_log", messages)
+        stream, live = Shop(spark, tmp_path).change_stream(), live_marts.sales_marts()[:1]
+        live_marts.start_marts(stream, lake, live, DRAIN, [SELLERS]).awaitTermination()
+        return sorted(rows_of(lake.read(live_marts.RECENT_ORDERS).select("order_id")))
+
+    july, day = int(utc(2024, 7, 1).timestamp()) * 1000, 86_400_000
+    old, new = ({"order_id": f"o{at}", "order_delivered_customer_date": f"2024-06-0{at} 00:00:00"} for at in (1, 2))
+    assert recent_after(change(ORDERS, "c", july, old)) == [("o1",)]
+    assert recent_after(change(ORDERS, "c", july + day - 1, new)) == [("o1",), ("o2",)]
+    assert recent_after(seller("c", july + day, "s")) == [("o2",)]
+
+
+def test_a_topic_that_joins_the_map_is_caught_up_from_the_messages_set_aside(spark, lake, tmp_path):
+    first_map = {"north.sellers": "sellers"}
+    for number, topic_map in enumerate([first_map, first_map | {"south.sellers": "partners"}]):
+        message, tables = seller("c", number, f"s{number}"), mapped_tables(topic_map)
+        add_file(tmp_path, "change_log", [message | {"topic": f"{side}.sellers"} for side in ("north", "south", "west")])
+        start_mapped_replication(Shop(spark, tmp_path).change_stream(), lake, DRAIN, tables).awaitTermination()
+    replicas = replication.read_replicas(lake.snapshot(), tables).groupBy("table_name").count()
+    assert_same_rows(replicas, [("sellers", 2), ("partners", 2)])
+    assert_same_rows(lake.read("PARTNERS_CDC").select("topic"), [("south.sellers",)] * 2)
+    assert_same_rows(lake.read("unmapped_messages").select("topic"), [("west.sellers",)] * 2)
+
+
+def test_content_cannot_forge_the_end_of_its_envelope_or_the_readers_marks(spark):
+    # Made up and corrupted on purpose.
+    delete = '{"op":"d","ts_ms":9}'
+    forged = [delete + end for end in ('],"complete":true} junk', '],"other":[1', ',{"op":"d"}]}', "]}")]
+    messages = log_of(spark, *(seller("d", 9, "s") | {"record_content": content} for content in forged))
+    assert_same_rows(changes.with_envelope(messages).select(changes.unusable_reason()), [("malformed",)] * 4)
+
+    image = '{"a":7.00,"b":"#string#x","c":"#number#1.5","d":"{","seller_city":{"lat":1.50}}'
+    message = log_of(spark, seller("c", 1, "s") | {"record_content": f'{{"op":"c","ts_ms":1,"after":{image}}}'})
+    assert changes.flatten(message).head().payload == image
+    fields = {"a": "7.00", "b": "#string#x", "c": "#number#1.5", "d": "{", "seller_city": '{"lat":1.50}'}
+    assert changes.with_image_fields(message, "after").head().after == fields
 
 
 def test_a_failed_merge_is_recorded_and_tried_again(spark, lake, tmp_path):
@@ -156,14 +206,14 @@ def test_catching_up_twice_changes_nothing(spark, awkward, lake):
 
 
 def test_repair_messages_settle_every_disagreement_and_spare_later_changes(spark, awkward):
-    shop, exported_at, just_after = Shop(spark, awkward.folder), utc(2024, 7, 1, 1, 1), utc(2024, 7, 1, 1, 2)
+    shop, exported_at = Shop(spark, awkward.folder), utc(2024, 7, 1, 1, 1)
     sources, log = {table: shop.table(table) for table in TABLES[:-1]}, shop.change_log
     messages = reconciliation.repair_messages(sources, log, exported_at).toArrow().to_pylist()
     repaired = log.unionByName(log_of(spark, *messages))
     assert len(messages) == reconciliation.reconcile(sources, log, exported_at).count() > 0
-    assert reconciliation.reconcile(sources, repaired, just_after).isEmpty()
+    assert reconciliation.reconcile(sources, repaired, exported_at).isEmpty()
 
-    is_later = F.col("ts_ms_cdc") > just_after.timestamp() * 1000
+    is_later = F.col("ts_ms_cdc") >= exported_at.timestamp() * 1000
     assert_same_rows(*(history.replicas_at(one, CLOCK).where(is_later) for one in (repaired, log)))
 
 
@@ -173,7 +223,7 @@ def test_typed_replicas_gain_columns_and_widen_their_types(spark, lake):
         return lake.read(typed_replicas.typed_name(SELLERS)).drop("id", *SELLERS.columns[1:])
 
     assert_same_rows(merged(seller("c", 1, "a"), seller("c", 1, "gone")), [("a",), ("gone",)])
-    widened = merged(seller("c", 2, "b", TIER=2, **{"no name": 1}), seller("d", 2, "gone"))
+    widened = merged(seller("c", 2, "b", TIER=2), seller("d", 2, "gone"))
     assert widened.dtypes == [("seller_id", "string"), ("tier", "int")]
     assert_same_rows(widened, [("a", None), ("b", 2)])
     assert_same_rows(merged(seller("c", 3, "c", tier="gold")), [("a", None), ("b", "2"), ("c", "gold")])
@@ -181,3 +231,34 @@ def test_typed_replicas_gain_columns_and_widen_their_types(spark, lake):
 
     added = typed_replicas.describe_columns(lake.snapshot()).where("NOT is_declared")
     assert_same_rows(added, [("sellers", "tier", "string", False, 2, 3, 2)])
+
+
+def test_the_sample_shops_repairs_leave_no_finding_and_no_gap(spark, open_dataset):
+    shop = Shop(spark, open_dataset("sf0.01").folder)
+    repairs = log_of(spark, *all_queries()["replica_repair_messages"](spark, shop.folder).toArrow().to_pylist())
+    sources = {table: shop.table(table) for table in TABLES[:-1]}
+    assert not repairs.isEmpty() and log_health.offset_gaps(repairs).isEmpty()
+    assert reconciliation.reconcile(sources, shop.change_log.unionByName(repairs), EXPORTED_AT).isEmpty()
+
+
+def test_every_new_field_becomes_a_column_and_no_value_is_damaged(spark, lake):
+    odd = {"gift-wrap": 1, "_rev": 2, "2fa": 3, "região": 4, "a.b`c": 5, "id": 6, "_deleted": 7, "": 8}
+    exact = {"big": 9007199254740993, "code": "00123", "rate": 0.1, "huge": 2**70 + 1}
+    many = {f"extra{at}": at for at in range(600)}
+    later = [change(ORDERS, "c", 2, {"order_id": "o", "coupon": "c", "unused": None}), seller("c", 2, "t")]
+    for batch in ([seller("c", 1, "s", **odd, **exact, **many)], later):
+        typed_replicas.merge_and_evolve(lake, log_of(spark, *batch), CLOCK)
+    row = lake.read(typed_replicas.typed_name(SELLERS)).where("seller_id = 's'").head().asDict()
+    renamed = {"id": "id_", "_deleted": "_deleted_", "": "_"}
+    expected = {renamed.get(name, name): value for name, value in (odd | exact | many).items()} | {"huge": str(2**70 + 1)}
+    assert {name: row[name] for name in expected} == expected
+    added = typed_replicas.describe_columns(lake.snapshot(), [ORDERS]).where("NOT is_declared")
+    assert_same_rows(added.select("column_name", "data_type", "filled_rows"), [("coupon", "string", 1), ("unused", "void", 0)])
+
+
+def test_first_sightings_are_those_of_the_whole_log(spark, open_dataset):
+    folder = open_dataset("sf0.01").folder
+    added = all_queries()["evolve_replica_schema"](spark, folder).where("NOT is_declared")
+    drift = payloads.schema_drift(Shop(spark, folder).change_log).where("NOT is_known")
+    assert not drift.isEmpty()
+    assert_same_rows(added["table_name", "column_name", "first_seen_ms"], drift["table_name", "field_name", "first_seen_ms"])

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.brute_force import baskets, changes, exports, records
+from tests.brute_force import baskets, changes, exports, records, tables
 from tests.support import assert_same_rows, rows_of
 from tillflow.queries import all_queries, sql_statements
 
@@ -13,7 +13,7 @@ QUERIES = all_queries()
 STATEMENTS = sql_statements()
 BRUTE_FORCE = {
     name: function
-    for module in (exports, records, changes, baskets)
+    for module in (exports, records, changes, baskets, tables)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

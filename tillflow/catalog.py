@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 TOPIC_PREFIX = "shop-db.shop_db."
 
@@ -16,12 +17,16 @@ EXPORT_LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. ``max_length`` limits text; ``default`` applies where a record lacks the field."""
+    """A column. ``max_length`` limits text; ``default`` applies where a record lacks the field.
+
+    ``sent_as`` is the field's name in the feeds, if the column could not be given that name.
+    """
 
     name: str
     type: str = "string"
     max_length: int = 255
     default: int | None = None
+    sent_as: str | None = None
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,7 @@ class Table:
     export_file: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
+    mapped_topic: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +54,7 @@ class Table:
 
     @property
     def topic(self) -> str:
-        return TOPIC_PREFIX + self.name.upper()
+        return self.mapped_topic or TOPIC_PREFIX + self.name.upper()
 
     @property
     def log_name(self) -> str:
@@ -183,3 +189,13 @@ def table_named(name: str) -> Table:
         if name.lower() in (table.name, table.stored_name):
             return table
     raise ValueError(f"no table {name!r}; the tables are {', '.join(table.name for table in TABLES)}")
+
+
+def mapped_tables(topic_map: Mapping[str, str]) -> list[Table]:
+    """The tables for a map from topic to table name. One that is not declared here is replicated without a schema."""
+    declared = {table.name: table for table in TABLES}
+    names = [name.lower() for name in topic_map.values()]
+    if len(set(names)) < len(names) or not all(name.isascii() and name.isidentifier() for name in names):
+        raise ValueError("each topic needs a table of its own, named by letters, digits and underscores")
+    tables = (declared.get(name) or Table(name, name, f"{name}.csv", key=(), fields=()) for name in names)
+    return [table if table.topic == topic else replace(table, mapped_topic=topic) for table, topic in zip(tables, topic_map)]

@@ -5,11 +5,12 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.catalog import TABLES, table_named
+from tillflow.catalog import TABLES, mapped_tables, table_named
 from tillflow.functions.clock import as_utc
 from tillflow.plans import daily, exports, ingest, loyalty, models, replication
 from tillflow.queries import all_queries
@@ -17,9 +18,11 @@ from tillflow.session import build_session
 from tillflow.sources.drops import read_drop_folder
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
+from tillflow.streaming import live_marts
+from tillflow.streaming import replication as change_stream
 from tillflow.streaming.records import start_ingest
-from tillflow.streaming.replication import EVERY_MINUTE, start_replication, start_routing, start_typed_replication
-from tillflow.streaming.runner import Pace
+from tillflow.streaming.replication import EVERY_MINUTE
+from tillflow.streaming.runner import DRAIN, Pace
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -29,6 +32,11 @@ def moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
+def topic_entry(text: str) -> tuple[str, str]:
+    topic, table = text.rsplit("=", 1)
+    return topic, table
+
+
 _ARGUMENTS = {
     "query": {"help": "a name from the command 'list'", "metavar": "QUERY", "choices": sorted(all_queries())},
     "data": {"help": "the folder with the shop's tables and feeds, as <name>.parquet"},
@@ -44,14 +52,26 @@ _ARGUMENTS = {
     "--drain": {"help": "take what is there and stop", "action": "store_true"},
     "--interval": {"help": "seconds between looks for new data", "type": float},
     "--batch-files": {"help": "the most files in one micro-batch", "type": int},
+    "--batch-records": {"help": "the most records in one batch: 500, or ten million with --drain", "type": int},
+    "--award-from": {"help": "also run the daily award within the stream, from this noon on", "type": moment},
+    "--topics": {
+        "help": "the topic map, if it is not that of the shop's eight tables",
+        "nargs": "+",
+        "type": topic_entry,
+        "metavar": "TOPIC=TABLE",
+        "default": [(table.topic, table.name) for table in TABLES],
+    },
+    "--replicate": {"help": "also keep a replica of each mapped topic", "action": "store_true"},
     "--version": {"help": "an earlier version of the lake", "type": int},
     "--out": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
-_STREAM_OPTIONS = ("--drain", "--interval", "--batch-files")
+_PACE_OPTIONS = ("--drain", "--interval")
+_STREAM_OPTIONS = (*_PACE_OPTIONS, "--batch-files")
 
 
 def _pace(options: Namespace, usual: Pace) -> Pace:
-    return Pace(usual.interval_seconds if options.interval is None else options.interval, options.drain)
+    chosen = {"interval_seconds": options.interval, "batch_records": getattr(options, "batch_records", None)}
+    return replace(DRAIN if options.drain else usual, **{name: one for name, one in chosen.items() if one is not None})
 
 
 def run_query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -80,17 +100,24 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def publish_files(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish dropped JSON datasets to a record stream, and list the files that cannot be read."""
+    """Publish dropped or converted JSON datasets to a record stream, and list those that cannot be read."""
     lake = Lake(spark, options.lake)
-    datasets = exports.read_json_datasets(lake, read_drop_folder(spark, options.drops), options.tables)
-    ingest.publish(datasets, options.stream, options.clock)
+    elements = exports.json_elements(lake, read_drop_folder(spark, options.drops), options.tables)
+    exports.publish_elements(elements, options.stream, options.clock)
     return lake.read(exports.UNREADABLE_FILES)
 
 
 def ingest_stream(spark: SparkSession, options: Namespace) -> None:
     """Split the record stream into the typed tables."""
-    stream = Shop(spark, options.data).record_stream(options.batch_files)
-    start_ingest(stream, Lake(spark, options.lake), _pace(options, Pace()), options.tables).awaitTermination()
+    stream, lake = Shop(spark, options.data).record_stream(), Lake(spark, options.lake)
+    start_ingest(stream, lake, _pace(options, Pace()), options.tables, options.award_from).awaitTermination()
+
+
+def seed(spark: SparkSession, options: Namespace) -> None:
+    """Start the lake's tables from the shop's, rewritten in key order so that later batches read little of them."""
+    with Lake(spark, options.lake).transaction() as transaction:
+        ingest.copy_tables(transaction, Shop(spark, options.data), options.tables)
+        ingest.order_tables(transaction, options.tables)
 
 
 def replay(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -102,17 +129,25 @@ def replay(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def route(spark: SparkSession, options: Namespace) -> None:
     """Land the change feed in one raw log table per source table."""
-    stream = Shop(spark, options.data).change_stream(options.batch_files)
-    start_routing(stream, Lake(spark, options.lake), _pace(options, Pace())).awaitTermination()
+    stream, lake = Shop(spark, options.data).change_stream(options.batch_files), Lake(spark, options.lake)
+    start = change_stream.start_mapped_replication if options.replicate else change_stream.start_routing
+    start(stream, lake, _pace(options, Pace()), mapped_tables(dict(options.topics))).awaitTermination()
 
 
 def replicate(spark: SparkSession, options: Namespace) -> None:
     """Keep the replicas current from the change feed."""
     stream, lake = Shop(spark, options.data).change_stream(options.batch_files), Lake(spark, options.lake)
-    start = start_typed_replication if options.typed else start_replication
+    start = change_stream.start_typed_replication if options.typed else change_stream.start_replication
     start(stream, lake, _pace(options, EVERY_MINUTE), options.tables).awaitTermination()
 
 
+def keep_marts_live(spark: SparkSession, options: Namespace) -> None:
+    """Keep all replicas and the three marts current from the change feed."""
+    stream, lake = Shop(spark, options.data).change_stream(options.batch_files), Lake(spark, options.lake)
+    pace = _pace(options, EVERY_MINUTE)
+    live_marts.start_marts(stream, lake, live_marts.sales_marts(), pace, TABLES).awaitTermination()
+
+
 def runs(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the merges that were run, newest first."""
     return replication.recorded_runs(Lake(spark, options.lake).snapshot(), options.task)
@@ -149,10 +184,12 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load": (load_drops, ["drops", "lake", "--clock", "--out"]),
     "publish": (publish, ["data", "stream", "--tables", "--clock"]),
     "publish-files": (publish_files, ["drops", "lake", "stream", "--tables", "--clock", "--out"]),
-    "ingest": (ingest_stream, ["data", "lake", "--tables", *_STREAM_OPTIONS]),
+    "seed": (seed, ["data", "lake", "--tables"]),
+    "ingest": (ingest_stream, ["data", "lake", "--tables", *_PACE_OPTIONS, "--batch-records", "--award-from"]),
     "replay": (replay, ["lake", "--out"]),
-    "route": (route, ["data", "lake", *_STREAM_OPTIONS]),
+    "route": (route, ["data", "lake", "--topics", "--replicate", *_STREAM_OPTIONS]),
     "replicate": (replicate, ["data", "lake", "--tables", "--typed", *_STREAM_OPTIONS]),
+    "live": (keep_marts_live, ["data", "lake", *_STREAM_OPTIONS]),
     "runs": (runs, ["lake", "--task", "--out"]),
     "award": (award, ["data", "lake", "--clock", "--out"]),
     "marts": (build_marts, ["data", "lake", "--clock", "--as-table", "--out"]),

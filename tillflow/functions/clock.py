@@ -24,6 +24,10 @@ def epoch_ms(moment: datetime | date) -> int:
     return (as_utc(moment) - _EPOCH) // timedelta(milliseconds=1)
 
 
+def from_epoch_ms(ms: int) -> datetime:
+    return _EPOCH + timedelta(milliseconds=ms)
+
+
 def instant(moment: datetime | date) -> Column:
     """A timestamp literal. Comparing a stored column with it is pushed down to the scan."""
     return F.timestamp_micros(F.lit((as_utc(moment) - _EPOCH) // timedelta(microseconds=1)))

@@ -42,7 +42,7 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def translate(value: Column | str, mapping: Mapping[str, str]) -> Column:
+def translate(value: Column | str, mapping: Mapping[str, str | int]) -> Column:
     """Look ``value`` up in a constant mapping; null if it is not there."""
     return F.create_map(*(F.lit(part) for part in chain.from_iterable(mapping.items())))[as_column(value)]
 

@@ -6,6 +6,8 @@ the first value, and respells numbers, so that ``1e2`` would pass for a whole nu
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ _SPELLING_SURVIVES = r"-?(?!0\.000)\d{1,7}+\.(?:\d{1,7}[1-9]|\d)(?![\deE])"
 _FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SPELLING_SURVIVES}){_FRACTION_OR_EXPONENT}"
 # Read as text, a string that begins with a brace would pass for an object.
 _QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
-_NUMBER_MARK, _STRING_MARK = "#number#", "#string#"
+
+# Drawn anew by every process, so no content can hold it. It never reaches a result.
+SEAL = f"seal{secrets.token_hex(10)}"
+_NUMBER_MARK, _STRING_MARK = f"{SEAL}n", f"{SEAL}s"
 
 
 def _replace_values(text: Column, value: str, template: str, opening: str = "") -> Column:
@@ -39,31 +44,36 @@ def parses_plainly(text: Column) -> Column:
     return text.rlike(rf"\A(?:[^:]*:(?!\s*+(?:{_QUOTE_BEFORE_BRACE}|{_FRAGILE_NUMBER})))*+[^:]*\z")
 
 
-def quote_numbers(text: Column) -> Column:
-    """Put quotes around the fragile numbers, so that they keep their spelling."""
-    return F.when(parses_plainly(text), text).otherwise(_replace_values(text, _FRAGILE_NUMBER, '"$2"'))
+def _with_marked_numbers(text: Column) -> Column:
+    return _replace_values(text, _FRAGILE_NUMBER, f'"{_NUMBER_MARK}$2"')
+
+
+def mark_numbers(text: Column) -> Column:
+    """Turn the fragile numbers into marked strings, so that ``raw_fields`` can give back their spelling."""
+    return F.when(parses_plainly(text), text).otherwise(_with_marked_numbers(text))
 
 
 def protect(text: Column) -> Column:
     """Mark what parsing would distort, in a way that ``restore`` can undo in any part of the text."""
     strings_marked = _replace_values(text, _REST_OF_STRING, f"{_STRING_MARK}$2", opening=_QUOTE_BEFORE_BRACE)
-    return _replace_values(strings_marked, _FRAGILE_NUMBER, f'"{_NUMBER_MARK}$2"')
+    return _with_marked_numbers(strings_marked)
 
 
 def restore(text: Column) -> Column:
-    """Undo ``protect`` in a member that was read back as JSON text."""
-    return F.regexp_replace(text, f'"{_NUMBER_MARK}({_FRACTION_OR_EXPONENT})"|(?<=":"){_STRING_MARK}', "$1")
+    """Take the marks out of a member that was read back as text."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"|{_NUMBER_MARK}|{_STRING_MARK}', "$1")
 
 
-def lower_names(members: Column) -> Column:
-    """A map with its keys in lower case. If two then collide, a tuned session keeps the last."""
-    return F.transform_keys(members, lambda name, _: F.lower(name))
+def raw_fields(members: Column) -> Column:
+    """A parsed object without marks, its names in lower case. If two then collide, a tuned session keeps the last."""
+    unmarked = F.transform_values(members, lambda _, text: F.when(text.contains(SEAL), restore(text)).otherwise(text))
+    return F.transform_keys(unmarked, lambda name, _: F.lower(name))
 
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON value: an end mark put after it comes second."""
-    followed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
-    return F.try_variant_get(followed, "$[1]", "string").eqNullSafe("#end#")
+    """Whether ``text`` is exactly one well-formed JSON value: the seal, put after it, comes second."""
+    followed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SEAL}"]')))
+    return F.try_variant_get(followed, "$[1]", "string").eqNullSafe(SEAL)
 
 
 def only_string(member: Column, text: Column, path: Column) -> Column:
@@ -79,15 +89,14 @@ def only_string(member: Column, text: Column, path: Column) -> Column:
 def object_fields(text: Column) -> Column:
     """The raw fields of a JSON object: lower-case name to text. Null unless ``text`` is exactly one object.
 
-    The text is parsed as the content of a wrapper, whose end is reached only after a whole value.
+    The text is parsed as the start of an array, in which the seal comes second only after one whole value.
     """
-    wrapped = F.concat(F.lit('{"value":['), quote_numbers(text), F.lit('],"end":[null]}'))
+    sealed = F.concat(F.lit("["), mark_numbers(text), F.lit(f',{{"{SEAL}":null}}]'))
 
     def only_object(parts: Column) -> Column:
-        is_whole = (F.size(parts) == 2) & parts["end"].isNotNull() & (F.size(parts["value"]) == 1)
-        return F.when(is_whole, parts["value"][0])
+        return F.when(F.map_contains_key(F.get(parts, 1), SEAL), parts[0])
 
-    return lower_names(let(F.from_json(wrapped, "map<string,array<map<string,string>>>", STRICT), only_object))
+    return raw_fields(let(F.from_json(sealed, "array<map<string,string>>", STRICT), only_object))
 
 
 def row_json(row: Column) -> Column:

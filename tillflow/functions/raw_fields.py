@@ -23,10 +23,14 @@ _TIMESTAMP = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {_TIME}|T{_TIME}Z)\z
 
 # The types that text can be read as, narrowest first. Everything fits a string.
 INFERRED_TYPES = ("int", "double", "timestamp")
+# The same for a column that nobody has declared, with a step for whole numbers of 64 bits.
+UNDECLARED_TYPES = ("int", "long", "double", "timestamp")
 
 
 def typed(text: Column, type_name: str) -> Column:
-    """The value of ``text`` as ``type_name``; null for a misfit. Whole numbers must fit 32 bits."""
+    """The value of ``text`` as ``type_name``; null for a misfit. Only a ``long`` may exceed 32 bits."""
+    if type_name == "long":
+        return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
     if type_name in ("int", "bigint"):
         return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("int")).cast(type_name)
     if type_name == "double":
@@ -44,9 +48,24 @@ def fits(text: Column, type_name: str) -> Column:
     return F.when(text.isNotNull(), typed(text, type_name).isNotNull())
 
 
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, "[eE].*|[-.]", ""), F.lit("0"))
+
+
+def survives(text: Column, type_name: str) -> Column:
+    """Like ``fits``, but false where the type would lose something: leading zeros, or digits beyond its precision."""
+    intact = fits(text, type_name)
+    if type_name == "double":
+        intact &= _significant_digits(text) == _significant_digits(typed(text, type_name).cast("string"))
+    return intact if type_name in ("timestamp", "string") else intact & ~text.rlike(r"\A-?0[0-9]")
+
+
 def typed_columns(fields: Column | str, declared: Iterable[Field]) -> list[Column]:
     """One typed column for each declared field."""
-    return [typed(as_column(fields)[field.name], field.type).alias(field.name) for field in declared]
+    return [
+        typed(as_column(fields)[field.name if field.sent_as is None else field.sent_as], field.type).alias(field.name)
+        for field in declared
+    ]
 
 
 def value_text(value: Column, type_name: str) -> Column:

@@ -14,19 +14,20 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import TABLES, TOPIC_PREFIX, Table
-from tillflow.functions.expressions import as_column, let, once
+from tillflow.catalog import TABLES, Table
+from tillflow.functions.expressions import as_column, let, once, translate
 from tillflow.functions.json_text import (
+    SEAL,
     STRICT,
     is_json,
-    lower_names,
+    mark_numbers,
     only_string,
     parses_plainly,
     protect,
-    quote_numbers,
+    raw_fields,
     restore,
 )
-from tillflow.operators.skew import OrderedGroups
+from tillflow.operators.skew import OrderedGroups, unseen
 
 LOG_COLUMNS = ["record_key", "topic", "topic_partition", "topic_offset", "arrived_at", "record_content"]
 MESSAGE_ID = ["topic", "topic_partition", "topic_offset"]
@@ -55,17 +56,17 @@ def _text(path: str) -> Column:
 def _parsed_envelope(wanted: str) -> Column:
     """The envelope as a struct; null unless the content is exactly one well-formed JSON object.
 
-    The content is parsed inside a wrapper, whose last member is reached only after a whole value.
+    The content is parsed as the start of an array, in which the seal comes second only after one whole value.
     """
     content = F.col("record_content")
-    schema = f"value array<{_plain_or_wrapped(wanted)}>, complete boolean, flaw string"
-    wrapped = F.concat(F.lit('{"value":['), content, F.lit('],"complete":true}'))
+    schema = f"{SEAL} array<{_plain_or_wrapped(wanted)}>, flaw string"
+    wrapped = F.concat(F.lit(f'{{"{SEAL}":['), content, F.lit(f',{{"op":"{SEAL}"}}]}}'))
 
     def envelope(parsed: Column) -> Column:
         # A flaw is broken syntax or merely a member of another type. Only such rows are read again.
-        is_whole = parsed["complete"] & (F.size(parsed["value"]) == 1)
+        is_whole = F.get(parsed[SEAL], 1)["op"] == SEAL
         is_sound = F.when(is_whole, parsed["flaw"].isNull() | is_json(content))
-        value = parsed["value"][0]
+        value = parsed[SEAL][0]
         members = F.coalesce(value["payload"], value.dropFields("payload"))
         return F.when(is_sound, F.struct(members.alias("members"), value["payload"].isNotNull().alias("is_wrapped")))
 
@@ -97,21 +98,20 @@ def of_tables(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
 
 def without_other_tables(log: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Leave out the topics of all other tables. Messages of no table stay, to be reported."""
-    others = [table.topic for table in TABLES if table not in tables]
+    others = [table.topic for table in TABLES if table.topic not in {own.topic for own in tables}]
     return log.where(~F.col("topic").isin(others)) if others else log
 
 
-def with_ids(log: DataFrame) -> DataFrame:
-    """Add ``id`` and ``table_name``, which is null for a topic of no table. Nothing is parsed."""
-    name = F.lower(F.substring("topic", len(TOPIC_PREFIX) + 1, 255))
-    mapped = F.col("topic").isin([table.topic for table in TABLES])
-    return log.withColumns({"id": F.col("record_key"), "table_name": F.when(mapped, name)})
+def with_ids(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Add ``id`` and ``table_name``, which is null for a topic of none of the tables. Nothing is parsed."""
+    name = translate("topic", {table.topic: table.name for table in tables})
+    return log.withColumns({"id": F.col("record_key"), "table_name": name})
 
 
-def with_envelope(log: DataFrame, with_transaction: bool = False) -> DataFrame:
+def with_envelope(log: DataFrame, with_transaction: bool = False, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Add the ids and the envelope's members. One that is absent or of another JSON type is null."""
     envelope = _parsed_envelope(_ALL_MEMBERS if with_transaction else _VERSION_MEMBERS)
-    parsed = with_ids(log).withColumn("_envelope", once(envelope))
+    parsed = with_ids(log, tables).withColumn("_envelope", once(envelope))
     return parsed.withColumns(_envelope_columns(with_transaction)).drop("_envelope")
 
 
@@ -130,7 +130,7 @@ def unusable_reason() -> Column:
 def usable_messages(log: DataFrame, tables: Sequence[Table] = TABLES, with_transaction: bool = False) -> DataFrame:
     """The usable messages with their envelopes, copies included. It takes no shuffle."""
     keyed = of_tables(log, tables).dropna(subset=["record_key"])
-    return with_envelope(keyed, with_transaction).dropna(subset=["op", "ts_ms"])
+    return with_envelope(keyed, with_transaction, tables).dropna(subset=["op", "ts_ms"])
 
 
 def earliest_copies(log: DataFrame) -> DataFrame:
@@ -143,6 +143,14 @@ def earliest_copies(log: DataFrame) -> DataFrame:
     return copies.select("*", "first.*").select(*LOG_COLUMNS)
 
 
+def new_copies(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's ``earliest_copies`` that the ``earlier`` log lacks. Of that log, only digests are shuffled."""
+    identity = ["topic", "record_key", "content_digest"]
+    digest = F.md5("record_content")
+    firsts = earliest_copies(batch).withColumn("content_digest", digest)
+    return unseen(firsts, earlier.withColumn("content_digest", digest), identity).select(*LOG_COLUMNS)
+
+
 def distinct_changes(log: DataFrame, tables: Sequence[Table] = TABLES, with_transaction: bool = False) -> DataFrame:
     """Each change once, with its envelope and the ``arrived_at`` of its earliest copy."""
     copies = of_tables(log, tables).groupBy("record_key", "topic", "record_content")
@@ -165,7 +173,7 @@ def newest_changes(changes: DataFrame, by: Sequence[str] = ROW_ID) -> DataFrame:
 
 def in_version_order(changes: DataFrame, log: DataFrame, tables: Sequence[Table] = TABLES) -> OrderedGroups:
     """The changes of each id in version order. Hot ids are found in the keys of the unparsed ``log``."""
-    keys = with_ids(of_tables(log, tables))
+    keys = with_ids(of_tables(log, tables), tables)
     return OrderedGroups(changes, ROW_ID, POSITION, last_resort="record_content", sized_by=keys)
 
 
@@ -175,10 +183,10 @@ def _members(content: Column, names: Sequence[str], member_type: str) -> Column:
 
 def with_image_fields(changes: DataFrame, *images: str) -> DataFrame:
     """Add each of the named images, ``before`` or ``after``, as raw fields; null if it is missing."""
-    members = _members(quote_numbers(F.col("record_content")), images, "map<string,string>")
+    members = _members(mark_numbers(F.col("record_content")), images, "map<string,string>")
     parsed = changes.withColumn("_images", once(members))
     for name in images:
-        parsed = parsed.withColumn(name, once(lower_names(_unwrap(F.col("_images"), name))))
+        parsed = parsed.withColumn(name, once(raw_fields(_unwrap(F.col("_images"), name))))
     return parsed.drop("_images")
 
 

@@ -5,10 +5,12 @@ Every file has its own header, so lines are matched to it by a join and no file
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import TABLES
+from tillflow.catalog import TABLES, Table
 from tillflow.functions.csv_text import null_if_missing, split_record
 from tillflow.functions.expressions import let, once, or_zero, sum_or_zero, translate
 from tillflow.functions.json_text import json_string
@@ -24,6 +26,10 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
+def folder_of(path: Column | str) -> Column:
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
+
+
 def output_path() -> Column:
     """Where a file's records go: the same folder, and the name under the naming rule."""
     name = file_name()
@@ -37,12 +43,15 @@ def csv_files(lines: DataFrame) -> DataFrame:
     return lines.where(file_name().contains(".csv"))
 
 
-def is_json_dataset(table: Table) -> Column:
-    """Whether a file, in any folder, has the name that the naming rule gives to the table's export."""
-    name = table.export_file
-    for old, new in NAMING_RULE:
-        name = name.replace(old, new)
-    return F.col("file_path").endswith(f"/{name}") | (F.col("file_path") == name)
+def json_dataset(path: Column | str, tables: Sequence[Table]) -> Column:
+    """The table whose export the naming rule gives the last name in ``path``; null if there is none."""
+
+    def json_name(name: str) -> str:
+        for old, new in NAMING_RULE:
+            name = name.replace(old, new)
+        return name
+
+    return translate(F.substring_index(path, "/", -1), {json_name(table.export_file): table.name for table in tables})
 
 
 def table_files(lines: DataFrame) -> DataFrame:
@@ -90,7 +99,8 @@ def json_records(lines: DataFrame) -> DataFrame:
         return F.concat(json_string(cell["header"]), F.lit(":"), F.coalesce(value, F.lit("null")))
 
     members = F.array_join(F.transform(F.arrays_zip("header", "values", "numeric"), member), ",")
-    return lines.select(output_path().alias("output_path"), F.concat(F.lit("{"), members, F.lit("}")).alias("record"))
+    record = F.concat(F.lit("{"), members, F.lit("}")).alias("record")
+    return lines.select(output_path().alias("output_path"), "file_path", "line_no", record)
 
 
 def converted_cells(lines: DataFrame) -> DataFrame:
@@ -146,18 +156,21 @@ def profile_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_file_starts(rows: DataFrame, file: Sequence[str], number: str) -> DataFrame:
+    """Add the ``start`` after which a row's ``number`` in its file rises through all files, in the order of ``file``."""
+    files = OrderedGroups(rows.groupBy(*file).agg(F.max(number).alias("length")), [], file)
+    return rows.join(files.before(files.rows, start=running_sum("length")).select(*file, or_zero("start")), list(file))
+
+
 def as_stream_records(data: DataFrame, numbered_after: int) -> DataFrame:
     """The unbroken lines of table files as stream records, numbered by file path and then line.
 
     Values stay text, so an id of digits is not mistaken for a number.
     """
-    lengths = data.groupBy("file_path").agg(F.max("line_no").alias("length"))
-    files = OrderedGroups(lengths, [], ["file_path"])
-    starts = files.before(files.rows, start=running_sum("length")).select("file_path", or_zero("start"))
     row = F.map_from_arrays("header", "values")
     # A header that names a column twice gives no record that could be read.
     row = F.when(F.size(F.array_distinct("header")) == F.size("header"), row)
-    return data.where(F.col("values").isNotNull()).join(starts, "file_path").select(
+    return with_file_starts(data, ["file_path"], "line_no").dropna(subset=["values"]).select(
         (numbered_after + F.col("start") + F.col("line_no")).alias("sequence_number"),
         F.col("table_name").alias("partition_key"),
         F.coalesce(record_data(row), F.lit("")).alias("data"),

@@ -3,6 +3,7 @@
 Spark's multi-line JSON reader gives a whole file to one task and keeps the first elements of a
 cut-off file. Here lines are cut at brackets and commas, a running sum gives each piece its depth,
 and the commas at depth one part the elements. Only single elements are ever put together.
+A line is the unit of work, so an array on one line is read by one task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import once, or_zero
 from tillflow.functions.json_text import JSON_STRING, is_json, object_fields
+from tillflow.operators.csv_exports import folder_of
 from tillflow.operators.skew import OrderedGroups, running_count, running_sum
 from tillflow.session import materialize
 
@@ -24,7 +26,7 @@ _PIECE = rf'(?:[^"\[\]{{}},]++|{JSON_STRING}|{_FLAT_OBJECT})++|[\[\]{{}},"]'
 
 @dataclass(frozen=True)
 class ArrayFiles:
-    """``elements`` has the raw ``fields`` of each element; ``unreadable`` names the other files, with a ``reason``."""
+    """``elements`` has each element's ``text`` and raw ``fields``; ``unreadable`` the other files and a ``reason``."""
 
     elements: DataFrame
     unreadable: DataFrame
@@ -68,7 +70,7 @@ def read_array_files(lines: DataFrame) -> ArrayFiles:
     texts = content.groupBy("file_path", "element_no").agg(F.array_join(in_order, "\n").alias("text"))
     parsed = texts.withColumn("fields", once(object_fields(F.col("text"))))
     sound = parsed.where(F.col("fields").isNotNull() | is_json(F.col("text")))
-    elements = materialize(sound.select("file_path", "element_no", "fields"))
+    elements = materialize(sound.select("file_path", "element_no", "text", "fields"))
 
     found = elements.groupBy("file_path").agg(F.count("*").alias("found"))
     files = lines.select("file_path").distinct().join(framed, "file_path", "left").join(found, "file_path", "left")
@@ -78,3 +80,16 @@ def read_array_files(lines: DataFrame) -> ArrayFiles:
     verdicts = files.select("file_path", "is_array", "expected", or_zero("found"))
     unreadable = materialize(verdicts.select("file_path", reason.alias("reason")).dropna())
     return ArrayFiles(elements.join(unreadable, "file_path", "left_anti"), unreadable)
+
+
+def read_line_folders(lines: DataFrame) -> ArrayFiles:
+    """Read each folder of JSON lines as one array, its parts in the order of their names. Blank lines are skipped."""
+    filled = lines.where(F.btrim("line", F.lit(" \t\r")) != "")
+    parts = filled.select(folder_of("file_path").alias("folder"), F.col("file_path").alias("part"), "line_no", "line")
+    folders = OrderedGroups(parts, ["folder"], ["part", "line_no"])
+    numbered = folders.before(folders.rows, earlier=running_count())
+    texts = numbered.select("folder", F.col("earlier") + 1, "line").toDF("file_path", "element_no", "text")
+    elements = materialize(texts.withColumn("fields", once(object_fields(F.col("text")))))
+    flawed = elements.where(F.col("fields").isNull() & ~is_json(F.col("text"))).select("file_path").distinct()
+    unreadable = materialize(flawed.withColumn("reason", F.lit("malformed_element")))
+    return ArrayFiles(elements.join(unreadable, "file_path", "left_anti"), unreadable)

@@ -42,10 +42,15 @@ def _per_category(sold: DataFrame, categories: DataFrame, measure: Column) -> Da
     return sold.groupBy("product_category_name").agg(measure).join(translations, "product_category_name")
 
 
+def products_per_category(sold: DataFrame, categories: DataFrame) -> DataFrame:
+    """The category mart from one row per sold product, with its category."""
+    sales = _per_category(sold, categories, F.count("*").alias("unit_sales"))
+    return sales.select("product_category_name_english", "unit_sales").orderBy(F.desc("unit_sales"))
+
+
 def category_sales(recent: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """How many different products of each category sold. ``category_units`` counts the units."""
-    sales = _per_category(product_units(recent, items, products), categories, F.count("*").alias("unit_sales"))
-    return sales.select("product_category_name_english", "unit_sales").orderBy(F.desc("unit_sales"))
+    return products_per_category(product_units(recent, items, products), categories)
 
 
 def category_units(recent: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -78,6 +83,11 @@ def order_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def payments_of(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The payments of a few weeks' orders, picked before anything is summed."""
+    return payments.join(orders.select("order_id"), "order_id", "left_semi")
+
+
 def _customer_spend(orders: DataFrame, payments: DataFrame, customers: DataFrame, *by: Column) -> DataFrame:
     """The paid ``orders`` and the sum ``paid`` per known customer and ``by``, with the customer's columns."""
     paid_orders = orders.join(order_payments(payments), "order_id")
@@ -90,7 +100,7 @@ def _customer_spend(orders: DataFrame, payments: DataFrame, customers: DataFrame
 def city_totals(recent: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """The city mart before rounding. These sums add up over disjoint sets of orders."""
     sums = [F.sum(name).alias(name) for name in ("orders", "valued", "paid")]
-    return _customer_spend(recent, payments, customers).groupBy("customer_city").agg(*sums)
+    return _customer_spend(recent, payments_of(recent, payments), customers).groupBy("customer_city").agg(*sums)
 
 
 def rounded_city_revenue(totals: DataFrame) -> DataFrame:
@@ -122,7 +132,8 @@ def city_revenue_when_ordered(
 
     Where the log shows none, today's city stands in.
     """
-    recent = orders.where(delivered_recently(run_date)).join(order_payments(payments), "order_id")
+    recent = orders.where(delivered_recently(run_date))
+    recent = recent.join(order_payments(payments_of(recent, payments)), "order_id")
     purchases = recent.select("customer_id", "order_purchase_timestamp", "paid").dropna(subset=["customer_id"])
     placed = with_customer_at(purchases, log, F.col("order_purchase_timestamp"))
     spend = placed.groupBy(

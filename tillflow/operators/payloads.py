@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import date_of_ms
-from tillflow.functions.raw_fields import canonical, declared_fields, declared_type, is_misfit
-from tillflow.operators.changes import distinct_changes, with_image_fields
+from tillflow.functions.raw_fields import canonical, canonical_values, declared_fields, declared_type, is_misfit
+from tillflow.operators.changes import POSITION, ROW_ID, distinct_changes, in_version_order, with_image_fields
+from tillflow.operators.skew import nearest, running_count
 
 
 def schema_drift(log: DataFrame) -> DataFrame:
@@ -52,3 +53,32 @@ def changed_columns(log: DataFrame) -> DataFrame:
             F.count_distinct("id").alias("ids"),
         )
     )
+
+
+def continuity_breaks(log: DataFrame) -> DataFrame:
+    """The changes that do not start from the state which the one before them left, so that one between was lost."""
+    images = with_image_fields(distinct_changes(log), "before", "after")
+    typed = (
+        F.when(F.col(image).isNotNull(), canonical_values(F.col(image), declared_fields())).alias(image)
+        for image in ("before", "after")
+    )
+    ids = in_version_order(images.select(*ROW_ID, *POSITION, "record_content", "op", *typed), log)
+    followed = ids.before(ids.rows, earlier=running_count(), previous=nearest(F.struct("op", "ts_ms", "after")))
+
+    found, left = F.col("before"), F.col("previous.after")
+    differing = F.filter(declared_fields(), lambda _, at: ~found[at].eqNullSafe(left[at]))["name"]
+    exists, needs_row = F.coalesce(F.col("previous.op") != "d", F.lit(False)), F.col("op").isin("u", "d")
+    issue = (
+        F.when(needs_row & ~exists, "missing_insert")
+        .when((F.col("op") == "c") & exists, "missing_delete")
+        .when(needs_row & (found != left), "missing_update")
+    )
+    return followed.where(issue.isNotNull()).select(
+        "table_name",
+        "id",
+        (F.col("earlier") + 1).alias("change_no"),
+        issue.alias("issue"),
+        F.when(issue == "missing_update", F.array_join(differing, ",")).alias("differing_columns"),
+        F.col("ts_ms").alias("ts_ms_cdc"),
+        F.col("previous.ts_ms").alias("previous_ts_ms"),
+    )

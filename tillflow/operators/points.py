@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.clock import SECONDS_PER_DAY, floor_to, instant
-from tillflow.operators.marts import DELIVERED_AT
+from tillflow.functions.clock import floor_to, instant
+from tillflow.operators.marts import DELIVERED_AT, payments_of
 from tillflow.operators.skew import OrderedGroups, running_sum
 
 # The terms of the programme.
@@ -16,6 +16,7 @@ SPEND_PER_POINT = 10
 RETURN_PERIOD = timedelta(hours=240)
 RUN_TIME_OF_DAY = timedelta(hours=12)
 RUN_INTERVAL = timedelta(days=1)
+_MICROSECOND = timedelta(microseconds=1)
 
 LEDGER_SCHEMA = "order_id string, customer_id string, award_time timestamp, points bigint"
 
@@ -30,12 +31,15 @@ def due(clock: datetime) -> Column:
     return matured(clock) & ~matured(clock - RUN_INTERVAL)
 
 
+def last_run_time(moment: Column, ahead: timedelta = timedelta(0)) -> Column:
+    """The last daily run at or before the time that is ``ahead`` of ``moment``."""
+    day, time_of_day = RUN_INTERVAL // _MICROSECOND, RUN_TIME_OF_DAY // _MICROSECOND
+    return F.timestamp_micros(floor_to(F.unix_micros(moment) + ahead // _MICROSECOND - time_of_day, day) + time_of_day)
+
+
 def award_time(delivered_at: Column) -> Column:
     """The first daily run at or after the end of the return period."""
-    micros = timedelta(microseconds=1)
-    day, time_of_day = SECONDS_PER_DAY * 1_000_000, RUN_TIME_OF_DAY // micros
-    matures = F.unix_micros(delivered_at) + RETURN_PERIOD // micros
-    return F.timestamp_micros(floor_to(matures - time_of_day + (day - 1), day) + time_of_day)
+    return last_run_time(delivered_at, RETURN_PERIOD + RUN_INTERVAL - _MICROSECOND)
 
 
 def payment_points() -> Column:
@@ -60,11 +64,24 @@ def points_earned(entries: DataFrame) -> DataFrame:
     return entries.groupBy("customer_id").agg(F.sum("points").alias("points_earned"))
 
 
-def credited(customers: DataFrame, entries: DataFrame) -> DataFrame:
-    """The customers with entries, their balances raised. A null balance stays null."""
-    balance = F.col("reward_points") + F.col("points_earned")
-    earners = customers.join(points_earned(entries), "customer_id")
-    return earners.withColumn("reward_points", balance).select(*customers.columns)
+def with_full_balances(customers: DataFrame, held: DataFrame) -> DataFrame:
+    """The customers with ``reward_points`` in 64 bits, the ``held_points`` that the column cannot take added in."""
+    balance = F.col("reward_points") + F.coalesce("held_points", F.lit(0))
+    return customers.join(held, "customer_id", "left").withColumn("reward_points", balance).select(*customers.columns)
+
+
+def credited(customers: DataFrame, entries: DataFrame, held: DataFrame) -> DataFrame:
+    """The customers with entries, their balances raised in the column's own type. A null balance stays null.
+
+    A balance that would overflow stays as it is, and the difference is in ``held_points``. That is 0 for
+    points that were held and fit now, and null for everybody else.
+    """
+    earners = customers.join(points_earned(entries), "customer_id").join(held, "customer_id", "left")
+    total = F.col("reward_points") + F.coalesce("held_points", F.lit(0)) + F.col("points_earned")
+    balance = F.coalesce(total.try_cast(customers.schema["reward_points"].dataType), "reward_points")
+    now_held = F.when(F.col("held_points").isNotNull() | (total != balance), total - balance)
+    raised = earners.withColumns({"reward_points": balance, "held_points": now_held})
+    return raised.select(*customers.columns, "held_points")
 
 
 def award_statement(customers: DataFrame, entries: DataFrame) -> DataFrame:
@@ -92,7 +109,7 @@ def with_running_points(ledger: DataFrame) -> DataFrame:
 def pending_points(orders: DataFrame, payments: DataFrame, customers: DataFrame, clock: datetime) -> DataFrame:
     """Per customer: the points of delivered orders that can still be returned, and when the first are due."""
     returnable = orders.where((F.col(DELIVERED_AT) <= instant(clock)) & ~matured(clock))
-    pending = with_points(returnable, payments).groupBy("customer_id").agg(
+    pending = with_points(returnable, payments_of(returnable, payments)).groupBy("customer_id").agg(
         F.count("*").alias("pending_orders"),
         F.sum("points").alias("pending_points"),
         award_time(F.min(DELIVERED_AT)).alias("next_award_time"),

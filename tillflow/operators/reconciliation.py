@@ -15,10 +15,12 @@ from tillflow.functions.json_text import object_fields, row_json
 from tillflow.functions.raw_fields import canonical_values, declared_fields, row_key, stored_key, typed_key, value_text
 from tillflow.operators.changes import is_delete, newest_changes, usable_messages, with_image_fields
 from tillflow.operators.records import TABLE_KEY
-from tillflow.operators.skew import union_all
+from tillflow.operators.skew import OrderedGroups, running_count, union_all
 
 # No broker has this partition, so a repair is never taken for a message of the feed.
 REPAIR_PARTITION = -1
+# In JSON, the last code point: as the name of a log file it sorts after every real one.
+_REPAIR_FILE = r"\udbff\udfff repair"
 
 
 def _source_rows(table: Table, rows: DataFrame) -> DataFrame:
@@ -65,21 +67,32 @@ def reconcile(sources: Mapping[Table, DataFrame], log: DataFrame, as_of: datetim
 def repair_messages(sources: Mapping[Table, DataFrame], log: DataFrame, as_of: datetime) -> DataFrame:
     """Messages, in the layout of the log, that bring the replicas in line with the source tables.
 
-    Each is a snapshot row or a delete, captured at ``as_of`` and without a log position. It thus
+    Each is a snapshot row or a delete at the very end of the last millisecond before ``as_of``. It thus
     outranks every earlier change and no later one, and can be merged at any time like any batch.
+    Reconciling as of the same moment then finds nothing. Offsets continue those of earlier repairs.
     """
-    image = F.col("source_image")
+    topics = {table.name: table.topic for table in sources}
+    repairs = log.where((F.col("topic_partition") == REPAIR_PARTITION) & F.col("topic").isin(*topics.values()))
+    last_offsets = dict(repairs.groupBy("topic").agg(F.max("topic_offset")).collect())
+    first_offset = translate("table_name", {name: last_offsets.get(topic, -1) + 1 for name, topic in topics.items()})
+
+    found = _disagreements(sources, log, as_of)
+    rows = found.select("table_name", F.coalesce("id", "source_id").alias("record_key"), "source_image")
+    tables = OrderedGroups(rows, ["table_name"], ["record_key", "source_image"])
+    image, offset = F.col("source_image"), first_offset + F.col("earlier")
     content = F.format_string(
-        '{"before":null,"after":%s,"op":"%s","ts_ms":%d}',
+        '{"before":null,"after":%s,"source":{"file":"%s","pos":%d},"op":"%s","ts_ms":%d}',
         F.coalesce(image, F.lit("null")),
+        F.lit(_REPAIR_FILE),
+        offset,
         F.when(image.isNull(), "d").otherwise("r"),
-        F.lit(epoch_ms(as_of)),
+        F.lit(epoch_ms(as_of) - 1),
     )
-    return _disagreements(sources, log, as_of).select(
-        F.coalesce("id", "source_id").alias("record_key"),
-        translate("table_name", {table.name: table.topic for table in sources}).alias("topic"),
+    return tables.before(tables.rows, earlier=running_count()).select(
+        "record_key",
+        translate("table_name", topics).alias("topic"),
         F.lit(REPAIR_PARTITION).alias("topic_partition"),
-        F.xxhash64("key", content).alias("topic_offset"),
+        offset.alias("topic_offset"),
         instant(as_of).alias("arrived_at"),
         content.alias("record_content"),
     )

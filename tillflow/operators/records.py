@@ -62,11 +62,15 @@ def deliveries(records: DataFrame) -> DataFrame:
     return records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
 
 
+def record_text() -> Column:
+    """The text in a record's ``data``; null unless that is padded base64 of UTF-8."""
+    text = F.try_validate_utf8(F.try_to_binary("data", F.lit("base64")).cast("string"))
+    return F.when(F.octet_length("data") % 4 == 0, text)
+
+
 @cache
 def _fields() -> Column:
-    text = F.try_to_binary("data", F.lit("base64")).cast("string")
-    is_padded = F.octet_length("data") % 4 == 0
-    return F.when(F.col("table_name").isNotNull() & is_padded, object_fields(F.try_validate_utf8(text)))
+    return F.when(F.col("table_name").isNotNull(), let(record_text(), object_fields))
 
 
 @cache

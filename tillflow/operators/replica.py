@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.catalog import Field
+from tillflow.catalog import TABLES, Field, Table
 from tillflow.functions.clock import epoch_ms
 from tillflow.functions.expressions import once
 from tillflow.functions.json_text import object_fields
@@ -38,7 +38,7 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def reduce_messages(log: DataFrame) -> DataFrame:
+def reduce_messages(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     """In one pass and one shuffle: each id's newest change, and each unusable message once.
 
     ``unusable`` is null for the former. ``messages`` counts the rows that went into either.
@@ -46,7 +46,7 @@ def reduce_messages(log: DataFrame) -> DataFrame:
     reason = unusable_reason().alias("reason")
     unusable = F.when(reason.isNotNull(), F.struct("topic", "topic_partition", "topic_offset", reason, "arrived_at"))
     return (
-        with_envelope(log)
+        with_envelope(log, tables=tables)
         .groupBy(*ROW_ID, unusable.alias("unusable"))
         .agg(F.max(version("binlog_gtid", "source_ts_ms")).alias("newest"), F.count("*").alias("messages"))
         .select(*ROW_ID, "unusable", "messages", "newest.*")

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
-from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, Table
 from tillflow.functions.clock import instant
-from tillflow.functions.raw_fields import row_key, typed_columns
+from tillflow.functions.expressions import base64_line, translate
+from tillflow.functions.raw_fields import row_key, typed_columns, typed_key
 from tillflow.operators import csv_exports
-from tillflow.operators.json_arrays import read_array_files
+from tillflow.operators.json_arrays import read_array_files, read_line_folders
 from tillflow.operators.records import RECORD_COLUMNS, deliveries, judge
-from tillflow.operators.skew import unseen
-from tillflow.plans.ingest import load_judged
+from tillflow.operators.skew import lookup, union_all, unseen
+from tillflow.plans.ingest import add_to_stream, load_judged, next_sequence_number
 from tillflow.session import materialize
+from tillflow.sources.drops import read_drop_folder
+from tillflow.sources.folders import Folders
 from tillflow.sources.lake import Lake
 
 BROKEN_LINES = "broken_lines"
@@ -27,26 +30,49 @@ PUBLISHED_LINES = "published_lines"
 LINE_TRACE = "line_trace"
 REJECTED_LINES = "rejected_lines"
 
+# Files are published table by table in this order, which puts parents before their children.
+PUBLISHING_ORDER = ("customers", "sellers", "orders", "products", "items", "payments", "reviews", "product_categories")
+
 _JSON_ROOT = "json_root"
 # Lines are numbered far below the records of any stream, so both can be loaded into one lake.
 _FIRST_NUMBER = -(2**62)
 _LINE = ["file_path", "line_no"]
 
 
-def convert_to_json(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Write each CSV file as JSON lines and set its broken lines aside. Returns the converted cells.
+def _to_output_paths(folders: Folders, root: str) -> None:
+    """Give each partition folder that Spark has written below ``root`` the path that it stands for."""
 
-    The files lie under ``json_root(lake)``, in one partition folder per ``output_path``. A rerun
-    writes a new root and switches over to it when it is complete.
-    """
-    data = materialize(csv_exports.data_lines(csv_exports.csv_files(lines)))
+    def move(partition: str) -> None:
+        path = unquote(partition.partition("=")[2])
+        if ".." in path.split("/"):
+            raise ValueError(f"the output path {path} would leave the output folder")
+        folders.rename(f"{root}/{partition}", f"{root}/{path}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(move, [name for name in folders.names(root) if name.startswith("output_path=")]))
+
+
+def _convert(lake: Lake, lines: DataFrame) -> DataFrame:
+    data = materialize(csv_exports.data_lines(lines))
     converted = csv_exports.with_numeric_columns(data)
     with lake.transaction() as transaction:
         transaction.replace(BROKEN_LINES, csv_exports.broken_lines(data))
         transaction.marks[_JSON_ROOT] = root = transaction.new_folder("json")
-        # Rebalancing gives a small file one task, and shares a large one among many.
-        csv_exports.json_records(converted).hint("rebalance", "output_path").write.partitionBy("output_path").text(root)
-    return csv_exports.converted_cells(converted)
+        # Ranges give a small file one task, share a large one among many, and keep its parts in order.
+        order = ["output_path", *_LINE]
+        records = csv_exports.json_records(converted).repartitionByRange(*order).sortWithinPartitions(*order)
+        records.drop(*_LINE).write.partitionBy("output_path").text(root)
+        _to_output_paths(lake.folders, root)
+    return converted
+
+
+def convert_to_json(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Write each CSV file as JSON lines and set its broken lines aside. Returns the converted cells.
+
+    A file's records are in the folder ``json_root(lake)/<output_path>``, in as many parts as their size
+    calls for. A rerun writes a new root and switches over to it when it is complete.
+    """
+    return csv_exports.converted_cells(_convert(lake, csv_exports.csv_files(lines)))
 
 
 def json_root(lake: Lake) -> str:
@@ -54,19 +80,70 @@ def json_root(lake: Lake) -> str:
     return lake.snapshot().marks[_JSON_ROOT]
 
 
-def read_json_datasets(lake: Lake, lines: DataFrame, tables: Sequence[Table] = TABLES) -> dict[Table, DataFrame]:
-    """Per table, the typed rows of its JSON files. The files that cannot be read are reported in the lake."""
-    files = read_array_files(lines.where(reduce(or_, map(csv_exports.is_json_dataset, tables))))
+def json_elements(lake: Lake, lines: DataFrame, tables: Sequence[Table] = TABLES, folders: bool = True) -> DataFrame:
+    """The elements of these tables' JSON datasets, with their ``table_name``. Unreadable ones are reported in the lake.
+
+    A dataset is a file with one array or, with ``folders``, a folder of JSON lines as the conversion writes it.
+    """
+    table_name = csv_exports.json_dataset("file_path", tables)
+    read = [read_array_files(lines.where(table_name.isNotNull()))]
+    if folders:
+        is_part = table_name.isNull() & csv_exports.json_dataset(csv_exports.folder_of("file_path"), tables).isNotNull()
+        read.append(read_line_folders(lines.where(is_part)))
     with lake.transaction() as transaction:
-        transaction.replace(UNREADABLE_FILES, files.unreadable)
+        transaction.replace(UNREADABLE_FILES, union_all(files.unreadable for files in read))
+    return union_all(files.elements for files in read).withColumn("table_name", table_name)
+
+
+def read_json_datasets(
+    lake: Lake, lines: DataFrame, tables: Sequence[Table] = TABLES, folders: bool = True
+) -> dict[Table, DataFrame]:
+    """Per table, its ``json_elements`` as typed rows."""
+    elements = json_elements(lake, lines, tables, folders)
 
     def rows(table: Table) -> DataFrame:
-        own = files.elements.where(csv_exports.is_json_dataset(table))
+        own = elements.where(F.col("table_name") == table.name)
         return own.select("file_path", "element_no", *typed_columns("fields", table.fields))
 
     return {table: rows(table) for table in tables}
 
 
+def publish_elements(elements: DataFrame, location: str, clock: datetime) -> None:
+    """Add ``json_elements`` to the stream at ``location``, numbered by table, file and place in the file.
+
+    Each goes out as the text that it is. So an absent field still gets its default when it is ingested,
+    and a misfit still makes a dead letter.
+    """
+    rank = translate("table_name", {name: at for at, name in enumerate(PUBLISHING_ORDER)})
+    placed = csv_exports.with_file_starts(elements.withColumn("rank", rank), ["rank", "file_path"], "element_no")
+    first = next_sequence_number(elements.sparkSession, location)
+    records = placed.select(
+        (first + F.col("start") + F.col("element_no")).alias("sequence_number"),
+        F.col("table_name").alias("partition_key"),
+        instant(clock).alias("arrived_at"),
+        base64_line(F.col("text")).alias("data"),
+        row_key(typed_key(F.col("fields"))).alias("row_key"),
+        "file_path",
+        F.col("element_no").alias("record_no"),
+    )
+    add_to_stream(records.orderBy("sequence_number"), location)
+
+
+def convert_and_publish(lake: Lake, lines: DataFrame, location: str, clock: datetime, arrays: Sequence[Table]) -> None:
+    """Convert the table files, and publish what was written together with the dropped array files of ``arrays``.
+
+    A converted record is published under the file and line that it came from, which its digest leads back to.
+    """
+    sources = csv_exports.json_records(_convert(lake, csv_exports.table_files(lines)))
+    written = read_line_folders(read_drop_folder(lake.spark, json_root(lake))).elements
+    identity = ["output_path", "digest"]
+    texts = written.select(F.col("file_path").alias("output_path"), F.md5("text").alias("digest"), "text", "fields")
+    places = sources.select("output_path", F.md5("record").alias("digest"), "file_path", F.col("line_no").alias("element_no"))
+    converted = lookup(csv_exports.table_files(places), texts.dropDuplicates(identity), identity).drop(*identity)
+    elements = converted.unionByName(json_elements(lake, lines, arrays, folders=False))
+    publish_elements(materialize(elements), location, clock)
+
+
 def load_exports(lake: Lake, lines: DataFrame, clock: datetime) -> None:
     """The whole inbound path in one commit: convert the table files, publish their rows, ingest those.
 

@@ -6,15 +6,16 @@ load can be repeated, and no record is lost: what cannot be stored goes to the d
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.catalog import STREAM_RECORDS_SCHEMA, TABLES, Table, table_named
 from tillflow.functions.clock import instant
-from tillflow.functions.raw_fields import row_key, stored_key
+from tillflow.functions.raw_fields import declared_fields, row_key, stored_key
 from tillflow.operators import records as stream
 from tillflow.operators.records import DEAD_LETTER_COLUMNS, RECORD_COLUMNS
 from tillflow.operators.skew import union_all, unseen
@@ -22,6 +23,7 @@ from tillflow.operators.strict_batches import BATCH_SIZE, WINDOW_SECONDS, batch_
 from tillflow.sources.folders import Folders
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.lake import Lake, Snapshot, Transaction
+from tillflow.sources.pruning import is_among, listed_values
 from tillflow.sources.shop import Shop
 
 DEAD_LETTERS = "dead_letters"
@@ -35,17 +37,31 @@ _LOAD_LOG_SCHEMA = (
 )
 
 
+def next_sequence_number(spark: SparkSession, location: str) -> int:
+    """The number after those of the records in the stream at ``location``."""
+    if not Folders(spark, location).names(location):
+        return 0
+    published = spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(location)
+    return published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).head()[0]
+
+
+def add_to_stream(records: DataFrame, location: str) -> None:
+    """Add records whose numbers rise from partition to partition. Their files appear in that order."""
+    folders, hidden = Folders(records.sparkSession, location), f"{location}/_{uuid.uuid4().hex}"
+    records.write.parquet(hidden)
+    parts = [name for name in folders.names(hidden) if name.startswith("part-")]
+    for name in sorted(parts, key=lambda part: (int(part.split("-")[1]), part)):
+        folders.rename(f"{hidden}/{name}", f"{location}/{name}")
+    folders.remove(hidden)
+
+
 def publish(datasets: Mapping[Table, DataFrame], location: str, clock: datetime) -> None:
     """Add every row of the datasets to the stream at ``location``, numbered after the records it has."""
     records = union_all(stream.encode_rows(table, rows) for table, rows in datasets.items())
-    spark, first = records.sparkSession, 0
-    if Folders(spark, location).names(location):
-        published = spark.read.schema(STREAM_RECORDS_SCHEMA).parquet(location)
-        first = published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).head()[0]
     # These numbers are unique and rising, with gaps, and need no shuffle.
-    number = F.monotonically_increasing_id() + first
+    number = F.monotonically_increasing_id() + next_sequence_number(records.sparkSession, location)
     numbered = records.withColumns({"sequence_number": number, "arrived_at": instant(clock)})
-    numbered.select(*RECORD_COLUMNS, "row_key").write.mode("append").parquet(location)
+    add_to_stream(numbered.select(*RECORD_COLUMNS, "row_key"), location)
 
 
 def copy_tables(transaction: Transaction, shop: Shop, tables: Sequence[Table] = TABLES) -> None:
@@ -55,6 +71,13 @@ def copy_tables(transaction: Transaction, shop: Shop, tables: Sequence[Table] =
             transaction.clone(table.stored_name, shop.path(table.stored_name), table.schema)
 
 
+def order_tables(transaction: Transaction, tables: Sequence[Table] = TABLES) -> None:
+    """Rewrite tables in key order. Copies of the shop's tables need that once, for lookups to skip most of them."""
+    for table in tables:
+        if transaction.has_rows(table.stored_name):
+            transaction.replace(table.stored_name, transaction.read(table.stored_name), table.key[0])
+
+
 def create_tables(transaction: Transaction, tables: Sequence[Table] = TABLES) -> None:
     """Create the typed tables and the dead-letter table where they are absent."""
     transaction.create(DEAD_LETTERS, f"{STREAM_RECORDS_SCHEMA}, reason string, column_name string")
@@ -69,21 +92,30 @@ def read_table(snapshot: Snapshot, table: Table) -> DataFrame:
     return rows.select(*table.columns, number.alias("sequence_number"))
 
 
-def _stored_keys(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame | None:
+def _stored_keys(snapshot: Snapshot, judged: DataFrame, tables: Sequence[Table]) -> DataFrame | None:
+    """The stored keys that these cached records may repeat. Only their tables, and pages, are read."""
+    filled = {table.name: table for table in tables if snapshot.has_rows(table.stored_name)}
+    if not filled:
+        return None
+    leading = F.col("fields")[declared_fields(keys_only=True)[0]["name"]]
+    most = snapshot.listed_keys(table.stored_name for table in filled.values())
+    wanted = listed_values(judged.where(F.col("reason").isNull()), F.col("table_name"), leading, most)
     keys = [
-        snapshot.read(table.stored_name).select(stored_key(table).alias("key"), F.lit(table.name).alias("table_name"))
-        for table in tables
-        if snapshot.has_rows(table.stored_name)
+        snapshot.read(table.stored_name)
+        .where(is_among(table.key[0], wanted[name]))
+        .select(stored_key(table).alias("key"), F.lit(name).alias("table_name"))
+        for name, table in filled.items()
+        if name in wanted
     ]
     return union_all(keys) if keys else None
 
 
 def _decide(transaction: Transaction, judged: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The first record of each key and the faulty ones, with their ``outcome``, cached for the writes."""
-    firsts, stored = stream.first_per_key(judged), _stored_keys(transaction, tables)
-    if stored is not None:
+    firsts = stream.first_per_key(judged)
+    if any(transaction.has_rows(table.stored_name) for table in tables):
         firsts = transaction.cache_now(firsts)
-    return transaction.cache(stream.with_outcomes(firsts, stored))
+    return transaction.cache(stream.with_outcomes(firsts, _stored_keys(transaction, firsts, tables)))
 
 
 def _insert(transaction: Transaction, admitted: DataFrame, table_names: Collection[str] | None = None) -> None:
@@ -91,15 +123,13 @@ def _insert(transaction: Transaction, admitted: DataFrame, table_names: Collecti
     if table_names is None:
         table_names = [row.table_name for row in admitted.select("table_name").distinct().collect()]
     for table in map(table_named, table_names):
-        rows = admitted.where(F.col("table_name") == table.name)
-        transaction.append(table.stored_name, rows.select(*stream.stored_columns(table), "sequence_number"))
+        rows = admitted.where(F.col("table_name") == table.name).select(*stream.stored_columns(table), "sequence_number")
+        transaction.append(table.stored_name, rows, order=table.key[0])
 
 
 def _keep_dead_letters(transaction: Transaction, faulty: DataFrame) -> None:
-    letters = faulty.select(*DEAD_LETTER_COLUMNS)
-    if transaction.before.has_rows(DEAD_LETTERS):
-        letters = unseen(letters, transaction.before.read(DEAD_LETTERS), ["sequence_number"])
-    transaction.append(DEAD_LETTERS, letters)
+    letters = transaction.before.unseen(DEAD_LETTERS, faulty.select(*DEAD_LETTER_COLUMNS), ["sequence_number"])
+    transaction.append(DEAD_LETTERS, letters, order="sequence_number")
 
 
 def load_judged(
@@ -176,7 +206,7 @@ def load_strictly(
             delivered = unseen(transaction.cache_now(delivered), numbers, ["sequence_number"])
         judged = transaction.cache_now(stream.judge(delivered))
         batched = transaction.cache(cut_into_batches(judged, window_seconds, batch_size))
-        batches = transaction.cache_now(batch_verdicts(batched, _stored_keys(transaction, TABLES)))
+        batches = transaction.cache_now(batch_verdicts(batched, _stored_keys(transaction, judged, TABLES)))
         transaction.append(STRICT_BATCHES, batches.drop("batch"))
 
         rolled_back = batches.where(F.col("state") != "committed").select("batch", "state")

@@ -4,24 +4,49 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.catalog import CUSTOMERS
-from tillflow.functions.clock import instant
+from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS
+from tillflow.functions.clock import epoch_ms, from_epoch_ms, instant
+from tillflow.functions.expressions import constant
 from tillflow.operators import points
 from tillflow.operators.marts import DELIVERED_AT
-from tillflow.operators.skew import matching, unseen
+from tillflow.operators.skew import matching
 from tillflow.plans.ingest import copy_tables
-from tillflow.sources.lake import Lake, Snapshot, Transaction
+from tillflow.sources.lake import DELETED, Lake, Snapshot, Transaction
 from tillflow.sources.shop import Shop
 
 AWARDS = "points_awards"
 LEDGER = "points_ledger"
+STATEMENTS = "points_statements"
+HELD_POINTS = "held_points"
 
+_STATEMENTS_SCHEMA = "award_time timestamp, customer_id string, points_earned bigint, reward_points bigint"
+_LAST_STREAM_AWARD = "last_stream_award_ms"
 
-def _not_yet_in(snapshot: Snapshot, name: str, orders: DataFrame) -> DataFrame:
-    return unseen(orders, snapshot.read(name), ["order_id"]) if snapshot.has_rows(name) else orders
+
+def create_award_tables(transaction: Transaction) -> None:
+    transaction.create(AWARDS, points.LEDGER_SCHEMA)
+    transaction.create(STATEMENTS, _STATEMENTS_SCHEMA)
+    transaction.create(HELD_POINTS, "customer_id string, held_points bigint")
+
+
+def balances(snapshot: Snapshot) -> DataFrame:
+    """The customer table with every point in ``reward_points``, even those beyond what the stored column takes."""
+    return points.with_full_balances(snapshot.read(CUSTOMERS.stored_name), snapshot.read(HELD_POINTS))
+
+
+def _credit(transaction: Transaction, customers: DataFrame, entries: DataFrame) -> None:
+    """Record the entries and raise their customers' balances. The table keeps its declared types."""
+    earners = transaction.cache(points.credited(customers, entries, transaction.read(HELD_POINTS)))
+    earning, holding = earners.agg(F.count("*"), F.count("held_points")).head()
+    if earning:
+        transaction.append(AWARDS, entries, order="order_id")
+        transaction.upsert(CUSTOMERS.stored_name, earners.drop("held_points"), CUSTOMERS.key)
+    if holding:
+        held = earners.select("customer_id", "held_points", (F.col("held_points") == 0).alias(DELETED)).dropna()
+        transaction.upsert(HELD_POINTS, held, CUSTOMERS.key)
 
 
 def award_points(transaction: Transaction, orders: DataFrame, payments: DataFrame, clock: datetime) -> None:
@@ -34,12 +59,63 @@ def award_points(transaction: Transaction, orders: DataFrame, payments: DataFram
     # One day's orders are a small part of all, so the other tables are narrowed to them before any shuffle.
     payments = matching(payments, due, ["order_id"])
     customers = matching(customers, due.select("customer_id").distinct(), ["customer_id"])
-    uncredited = _not_yet_in(transaction, AWARDS, due)
+    create_award_tables(transaction)
+    uncredited = transaction.unseen(AWARDS, due, ["order_id"])
     entries = transaction.cache(points.ledger_entries(uncredited, payments, customers, instant(clock)))
-    transaction.create(AWARDS, points.LEDGER_SCHEMA)
-    if entries.count():
-        transaction.append(AWARDS, entries)
-        transaction.upsert(CUSTOMERS.stored_name, points.credited(customers, entries), CUSTOMERS.key)
+    _credit(transaction, customers, entries)
+
+
+def _triggers(records: DataFrame, after_ms: int) -> list[dict[str, int]]:
+    """The records that set off awards, in order: each one's ``number``, and the last award that it sets off."""
+    reached = F.unix_millis(points.last_run_time(F.col("arrived_at")))
+    days = records.groupBy(reached.alias("up_to_ms")).agg(F.min("sequence_number").alias("number"))
+    triggers = []
+    for day in sorted(days.collect(), key=lambda day: day.number):
+        if day.up_to_ms > (triggers[-1]["up_to_ms"] if triggers else after_ms):
+            triggers.append(day.asDict())
+    return triggers
+
+
+def award_along(transaction: Transaction, records: DataFrame, first_award: datetime) -> None:
+    """Run the daily awards that fall into a batch of records which the transaction has just loaded.
+
+    An award runs just before the first record that arrives at or after its time, and sees only the rows
+    stored by then. Stored rows keep their record's number, so all awards of a batch are worked out at
+    once, and where the batches end changes nothing. What an award misses is not made up later.
+    """
+    create_award_tables(transaction)
+    last_ms = transaction.marks.get(_LAST_STREAM_AWARD, epoch_ms(first_award - points.RUN_INTERVAL))
+    triggers = _triggers(records, last_ms)
+    if not triggers:
+        return
+    transaction.marks[_LAST_STREAM_AWARD] = up_to_ms = triggers[-1]["up_to_ms"]
+
+    def stored_in_time(rows: DataFrame) -> Column:
+        late = F.col("sequence_number") >= F.col("trigger") if "sequence_number" in rows.columns else F.lit(False)
+        return ~late.eqNullSafe(True)
+
+    award_time = points.award_time(F.col(DELIVERED_AT)).alias("award_time")
+    table = constant(triggers, "array<struct<up_to_ms: bigint, number: bigint>>")
+    trigger = F.get(F.filter(table, lambda one: one["up_to_ms"] >= F.unix_millis(award_time)), 0)["number"]
+    orders = transaction.read(ORDERS.stored_name)
+    orders = orders.where(points.matured(from_epoch_ms(up_to_ms)) & ~points.matured(from_epoch_ms(last_ms)))
+    due = orders.withColumn("trigger", trigger).where(stored_in_time(orders))
+    due = transaction.stage(due.select("order_id", "customer_id", award_time, "trigger"))
+
+    payments = transaction.read(PAYMENTS.stored_name, due.select("order_id")).dropna(subset=["payment_value"])
+    customers = transaction.read(CUSTOMERS.stored_name, due.select("customer_id").distinct())
+    known = transaction.unseen(AWARDS, due, ["order_id"]).join(customers, "customer_id").where(stored_in_time(customers))
+    paid = known.select(*due.columns).join(payments, "order_id").where(stored_in_time(payments))
+    entries = paid.groupBy("order_id", "customer_id", "award_time").agg(F.sum(points.payment_points()).alias("points"))
+    entries = transaction.cache(entries)
+
+    earned = entries.groupBy("award_time", "customer_id").agg(F.sum("points").alias("points_earned"))
+    # A customer has at most one row per day here.
+    so_far = F.sum("points_earned").over(Window.partitionBy("customer_id").orderBy("award_time"))
+    before = earned.join(points.with_full_balances(customers, transaction.read(HELD_POINTS)), "customer_id")
+    statements = before.select(*earned.columns, (F.col("reward_points") + so_far).alias("reward_points"))
+    _credit(transaction, customers, entries)
+    transaction.append(STATEMENTS, statements)
 
 
 def run_award(lake: Lake, shop: Shop, clock: datetime) -> None:
@@ -58,8 +134,9 @@ def backfill_ledger(lake: Lake, orders: DataFrame, payments: DataFrame, customer
     """Enter every order that a daily run up to ``clock`` would have credited, unless the ledger has it."""
     award_time = points.award_time(F.col(DELIVERED_AT))
     with lake.transaction() as transaction:
-        awarded = _not_yet_in(transaction, LEDGER, orders.where(points.matured(clock) & (award_time <= instant(clock))))
-        transaction.append(LEDGER, points.ledger_entries(awarded, payments, customers, award_time))
+        matured = orders.where(points.matured(clock) & (award_time <= instant(clock)))
+        entries = points.ledger_entries(transaction.unseen(LEDGER, matured, ["order_id"]), payments, customers, award_time)
+        transaction.append(LEDGER, entries)
 
 
 def read_ledger(snapshot: Snapshot) -> DataFrame:

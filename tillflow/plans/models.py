@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -20,30 +20,39 @@ ORDERS_MODEL = "previous_month_orders"
 CATEGORY_MODEL = "previous_month_category_sales"
 CITY_MODEL = "previous_month_city_revenue"
 MARTS = (ORDERS_MODEL, CATEGORY_MODEL, CITY_MODEL)
+TEST_RESULTS = "model_test_results"
+COLUMN_TESTS = ("unique", "not_null")
 
 
 @dataclass(frozen=True)
 class Model:
-    """``query`` is called with the tables or models that it ``reads``, in that order."""
+    """``query`` is called with the tables or models that it ``reads``, in that order.
+
+    ``tests`` names, for any number of its columns, which of the ``COLUMN_TESTS`` they should pass.
+    """
 
     name: str
     reads: Sequence[str]
     query: Callable[..., DataFrame]
-    tested_column: str
+    tests: Mapping[str, Sequence[str]] = field(default_factory=dict)
     materialization: str = "view"
 
+    def __post_init__(self):
+        if unknown := {test for tests in self.tests.values() for test in tests} - set(COLUMN_TESTS):
+            raise ValueError(f"the model {self.name} names unknown tests: {sorted(unknown)}")
+
 
 def mart_models(run_date: date, as_tables: Collection[str] = ()) -> list[Model]:
     """The three marts for ``run_date``: views, except for those named in ``as_tables``."""
     models = [
-        Model(ORDERS_MODEL, ["orders"], partial(marts.recent_orders, run_date=run_date), "order_id"),
+        Model(ORDERS_MODEL, ["orders"], partial(marts.recent_orders, run_date=run_date), {"order_id": COLUMN_TESTS}),
         Model(
             CATEGORY_MODEL,
             [ORDERS_MODEL, "items", "products", "product_categories"],
             marts.category_sales,
-            "product_category_name_english",
+            {"product_category_name_english": COLUMN_TESTS},
         ),
-        Model(CITY_MODEL, [ORDERS_MODEL, "payments", "customers"], marts.city_revenue, "customer_city"),
+        Model(CITY_MODEL, [ORDERS_MODEL, "payments", "customers"], marts.city_revenue, {"customer_city": COLUMN_TESTS}),
     ]
     return [replace(model, materialization="table") if model.name in as_tables else model for model in models]
 
@@ -55,9 +64,9 @@ def _scores_and_examples(reviews: DataFrame) -> DataFrame:
 
 # A template for new models. Its table has a null id, to show a test that fails.
 STARTER_MODELS = (
-    Model("starter_table", ["reviews"], _scores_and_examples, "id", materialization="table"),
-    Model("starter_filtered", ["starter_table"], lambda rows: rows.where(F.col("id") == 1), "id"),
-    Model("starter_not_null", ["starter_table"], lambda rows: rows.dropna(subset=["id"]), "id"),
+    Model("starter_table", ["reviews"], _scores_and_examples, {"id": COLUMN_TESTS}, materialization="table"),
+    Model("starter_filtered", ["starter_table"], lambda rows: rows.where(F.col("id") == 1), {"id": COLUMN_TESTS}),
+    Model("starter_not_null", ["starter_table"], lambda rows: rows.dropna(subset=["id"]), {"id": COLUMN_TESTS}),
 )
 
 
@@ -98,22 +107,25 @@ def build(
 
 
 def summarize_tests(models: Sequence[Model], built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per model, with its size and the failures of the ``unique`` and ``not_null`` tests."""
+    """One row per model and tested column, with the model's size and the failures of ``unique`` and ``not_null``."""
     return union_all(
-        column_test_failures(built[model.name], model.tested_column).select(
+        column_test_failures(built[model.name], column).select(
             F.lit(model.name).alias("model"),
             F.lit(model.materialization).alias("materialization"),
-            F.lit(model.tested_column).alias("column_name"),
+            F.lit(column).alias("column_name"),
             "*",
         )
         for model in models
+        for column in model.tests
     )
 
 
 def run_tests(models: Sequence[Model], built: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per model and test. A failed test is a row like any other and stops nothing."""
+    """One row per model, column and declared test. A failed test is a row like any other and stops nothing."""
     tests = summarize_tests(models, built).unpivot(
         ["model", "column_name", "model_rows"], ["unique", "not_null"], "test_name", "failures"
     )
+    declared = [[model.name, column, test] for model in models for column in model.tests for test in model.tests[column]]
+    tests = tests.where(F.array("model", "column_name", "test_name").isin(*map(F.lit, declared)))
     passed = (F.col("failures") == 0).alias("passed")
     return tests.select("model", "test_name", "column_name", "model_rows", "failures", passed)

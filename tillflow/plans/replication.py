@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, Table
 from tillflow.functions.clock import as_utc
-from tillflow.operators import changes, history, replica
+from tillflow.operators import bookkeeping, changes, history, replica
 from tillflow.operators.changes import MESSAGE_ID, ROW_ID
-from tillflow.operators.skew import unseen
 from tillflow.sources.inline import inline_rows
 from tillflow.sources.lake import DELETED, Lake, Routed, Snapshot, Transaction
 
@@ -21,6 +20,7 @@ QUARANTINE = "change_quarantine"
 RUNS = "replication_runs"
 MERGE_REPORT = "merge_report"
 COMPACTED_LOG = "compacted_change_log"
+REVENUE_JOURNAL = "revenue_journal"
 
 _RUNS_SCHEMA = (
     "task_name string, scheduled_time timestamp, state string, messages bigint, "
@@ -31,8 +31,9 @@ _NOT_STORED = "struct<ts_ms bigint, binlog_file string, binlog_pos bigint, op st
 
 @dataclass(frozen=True)
 class Merge:
-    """A batch's newest change per id, compared with the replicas, and the tables that it had changes for."""
+    """A batch of the ``log``, its newest change per id ``compared`` with the replicas, and the ``tables`` it has."""
 
+    log: DataFrame
     compared: DataFrame
     tables: list[Table]
 
@@ -66,17 +67,18 @@ def register_view(snapshot: Snapshot, table: Table) -> DataFrame:
 
 
 def _keep_unusable(transaction: Transaction, reduced: DataFrame) -> None:
-    unusable = replica.quarantine_rows(reduced)
-    if transaction.before.has_rows(QUARANTINE):
-        unusable = unseen(unusable, transaction.before.read(QUARANTINE), MESSAGE_ID)
-    transaction.append(QUARANTINE, unusable)
+    unusable = transaction.before.unseen(QUARANTINE, replica.quarantine_rows(reduced), MESSAGE_ID[::-1])
+    transaction.append(QUARANTINE, unusable, order="topic_offset")
 
 
 def _tally(compared: DataFrame) -> dict[str | None, Row]:
     """Per table: what the merge does, and how many ids are ``tied``. Unusable messages count under None."""
     done = compared.withColumn("action", replica.action(F.col("wins"), F.col("stored.op"), F.col("op")))
     per_table = done.groupBy(F.when(F.col("unusable").isNull(), F.col("table_name"))).agg(
-        F.sum("messages").alias("messages"), *replica.action_counts(), F.count_if(F.col("wins").isNull()).alias("tied")
+        F.sum("messages").alias("messages"),
+        *replica.action_counts(),
+        F.count_if(F.col("wins").isNull()).alias("tied"),
+        F.max("ts_ms").alias("newest_ms"),
     )
     return {counts[0]: counts for counts in per_table.collect()}
 
@@ -104,18 +106,28 @@ def _compare(
     return compared, tally
 
 
-def create_replicas(transaction: Transaction, tables: Sequence[Table] = TABLES, follower: str | None = None) -> None:
-    """Create the replicas, the quarantine and the record of runs where they are absent.
+def _merged_versions(snapshot: Snapshot, tables: Sequence[Table]) -> dict[str, int | None]:
+    return {table.name: snapshot.marks.get(f"merged:{table.name}") for table in tables}
 
-    A ``follower`` is a job that keeps further tables in step with these replicas. It must see every
-    merge, so replicas that were filled with another follower, or with none, are refused.
-    """
+
+def is_in_step(transaction: Transaction, follower: str, tables: Sequence[Table]) -> bool:
+    """Whether a table that follows these replicas had seen all their merges when the transaction began."""
+    return transaction.before.marks.get(f"follows:{follower}") == _merged_versions(transaction.before, tables)
+
+
+def mark_in_step(transaction: Transaction, follower: str, tables: Sequence[Table]) -> None:
+    transaction.marks[f"follows:{follower}"] = _merged_versions(transaction, tables)
+
+
+def newest_change_ms(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> int | None:
+    """The latest capture time that the replicas of ``tables`` have seen."""
+    times = (snapshot.marks.get(f"newest_ms:{table.name}") for table in tables)
+    return max((time for time in times if time is not None), default=None)
+
+
+def create_replicas(transaction: Transaction, tables: Sequence[Table] = TABLES) -> None:
+    """Create the replicas, the quarantine and the record of runs where they are absent."""
     for table in tables:
-        mark = f"follower:{table.name}"
-        if transaction.has_rows(table.replica_name) and transaction.marks.get(mark) != follower:
-            owner = transaction.marks.get(mark) or "plain replication"
-            raise ValueError(f"the replica of {table.name} belongs to {owner}; give this job a lake of its own")
-        transaction.marks[mark] = follower
         transaction.create(table.replica_name, replica.REPLICA_SCHEMA)
     transaction.create(QUARANTINE, replica.QUARANTINE_SCHEMA)
     transaction.create(RUNS, _RUNS_SCHEMA)
@@ -128,21 +140,20 @@ def record_runs(transaction: Transaction, clock: datetime, state: str, counts: M
     transaction.append(RUNS, inline_rows(transaction.spark, runs, _RUNS_SCHEMA))
 
 
-def merge_changes(
-    transaction: Transaction,
-    log: DataFrame,
-    clock: datetime,
-    tables: Sequence[Table] = TABLES,
-    follower: str | None = None,
-) -> Merge:
+def merge_changes(transaction: Transaction, log: DataFrame, clock: datetime, tables: Sequence[Table] = TABLES) -> Merge:
     """Merge messages into the replicas of ``tables``, quarantine the unusable ones, and record the run.
 
     A change applies only if it is newer than the stored one. Any split of a log into batches, in
     any order and with any repeats, thus gives the same replicas. Only changed rows are written.
     """
-    create_replicas(transaction, tables, follower)
-    compared, tally = _compare(transaction, replica.reduce_messages(changes.without_other_tables(log, tables)), tables)
-    merge = Merge(compared.where(F.col("unusable").isNull()), [table for table in tables if table.name in tally])
+    create_replicas(transaction, tables)
+    log = changes.without_other_tables(log, tables)
+    compared, tally = _compare(transaction, replica.reduce_messages(log, tables), tables)
+    merge = Merge(log, compared.where(F.col("unusable").isNull()), [table for table in tables if table.name in tally])
+    for table in merge.tables:
+        mark, newest_ms = f"newest_ms:{table.name}", tally[table.name].newest_ms
+        transaction.marks[mark] = max(newest_ms, transaction.marks.get(mark, newest_ms))
+        transaction.marks[f"merged:{table.name}"] = transaction.version
     if merge.tables:
         transaction.upsert(_replicas(merge.tables), replica.replica_rows(merge.compared.where("wins"), clock), ["id"])
         record_runs(transaction, clock, "succeeded", {table: tally[table.name].asDict() for table in merge.tables})
@@ -156,6 +167,8 @@ def load_replicas(lake: Lake, log: DataFrame, clock: datetime, tables: Sequence[
     with lake.transaction() as transaction:
         for table in tables:
             transaction.drop(table.replica_name)
+            transaction.marks.pop(f"newest_ms:{table.name}", None)
+            transaction.marks[f"merged:{table.name}"] = transaction.version
         merge_changes(transaction, log, clock, tables)
 
 
@@ -197,6 +210,16 @@ def compact_log(lake: Lake, log: DataFrame, horizon: datetime) -> None:
         transaction.replace(COMPACTED_LOG, history.compact(log, horizon))
 
 
+def close_books(lake: Lake, log: DataFrame, through: date = date.max) -> None:
+    """Add the daily closes up to ``through`` to the revenue journal. Those that it has already never change."""
+    with lake.transaction() as transaction:
+        entries = bookkeeping.revenue_journal(log).where(F.col("close_date") <= F.lit(through))
+        if transaction.has_rows(REVENUE_JOURNAL):
+            last_close = transaction.read(REVENUE_JOURNAL).agg(F.max("close_date")).scalar()
+            entries = entries.where(~(F.col("close_date") <= last_close).eqNullSafe(True))
+        transaction.append(REVENUE_JOURNAL, entries)
+
+
 def history_table_name(table: Table) -> str:
     return f"{table.name}_history"
 

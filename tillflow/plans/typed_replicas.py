@@ -1,42 +1,39 @@
-"""Replicas stored with typed columns, which can widen as the source adds fields."""
+"""Replicas stored with typed columns, which widen as the source adds fields, however many and however named."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES, Field, Table
-from tillflow.functions.raw_fields import INFERRED_TYPES, declared_type, fits, typed_columns
-from tillflow.operators.changes import is_delete, with_image_fields
+from tillflow.functions.expressions import constant, named, quoted
+from tillflow.functions.raw_fields import UNDECLARED_TYPES, declared_type, survives, typed_columns
+from tillflow.operators.changes import is_delete, usable_messages, with_image_fields
 from tillflow.operators.replica import typed_view
 from tillflow.operators.skew import union_all
-from tillflow.plans.replication import Merge, merge_changes, read_replicas
-from tillflow.sources.lake import DELETED, Lake, Snapshot, Transaction
+from tillflow.plans.replication import Merge, is_in_step, mark_in_step, merge_changes, read_replicas
+from tillflow.sources.lake import DELETED, LAYER, Lake, Snapshot, Transaction
 
-JOB_NAME = "typed_replication"
-
-# A field beyond this many, or with a name unfit for a column, stays in the replica's payload only.
-MAX_NEW_COLUMNS = 500
-_COLUMN_NAME = r"\A(?!id\z)[a-z][a-z0-9_]{0,127}\z"
 _NEW_COLUMNS = "new_columns"
 
 
 @dataclass(frozen=True)
 class NewColumn:
-    """A field that the catalog lacks. ``fitting`` lists the types that all its values so far fit."""
+    """A field that the catalog lacks. ``fitting`` lists the types that all its values survive; None before any."""
 
     table_name: str
+    sent_as: str
     name: str
-    fitting: list[str]
     first_seen_ms: int
+    fitting: list[str] | None = None
 
     @property
     def field(self) -> Field:
-        return Field(self.name, self.fitting[0] if self.fitting else "string")
+        return Field(self.name, self.fitting[0] if self.fitting else "string", sent_as=self.sent_as)
 
 
 def typed_name(table: Table) -> str:
@@ -44,91 +41,124 @@ def typed_name(table: Table) -> str:
 
 
 def new_columns(snapshot: Snapshot) -> list[NewColumn]:
-    """The columns that have been added so far, oldest first."""
+    """The columns that have been added so far, in that order."""
     return [NewColumn(**column) for column in snapshot.marks.get(_NEW_COLUMNS, [])]
 
 
 def fields_of(table: Table, added: Sequence[NewColumn]) -> list[Field]:
-    """A typed table's columns: those of the catalog, then its own among the ``added`` ones."""
-    return [*table.fields, *(column.field for column in added if column.table_name == table.name)]
-
-
-def applied_images(transaction: Transaction, merge: Merge) -> DataFrame:
-    """The changes that a merge applied, with the raw fields ``after`` them. All typed tables share this one parse."""
-    images = with_image_fields(merge.compared.where("wins"), "after")
-    return transaction.cache(images.select("table_name", "id", "op", "ts_ms", "after"))
-
-
-def store_typed(transaction: Transaction, images: DataFrame, table: Table, fields: Sequence[Field]) -> None:
-    """Apply ``applied_images`` to a typed table. Rows written before a column existed read as null in it."""
-    own = images.where(F.col("table_name") == table.name)
-    rows = own.select("id", *typed_columns("after", fields), is_delete().alias(DELETED))
-    transaction.upsert(typed_name(table), rows, ["id"])
-
-
-def create_typed(transaction: Transaction, table: Table, fields: Sequence[Field]) -> None:
-    transaction.create(typed_name(table), ", ".join(["id string", *(f"{one.name} {one.type}" for one in fields)]))
-
-
-def _discover(images: DataFrame, known: Sequence[NewColumn]) -> list[NewColumn]:
-    """The known new columns, with what these images show of them, and those that they bring."""
-    fields = images.select("table_name", "ts_ms", F.explode("after").alias("name", "text")).dropna(subset=["text"])
-    undeclared = fields.where(declared_type(F.col("name")).isNull() & F.col("name").rlike(_COLUMN_NAME))
-    fitting = F.array(*(F.when(F.bool_and(fits(F.col("text"), name)), name) for name in INFERRED_TYPES))
-    seen = undeclared.groupBy("table_name", "name").agg(
-        F.array_compact(fitting).alias("fitting"), F.min("ts_ms").alias("first_seen_ms")
-    )
-    columns = {(column.table_name, column.name): column for column in known}
-    is_known = F.concat_ws(".", "table_name", "name").isin([".".join(key) for key in columns])
-    for row in seen.orderBy(~is_known, "first_seen_ms", "table_name", "name").limit(MAX_NEW_COLUMNS).collect():
-        key, column = (row.table_name, row.name), NewColumn(*row)
-        if key in columns:
-            still_fitting = [name for name in columns[key].fitting if name in column.fitting]
-            columns[key] = NewColumn(*key, still_fitting, min(columns[key].first_seen_ms, column.first_seen_ms))
-        elif len(columns) < MAX_NEW_COLUMNS:
-            columns[key] = column
+    """A typed table's columns: those of the catalog, then its own among the ``added`` ones that have had a value."""
+    own = (column for column in added if column.table_name == table.name and column.fitting is not None)
+    return [*table.fields, *(column.field for column in own)]
+
+
+def store_typed(
+    transaction: Transaction, name: str, images: DataFrame, fields: Sequence[Field], order: str = "id"
+) -> None:
+    """Apply one table's winning changes, with their ``after`` fields. Older rows read as null in a new column."""
+    rows = images.select("id", *typed_columns("after", fields), is_delete().alias(DELETED))
+    transaction.upsert(name, rows, ["id"], order)
+
+
+def rebuild_typed(transaction: Transaction, name: str, table: Table, fields: Sequence[Field], order: str = "id") -> None:
+    """Build a typed table anew from the payloads in its replica."""
+    if transaction.has_rows(table.replica_name):
+        transaction.replace(name, typed_view(read_replicas(transaction, [table]), fields), order)
+    else:
+        transaction.drop(name)
+        transaction.create(name, ", ".join(["id string", *(f"{quoted(one.name)} {one.type}" for one in fields)]))
+
+
+def _free_name(wanted: str, taken: Iterable[str]) -> str:
+    """The field's own name, with underscores added for as long as Spark would take it for another column."""
+    clashing = {name.upper() for name in ("", "id", DELETED, LAYER, *taken)}
+    while wanted.upper() in clashing:
+        wanted += "_"
+    return wanted
+
+
+def _discover(changes: DataFrame, known: Sequence[NewColumn], tables: Sequence[Table]) -> list[NewColumn]:
+    """The known new columns, with what the images of these changes show of them, and those that they bring."""
+    fields = with_image_fields(changes, "after").select("table_name", "ts_ms", F.explode("after").alias("name", "text"))
+    fitting = F.array(*(F.when(F.bool_and(survives(F.col("text"), name)), name) for name in UNDECLARED_TYPES))
+    undeclared = fields.where(declared_type(F.col("name")).isNull()).groupBy("table_name", "name")
+    seen = undeclared.agg(F.min("ts_ms"), F.when(F.count("text") > 0, F.array_compact(fitting))).collect()
+
+    columns = {(column.table_name, column.sent_as): column for column in known}
+    declared = {table.name: table.columns for table in tables}
+    for table_name, sent_as, seen_ms, types in sorted(seen, key=lambda row: (row[2], row[0], row[1])):
+        if (column := columns.get((table_name, sent_as))) is None:
+            taken = [*declared[table_name], *(one.name for one in columns.values() if one.table_name == table_name)]
+            column = NewColumn(table_name, sent_as, _free_name(sent_as, taken), seen_ms)
+        if types is not None:
+            column = replace(column, fitting=[name for name in types if column.fitting is None or name in column.fitting])
+        columns[table_name, sent_as] = replace(column, first_seen_ms=min(column.first_seen_ms, seen_ms))
     return list(columns.values())
 
 
-def evolve(transaction: Transaction, merge: Merge) -> None:
+def _stored_changes(snapshot: Snapshot, table: Table) -> DataFrame:
+    name = F.lit(table.name).alias("table_name")
+    return snapshot.read(table.replica_name).select(name, F.col("ts_ms_cdc").alias("ts_ms"), "record_content")
+
+
+def evolve(transaction: Transaction, merge: Merge, tables: Sequence[Table] = TABLES) -> None:
     """Apply a merge to the typed tables, adding a column for each new field, in the same commit.
 
-    Adding a column rewrites nothing. Only if a value no longer fits a new column's type is the
-    table rebuilt, from the payloads in its replica, with the next wider type.
+    Fields are discovered in all usable changes, outranked ones too, so neither their types nor their
+    first sightings depend on the batches. Adding a column rewrites nothing. A table is rebuilt from its
+    replica only if a value would not survive a new column's type, or if it has missed a merge.
     """
-    images = applied_images(transaction, merge)
+    behind = [table for table in tables if not is_in_step(transaction, typed_name(table), [table])]
+    missed = [_stored_changes(transaction, table) for table in behind if transaction.before.has_rows(table.replica_name)]
+    changes = usable_messages(merge.log, tables).select("table_name", "ts_ms", "record_content")
     before = new_columns(transaction)
-    after = _discover(images.where(~is_delete()), before)
+    after = _discover(union_all([changes, *missed]), before, tables)
     transaction.marks[_NEW_COLUMNS] = [asdict(column) for column in after]
-    for table in TABLES:
+
+    winners = with_image_fields(merge.compared.where("wins"), "after").select("table_name", "id", "op", "after")
+    winners = transaction.cache_now(winners)
+    for table in tables:
         name, fields = typed_name(table), fields_of(table, after)
-        create_typed(transaction, table, fields)
-        if not set(fields_of(table, before)) <= set(fields):
-            transaction.replace(name, typed_view(read_replicas(transaction, [table]), fields))
+        is_first_fill = table in merge.tables and not transaction.before.has_rows(table.replica_name)
+        if not is_first_fill and (table in behind or not set(fields_of(table, before)) <= set(fields)):
+            rebuild_typed(transaction, name, table, fields)
         elif table in merge.tables:
-            store_typed(transaction, images, table, fields)
+            store_typed(transaction, name, winners.where(F.col("table_name") == table.name), fields)
+        mark_in_step(transaction, name, [table])
 
 
 def merge_and_evolve(lake: Lake, log: DataFrame, clock: datetime) -> None:
     """Merge one batch into the replicas and their typed tables."""
     with lake.transaction() as transaction:
-        evolve(transaction, merge_changes(transaction, log, clock, follower=JOB_NAME))
+        evolve(transaction, merge_changes(transaction, log, clock))
+
 
+def describe_columns(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Every column of the typed tables: its type, whether the source added it and when, and how filled it is.
 
-def describe_columns(snapshot: Snapshot) -> DataFrame:
-    """Every column of the typed tables: its type, whether the source added it and when, and how filled it is."""
+    A field that has only been null so far has the type ``void``, and is not stored yet.
+    """
     added = new_columns(snapshot)
-    first_seen = {(column.table_name, column.name): column.first_seen_ms for column in added}
+    facts = "array<struct<column_name: string, data_type: string, is_declared: boolean, first_seen_ms: bigint>>"
 
     def describe(table: Table) -> DataFrame:
-        columns = (
-            f"struct('{field.name}' AS column_name, '{field.type}' AS data_type, "
-            f"{field.name in table.columns} AS is_declared, "
-            f"bigint({first_seen.get((table.name, field.name), 'NULL')}) AS first_seen_ms, "
-            f"count(*) AS live_rows, count(`{field.name}`) AS filled_rows)"
-            for field in fields_of(table, added)
+        rows = snapshot.read(typed_name(table))
+        types = {field.name: "bigint" if field.type == "long" else field.type for field in fields_of(table, added)}
+        sightings = {column.name: column.first_seen_ms for column in added if column.table_name == table.name}
+        names = [*table.columns, *sightings]
+        columns = [
+            {
+                "column_name": name,
+                "data_type": types.get(name, "void"),
+                "is_declared": name in table.columns,
+                "first_seen_ms": sightings.get(name),
+            }
+            for name in names
+        ]
+        stored = set(rows.columns)
+        filled = F.array(*(F.count(named(name) if name in stored else F.lit(None)) for name in names))
+        totals = rows.agg(F.count("*").alias("live_rows"), filled.alias("filled"))
+        return totals.select("*", F.posexplode(constant(columns, facts))).select(
+            F.lit(table.name).alias("table_name"), "col.*", "live_rows", F.get("filled", "pos").alias("filled_rows")
         )
-        totals = snapshot.read(typed_name(table)).selectExpr(f"array({', '.join(columns)}) AS columns")
-        return totals.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
 
-    return union_all(map(describe, TABLES))
+    return union_all(map(describe, tables))

@@ -67,6 +67,15 @@ def check_change_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.transactions(Shop(spark, data_dir).change_log)
 
 
+def check_change_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose history lost a change, told from the log alone.
+
+    One row per change that does not follow from the one before it: a ``missing_insert``, a
+    ``missing_delete``, or a ``missing_update`` with the columns that differ.
+    """
+    return payloads.continuity_breaks(Shop(spark, data_dir).change_log)
+
+
 def approx_hot_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that make up a hundredth or more of their topic.
 

@@ -5,6 +5,8 @@ from datetime import UTC, date, datetime
 # The daily run.
 RUN_CLOCK = datetime(2024, 6, 30, 12, tzinfo=UTC)
 RUN_DATE = RUN_CLOCK.date()
+# The first award that runs within the ingest stream.
+FIRST_STREAM_AWARD = datetime(2024, 5, 1, 12, tzinfo=UTC)
 
 # When the database tables were exported, and when the change log ends.
 EXPORTED_AT = datetime(2024, 7, 2, tzinfo=UTC)
@@ -14,6 +16,9 @@ LOG_END = datetime(2024, 7, 10, tzinfo=UTC)
 LAST_BATCH_START = datetime(2024, 6, 24, tzinfo=UTC)
 SCHEMA_BASELINE = datetime(2024, 5, 15, tzinfo=UTC)
 
+# When the topic map gains further topics.
+TOPIC_SWITCH = datetime(2024, 6, 1, tzinfo=UTC)
+
 RESTORE_POINT = datetime(2024, 6, 1, tzinfo=UTC)
 COMPACTION_HORIZON = datetime(2024, 6, 1, tzinfo=UTC)
 

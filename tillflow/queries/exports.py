@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.catalog import PRODUCTS
 from tillflow.operators import csv_exports
+from tillflow.operators.records import decode
 from tillflow.plans import exports
 from tillflow.queries.dates import RUN_CLOCK
+from tillflow.session import scratch_folder
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
 
@@ -36,7 +39,22 @@ def read_json_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per element, unchecked, with misfits as null. A damaged file gives no rows at all, since half a
     dataset would pass for a whole one; it is listed in ``unreadable_files``.
     """
-    return exports.read_json_datasets(Lake.scratch(spark), Shop(spark, data_dir).export_lines, [PRODUCTS])[PRODUCTS]
+    lines = Shop(spark, data_dir).export_lines
+    return exports.read_json_datasets(Lake.scratch(spark), lines, [PRODUCTS], folders=False)[PRODUCTS]
+
+
+def publish_converted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the table files, then publish the written JSON and the dropped product arrays, in order and unaltered.
+
+    One row per record on the stream, with its origin and the number of its fields and of the null ones.
+    """
+    lines, location = Shop(spark, data_dir).export_lines, scratch_folder(spark, "stream")
+    exports.convert_and_publish(Lake.scratch(spark), lines, location, RUN_CLOCK, arrays=[PRODUCTS])
+    columns = "file_path string, record_no bigint, partition_key string, sequence_number bigint, data string"
+    records = spark.read.schema(columns).parquet(location)
+    nulls = F.filter(F.map_values("fields"), lambda value: value.isNull())
+    counts = {"fields": F.array_size(F.map_keys("fields")), "null_fields": F.array_size(nulls)}
+    return decode(records).withColumns(counts).select(*records.columns, *counts)
 
 
 def load_exports_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.catalog import CUSTOMERS
 from tillflow.operators import accounts, points
-from tillflow.plans import loyalty
-from tillflow.queries.dates import RUN_CLOCK
+from tillflow.plans import ingest, loyalty
+from tillflow.queries.dates import FIRST_STREAM_AWARD, RUN_CLOCK
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
-from tillflow.streaming import live_marts
+from tillflow.streaming import live_marts, records
 from tillflow.streaming.runner import DRAIN
 
 
@@ -24,7 +23,20 @@ def award_reward_points(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     loyalty.run_award(lake, Shop(spark, data_dir), RUN_CLOCK)
     done = lake.snapshot()
-    return points.award_statement(done.read(CUSTOMERS.stored_name), loyalty.awarded_at(done, RUN_CLOCK))
+    return points.award_statement(loyalty.balances(done), loyalty.awarded_at(done, RUN_CLOCK))
+
+
+def award_points_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award points every noon on the tables that the ingest stream is writing, without stopping it.
+
+    One row per award and customer who earned in it, with the balance afterwards. The stream's arrival
+    times are the clock, and an award sees only the rows that were stored before its noon.
+    """
+    shop, lake = Shop(spark, data_dir), Lake.scratch(spark)
+    with lake.transaction() as transaction:
+        ingest.copy_tables(transaction, shop)
+    records.start_ingest(shop.record_stream(), lake, DRAIN, first_award=FIRST_STREAM_AWARD).awaitTermination()
+    return lake.read(loyalty.STATEMENTS)
 
 
 def points_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.catalog import CATEGORIES, ITEMS, ORDERS, PRODUCTS, table_named
-from tillflow.operators import marts, reports
+from tillflow.catalog import CATEGORIES, ITEMS, ORDERS, PRODUCTS, TABLES, table_named
+from tillflow.operators import bookkeeping, marts, reports
 from tillflow.plans import daily, models, replication
 from tillflow.queries.dates import LOG_END, RUN_CLOCK, RUN_DATE
 from tillflow.sources.lake import Lake
@@ -123,7 +123,7 @@ def order_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Every order has a row, with zero counts and null sums for what it lacks.
     """
     reads = ["orders", "customers", "items", "payments", "reviews"]
-    facts = models.Model("order_facts", reads, reports.order_facts, "order_id", materialization="table")
+    facts = models.Model("order_facts", reads, reports.order_facts, materialization="table")
     with Lake.scratch(spark).transaction() as transaction:
         return models.build([facts], Shop(spark, data_dir).named, transaction)[facts.name]
 
@@ -153,6 +153,46 @@ def live_city_revenue_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_marts.city_revenue(lake.snapshot())
 
 
+def live_marts_on_shared_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three marts, kept current from one replication of the change stream, and tested.
+
+    The run date is that of the newest change, so orders leave the marts as it moves. ``mart`` names each
+    row's model, and ``label`` is its order, category or city.
+    """
+    lake, feed = Lake.scratch(spark), Shop(spark, data_dir).change_stream()
+    live_marts.start_marts(feed, lake, live_marts.sales_marts(), DRAIN, TABLES).awaitTermination()
+    with lake.transaction() as transaction:
+        declared, built = live_marts.sales_models(transaction.before)
+        transaction.replace(models.TEST_RESULTS, models.run_tests(declared, built))
+
+    def rows(model: str, mart: str, label: str, *measures: str) -> DataFrame:
+        run_date = F.lit(live_marts.moving_date(transaction)).alias("run_date")
+        return built[model].select(run_date, F.lit(mart).alias("mart"), F.col(label).alias("label"), *measures)
+
+    return (
+        rows(models.ORDERS_MODEL, "orders", "order_id")
+        .unionByName(rows(models.CATEGORY_MODEL, "category_sales", "product_category_name_english", "unit_sales"), True)
+        .unionByName(rows(models.CITY_MODEL, "city_revenue", "customer_city", "revenue"), True)
+    )
+
+
+def revenue_journal_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders' revenue as it was known at each daily close, with every later correction.
+
+    One row per close, order and delivery date whose amount changed. A delete takes revenue back and a new
+    delivery date moves it, so the adjustments add up to today's amounts.
+    """
+    lake = Lake.scratch(spark)
+    replication.close_books(lake, Shop(spark, data_dir).change_log)
+    return lake.read(replication.REVENUE_JOURNAL)
+
+
+def allocate_payments_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments split over its items to the cent, so that revenue by seller or product adds up."""
+    shop = Shop(spark, data_dir)
+    return bookkeeping.allocate_payments(shop.items, shop.payments)
+
+
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undelivered orders past their promised date, kept current from the change stream.
 

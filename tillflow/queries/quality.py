@@ -1,4 +1,4 @@
-"""Data tests on the shop's tables and on the records about to be loaded."""
+"""Data tests on the shop's tables and on the records about to be loaded, and jobs that clean them."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.catalog import TABLES
-from tillflow.operators import quality, records
+from tillflow.operators import cities, quality, records
 from tillflow.operators.history import current_texts
-from tillflow.session import materialize
+from tillflow.plans import erasure
+from tillflow.session import materialize, scratch_folder
 from tillflow.sources.shop import Shop
 
 # (table, column)
@@ -89,3 +90,25 @@ def check_payments_against_items(spark: SparkSession, data_dir: str) -> DataFram
     """
     shop = Shop(spark, data_dir)
     return quality.payment_mismatches(shop.items, shop.payments)
+
+
+def standardize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spelling per city for customers and sellers, with missing cities filled in from the zip prefix.
+
+    One row per customer and seller. Its ``outcome`` is kept, respelled, filled or unknown.
+    """
+    shop = Shop(spark, data_dir)
+    customers = shop.customers.select(F.lit("customers"), "customer_id", "customer_city", "customer_zip_code_prefix")
+    sellers = shop.sellers.select(F.lit("sellers"), "seller_id", "seller_city", "seller_zip_code_prefix")
+    places = customers.union(sellers).toDF("table_name", "row_key", "city", "zip_prefix")
+    return cities.standardize_cities(places).drop("zip_prefix")
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the tables and feeds without the personal data of accounts deleted at the source, and list every erasure.
+
+    One row per store, entry and account, with the number of values erased there.
+    """
+    shop, copy = Shop(spark, data_dir), Shop(spark, scratch_folder(spark, "erased"))
+    erasure.erase_accounts(shop, erasure.closed_accounts(shop.change_log), copy.folder)
+    return spark.read.parquet(copy.path(erasure.ERASURES))

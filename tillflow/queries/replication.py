@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, Table
+from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, TABLES, TOPIC_PREFIX, Table, mapped_tables
 from tillflow.functions.clock import instant
 from tillflow.operators import changes, history
 from tillflow.plans import ingest, replication, typed_replicas
@@ -16,6 +16,7 @@ from tillflow.queries.dates import (
     LOG_END,
     RESTORE_POINT,
     SCHEMA_BASELINE,
+    TOPIC_SWITCH,
 )
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
@@ -80,7 +81,7 @@ def replica_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     log, lake = Shop(spark, data_dir).change_log, Lake.scratch(spark)
     in_last_batch = F.col("arrived_at") >= instant(LAST_BATCH_START)
     replication.load_replicas(lake, log.where(~in_last_batch), LAST_BATCH_START)
-    replication.merge_batch(lake, changes.earliest_copies(log).where(in_last_batch), LOG_END)
+    replication.merge_batch(lake, changes.new_copies(log.where(in_last_batch), log.where(~in_last_batch)), LOG_END)
     return lake.read(replication.MERGE_REPORT)
 
 
@@ -102,6 +103,23 @@ def replicate_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def onboard_change_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add two topics to a running replication, catch up on their earlier messages, and account for every topic.
+
+    The categories and the staging orders join the other seven tables. Each message counts once: as
+    ``streamed``, as ``caught_up`` from those set aside before its topic was added, or as still ``set_aside``.
+    """
+    feed, lake = Shop(spark, data_dir).change_stream(), Lake.scratch(spark)
+    first_map = {table.topic: table.name for table in TABLES if table != CATEGORIES}
+    added = {CATEGORIES.topic: CATEGORIES.name, f"{TOPIC_PREFIX}ORDERS_STAGING": "orders_staging"}
+    is_early, tables = F.col("arrived_at") < instant(TOPIC_SWITCH), mapped_tables(first_map | added)
+    for mapped in (mapped_tables(first_map), tables):
+        streaming.start_mapped_replication(feed.where(is_early), lake, DRAIN, mapped, "early").awaitTermination()
+    at_switch = lake.snapshot()
+    streaming.start_mapped_replication(feed.where(~is_early), lake, DRAIN, tables, "late").awaitTermination()
+    return streaming.onboarding_summary(lake.snapshot(), at_switch, tables)
+
+
 def replica_view_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category replica as a plain table, read from the stored payloads.
 
@@ -129,8 +147,8 @@ def replica_view_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build typed replicas of the early log, let the rest widen them, and describe their columns.
 
-    One row per table and column. A column that the source added has the narrowest type that fits its values,
-    and the time at which it was first seen. Older rows stay, with null in it.
+    One row per table and column. A column that the source added has the narrowest type that its values
+    survive, and the time at which it was first seen. Older rows stay, with null in it.
     """
     log, lake = Shop(spark, data_dir).change_log, Lake.scratch(spark)
     early = F.col("arrived_at") < instant(SCHEMA_BASELINE)

@@ -37,7 +37,9 @@ class Folders:
         self._files.delete(self._path(folder), True)
 
     def rename(self, path: str, new_path: str) -> None:
-        if not self._files.rename(self._path(path), self._path(new_path)):
+        """Move a file or folder that this run has written to a path that is free."""
+        self._files.mkdirs(self._path(new_path).getParent())
+        if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
             raise OSError(f"cannot rename {path} to {new_path}")
 
     def read_text(self, path: str) -> str:

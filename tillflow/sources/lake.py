@@ -4,15 +4,17 @@ Spark writes every change to a new folder. One small commit file then lists the
 *layers*, of each table, so readers see the state before a commit or after it and never a mix.
 An upsert writes only the changed rows, as a *patch* layer that hides older rows with the same key.
 Nothing is overwritten or deleted: old versions stay readable until ``retired_folders`` are cleared.
+Layers are written in the order of the column that they are looked up by, so Parquet's own statistics
+let a lookup skip all but a page or so per key.
 
-A lake has one writer at a time. Give jobs that run side by side a lake each.
+A lake has one writer at a time. Jobs that share tables run in the batches of one stream.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -23,15 +25,25 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.expressions import named, quoted
 from tillflow.session import scratch_folder, tune
 from tillflow.sources.folders import Folders
 from tillflow.sources.inline import no_rows
+from tillflow.sources.pruning import Values, is_among, listed_values
 
 # A row of an upsert with this column set to true removes its key.
 DELETED = "_deleted"
+# No table may have a column of this name.
+LAYER = "_layer"
 # Fewer layers than this are not worth folding together.
 LAYERS_PER_FOLD = 6
 _PARALLEL_WRITES = 12
+# A lookup reads a whole page for each key.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+# A lookup's keys go to the scan as a list while they are few for the table's size. More would touch every page anyway.
+_FEWEST_LISTED_KEYS, _BYTES_PER_LISTED_KEY, _MOST_LISTED_KEYS = 500, 64 << 10, 20_000
+# A layer that may be larger than this is cut into ranges of its order. A smaller one is only sorted file by file.
+_RANGED_LAYER_BYTES = 128 << 20
 
 
 class ConcurrentCommit(RuntimeError):
@@ -50,11 +62,12 @@ class Layer:
 
 @dataclass(frozen=True)
 class Stored:
-    """A table: its layers, oldest first, and the key by which its patches apply."""
+    """A table: its layers, oldest first, the key by which its patches apply, and the column that orders its files."""
 
     schema: str
     key: Sequence[str] = ()
     layers: Sequence[Layer] = field(default_factory=list)
+    order: str | None = None
 
     @property
     def foldable(self) -> Sequence[Layer]:
@@ -76,7 +89,7 @@ class Routed:
 
 
 def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in rows.schema)
+    return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in rows.schema)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -102,22 +115,52 @@ class Snapshot:
         """False if nothing was ever written to the table. It costs no job."""
         return name in self._stored() and bool(self._stored()[name].layers)
 
+    def listed_keys(self, names: Iterable[str]) -> int:
+        """How many keys are worth handing to the scans of these tables."""
+        size = sum(layer.size for name in names for layer in self._table(name).layers)
+        return min(max(size // _BYTES_PER_LISTED_KEY, _FEWEST_LISTED_KEYS), _MOST_LISTED_KEYS)
+
+    def _table(self, name: str) -> Stored:
+        if name not in self._stored():
+            raise KeyError(f"no table {name!r} in version {self.version}; there are {self.names()}")
+        return self._tables[name]
+
     def read(self, target: str | Routed, matching: DataFrame | None = None) -> DataFrame:
         """The rows of a table, or only those that agree with one of the distinct rows of ``matching``.
 
-        That join is made right at the scan, so looking up a small batch never shuffles the table.
+        The values of its first column are pushed down to the scan, and of routed tables only those that it
+        names are read. So the cost of looking up a small batch follows the batch, not the table.
         """
-        routes = target.tables if isinstance(target, Routed) else {None: target}
+        routed = isinstance(target, Routed)
+        routes = target.tables if routed else {target: target}
+        key = max((list(self._table(name).key) for name in routes.values()), key=len)
+        key += [target.column] if routed else []
+        wanted: dict[str, Values] = dict.fromkeys(routes)
+        if matching is not None:
+            route = F.col(target.column) if routed else F.lit(target)
+            listed = listed_values(matching, route, matching.columns[0], self.listed_keys(routes.values()))
+            wanted = {value: listed[value] for value in routes if value in listed} or {next(iter(routes)): []}
+
         bases, patches = [], []
-        for value, name in routes.items():
-            if name not in self._stored():
-                raise KeyError(f"no table {name!r} in version {self.version}; there are {self.names()}")
-            table = self._tables[name]
-            tag = {} if value is None else {target.column: F.lit(value)}
-            base, *own_patches = (rows.withColumns(tag) for rows in self._base_and_patches(table))
+        for value, values in wanted.items():
+            layers = self._base_and_patches(self._tables[routes[value]])
+            if values is not None:
+                is_wanted = is_among(matching.columns[0], values)
+                layers = [rows.where(is_wanted) for rows in layers]
+            base, *own_patches = [rows.withColumn(target.column, F.lit(value)) for rows in layers] if routed else layers
             bases.append(base)
             patches += own_patches
-        return _without_deleted(_patched(_union(bases), patches, [*table.key, *tag], matching))
+        if patches and matching is not None and not set(matching.columns) <= set(key):
+            # A patch may have changed the column. So find the keys that ever matched, and look those up.
+            keys = _narrowed(_union(bases + patches), matching).select(*key).distinct()
+            return _narrowed(self.read(target, keys), matching)
+        return _without_deleted(_patched(_union(bases), patches, key, matching))
+
+    def unseen(self, name: str, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows of ``batch``, which has each key once, whose key the table lacks."""
+        if not self.has_rows(name):
+            return batch
+        return batch.join(self.read(name, batch.select(*on)), list(on), "left_anti").select(*batch.columns)
 
     def _base_and_patches(self, table: Stored) -> list[DataFrame]:
         layers = table.layers
@@ -131,23 +174,30 @@ class Snapshot:
         return _union([self.spark.read.schema(schema).parquet(*(one.path for one in run)) for schema, run in runs])
 
 
-def _patched(base: DataFrame, patches: Sequence[DataFrame], key: list[str], matching: DataFrame | None) -> DataFrame:
-    """The newest row of each key. Only the patches are regrouped; the base is just filtered."""
+def _narrowed(rows: DataFrame, matching: DataFrame, how: str = "inner") -> DataFrame:
+    return rows.join(matching, matching.columns, how).select(*map(named, rows.columns))
 
-    def narrowed(rows: DataFrame) -> DataFrame:
-        return rows if matching is None else rows.join(matching, matching.columns).select(*rows.columns)
+
+def _patched(base: DataFrame, patches: Sequence[DataFrame], key: list[str], matching: DataFrame | None) -> DataFrame:
+    """The newest row of each key, or of the ``matching`` keys. The base is never regrouped as a whole."""
 
     def newest(stacked: DataFrame) -> DataFrame:
-        values = [F.max_by(name, "_layer").alias(name) for name in stacked.columns if name not in key]
-        return stacked.groupBy(*key).agg(*values).select(*stacked.columns).drop("_layer")
+        values = [F.max_by(named(name), LAYER).alias(name) for name in stacked.columns if name not in key]
+        return stacked.groupBy(*key).agg(*values).select(*map(named, stacked.columns)).drop(LAYER)
 
     if not patches:
-        return narrowed(base)
-    layers = [rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate([base, *patches])]
-    if matching is not None and set(matching.columns) <= set(key):
-        return newest(narrowed(_union(layers)))
-    unchanged = narrowed(base).join(_union(patches).select(*key), key, "left_anti").select(*base.columns)
-    return _union([unchanged, narrowed(newest(_union(layers[1:])) if len(patches) > 1 else patches[0])])
+        return base if matching is None else _narrowed(base, matching)
+    layers = [rows.withColumn(LAYER, F.lit(i)) for i, rows in enumerate([base, *patches])]
+    if matching is not None:
+        return newest(_narrowed(_union(layers), matching))
+    unchanged = _narrowed(base, _union(patches).select(*key), "left_anti")
+    return _union([unchanged, newest(_union(layers[1:])) if len(patches) > 1 else patches[0]])
+
+
+def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _RANGED_LAYER_BYTES:
+        rows = rows.repartitionByRange(*columns)
+    return rows.sortWithinPartitions(*columns)
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
@@ -201,37 +251,39 @@ class Transaction(Snapshot):
         """Start a table from Parquet files elsewhere. They are never changed, and must stay in place."""
         self._stored()[name] = Stored(schema, (), [Layer(path, schema, self._lake.folders.size(path))])
 
-    def append(self, target: str | Routed, rows: DataFrame) -> None:
-        self._submit(target, rows, key=(), keep=True)
+    def append(self, target: str | Routed, rows: DataFrame, order: str | None = None) -> None:
+        """Add rows. ``order`` is the column that they will be looked up by, if any."""
+        self._submit(target, rows, (), order, keep=True)
 
-    def replace(self, target: str | Routed, rows: DataFrame) -> None:
-        self._submit(target, rows, key=(), keep=False)
+    def replace(self, target: str | Routed, rows: DataFrame, order: str | None = None) -> None:
+        self._submit(target, rows, (), order, keep=False)
 
-    def upsert(self, target: str | Routed, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, target: str | Routed, rows: DataFrame, key: Sequence[str], order: str | None = None) -> None:
         """Insert, update or delete by ``key``, which must be unique in ``rows`` and never null."""
-        self._submit(target, rows, key=tuple(key), keep=True)
+        self._submit(target, rows, tuple(key), order or key[0], keep=True)
 
-    def _submit(self, target: str | Routed, rows: DataFrame, key: Sequence[str], keep: bool) -> None:
-        self._pending.append((self._in_background(self._write, target, rows, key), keep))
+    def _submit(self, target: str | Routed, rows: DataFrame, key: Sequence[str], order: str | None, keep: bool) -> None:
+        self._pending.append((self._in_background(self._write, target, rows, key, order), keep))
 
     def _in_background(self, function: Callable, *arguments: object) -> Future:
         return self._pool.submit(inheritable_thread_target(self.spark)(function), *arguments)
 
-    def _write(self, target: str | Routed, rows: DataFrame, key: Sequence[str]) -> dict[str, Stored]:
-        folders = self._lake.folders
+    def _write(self, target: str | Routed, rows: DataFrame, key: Sequence[str], order: str | None) -> dict[str, Stored]:
+        folders, routing = self._lake.folders, [] if isinstance(target, str) else [target.column]
+        writer = _in_order(rows, *routing, order).write.options(**_SMALL_PAGES) if order else rows.write
         if isinstance(target, str):
             folder = self.new_folder(target)
-            rows.write.parquet(folder)
+            writer.parquet(folder)
             schema, paths = _schema_of(rows), {target: folder}
         else:
             folder = self.new_folder("routed")
-            rows.write.partitionBy(target.column).parquet(folder)
+            writer.partitionBy(target.column).parquet(folder)
             schema = _schema_of(rows.drop(target.column))
             paths = {name: f"{folder}/{target.column}={value}" for value, name in target.tables.items()}
         written = {}
         for name, path in paths.items():
             layers = [Layer(path, schema, folders.size(path), patch=bool(key))] if folders.exists(path) else []
-            written[name] = Stored(schema, key, layers)
+            written[name] = Stored(schema, key, layers, order)
         return written
 
     def _stored(self) -> dict[str, Stored]:
@@ -239,14 +291,16 @@ class Transaction(Snapshot):
             write, keep = self._pending.pop(0)
             for name, new in write.result().items():
                 old = self._tables.get(name) if keep else None
-                self._tables[name] = Stored(new.schema, new.key or old.key, [*old.layers, *new.layers]) if old else new
+                if old:
+                    new = Stored(new.schema, new.key or old.key, [*old.layers, *new.layers], new.order or old.order)
+                self._tables[name] = new
         return self._tables
 
     def _folded(self, name: str, table: Stored) -> Stored:
         kept, folded = table.layers[: -len(table.foldable)], table.foldable
         base, *patches = self._base_and_patches(replace(table, layers=folded))
         rows = _patched(base, patches, list(table.key), None)
-        (layer,) = self._write(name, rows if kept else _without_deleted(rows), ())[name].layers
+        (layer,) = self._write(name, rows if kept else _without_deleted(rows), (), table.order)[name].layers
         patch = bool(kept) and any(one.patch for one in folded)
         return replace(table, layers=[*kept, replace(layer, patch=patch)])
 
@@ -296,7 +350,7 @@ class Lake:
             return Snapshot(self.spark, 0, {}, {})
         state = json.loads(self.folders.read_text(self._commit_file(version)))
         tables = {
-            name: Stored(table["schema"], tuple(table["key"]), [Layer(**layer) for layer in table["layers"]])
+            name: Stored(**table | {"key": tuple(table["key"]), "layers": [Layer(**one) for one in table["layers"]]})
             for name, table in state["tables"].items()
         }
         return Snapshot(self.spark, version, tables, state["marks"])

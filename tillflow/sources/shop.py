@@ -9,15 +9,18 @@ from tillflow.catalog import Table
 from tillflow.session import tune
 from tillflow.sources.folders import Folders
 
+# A backlog of the change log is merged in batches of this many bytes of files. Nothing is dropped.
+CHANGE_BATCH_BYTES = 4 << 30
+
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """The files at ``path``, present and future, as a stream. Either limit sets the batch size."""
+    """The files at ``path``, present and future, as a stream. ``max_files``, or else ``max_bytes``, limits a batch."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if max_bytes:
+    elif max_bytes:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     # The file source takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Folders(spark, path).is_file(path) else path)
@@ -89,9 +92,9 @@ class Shop:
     def export_lines(self) -> DataFrame:
         return self._read("export_lines", catalog.EXPORT_LINES_SCHEMA)
 
-    def record_stream(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
-        path = self.path("stream_records")
-        return parquet_stream(self.spark, path, catalog.STREAM_RECORDS_SCHEMA, max_files, max_bytes)
+    def record_stream(self) -> DataFrame:
+        """Every look takes all new files, whose times say nothing of their order. The jobs cut them into batches."""
+        return parquet_stream(self.spark, self.path("stream_records"), catalog.STREAM_RECORDS_SCHEMA)
 
-    def change_stream(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    def change_stream(self, max_files: int | None = None, max_bytes: int | None = CHANGE_BATCH_BYTES) -> DataFrame:
         return parquet_stream(self.spark, self.path("change_log"), catalog.CHANGE_LOG_SCHEMA, max_files, max_bytes)

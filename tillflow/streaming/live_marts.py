@@ -1,170 +1,294 @@
-"""Marts that follow the change stream, each committed together with the merge of its replicas.
+"""Marts that follow the change stream. Any number share one set of replicas, and are committed with its merge.
 
 A batch does not recompute a mart. It finds the orders that it touches, takes back what they added
-before the merge, and adds what they add after it.
+before the merge, and adds what they add after it. A mart is built from the replicas only when it joins
+them, when it has missed a merge, or when its date moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, Field, Table
-from tillflow.functions.clock import date_of_ms, utc_date
+from tillflow.catalog import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, Field, Table
+from tillflow.functions.clock import date_of_ms, from_epoch_ms, utc_date
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators import marts, points
 from tillflow.operators.changes import ROW_ID, is_delete, with_image_fields
 from tillflow.operators.marts import DELIVERED_AT
+from tillflow.operators.replica import typed_view
 from tillflow.operators.reports import PROMISED_AT
 from tillflow.operators.skew import union_all
-from tillflow.plans.replication import Merge, create_replicas
-from tillflow.plans.typed_replicas import create_typed, store_typed, typed_name
+from tillflow.plans import models
+from tillflow.plans.replication import Merge, create_replicas, is_in_step, mark_in_step, newest_change_ms, read_replicas
+from tillflow.plans.typed_replicas import rebuild_typed, store_typed
 from tillflow.sources.lake import DELETED, Lake, Snapshot, Transaction
 from tillflow.streaming import totals
 from tillflow.streaming.replication import EVERY_MINUTE, start_replication
 from tillflow.streaming.runner import Pace
 
 CITY_TOTALS = "live_city_totals"
+RECENT_ORDERS = "live_recent_orders"
+SOLD_PRODUCTS = "live_sold_products"
 POINTS = "live_points"
 OPEN_ORDERS = "open_orders"
 
 # The statuses that end the wait for a delivery.
 CLOSED_STATUSES = ("canceled", "delivered")
-_NEWEST_ORDER_CHANGE = "newest_order_change_ms"
 
-# The columns of each table that the live marts depend on.
-_USED = {
-    ORDERS: ["order_id", "customer_id", DELIVERED_AT],
-    PAYMENTS: ["order_id", "payment_value"],
-    CUSTOMERS: ["customer_id", "customer_city"],
-}
 Tables = Mapping[Table, DataFrame]
 
 
-def _used_fields(table: Table) -> list[Field]:
-    return [field for field in table.fields if field.name in _USED[table]]
+@dataclass(frozen=True)
+class _Extract:
+    """The typed columns of one replica that the marts depend on, in the ``order`` that they are looked up by."""
+
+    name: str
+    table: Table
+    columns: tuple[str, ...]
+    order: str = "id"
+
+    @property
+    def fields(self) -> list[Field]:
+        return [field for field in self.table.fields if field.name in self.columns]
 
 
-def _changed_rows(transaction: Transaction, applied: DataFrame, table: Table) -> DataFrame:
-    """The old and new forms of the rows that the ``applied`` changes altered in a used column."""
-    ids = applied.where(F.col("table_name") == table.name).select("id")
-    old, new = (side.read(typed_name(table), matching=ids) for side in (transaction.before, transaction))
-    return old.unionByName(new).groupBy(*old.columns).count().where(F.col("count") == 1)
+# An id begins with the first key column, so the order of ids serves lookups by that column too.
+_EXTRACTS = {
+    ORDERS: _Extract("live_orders", ORDERS, ("order_id", "customer_id", DELIVERED_AT)),
+    PAYMENTS: _Extract("live_payments", PAYMENTS, ("order_id", "payment_value")),
+    ITEMS: _Extract("live_items", ITEMS, ("order_id", "product_id")),
+    CUSTOMERS: _Extract("live_customers", CUSTOMERS, ("customer_id", "customer_city")),
+}
+_ORDERS_BY_CUSTOMER = _Extract("live_orders_by_customer", ORDERS, ("order_id", "customer_id"), order="customer_id")
 
 
-def _touched_orders(transaction: Transaction, merge: Merge) -> DataFrame:
-    applied = transaction.stage(merge.compared.where("wins").select(*ROW_ID))
-    changed = {table: _changed_rows(transaction, applied, table) for table in merge.tables}
-    if CUSTOMERS in changed:
-        moved = transaction.stage(changed[CUSTOMERS].select("customer_id").distinct())
-        changed[CUSTOMERS] = transaction.read(typed_name(ORDERS), matching=moved)
-    return transaction.stage(union_all(rows.select("order_id") for rows in changed.values()).distinct())
+@dataclass
+class _Batch:
+    """A merge, and the orders that it touches with all their rows before and after it. The marts share these."""
 
+    transaction: Transaction
+    merge: Merge
+    tables: Sequence[Table]
+
+    @cached_property
+    def sides(self) -> list[Tables]:
+        transaction = self.transaction
+        applied = transaction.stage(self.merge.compared.where("wins").select(*ROW_ID))
+        changed = {table: self._changed_rows(applied, table) for table in self.merge.tables if table in self.tables}
+        if CUSTOMERS in changed:
+            moved = transaction.stage(changed[CUSTOMERS].select("customer_id").distinct())
+            changed[CUSTOMERS] = transaction.read(_ORDERS_BY_CUSTOMER.name, matching=moved)
+        touched = transaction.stage(union_all(rows.select("order_id") for rows in changed.values()).distinct())
+        return [self._rows_of(touched, side) for side in (transaction.before, transaction)]
+
+    def _changed_rows(self, applied: DataFrame, table: Table) -> DataFrame:
+        """The old and new forms of the rows that the ``applied`` changes altered in a used column."""
+        ids = applied.where(F.col("table_name") == table.name).select("id")
+        old, new = (side.read(_EXTRACTS[table].name, ids) for side in (self.transaction.before, self.transaction))
+        return old.unionByName(new).groupBy(*old.columns).count().where(F.col("count") == 1)
+
+    def _rows_of(self, order_ids: DataFrame, side: Snapshot) -> Tables:
+        rows = {table: side.read(_EXTRACTS[table].name, order_ids) for table in self.tables if table != CUSTOMERS}
+        rows[ORDERS] = self.transaction.stage(rows[ORDERS])
+        if CUSTOMERS in self.tables:
+            rows[CUSTOMERS] = side.read(_EXTRACTS[CUSTOMERS].name, rows[ORDERS].select("customer_id").distinct())
+        return rows
+
+
+class LiveMart(Protocol):
+    """A table that is kept in step with the replicas of ``tables``."""
+
+    name: str
+    tables: Sequence[Table]
 
-def _rows_of(order_ids: DataFrame, side: Snapshot, transaction: Transaction, tables: Sequence[Table]) -> Tables:
-    """These orders with their payments and customers, on one side of the merge."""
-    rows = {table: side.read(typed_name(table), matching=order_ids) for table in (ORDERS, PAYMENTS)}
-    if CUSTOMERS in tables:
-        rows[ORDERS] = transaction.stage(rows[ORDERS])
-        rows[CUSTOMERS] = side.read(typed_name(CUSTOMERS), matching=rows[ORDERS].select("customer_id").distinct())
-    return rows
+    def refresh(self, transaction: Transaction, batch: _Batch | None, in_step: bool) -> None:
+        """Apply the batch, if there is one with changes to ``tables``. Unless ``in_step``, build the table anew."""
 
 
 @dataclass(frozen=True)
-class _LiveSums:
+class LiveSums:
     """A table of ``sums`` per ``group``. They must add up over disjoint sets of order ids and count their ``orders``.
 
-    ``as_of`` is the date or clock that they are for.
+    ``as_of`` is the date or clock that they are for. Without it they follow the date of the newest change.
     """
 
     name: str
     tables: Sequence[Table]
-    group: str
-    sums: Callable[[Tables], DataFrame]
-    as_of: str
-
-    def start(self, stream: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
-        with lake.transaction() as transaction:
-            create_replicas(transaction, self.tables, follower=self.name)
-            for table in self.tables:
-                create_typed(transaction, table, _used_fields(table))
-            transaction.create(self.name, self._of_everything(transaction).schema.toNullable().toDDL())
-            if transaction.has_rows(self.name) and transaction.marks[self.name] != self.as_of:
-                self._rebuild(transaction)
-            transaction.marks[self.name] = self.as_of
-        return start_replication(stream, lake, pace, self.tables, self._follow, self.name)
-
-    def _of_everything(self, snapshot: Snapshot) -> DataFrame:
-        return self.sums({table: snapshot.read(typed_name(table)) for table in self.tables})
-
-    def _rebuild(self, transaction: Transaction) -> None:
-        transaction.drop(self.name)
-        totals.add(transaction, self.name, self._of_everything(transaction), [self.group], count="orders")
-
-    def _follow(self, transaction: Transaction, merge: Merge) -> None:
-        for table in merge.tables:
-            store_typed(transaction, with_image_fields(merge.winners(table), "after"), table, _used_fields(table))
-        if not transaction.has_rows(self.name):
-            self._rebuild(transaction)
-        elif merge.tables:
-            touched, sides = _touched_orders(transaction, merge), (transaction.before, transaction)
-            old, new = (self.sums(_rows_of(touched, side, transaction, self.tables)) for side in sides)
-            taken_back = old.withColumns({name: -F.col(name) for name in old.columns if name != self.group})
-            totals.add(transaction, self.name, new.unionByName(taken_back), [self.group], count="orders")
+    group: Sequence[str]
+    sums: Callable[[Tables, date], DataFrame]
+    as_of: date | None = None
+
+    def refresh(self, transaction: Transaction, batch: _Batch | None, in_step: bool) -> None:
+        as_of = self.as_of or moving_date(transaction)
+        if _moves_to(transaction, self.name, as_of) or not in_step or (batch and not transaction.has_rows(self.name)):
+            everything = self.sums({table: transaction.read(_EXTRACTS[table].name) for table in self.tables}, as_of)
+            transaction.drop(self.name)
+            transaction.create(self.name, everything.schema.toNullable().toDDL())
+            if transaction.has_rows(ORDERS.replica_name):
+                totals.add(transaction, self.name, everything, self.group, count="orders")
+        elif batch:
+            old, new = (self.sums(rows, as_of) for rows in batch.sides)
+            taken_back = old.withColumns({name: -F.col(name) for name in old.columns if name not in self.group})
+            totals.add(transaction, self.name, new.unionByName(taken_back), self.group, count="orders")
 
 
-def start_city_revenue(stream: DataFrame, lake: Lake, run_date: date, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
-    """Keep the city revenue mart of ``run_date`` current. Restart it with a later date to move the window."""
+@dataclass(frozen=True)
+class LiveOrders:
+    """Some ``columns`` of the orders that are ``wanted`` as of a date, which is given as in ``LiveSums``."""
+
+    name: str
+    columns: Sequence[str]
+    wanted: Callable[[date], Column]
+    as_of: date | None = None
+    tables = (ORDERS,)
+
+    def refresh(self, transaction: Transaction, batch: _Batch | None, in_step: bool) -> None:
+        as_of = self.as_of or moving_date(transaction)
+        if _moves_to(transaction, self.name, as_of) or not in_step:
+            orders = _replica(transaction, ORDERS).where(self.wanted(as_of)).select("id", *self.columns)
+            transaction.drop(self.name)
+            transaction.create(self.name, orders.schema.toNullable().toDDL())
+            if transaction.has_rows(ORDERS.replica_name):
+                transaction.upsert(self.name, orders, ["id"])
+        elif batch:
+            images = with_image_fields(batch.merge.winners(ORDERS), "after")
+            orders = images.select("id", "op", *typed_columns("after", ORDERS.fields))
+            gone = is_delete() | ~self.wanted(as_of).eqNullSafe(True)
+            transaction.upsert(self.name, orders.select("id", *self.columns, gone.alias(DELETED)), ["id"])
+
+
+def _moves_to(transaction: Transaction, name: str, as_of: date) -> bool:
+    """Note the date that a mart is for, and tell whether that is a new one."""
+    earlier, transaction.marks[name] = transaction.marks.get(name), as_of.isoformat()
+    return earlier != as_of.isoformat()
+
+
+def _replica(snapshot: Snapshot, table: Table) -> DataFrame:
+    return typed_view(read_replicas(snapshot, [table]), table.fields)
+
+
+def moving_date(snapshot: Snapshot) -> date:
+    """The UTC date of the newest change in any replica; the start of 1970 before there is one."""
+    return from_epoch_ms(newest_change_ms(snapshot) or 0).date()
+
+
+def _refresh(transaction: Transaction, live: Sequence[LiveMart], merge: Merge | None) -> None:
+    merged = merge.tables if merge else []
+    summed = list(dict.fromkeys(table for mart in live if isinstance(mart, LiveSums) for table in mart.tables))
+    for extract in [*map(_EXTRACTS.get, summed), *([_ORDERS_BY_CUSTOMER] if CUSTOMERS in summed else [])]:
+        if not is_in_step(transaction, extract.name, [extract.table]):
+            rebuild_typed(transaction, extract.name, extract.table, extract.fields, extract.order)
+        elif extract.table in merged:
+            images = with_image_fields(merge.winners(extract.table), "after")
+            store_typed(transaction, extract.name, images, extract.fields, extract.order)
+        mark_in_step(transaction, extract.name, [extract.table])
+    batch = _Batch(transaction, merge, summed)
+    for mart in live:
+        is_touched = any(table in merged for table in mart.tables)
+        mart.refresh(transaction, batch if is_touched else None, is_in_step(transaction, mart.name, mart.tables))
+        mark_in_step(transaction, mart.name, mart.tables)
+
+
+def start_marts(
+    stream: DataFrame, lake: Lake, live: Sequence[LiveMart], pace: Pace = EVERY_MINUTE, tables: Sequence[Table] = ()
+) -> StreamingQuery:
+    """Replicate ``tables`` and those that the marts need, once, and keep all the marts current.
+
+    Restart it with further marts to add them. With further tables it reads the feed from its start again,
+    which leaves the other replicas as they are.
+    """
+    tables = sorted({*tables, *(table for mart in live for table in mart.tables)}, key=lambda table: table.name)
+    with lake.transaction() as transaction:
+        create_replicas(transaction, tables)
+        _refresh(transaction, live, None)
+    return start_replication(stream, lake, pace, tables, lambda transaction, merge: _refresh(transaction, live, merge))
+
+
+def city_mart(run_date: date | None = None) -> LiveSums:
+    """The city revenue mart, for ``city_revenue``."""
+
+    def sums(rows: Tables, as_of: date) -> DataFrame:
+        return marts.city_totals(marts.recent_orders(rows[ORDERS], as_of), rows[PAYMENTS], rows[CUSTOMERS])
 
-    def sums(rows: Tables) -> DataFrame:
-        return marts.city_totals(marts.recent_orders(rows[ORDERS], run_date), rows[PAYMENTS], rows[CUSTOMERS])
+    return LiveSums(CITY_TOTALS, (ORDERS, PAYMENTS, CUSTOMERS), ["customer_city"], sums, run_date)
 
-    mart = _LiveSums(CITY_TOTALS, (ORDERS, PAYMENTS, CUSTOMERS), "customer_city", sums, run_date.isoformat())
-    return mart.start(stream, lake, pace)
+
+def points_mart(clock: datetime) -> LiveSums:
+    """Each customer's points for the orders matured by ``clock``, for ``earned_points``."""
+
+    def sums(rows: Tables, as_of: datetime) -> DataFrame:
+        return points.matured_totals(rows[ORDERS], rows[PAYMENTS], as_of)
+
+    return LiveSums(POINTS, (ORDERS, PAYMENTS), ["customer_id"], sums, clock)
+
+
+def open_orders() -> LiveOrders:
+    """The orders that await delivery, for ``overdue_orders``. No date decides which they are."""
+    waiting = F.col(DELIVERED_AT).isNull() & ~F.col("order_status").isin(*CLOSED_STATUSES).eqNullSafe(True)
+    return LiveOrders(OPEN_ORDERS, ["order_id", "customer_id", "order_status", PROMISED_AT], lambda _: waiting, date.max)
+
+
+def sales_marts(run_date: date | None = None) -> list[LiveMart]:
+    """What ``sales_models`` reads, beside the replicas of products and categories."""
+
+    def products(rows: Tables, as_of: date) -> DataFrame:
+        sold = rows[ITEMS].join(marts.recent_orders(rows[ORDERS], as_of), "order_id", "left_semi")
+        return sold.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
+
+    return [
+        LiveOrders(RECENT_ORDERS, ["order_id", "customer_id"], marts.delivered_recently, run_date),
+        LiveSums(SOLD_PRODUCTS, (ORDERS, ITEMS), ["product_id"], products, run_date),
+        city_mart(run_date),
+    ]
+
+
+def sales_models(snapshot: Snapshot) -> tuple[list[models.Model], dict[str, DataFrame]]:
+    """The three marts as of one batch: their declarations with the column tests, and their views by name."""
+
+    def categories(sold: DataFrame) -> DataFrame:
+        known = sold.join(_replica(snapshot, PRODUCTS), "product_id").select("product_id", "product_category_name")
+        return marts.products_per_category(known.distinct(), _replica(snapshot, CATEGORIES))
+
+    live = {
+        models.ORDERS_MODEL: {"reads": [RECENT_ORDERS], "query": lambda recent: recent.drop("id")},
+        models.CATEGORY_MODEL: {"reads": [SOLD_PRODUCTS], "query": categories},
+        models.CITY_MODEL: {"reads": [CITY_TOTALS], "query": marts.rounded_city_revenue},
+    }
+    declared = [replace(model, **live[model.name]) for model in models.mart_models(moving_date(snapshot))]
+    return declared, models.build(declared, lambda name: totals.read(snapshot, name))
+
+
+def start_city_revenue(stream: DataFrame, lake: Lake, run_date: date, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
+    """Keep the city revenue mart of ``run_date`` current. Restart it with a later date to move the window."""
+    return start_marts(stream, lake, [city_mart(run_date)], pace)
 
 
 def city_revenue(snapshot: Snapshot) -> DataFrame:
-    """The mart of ``start_city_revenue`` as of its last batch."""
+    """The mart of ``city_mart`` as of its last batch."""
     return marts.rounded_city_revenue(totals.read(snapshot, CITY_TOTALS))
 
 
 def start_points(stream: DataFrame, lake: Lake, clock: datetime, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Keep each customer's points for the orders matured by ``clock`` current. Restart it to move the clock."""
-
-    def sums(rows: Tables) -> DataFrame:
-        return points.matured_totals(rows[ORDERS], rows[PAYMENTS], clock)
-
-    return _LiveSums(POINTS, (ORDERS, PAYMENTS), "customer_id", sums, clock.isoformat()).start(stream, lake, pace)
+    return start_marts(stream, lake, [points_mart(clock)], pace)
 
 
 def earned_points(snapshot: Snapshot) -> DataFrame:
-    """The points of ``start_points`` as of its last batch."""
+    """The points of ``points_mart`` as of its last batch."""
     return totals.read(snapshot, POINTS)
 
 
 def start_overdue_orders(stream: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
-    """Keep the orders that await delivery, and the time of the newest order change, for ``overdue_orders``."""
-
-    def follow(transaction: Transaction, merge: Merge) -> None:
-        if not merge.tables:
-            return
-        winners = merge.winners(ORDERS)
-        orders = with_image_fields(winners, "after").select("id", "op", *typed_columns("after", ORDERS.fields))
-        closed = is_delete() | F.col(DELIVERED_AT).isNotNull() | F.col("order_status").isin(*CLOSED_STATUSES)
-        rows = orders.select("id", "order_id", "customer_id", "order_status", PROMISED_AT, closed.alias(DELETED))
-        transaction.upsert(OPEN_ORDERS, rows, ["id"])
-        times = [merge.compared.agg(F.max("ts_ms")).head()[0], transaction.marks.get(_NEWEST_ORDER_CHANGE)]
-        transaction.marks[_NEWEST_ORDER_CHANGE] = max(time for time in times if time is not None)
-
-    with lake.transaction() as transaction:
-        columns = f"id string, order_id string, customer_id string, order_status string, {PROMISED_AT} timestamp"
-        transaction.create(OPEN_ORDERS, columns)
-    return start_replication(stream, lake, pace, [ORDERS], follow, name="overdue_orders")
+    """Keep the orders that await delivery, for ``overdue_orders``."""
+    return start_marts(stream, lake, [OpenOrders()], pace)
 
 
 def overdue_orders(snapshot: Snapshot) -> DataFrame:
@@ -172,6 +296,6 @@ def overdue_orders(snapshot: Snapshot) -> DataFrame:
 
     The date is applied on reading, so an order becomes overdue without being written again.
     """
-    today = date_of_ms(F.lit(snapshot.marks.get(_NEWEST_ORDER_CHANGE)).cast("bigint"))
+    today = date_of_ms(F.lit(newest_change_ms(snapshot, [ORDERS])).cast("bigint"))
     orders = snapshot.read(OPEN_ORDERS).withColumn("days_overdue", F.datediff(today, utc_date(PROMISED_AT)))
     return orders.where(F.col("days_overdue") > 0).drop(PROMISED_AT)

@@ -1,4 +1,4 @@
-"""Streaming jobs over the shared record stream, which delivers each key's records in order.
+"""Streaming jobs over the shared record stream. They take its records in the order of their numbers.
 
 A key may be sent again at any time, and a child may come days after its order. No watermark could
 be both safe and short, so what these jobs remember lives in lake tables and not in operator state.
@@ -6,8 +6,8 @@ be both safe and short, so what these jobs remember lives in lake tables and not
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from tillflow.functions.clock import utc_date
 from tillflow.functions.money import exact_sum, to_cents
 from tillflow.functions.raw_fields import typed_columns
 from tillflow.operators import records
-from tillflow.operators.skew import matching, unseen
+from tillflow.operators.skew import matching
 from tillflow.plans.ingest import create_tables, load_records
+from tillflow.plans.loyalty import award_along, create_award_tables
 from tillflow.sources.lake import Lake, Snapshot, Transaction
 from tillflow.streaming import runner, totals
 from tillflow.streaming.runner import Pace
@@ -37,13 +38,32 @@ _MATCHES_SCHEMA = (
 _UNITS_SCHEMA = "arrival_date date, product_category_name string, units bigint, value decimal(38,10)"
 
 
+def _start(name: str, stream: DataFrame, lake: Lake, apply: Callable, pace: Pace) -> StreamingQuery:
+    return runner.start(name, stream, lake, apply, pace, numbered_by="sequence_number")
+
+
 def start_ingest(
-    stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES
+    stream: DataFrame,
+    lake: Lake,
+    pace: Pace = Pace(),
+    tables: Sequence[Table] = TABLES,
+    first_award: datetime | None = None,
 ) -> StreamingQuery:
-    """Split the stream into the typed tables and the dead letters. A batch reaches all of them or none."""
+    """Split the stream into the typed tables and the dead letters. A batch reaches all of them or none.
+
+    From the noon of ``first_award`` on, the daily award runs within the stream, on the same tables.
+    """
+
+    def load(transaction: Transaction, batch: DataFrame, batch_no: int) -> None:
+        load_records(transaction, batch, tables, batch_no)
+        if first_award:
+            award_along(transaction, batch, first_award)
+
     with lake.transaction() as transaction:
-        create_tables(transaction, tables)
-    return runner.start("ingest", stream, lake, lambda tx, batch, number: load_records(tx, batch, tables, number), pace)
+        create_tables(transaction, TABLES if first_award else tables)
+        if first_award:
+            create_award_tables(transaction)
+    return _start("ingest", stream, lake, load, pace)
 
 
 def start_throughput(
@@ -68,10 +88,10 @@ def start_throughput(
             F.count_if(is_new & F.col("is_faulty")).alias("faulty"),
         )
         totals.add(transaction, THROUGHPUT, counts, ["window_start", "table_name"])
-        transaction.append(_SEEN_RECORDS, marked.where(is_new).select("sequence_number"))
+        transaction.append(_SEEN_RECORDS, marked.where(is_new).select("sequence_number"), order="sequence_number")
 
     totals.declare(lake, THROUGHPUT, _THROUGHPUT_SCHEMA)
-    return runner.start("throughput", stream, lake, count, pace)
+    return _start("throughput", stream, lake, count, pace)
 
 
 def throughput(snapshot: Snapshot) -> DataFrame:
@@ -90,8 +110,8 @@ def _first_arrivals(transaction: Transaction, firsts: DataFrame, table: Table, k
     """The typed rows of ``table`` whose keys never came before. Their ``kept`` columns are remembered."""
     rows = firsts.where(F.col("table_name") == table.name).select(*typed_columns("fields", table.fields), "arrived_at")
     if transaction.before.has_rows(_remembered(table)):
-        rows = transaction.cache_now(unseen(rows, transaction.before.read(_remembered(table)), list(table.key)))
-    transaction.append(_remembered(table), rows.select(*table.key, *kept))
+        rows = transaction.cache_now(transaction.before.unseen(_remembered(table), rows, table.key))
+    transaction.append(_remembered(table), rows.select(*table.key, *kept), order=table.key[0])
     return rows
 
 
@@ -121,17 +141,15 @@ def start_payment_matching(
         payments = _first_arrivals(transaction, firsts, PAYMENTS, ["payment_value", "arrived_at"])
         matches = pairs(orders, payments)
         if before.has_rows(_remembered(ORDERS)):
-            # Files are written in order of arrival, so this bound skips all but the last few.
-            earliest = firsts.agg(F.unix_micros(F.min("arrived_at"))).head()[0]
-            in_reach = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")) - F.lit(within)
-            matches = matches.union(pairs(before.read(_remembered(ORDERS)).where(in_reach), payments))
-            matches = matches.union(pairs(orders, before.read(_remembered(PAYMENTS)).where(in_reach)))
+            earlier_orders = before.read(_remembered(ORDERS), payments.select("order_id").distinct())
+            earlier_payments = before.read(_remembered(PAYMENTS), orders.select("order_id"))
+            matches = matches.union(pairs(earlier_orders, payments)).union(pairs(orders, earlier_payments))
         transaction.append(MATCHES, matches)
 
     with lake.transaction() as transaction:
         transaction.create(_remembered(ORDERS), "order_id string, arrived_at timestamp")
         transaction.create(MATCHES, _MATCHES_SCHEMA)
-    return runner.start("payment_matching", stream, lake, match, pace)
+    return _start("payment_matching", stream, lake, match, pace)
 
 
 def orders_with_payments(snapshot: Snapshot) -> DataFrame:
@@ -156,7 +174,7 @@ def start_category_units(stream: DataFrame, products: DataFrame, lake: Lake, pac
         totals.add(transaction, CATEGORY_UNITS, differences, group)
 
     totals.declare(lake, CATEGORY_UNITS, _UNITS_SCHEMA)
-    return runner.start("category_units", stream, lake, count, pace)
+    return _start("category_units", stream, lake, count, pace)
 
 
 def category_units(snapshot: Snapshot) -> DataFrame:

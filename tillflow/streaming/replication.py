@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.catalog import CHANGE_LOG_SCHEMA, TABLES, Table
-from tillflow.functions.expressions import translate
-from tillflow.operators.changes import MESSAGE_ID, without_other_tables
+from tillflow.functions.expressions import or_zero, translate
+from tillflow.operators.changes import MESSAGE_ID, of_tables, without_other_tables
 from tillflow.operators.skew import union_all, unseen
 from tillflow.plans import typed_replicas
-from tillflow.plans.replication import Merge, create_replicas, merge_changes, record_runs
+from tillflow.plans.replication import Merge, create_replicas, merge_changes, read_replicas, record_runs
 from tillflow.sources.lake import Lake, Routed, Snapshot, Transaction
 from tillflow.streaming import runner, totals
 from tillflow.streaming.runner import Pace
@@ -23,61 +25,134 @@ UNMAPPED = "unmapped_messages"
 EVERY_MINUTE = Pace(interval_seconds=60)
 
 _DELIVERIES = "topic_deliveries"
-_LOG_OF_TOPIC = {table.topic: table.log_name for table in TABLES}
-_LOGS = [*_LOG_OF_TOPIC.values(), UNMAPPED]
-
-
-def start_routing(stream: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+_CAUGHT_UP = "caught_up_messages"
+
+
+def _log_of_topic(tables: Sequence[Table]) -> Column:
+    return translate("topic", {table.topic: table.log_name for table in tables})
+
+
+def _logs(tables: Sequence[Table]) -> Routed:
+    return Routed("log", {name: name for name in (*(table.log_name for table in tables), UNMAPPED)})
+
+
+def _not_yet_landed(transaction: Transaction, messages: DataFrame) -> DataFrame:
+    """Of each log that the batch has, only the batch's own span of offsets in each partition is read."""
+    spans: dict[str, list[str]] = {}
+    extents = messages.groupBy("log", "topic", "topic_partition").agg(F.min("topic_offset"), F.max("topic_offset"))
+    for log, _, partition, first, last in extents.collect():
+        if transaction.has_rows(log):
+            spans.setdefault(log, []).append(f"topic_partition = {partition} AND topic_offset BETWEEN {first} AND {last}")
+    landed = [transaction.read(log).where(" OR ".join(conditions)) for log, conditions in spans.items()]
+    return unseen(messages, union_all(landed), MESSAGE_ID) if landed else messages
+
+
+def _land(transaction: Transaction, batch: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Add the batch's new messages to their logs. Returns its distinct messages, so that it is read only once."""
+    log = F.coalesce(_log_of_topic(tables), F.lit(UNMAPPED)).alias("log")
+    delivered = transaction.cache(batch.groupBy(*batch.columns, log).agg(F.count("*").alias("rows_read")))
+    messages = delivered.drop("rows_read")
+    has_landed = any(map(transaction.has_rows, _logs(tables).tables))
+    new = _not_yet_landed(transaction, messages) if has_landed else messages
+    totals.add(transaction, _DELIVERIES, delivered.select("topic", "rows_read"), ["topic"])
+    transaction.append(_logs(tables), new, order="topic_offset")
+    return messages.drop("log")
+
+
+def _create_logs(transaction: Transaction, tables: Sequence[Table]) -> DataFrame | None:
+    """Create the logs that are absent. The messages set aside for their topics move there, and are returned."""
+    added = [table for table in tables if table.log_name not in transaction.names()]
+    transaction.create(_DELIVERIES, "topic string, rows_read bigint")
+    transaction.create(_CAUGHT_UP, "topic string, caught_up bigint")
+    for name in _logs(tables).tables:
+        transaction.create(name, CHANGE_LOG_SCHEMA)
+    if not added or not transaction.has_rows(UNMAPPED):
+        return None
+    set_aside = transaction.read(UNMAPPED)
+    log = F.coalesce(_log_of_topic(added), F.lit(UNMAPPED))
+    transaction.replace(_logs(added), set_aside.withColumn("log", log), order="topic_offset")
+    waiting = of_tables(set_aside, added)
+    transaction.append(_CAUGHT_UP, waiting.groupBy("topic").agg(F.count("*").alias("caught_up")))
+    return waiting
+
+
+def start_routing(stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES) -> StreamingQuery:
     """Land each message once and unchanged in the log table of its topic, or among the unmapped ones."""
-
-    def route(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        messages = batch.distinct()
-        landed = [transaction.read(name) for name in _LOGS if transaction.has_rows(name)]
-        if landed:
-            messages = transaction.cache(messages)
-            # Offsets grow with time, so this bound lets the lookup skip the older files.
-            recent = F.col("topic_offset") >= messages.agg(F.min("topic_offset")).head()[0]
-            messages = unseen(messages, union_all(landed).where(recent), MESSAGE_ID)
-        totals.add(transaction, _DELIVERIES, batch.groupBy("topic").agg(F.count("*").alias("rows_read")), ["topic"])
-        log = F.coalesce(translate("topic", _LOG_OF_TOPIC), F.lit(UNMAPPED))
-        transaction.append(Routed("log", dict(zip(_LOGS, _LOGS))), messages.withColumn("log", log))
-
     with lake.transaction() as transaction:
-        transaction.create(_DELIVERIES, "topic string, rows_read bigint")
-        for name in _LOGS:
-            transaction.create(name, CHANGE_LOG_SCHEMA)
-    return runner.start("routing", stream, lake, route, pace)
+        _create_logs(transaction, tables)
+    return runner.start("routing", stream, lake, lambda transaction, batch, _: _land(transaction, batch, tables), pace)
 
 
-def topic_summary(snapshot: Snapshot) -> DataFrame:
+def topic_summary(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Per topic: where it lands, and what has been read and landed so far."""
-    landed = union_all(map(snapshot.read, _LOGS)).groupBy("topic").agg(
+    landed = snapshot.read(_logs(tables)).groupBy("topic").agg(
         F.count("*").alias("messages"),
         F.count_distinct("record_key").alias("distinct_keys"),
         F.count_if(F.col("record_content").isNull()).alias("tombstones"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
-    target = translate("topic", _LOG_OF_TOPIC).alias("target_table")
+    target = _log_of_topic(tables).alias("target_table")
     return totals.read(snapshot, _DELIVERIES).select("topic", target, "rows_read").join(landed, "topic")
 
 
+def start_mapped_replication(
+    stream: DataFrame, lake: Lake, pace: Pace, tables: Sequence[Table], name: str = "mapped_replication"
+) -> StreamingQuery:
+    """Land the feed and replicate the topics of ``tables``, in one commit per batch. See ``catalog.mapped_tables``.
+
+    Messages of other topics are set aside. Restart it with further tables to add them: their logs and
+    replicas are first filled from those messages, and the other replicas go on as they are.
+    """
+
+    def land_and_merge(transaction: Transaction, batch: DataFrame, _: int) -> None:
+        merge_changes(transaction, of_tables(_land(transaction, batch, tables), tables), datetime.now(UTC), tables)
+
+    with lake.transaction() as transaction:
+        create_replicas(transaction, tables)
+        if (waiting := _create_logs(transaction, tables)) is not None:
+            merge_changes(transaction, waiting, datetime.now(UTC), tables)
+    return runner.start(name, stream, lake, land_and_merge, pace)
+
+
+def replica_sizes(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """The live ``rows`` of each ``topic`` whose replica has any."""
+    topic = translate("table_name", {table.name: table.topic for table in tables}).alias("topic")
+    return read_replicas(snapshot, tables).groupBy(topic).agg(F.count("*").alias("rows"))
+
+
+def onboarding_summary(snapshot: Snapshot, at_switch: Snapshot, tables: Sequence[Table]) -> DataFrame:
+    """Per topic: how its messages were taken in, and its replica's size when the map changed and now."""
+    landed = snapshot.read(_logs(tables)).groupBy("topic", "log").count().join(snapshot.read(_CAUGHT_UP), "topic", "left")
+    for name, side in (("rows_at_switch", at_switch), ("replica_rows", snapshot)):
+        landed = landed.join(replica_sizes(side, tables).withColumnRenamed("rows", name), "topic", "left")
+    is_mapped = F.col("log") != UNMAPPED
+    return landed.select(
+        "topic",
+        F.when(is_mapped, F.col("log")).alias("target_table"),
+        F.when(is_mapped, F.col("count") - or_zero("caught_up")).otherwise(0).alias("streamed"),
+        or_zero("caught_up"),
+        F.when(is_mapped, 0).otherwise(F.col("count")).alias("set_aside"),
+        *(F.when(is_mapped, or_zero(name)).alias(name) for name in ("rows_at_switch", "replica_rows")),
+    )
+
+
 def start_replication(
     stream: DataFrame,
     lake: Lake,
     pace: Pace = EVERY_MINUTE,
     tables: Sequence[Table] = TABLES,
     then: Callable[[Transaction, Merge], None] | None = None,
-    name: str = "replication",
 ) -> StreamingQuery:
     """Merge new changes into the replicas whenever there are any, and record each run, failed or not.
 
     ``then`` keeps further tables in step: what it writes is committed together with the merge.
+    Each set of tables has its own place in the feed, so a table that is added misses nothing.
     """
-    follower = name if then else None
+    name = "replication-" + sha256(" ".join(sorted(table.topic for table in tables)).encode()).hexdigest()[:12]
 
     def merge(transaction: Transaction, batch: DataFrame, _: int) -> None:
-        merged = merge_changes(transaction, batch, datetime.now(UTC), tables, follower)
+        merged = merge_changes(transaction, batch, datetime.now(UTC), tables)
         if then:
             then(transaction, merged)
 
@@ -86,7 +161,7 @@ def start_replication(
             record_runs(transaction, datetime.now(UTC), "failed", {table: {} for table in tables})
 
     with lake.transaction() as transaction:
-        create_replicas(transaction, tables, follower)
+        create_replicas(transaction, tables)
     return runner.start(name, without_other_tables(stream, tables), lake, merge, pace, record_failure)
 
 
@@ -94,4 +169,4 @@ def start_typed_replication(
     stream: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, tables: Sequence[Table] = TABLES
 ) -> StreamingQuery:
     """Like ``start_replication``, with a typed table per replica that gains columns while the stream runs."""
-    return start_replication(stream, lake, pace, tables, typed_replicas.evolve, typed_replicas.JOB_NAME)
+    return start_replication(stream, lake, pace, tables, partial(typed_replicas.evolve, tables=tables))

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.session import tune
+from tillflow.operators.skew import OrderedGroups, running_count
+from tillflow.session import scratch_folder, tune
+from tillflow.sources.folders import Folders
 from tillflow.sources.lake import Lake, Transaction
 
 _log = logging.getLogger(__name__)
@@ -18,19 +22,47 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. The size of its batches is an option of the source.
+    """How a stream runs.
 
     It looks for new data every ``interval_seconds``; with ``drain`` it takes what is there and stops.
-    A batch that fails is tried ``retries`` more times before the stream fails.
+    A batch that fails is tried ``retries`` more times before the stream fails. A batch of the record
+    stream has at most ``batch_records`` records; the size of other batches is an option of their source.
     """
 
     interval_seconds: float = 10
     drain: bool = False
     retries: int = 3
     retry_pause_seconds: float = 1
+    batch_records: int = 500
 
 
-DRAIN = Pace(drain=True)
+# For a backlog, where throughput counts and not delay.
+DRAIN = Pace(drain=True, batch_records=10_000_000)
+
+
+def _in_ranges(arrived: DataFrame, number: str, size: int, after: int | None) -> Iterator[tuple[DataFrame, int | None]]:
+    """The rows numbered above ``after``, in ranges of ``size`` numbers, each with its last number; None for the last.
+
+    Several ranges are first written out in order, so that reading one skips the others.
+    """
+    rest = arrived if after is None else arrived.where(F.col(number) > after)
+    if rest.count() <= size:
+        yield rest, None
+        return
+    spark = arrived.sparkSession
+    folder = scratch_folder(spark, "backlog")
+    try:
+        rest.repartitionByRange(number).sortWithinPartitions(number).write.parquet(folder)
+        rest = backlog = spark.read.schema(arrived.schema).parquet(folder)
+        numbers = OrderedGroups(backlog.select(number).distinct(), [], [number])
+        ranked = numbers.before(numbers.rows, earlier=running_count())
+        starts = ranked.where((F.col("earlier") % size == 0) & (F.col("earlier") > 0)).select(number).orderBy(number)
+        for (start_of_next,) in starts.toLocalIterator():
+            yield rest.where(F.col(number) < start_of_next), start_of_next - 1
+            rest = backlog.where(F.col(number) >= start_of_next)
+        yield rest, None
+    finally:
+        Folders(spark, folder).remove(folder)
 
 
 def start(
@@ -40,35 +72,48 @@ def start(
     apply: Callable[[Transaction, DataFrame, int], object],
     pace: Pace,
     on_failure: Callable[[Lake], None] | None = None,
+    numbered_by: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply(transaction, batch, batch_id)`` for each micro-batch.
+    """Call ``apply(transaction, batch, batch_no)`` for each batch, and commit it.
 
-    The commit records the batch's number, so a batch that Spark replays after a stop is skipped.
-    The number counts per checkpoint: a stream that has lost its checkpoint skips nothing.
+    A batch is what the source delivers at one look. With ``numbered_by``, that is cut into ranges of
+    this column, which are applied in order. Each commit records how far it came, so what Spark replays
+    after a stop is skipped. That counts per checkpoint: a stream that has lost its checkpoint skips nothing.
     """
     mark = f"stream:{name}"
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        query_id = tune(batch.sparkSession).sparkContext.getLocalProperty("sql.streaming.queryId")
+    def commit(batch: DataFrame, progress: dict) -> None:
         with lake.transaction() as transaction:
-            last_query, last_batch = transaction.marks.get(mark, (None, -1))
-            if last_query != query_id or last_batch < batch_id:
-                apply(transaction, batch, batch_id)
-                transaction.marks[mark] = [query_id, batch_id]
+            if transaction.marks.get(mark) != progress:
+                apply(transaction, batch, progress["batch_no"])
+                transaction.marks[mark] = progress
 
-    def commit_with_retries(batch: DataFrame, batch_id: int) -> None:
+    def commit_with_retries(batch: DataFrame, progress: dict) -> None:
         for attempt in range(pace.retries + 1):
             try:
-                return commit(batch, batch_id)
+                return commit(batch, progress)
             except Exception:
-                _log.exception("batch %d of %s failed at attempt %d", batch_id, name, attempt + 1)
+                _log.exception("batch %d of %s failed at attempt %d", progress["batch_no"], name, attempt + 1)
                 if on_failure:
                     on_failure(lake)
                 if attempt == pace.retries:
                     raise
                 time.sleep(pace.retry_pause_seconds * 2**attempt)
 
+    def take(arrived: DataFrame, look: int) -> None:
+        delivery = [tune(arrived.sparkSession).sparkContext.getLocalProperty("sql.streaming.queryId"), look]
+        last = lake.snapshot().marks.get(mark, {"delivery": None, "batch_no": -1})
+        resumed = last["delivery"] == delivery
+        if resumed and last["done_up_to"] is None:
+            return
+        if not numbered_by:
+            return commit_with_retries(arrived, {"delivery": delivery, "batch_no": look, "done_up_to": None})
+        after = last["done_up_to"] if resumed else None
+        with closing(_in_ranges(arrived, numbered_by, pace.batch_records, after)) as ranges:
+            for batch_no, (batch, done_up_to) in enumerate(ranges, last["batch_no"] + 1):
+                commit_with_retries(batch, {"delivery": delivery, "batch_no": batch_no, "done_up_to": done_up_to})
+
     interval = f"{int(pace.interval_seconds * 1000)} milliseconds"
-    writer = stream.writeStream.foreachBatch(commit_with_retries)
+    writer = stream.writeStream.foreachBatch(take)
     writer = writer.trigger(availableNow=True) if pace.drain else writer.trigger(processingTime=interval)
     return writer.option("checkpointLocation", f"{lake.root}/streams/{name}").start()
