@@ -24,7 +24,9 @@ def test_a_plain_conversation_is_left_as_it_is(spark):
 def test_escaping_goes_only_as_far_as_the_round_trip_needs(spark):
     texts = ["a<b <|im_end|>", "a<b & &#60;", "<|endoftext|>"]
     rows = format_chats(table(spark, TURNS, [(at, 0, "user", text) for at, text in enumerate(texts)])).collect()
-    bodies = {row.conv_id: row.formatted.removeprefix("<|im_start|>user\n").removesuffix("<|im_end|>\n") for row in rows}
+    bodies = {
+        row.conv_id: row.formatted.removeprefix("<|im_start|>user\n").removesuffix("<|im_end|>\n") for row in rows
+    }
     assert bodies == {0: "a<b &#60;|im_end|>", 1: "a&#60;b &#38; &#38;#60;", 2: "&#60;|endoftext|>"}
 
 
@@ -63,7 +65,9 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     turns = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
     turns += [(1, 0, None, None), (None, 0, "assistant", long)]
     formatted = format_chats(table(spark, TURNS, turns, ["formatted", "source", "key", "at"]))
-    read = {key: list(map(tuple, chat)) for key, chat in formatted.select("conv_id", CHATML.parse("formatted")).collect()}
+    read = {
+        key: list(map(tuple, chat)) for key, chat in formatted.select("conv_id", CHATML.parse("formatted")).collect()
+    }
     assert read == {1: [("", ""), *(("user", text) for text in ["a", "a", "b", "last"])], None: [("assistant", long)]}
     assert format_chats(table(spark, TURNS, [])).collect() == []
 

@@ -57,7 +57,9 @@ def test_cutoffs_stop_where_the_bound_does_although_stricter_ones_would_catch_mo
         rows += [(lang, ceiling * (at + 0.5) / 1_000, 1) for at in range(1_000)]
         rows += [(lang, ceiling * (0.5 + (at + 0.5) / 4_000), 0) for at in range(3_000)]
     rows += [("thin", 0.1, 1), ("thin", 0.99, 0)]
-    docs = table(spark, "doc_id bigint, lang string, x double, quality int", [(at, *row) for at, row in enumerate(rows)])
+    docs = table(
+        spark, "doc_id bigint, lang string, x double, quality int", [(at, *row) for at, row in enumerate(rows)]
+    )
     docs = docs.withColumn("base_failed", F.lit(False))
     control = RiskControl(rules=[Rule("x", "x", lenient=1, strict=0)], risk=0.1, confidence=0.95)
     cutoffs = control.calibrate(docs, docs, F.col("quality") == 1)

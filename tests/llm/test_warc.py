@@ -54,7 +54,9 @@ def test_odd_pages_come_back_from_the_archives(spark, tmp_path):
     html = {key: text or "" for key, _, text, _ in pages}
     for row in rows:
         payload = html[row.page_id].encode()
-        assert (row.payload, row.payload_bytes, row.payload_digest) == (payload, len(payload), digest(html[row.page_id]))
+        assert (
+            row.payload, row.payload_bytes, row.payload_digest
+        ) == (payload, len(payload), digest(html[row.page_id]))
         fetched = gzip.decompress((tmp_path / "out" / row.archive).read_bytes()[row.offset :][: row.length])
         assert fetched.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode())
 
@@ -62,7 +64,8 @@ def test_odd_pages_come_back_from_the_archives(spark, tmp_path):
 def test_small_payloads_are_not_revisited_and_damage_is_reported(spark, tmp_path):
     pages = [(at, "http://a.example/", html, NOON) for at, html in enumerate(["ab", "ab", "abc", "abc"])]
     write_archives(table(spark, PAGES, pages).coalesce(1), tmp_path / "out", "at", min_revisit_bytes=3)
-    assert [row.page_id for row in read_archives(spark, tmp_path / "out").where("record_type = 'revisit'").collect()] == [3]
+    revisits = read_archives(spark, tmp_path / "out").where("record_type = 'revisit'")
+    assert [row.page_id for row in revisits.collect()] == [3]
     (archive,) = (tmp_path / "out").glob("*.warc.gz")
     (tmp_path / "cut").mkdir()
     (tmp_path / "cut" / "short.warc.gz").write_bytes(archive.read_bytes()[:-9])

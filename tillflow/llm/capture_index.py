@@ -144,4 +144,5 @@ def capture_histories(index: DataFrame) -> DataFrame:
     extent = F.struct(F.min("position").alias("start"), F.count("*").alias("captures")).alias(history)
     placed = lookup(index, index.groupBy("url_key").agg(extent), "url_key")
     of = F.col(history)
-    return placed.withColumns({"capture_no": F.col("position") - of["start"] + 1, "n_captures": of["captures"]}).drop(history)
+    counts = {"capture_no": F.col("position") - of["start"] + 1, "n_captures": of["captures"]}
+    return placed.withColumns(counts).drop(history)

@@ -25,6 +25,7 @@ _GROWTH = 4
 _WIDEST = 1 << 40
 _PEELING_PASSES = 24
 _CELL = "struct<place: bigint, count: int, digest: bigint, checksum: int>"
+_PEELED = "struct<removed: array<bigint>, added: array<bigint>, complete: boolean, width: bigint>"
 
 
 def _fields(**values: Column) -> Column:
@@ -89,7 +90,7 @@ def _table(entries: Column) -> Column:
 
 
 def _peel(difference: Column, width: Column) -> Column:
-    """Take out single digests for as long as there are any: the ``removed``, the ``added``, and whether that was all."""
+    """Take out single digests while there are any: the ``removed``, the ``added``, and whether that was all."""
 
     def is_single(cell: Column) -> Column:
         digest = cell["digest"]
@@ -207,8 +208,7 @@ def compare_versions(
             values |= {name: told[name] for name in ("removed", "added", "likeness", "width")}
             return _fields(**{prefix + name: value for name, value in values.items()})
 
-        untried = F.lit(None).cast("struct<removed: array<bigint>, added: array<bigint>, complete: boolean, width: bigint>")
-        return F.aggregate(widths, untried, attempt, report)
+        return F.aggregate(widths, F.lit(None).cast(_PEELED), attempt, report)
 
     def sketch_and_compare(digests: Column) -> Column:
         return let(F.transform(digests, lambda one: _sketch(one, width)), lambda sketches: compare(digests, sketches))

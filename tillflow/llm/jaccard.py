@@ -162,9 +162,9 @@ class JaccardJoin:
         From their first common shingle on, both sets must have enough shingles left for the overlap.
         That shingle stands early enough in the smaller set to be indexed.
         """
-        groups = tiles.select("tile", F.inline("groups"))
-        entries = groups.select("tile", "size", F.posexplode("prefix").alias("at", "shingle"), F.size("prefix").alias("n"))
-        left_over = F.col("size") - self._prefix_length + F.col("n") - F.col("at")
+        groups = tiles.select("tile", F.inline("groups")).withColumn("in_prefix", F.size("prefix"))
+        entries = groups.select("tile", "size", "in_prefix", F.posexplode("prefix").alias("at", "shingle"))
+        left_over = F.col("size") - self._prefix_length + F.col("in_prefix") - F.col("at")
         postings = entries.groupBy("shingle", "tile").agg(F.min("size").alias("size"), F.max(left_over).alias("rest"))
         indexed = postings.where(self._reaches(F.col("rest"), 2 * F.col("size")))
         met = indexed.join(postings.toDF("shingle", "other", "other_size", "other_rest"), "shingle")

@@ -61,7 +61,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words stand in a three-word window that occurs more than once. Sorting brings those together."""
 
     def covered(ordered: Column) -> Column:
-        again = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: ordered[i]["text"] == ordered[i - 1]["text"])
+        later = F.sequence(F.lit(1), F.size(ordered) - 1)
+        again = F.filter(later, lambda i: ordered[i]["text"] == ordered[i - 1]["text"])
         places = F.transform(again, lambda i: F.array(*(ordered[j]["at"] + k for j in (i - 1, i) for k in range(3))))
         return F.size(F.array_distinct(F.flatten(places)))
 
@@ -171,8 +172,9 @@ class RiskControl:
         """
         verdicts = labels.groupBy(F.col(self.key).alias("key")).agg(F.bool_or(is_good).alias("good")).dropna()
         steps = F.array(*(rule.first_rejecting_step for rule in self.rules)).alias("steps")
-        passed = counted.where(~F.col("base_failed")).select(F.col(self.key).alias("key"), self._stratum.alias("own"), steps)
-        holdout = passed.join(verdicts, "key").distinct().select("own", "good", F.posexplode("steps").alias("rule", "step"))
+        passed = counted.where(~F.col("base_failed"))
+        labelled = passed.select(F.col(self.key).alias("key"), self._stratum.alias("own"), steps).join(verdicts, "key")
+        holdout = labelled.distinct().select("own", "good", F.posexplode("steps").alias("rule", "step"))
         strata = F.array("own", F.lit(None)) if self.pool_thin_strata else F.array("own")
         cells = holdout.withColumn("stratum", F.explode(strata)).groupBy("stratum", "rule", "step")
         tallies = stored(cells.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
@@ -202,7 +204,8 @@ class RiskControl:
             reached = F.filter("tallies", lambda tally: tally["step"] <= up_to)
             return F.aggregate(reached, F.lit(0).cast("bigint"), lambda so_far, tally: so_far + tally[kind])
 
-        ladders = tallies.groupBy("stratum", "rule").agg(F.collect_list(F.struct("step", "good", "bad")).alias("tallies"))
+        one_per_step = F.collect_list(F.struct("step", "good", "bad"))
+        ladders = tallies.groupBy("stratum", "rule").agg(one_per_step.alias("tallies"))
         steps = ladders.withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(_LADDER_STEPS))))
         counts = {
             "good_labels": total("good", _LADDER_STEPS + 1),
@@ -219,10 +222,11 @@ class RiskControl:
         by_stratum = cutoffs.groupBy(F.col("stratum").alias(stratum))
         steps = by_stratum.agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias(own))
         pooled = dict(cutoffs.where(F.isnull("stratum")).select("rule", "step").collect())
-        failures = (
-            F.when(rule.first_rejecting_step <= F.coalesce(F.col(own)[rule.name], F.lit(pooled.get(rule.name))), rule.name)
-            for rule in self.rules
-        )
+
+        def chosen_step(rule: Rule) -> Column:
+            return F.coalesce(F.col(own)[rule.name], F.lit(pooled.get(rule.name)))
+
+        failures = (F.when(rule.first_rejecting_step <= chosen_step(rule), rule.name) for rule in self.rules)
         verdicts = {
             "certified_for": F.when(F.isnotnull(own), "stratum").otherwise(F.lit("corpus" if pooled else None)),
             "failed_rules": F.array_compact(F.array(*failures)),

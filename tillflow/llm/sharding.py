@@ -38,7 +38,8 @@ def shard_of(key: Column | str, weights: Weights, seed: int = 0) -> Column:
         height = shard["weight"] / -F.log(uniform(hashed, shard["number"]))
         return F.struct(height.alias("height"), shard["number"].alias("number"))
 
-    return let(_key_hash(key, seed), lambda hashed: F.array_max(F.transform(shards, lambda s: bid(hashed, s))))["number"]
+    bids = let(_key_hash(key, seed), lambda hashed: F.transform(shards, lambda shard: bid(hashed, shard)))
+    return F.array_max(bids)["number"]
 
 
 def assign_shards(rows: DataFrame, weights: Weights, *, key: str = "doc_id", seed: int = 0) -> DataFrame:

@@ -85,8 +85,9 @@ def _with_block_score(rows: DataFrame, url: str, model: LogisticRegressionModel
     if model is None:
         return rows.withColumn("block_score", F.lit(None).cast("double"))
     features, chances = private_name("features"), private_name("chances")
-    columns = {model.featuresCol: features, model.probabilityCol: chances, model.predictionCol: "", model.rawPredictionCol: ""}
-    scored = model.transform(_with_features(rows, url, features), columns)
+    columns = {model.featuresCol: features, model.probabilityCol: chances}
+    unwanted = {model.predictionCol: "", model.rawPredictionCol: ""}
+    scored = model.transform(_with_features(rows, url, features), columns | unwanted)
     return scored.withColumn("block_score", vector_to_array(F.col(chances))[1]).drop(features, chances)
 
 

@@ -129,7 +129,8 @@ def write_archives(
             or_empty(html).cast("binary").alias("payload"),
         ).withColumn("content", F.sha2("payload", 256))
     identity = F.md5(F.to_json(F.struct("page_id", "date", "url", "content"))).alias("identity")
-    rows = rows.withColumn("capture", F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "date", "url", identity))
+    capture = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "date", "url", identity)
+    rows = rows.withColumn("capture", capture)
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = copies.agg(F.min("capture").alias("first"), F.count("*").alias("copies")).where("copies > 1")
 
@@ -237,7 +238,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where(F.col("record_type") == RESPONSE).groupBy(F.col("record_id").alias("wanted"))
     originals = responses.agg(F.any_value(F.struct("page_id", *copied)).alias("original"))
     # A response looks for itself. With null, all of them would meet in one partition.
-    found = lookup(records.withColumn("wanted", F.coalesce("refers_to_record", "record_id")), originals, "wanted", "left")
+    asking = records.withColumn("wanted", F.coalesce("refers_to_record", "record_id"))
+    found = lookup(asking, originals, "wanted", "left")
     filled = found.withColumns({name: F.coalesce(name, f"original.{name}") for name in copied})
     refers_to = F.when(F.col("record_type") == REVISIT, F.col("original.page_id"))
     return filled.select(*records.columns, refers_to.alias("refers_to"))
