@@ -405,7 +405,9 @@ def live_marts_on_shared_replicas(data):
     yield from ((today, "orders", order["order_id"], None, None) for order in recent)
 
     items, products = _matching(_replica(data, ITEMS), "order_id"), _matching(_replica(data, PRODUCTS), "product_id")
-    sold = [product for order in recent for item in items[order["order_id"]] for product in products[item["product_id"]]]
+    sold = [
+        product for order in recent for item in items[order["order_id"]] for product in products[item["product_id"]]
+    ]
     of_category = _matching(sold, "product_category_name")
     for name, english in map(dict.values, _replica(data, CATEGORIES)):
         if of_category[name]:
@@ -428,7 +430,9 @@ def onboard_change_topics(data):
         early = [message for message in messages if message.arrived_at < utc(2024, 6, 1)]
         caught_up = len(early) if topic in added else 0
         if topic in _BY_TOPIC or topic in added:
-            yield topic, f"{topic.split('.')[-1]}_CDC", len(messages) - caught_up, caught_up, 0, live(early), live(messages)
+            yield topic, f"{topic.split('.')[-1]}_CDC", len(
+                messages
+            ) - caught_up, caught_up, 0, live(early), live(messages)
         else:
             yield topic, None, 0, 0, len(messages), None, None
 

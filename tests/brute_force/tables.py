@@ -14,7 +14,9 @@ def _cents(amount: float | None) -> int:
 
 
 def allocate_payments_to_items(data):
-    items, payments = (v.grouped(data.rows(name), lambda row: row["order_id"]) for name in ("shop_items", "shop_payments"))
+    items, payments = (
+        v.grouped(data.rows(name), lambda row: row["order_id"]) for name in ("shop_items", "shop_payments")
+    )
     for order_id in {*items, *payments}:
         total = sum(_cents(payment["payment_value"]) for payment in payments[order_id])
         own = sorted(items[order_id], key=lambda item: item["order_item_id"])

@@ -52,13 +52,17 @@ def test_dropped_files_are_converted_and_loaded(spark, run, lake, tmp_path):
 
 def test_a_drop_is_converted_published_and_ingested(run, lake, tmp_path):
     (tmp_path / "drops" / "day 1").mkdir(parents=True)
-    (tmp_path / "drops" / "day 1" / CUSTOMERS.export_file).write_text("customer_id,customer_zip_code_prefix\na,1\nb,x\na,2\n")
+    (tmp_path / "drops" / "day 1" / CUSTOMERS.export_file).write_text(
+        "customer_id,customer_zip_code_prefix\na,1\nb,x\na,2\n"
+    )
     converted = run("convert", tmp_path / "drops", lake.root).strip()
     run("publish-files", converted, lake.root, tmp_path / "feed" / "stream_records.parquet")
     run("ingest", tmp_path / "feed", lake.root, "--drain", "--batch-records", 2)
     customers = lake.read(CUSTOMERS.stored_name).select("customer_id", "customer_zip_code_prefix", "reward_points")
     assert_same_rows(customers, [("a", 1, 0)])
-    assert_same_rows(lake.read("dead_letters").select("reason", "column_name"), [("bad_type", "customer_zip_code_prefix")])
+    assert_same_rows(
+        lake.read("dead_letters").select("reason", "column_name"), [("bad_type", "customer_zip_code_prefix")]
+    )
 
 
 def test_dropped_json_datasets_are_published(spark, run, lake, tmp_path):

@@ -13,7 +13,7 @@ def erased(spark, shop: Shop, folder) -> Shop:
 
 def test_only_the_personal_values_change_and_erasing_again_finds_nothing(spark, tmp_path):
     # Made up for the test: an order that passes from a closed account to an open one.
-    content = '{"payload": {"before": {"Customer_Id" : %s, "price": 7.00}, "after": {"customer_id": "open"}, "op": "u"}}'
+    content = '{"payload": {"before": {"Customer_Id" : %s, "price": 7.00}, "after": {"customer_id": "open"}}}'
     text = '{"customer_id": %s, "customer_city": %s, "note": {"customer_city": "stays"}}'
     tables = {
         "shop_customers": [{"customer_id": "gone", "customer_city": "lisa"}, {"customer_id": "open"}],

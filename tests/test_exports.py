@@ -99,8 +99,12 @@ def test_converted_files_are_published_unaltered_and_in_order(spark, dataset):
             expected["products", path, number] = element
 
     rows = all_queries()["publish_converted_files"](spark, dataset.folder).orderBy("sequence_number").collect()
-    published = {(row.partition_key, row.file_path, row.record_no): json.loads(base64.b64decode(row.data)) for row in rows}
+    published = {
+        (row.partition_key, row.file_path, row.record_no): json.loads(base64.b64decode(row.data)) for row in rows
+    }
     assert published == expected and len({row.sequence_number for row in rows}) == len(rows) == len(expected)
     assert list(published) == sorted(expected, key=lambda place: (exports.PUBLISHING_ORDER.index(place[0]), *place[1:]))
-    counts = [(len(one), [*one.values()].count(None)) if isinstance(one, dict) else (None, None) for one in published.values()]
+    counts = [
+        (len(one), [*one.values()].count(None)) if isinstance(one, dict) else (None, None) for one in published.values()
+    ]
     assert [(row.fields, row.null_fields) for row in rows] == counts

@@ -208,7 +208,9 @@ def test_awards_within_the_stream_do_not_depend_on_its_batches(spark, awkward, l
     assert dict(lake.read(CUSTOMERS.stored_name).dtypes)["reward_points"] == "int"
 
 
-@pytest.mark.parametrize(("partitions", "chains", "group_rows", "passes"), [(4, 1, None, 1), (32, 1, None, 1), (4, 20, "40", 2)])
+@pytest.mark.parametrize(
+    ("partitions", "chains", "group_rows", "passes"), [(4, 1, None, 1), (32, 1, None, 1), (4, 20, "40", 2)]
+)
 def test_the_passes_over_chains_of_batches_do_not_grow_with_the_partitions(
     spark, monkeypatch, partitions, chains, group_rows, passes
 ):

@@ -46,10 +46,14 @@ def test_each_order_is_awarded_once_on_the_day_it_matures(spark, lake, tmp_path)
 
 def test_the_balance_keeps_its_type_and_points_beyond_it_are_held(spark, lake, tmp_path):
     nearly_full, day = 2**31 - 3, timedelta(days=1)
-    tables = {"shop_customers": [{"customer_id": "c", "reward_points": nearly_full}], "shop_orders": [], "shop_payments": []}
+    tables = {
+        "shop_customers": [{"customer_id": "c", "reward_points": nearly_full}], "shop_orders": [], "shop_payments": []
+    }
     for at, value in enumerate([50.0, -40.0]):
         delivered = RUN_CLOCK + (at - 10) * day
-        tables["shop_orders"].append({"order_id": str(at), "customer_id": "c", "order_delivered_customer_date": delivered})
+        tables["shop_orders"].append(
+            {"order_id": str(at), "customer_id": "c", "order_delivered_customer_date": delivered}
+        )
         tables["shop_payments"].append({"order_id": str(at), "payment_sequential": 1, "payment_value": value})
     shop = Shop(spark, write_tables(tmp_path / "shop", tables))
     for clock, stored, held in ((RUN_CLOCK, nearly_full, 5), (RUN_CLOCK + day, nearly_full + 1, 0)):

@@ -62,5 +62,7 @@ def test_a_table_needs_a_place_to_be_stored(spark, awkward):
 def test_a_model_declares_its_own_tests_for_each_column(spark):
     tests = {"id": ["unique", "not_null"], "parity": ["unique"]}
     declared = [models.Model("numbers", [], lambda: spark.range(3).selectExpr("id", "id % 2 AS parity"), tests)]
-    results = models.run_tests(declared, models.build(declared, spark.table)).select("column_name", "test_name", "failures")
+    results = models.run_tests(
+        declared, models.build(declared, spark.table)
+    ).select("column_name", "test_name", "failures")
     assert_same_rows(results, [("id", "unique", 0), ("id", "not_null", 0), ("parity", "unique", 1)])

@@ -47,12 +47,16 @@ def test_a_merge_reads_only_its_own_keys_of_its_own_tables(spark, awkward, lake)
     batch = frame(spark, "change_log", [change(SELLERS, "u", 1, {"seller_id": "it's"})])
     with setting(spark, "spark.sql.maxMetadataStringLength", "2000"), lake.transaction() as transaction:
         found = scans(spark, replication.merge_changes(transaction, batch, utc(2024, 7, 2)).compared)
-    assert found and all("table_name=sellers" in scan and """EqualTo(id,{"seller_id": "it's"})""" in scan for scan in found)
+    assert found and all(
+        "table_name=sellers" in scan and """EqualTo(id,{"seller_id": "it's"})""" in scan for scan in found
+    )
 
 
 def test_ingest_reads_only_its_own_keys_of_its_own_tables(spark, awkward, lake):
     ingest.append_records(lake, Shop(spark, awkward.folder).records)
-    batch = records.judge(records.deliveries(frame(spark, "stream_records", [record(0, "sellers", {"seller_id": "s"})])))
+    batch = records.judge(
+        records.deliveries(frame(spark, "stream_records", [record(0, "sellers", {"seller_id": "s"})]))
+    )
     with setting(spark, "spark.sql.maxMetadataStringLength", "2000"), lake.transaction() as transaction:
         found = scans(spark, ingest.load_judged(transaction, batch))
     assert found and all(SELLERS.stored_name in scan and "EqualTo(seller_id,s)" in scan for scan in found)

@@ -121,7 +121,9 @@ def test_one_replication_feeds_all_live_marts_and_those_that_join_later(spark, a
 
     done, expected = lake.snapshot(), list(brute_force.live_marts_on_shared_replicas(awkward))
     live_marts.sales_models(done)
-    assert_same_rows(spark.table(models.ORDERS_MODEL).select("order_id"), [(r[2],) for r in expected if r[1] == "orders"])
+    assert_same_rows(
+        spark.table(models.ORDERS_MODEL).select("order_id"), [(r[2],) for r in expected if r[1] == "orders"]
+    )
     assert_same_rows(spark.table(models.CATEGORY_MODEL), [r[2:4] for r in expected if r[1] == "category_sales"])
     assert_same_rows(spark.table(models.CITY_MODEL), [r[2::2] for r in expected if r[1] == "city_revenue"])
     assert_same_rows(live_marts.earned_points(done), brute_force.stream_points_awards(awkward))
@@ -146,7 +148,9 @@ def test_a_topic_that_joins_the_map_is_caught_up_from_the_messages_set_aside(spa
     first_map = {"north.sellers": "sellers"}
     for number, topic_map in enumerate([first_map, first_map | {"south.sellers": "partners"}]):
         message, tables = seller("c", number, f"s{number}"), mapped_tables(topic_map)
-        add_file(tmp_path, "change_log", [message | {"topic": f"{side}.sellers"} for side in ("north", "south", "west")])
+        add_file(
+            tmp_path, "change_log", [message | {"topic": f"{side}.sellers"} for side in ("north", "south", "west")]
+        )
         start_mapped_replication(Shop(spark, tmp_path).change_stream(), lake, DRAIN, tables).awaitTermination()
     replicas = replication.read_replicas(lake.snapshot(), tables).groupBy("table_name").count()
     assert_same_rows(replicas, [("sellers", 2), ("partners", 2)])
@@ -250,10 +254,14 @@ def test_every_new_field_becomes_a_column_and_no_value_is_damaged(spark, lake):
         typed_replicas.merge_and_evolve(lake, log_of(spark, *batch), CLOCK)
     row = lake.read(typed_replicas.typed_name(SELLERS)).where("seller_id = 's'").head().asDict()
     renamed = {"id": "id_", "_deleted": "_deleted_", "": "_"}
-    expected = {renamed.get(name, name): value for name, value in (odd | exact | many).items()} | {"huge": str(2**70 + 1)}
+    expected = {
+        renamed.get(name, name): value for name, value in (odd | exact | many).items()
+    } | {"huge": str(2**70 + 1)}
     assert {name: row[name] for name in expected} == expected
     added = typed_replicas.describe_columns(lake.snapshot(), [ORDERS]).where("NOT is_declared")
-    assert_same_rows(added.select("column_name", "data_type", "filled_rows"), [("coupon", "string", 1), ("unused", "void", 0)])
+    assert_same_rows(
+        added.select("column_name", "data_type", "filled_rows"), [("coupon", "string", 1), ("unused", "void", 0)]
+    )
 
 
 def test_first_sightings_are_those_of_the_whole_log(spark, open_dataset):
@@ -261,4 +269,6 @@ def test_first_sightings_are_those_of_the_whole_log(spark, open_dataset):
     added = all_queries()["evolve_replica_schema"](spark, folder).where("NOT is_declared")
     drift = payloads.schema_drift(Shop(spark, folder).change_log).where("NOT is_known")
     assert not drift.isEmpty()
-    assert_same_rows(added["table_name", "column_name", "first_seen_ms"], drift["table_name", "field_name", "first_seen_ms"])
+    assert_same_rows(
+        added["table_name", "column_name", "first_seen_ms"], drift["table_name", "field_name", "first_seen_ms"]
+    )

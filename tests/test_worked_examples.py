@@ -218,8 +218,12 @@ def test_nulls_fail_a_column_but_empty_text_and_zeros_do_not(result_of):
 
 
 def test_every_row_is_published_with_explicit_nulls(result_of):
-    published = [(*row[:2], json.loads(base64.b64decode(row[2]))) for row in rows_of(result_of("publish_record_stream"))]
+    published = [
+        (*row[:2], json.loads(base64.b64decode(row[2]))) for row in rows_of(result_of("publish_record_stream"))
+    ]
     assert len(published) == 40
-    assert ("product_categories", "", {"product_category_name": None, "product_category_name_english": "Toys"}) in published
+    assert (
+        "product_categories", "", {"product_category_name": None, "product_category_name_english": "Toys"}
+    ) in published
     (item,) = (fields for table, key, fields in published if (table, key) == ("items", "o1|2"))
     assert (item["order_item_id"], item["shipping_limit_date"]) == (2, "2024-05-29 23:59:59")

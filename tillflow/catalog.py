@@ -198,4 +198,6 @@ def mapped_tables(topic_map: Mapping[str, str]) -> list[Table]:
     if len(set(names)) < len(names) or not all(name.isascii() and name.isidentifier() for name in names):
         raise ValueError("each topic needs a table of its own, named by letters, digits and underscores")
     tables = (declared.get(name) or Table(name, name, f"{name}.csv", key=(), fields=()) for name in names)
-    return [table if table.topic == topic else replace(table, mapped_topic=topic) for table, topic in zip(tables, topic_map)]
+    return [
+        table if table.topic == topic else replace(table, mapped_topic=topic) for table, topic in zip(tables, topic_map)
+    ]

@@ -38,7 +38,9 @@ def allocate_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     }
     claims = lookup(weighed, orders.join(totals, "order_id", "left"), "order_id").withColumns(parts)
     shares = materialize(
-        claims.select(*columns, or_zero("total"), F.expr("claim div whole AS share"), F.expr("claim % whole AS remainder"))
+        claims.select(
+            *columns, or_zero("total"), F.expr("claim div whole AS share"), F.expr("claim % whole AS remainder")
+        )
     )
     left_over = shares.groupBy("order_id").agg((F.abs(F.first("total")) - F.sum("share")).alias("left_over"))
     queue = OrderedGroups(

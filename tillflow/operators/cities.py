@@ -55,4 +55,6 @@ def standardize_cities(places: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     found = places.join(by_name, "city", "left").join(by_zip, "zip_prefix", "left")
-    return found.select(*places.columns, F.coalesce("spelling", "guess").alias("standard_city"), outcome.alias("outcome"))
+    return found.select(
+        *places.columns, F.coalesce("spelling", "guess").alias("standard_city"), outcome.alias("outcome")
+    )

@@ -157,7 +157,7 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 
 
 def with_file_starts(rows: DataFrame, file: Sequence[str], number: str) -> DataFrame:
-    """Add the ``start`` after which a row's ``number`` in its file rises through all files, in the order of ``file``."""
+    """Add a ``start`` that, added to a row's ``number`` in its file, makes it rise through all files in order."""
     files = OrderedGroups(rows.groupBy(*file).agg(F.max(number).alias("length")), [], file)
     return rows.join(files.before(files.rows, start=running_sum("length")).select(*file, or_zero("start")), list(file))
 

@@ -40,7 +40,8 @@ def cut_into_batches(records: DataFrame, window_seconds: int, batch_size: int) -
 
 def batches_per_day(records: DataFrame, settings: Sequence[tuple[int, int]] = BATCH_SETTINGS) -> DataFrame:
     """How many batches each setting makes of each day's records, and so how many commits it saves."""
-    seconds = records.groupBy(F.unix_seconds("arrived_at").alias("second")).agg(F.count_distinct("sequence_number").alias("n"))
+    second = F.unix_seconds("arrived_at").alias("second")
+    seconds = records.groupBy(second).agg(F.count_distinct("sequence_number").alias("n"))
     choices = F.stack(F.lit(len(settings)), *(F.lit(value) for setting in settings for value in setting))
     start = F.timestamp_seconds(F.col("second") - F.pmod("second", "wait_seconds")).alias("start")
     setting = ["wait_seconds", "batch_size"]

@@ -120,15 +120,19 @@ def erase_accounts(shop: Shop, accounts: DataFrame, folder: str) -> None:
     log = with_images(shop.change_log, _LOG, _entry(*MESSAGE_ID)).withColumn("record_content", content)
     orders = shop.orders.join(accounts.withColumn("closed", F.lit(True)), "customer_id", "left")
     orders = orders.withColumn("customer_id", F.when(F.col("closed").isNull(), F.col("customer_id")))
-    in_feeds = mentions.groupBy("store", "entry", "customer_id").agg(F.sum("values_erased").cast("int").alias("values_erased"))
-    in_tables = listed(CUSTOMERS.stored_name, "customer_id", shop.customers), listed(ORDERS.stored_name, "order_id", shop.orders)
+    values = F.sum("values_erased").cast("int").alias("values_erased")
+    erasures = [
+        mentions.groupBy("store", "entry", "customer_id").agg(values),
+        listed(CUSTOMERS.stored_name, "customer_id", shop.customers),
+        listed(ORDERS.stored_name, "order_id", shop.orders),
+    ]
     outputs = {
         CUSTOMERS.stored_name: shop.customers.join(accounts, "customer_id", "left_anti"),
         ORDERS.stored_name: orders.select(*ORDERS.columns),
         _RECORDS: records.select(*shop.records.columns),
         _LOG: log.select(*shop.change_log.columns),
         UNSEARCHED: found.where("malformed").select("store", "entry").distinct(),
-        ERASURES: union_all([in_feeds, *in_tables]),
+        ERASURES: union_all(erasures),
     }
     for name, rows in outputs.items():
         rows.write.parquet(copy.path(name))

@@ -138,7 +138,9 @@ def convert_and_publish(lake: Lake, lines: DataFrame, location: str, clock: date
     written = read_line_folders(read_drop_folder(lake.spark, json_root(lake))).elements
     identity = ["output_path", "digest"]
     texts = written.select(F.col("file_path").alias("output_path"), F.md5("text").alias("digest"), "text", "fields")
-    places = sources.select("output_path", F.md5("record").alias("digest"), "file_path", F.col("line_no").alias("element_no"))
+    places = sources.select(
+        "output_path", F.md5("record").alias("digest"), "file_path", F.col("line_no").alias("element_no")
+    )
     converted = lookup(csv_exports.table_files(places), texts.dropDuplicates(identity), identity).drop(*identity)
     elements = converted.unionByName(json_elements(lake, lines, arrays, folders=False))
     publish_elements(materialize(elements), location, clock)

@@ -123,7 +123,8 @@ def _insert(transaction: Transaction, admitted: DataFrame, table_names: Collecti
     if table_names is None:
         table_names = [row.table_name for row in admitted.select("table_name").distinct().collect()]
     for table in map(table_named, table_names):
-        rows = admitted.where(F.col("table_name") == table.name).select(*stream.stored_columns(table), "sequence_number")
+        own = admitted.where(F.col("table_name") == table.name)
+        rows = own.select(*stream.stored_columns(table), "sequence_number")
         transaction.append(table.stored_name, rows, order=table.key[0])
 
 

@@ -104,7 +104,8 @@ def award_along(transaction: Transaction, records: DataFrame, first_award: datet
 
     payments = transaction.read(PAYMENTS.stored_name, due.select("order_id")).dropna(subset=["payment_value"])
     customers = transaction.read(CUSTOMERS.stored_name, due.select("customer_id").distinct())
-    known = transaction.unseen(AWARDS, due, ["order_id"]).join(customers, "customer_id").where(stored_in_time(customers))
+    uncredited = transaction.unseen(AWARDS, due, ["order_id"])
+    known = uncredited.join(customers, "customer_id").where(stored_in_time(customers))
     paid = known.select(*due.columns).join(payments, "order_id").where(stored_in_time(payments))
     entries = paid.groupBy("order_id", "customer_id", "award_time").agg(F.sum(points.payment_points()).alias("points"))
     entries = transaction.cache(entries)
@@ -135,8 +136,8 @@ def backfill_ledger(lake: Lake, orders: DataFrame, payments: DataFrame, customer
     award_time = points.award_time(F.col(DELIVERED_AT))
     with lake.transaction() as transaction:
         matured = orders.where(points.matured(clock) & (award_time <= instant(clock)))
-        entries = points.ledger_entries(transaction.unseen(LEDGER, matured, ["order_id"]), payments, customers, award_time)
-        transaction.append(LEDGER, entries)
+        awarded = transaction.unseen(LEDGER, matured, ["order_id"])
+        transaction.append(LEDGER, points.ledger_entries(awarded, payments, customers, award_time))
 
 
 def read_ledger(snapshot: Snapshot) -> DataFrame:

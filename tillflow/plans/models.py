@@ -125,7 +125,9 @@ def run_tests(models: Sequence[Model], built: Mapping[str, DataFrame]) -> DataFr
     tests = summarize_tests(models, built).unpivot(
         ["model", "column_name", "model_rows"], ["unique", "not_null"], "test_name", "failures"
     )
-    declared = [[model.name, column, test] for model in models for column in model.tests for test in model.tests[column]]
+    declared = [
+        [model.name, column, test] for model in models for column in model.tests for test in model.tests[column]
+    ]
     tests = tests.where(F.array("model", "column_name", "test_name").isin(*map(F.lit, declared)))
     passed = (F.col("failures") == 0).alias("passed")
     return tests.select("model", "test_name", "column_name", "model_rows", "failures", passed)

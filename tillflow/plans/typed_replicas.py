@@ -59,7 +59,9 @@ def store_typed(
     transaction.upsert(name, rows, ["id"], order)
 
 
-def rebuild_typed(transaction: Transaction, name: str, table: Table, fields: Sequence[Field], order: str = "id") -> None:
+def rebuild_typed(
+    transaction: Transaction, name: str, table: Table, fields: Sequence[Field], order: str = "id"
+) -> None:
     """Build a typed table anew from the payloads in its replica."""
     if transaction.has_rows(table.replica_name):
         transaction.replace(name, typed_view(read_replicas(transaction, [table]), fields), order)
@@ -90,7 +92,9 @@ def _discover(changes: DataFrame, known: Sequence[NewColumn], tables: Sequence[T
             taken = [*declared[table_name], *(one.name for one in columns.values() if one.table_name == table_name)]
             column = NewColumn(table_name, sent_as, _free_name(sent_as, taken), seen_ms)
         if types is not None:
-            column = replace(column, fitting=[name for name in types if column.fitting is None or name in column.fitting])
+            column = replace(
+                column, fitting=[name for name in types if column.fitting is None or name in column.fitting]
+            )
         columns[table_name, sent_as] = replace(column, first_seen_ms=min(column.first_seen_ms, seen_ms))
     return list(columns.values())
 
@@ -108,7 +112,8 @@ def evolve(transaction: Transaction, merge: Merge, tables: Sequence[Table] = TAB
     replica only if a value would not survive a new column's type, or if it has missed a merge.
     """
     behind = [table for table in tables if not is_in_step(transaction, typed_name(table), [table])]
-    missed = [_stored_changes(transaction, table) for table in behind if transaction.before.has_rows(table.replica_name)]
+    filled = [table for table in tables if transaction.before.has_rows(table.replica_name)]
+    missed = [_stored_changes(transaction, table) for table in behind if table in filled]
     changes = usable_messages(merge.log, tables).select("table_name", "ts_ms", "record_content")
     before = new_columns(transaction)
     after = _discover(union_all([changes, *missed]), before, tables)
@@ -118,7 +123,7 @@ def evolve(transaction: Transaction, merge: Merge, tables: Sequence[Table] = TAB
     winners = transaction.cache_now(winners)
     for table in tables:
         name, fields = typed_name(table), fields_of(table, after)
-        is_first_fill = table in merge.tables and not transaction.before.has_rows(table.replica_name)
+        is_first_fill = table in merge.tables and table not in filled
         if not is_first_fill and (table in behind or not set(fields_of(table, before)) <= set(fields)):
             rebuild_typed(transaction, name, table, fields)
         elif table in merge.tables:

@@ -14,29 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 PUSHED_LIST_LENGTH = 500
 
-# What the jobs rely on. All of these can be set on a running session.
-RUNTIME_SETTINGS = {
+# What the jobs' results rely on. These are set on any session that a job is given.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A cached micro-batch gets as many partitions as its size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # It is mostly JSON text, on which the cache's encodings spend time and save nothing.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # One JSON member of the wrong type must not hide the members beside it.
     "spark.sql.json.enablePartialResults": "true",
     # A record that names a field twice must not stop a job.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+}
+# What their speed relies on. These change no result, and are set only where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # Split a skewed join even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cached micro-batch gets as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy type, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parquet skips pages for each value of a list this long. Of a longer one it uses only the range.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST_LENGTH),
 }
-# What merely suits the jobs. These take effect only in a new session.
+# What merely suits the jobs. Only a session of their own gets these.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A micro-batch is mostly JSON text, on which the cache's encodings spend time and save nothing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every micro-batch runs the same plans. With these two, their generated code is compiled only once.
@@ -53,7 +54,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a session built elsewhere."""
-    for name, value in RUNTIME_SETTINGS.items():
+    unset = {name: value for name, value in PREFERRED_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

@@ -233,7 +233,9 @@ def points_mart(clock: datetime) -> LiveSums:
 def open_orders() -> LiveOrders:
     """The orders that await delivery, for ``overdue_orders``. No date decides which they are."""
     waiting = F.col(DELIVERED_AT).isNull() & ~F.col("order_status").isin(*CLOSED_STATUSES).eqNullSafe(True)
-    return LiveOrders(OPEN_ORDERS, ["order_id", "customer_id", "order_status", PROMISED_AT], lambda _: waiting, date.max)
+    return LiveOrders(
+        OPEN_ORDERS, ["order_id", "customer_id", "order_status", PROMISED_AT], lambda _: waiting, date.max
+    )
 
 
 def sales_marts(run_date: date | None = None) -> list[LiveMart]:

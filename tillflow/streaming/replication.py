@@ -42,7 +42,8 @@ def _not_yet_landed(transaction: Transaction, messages: DataFrame) -> DataFrame:
     extents = messages.groupBy("log", "topic", "topic_partition").agg(F.min("topic_offset"), F.max("topic_offset"))
     for log, _, partition, first, last in extents.collect():
         if transaction.has_rows(log):
-            spans.setdefault(log, []).append(f"topic_partition = {partition} AND topic_offset BETWEEN {first} AND {last}")
+            span = f"topic_partition = {partition} AND topic_offset BETWEEN {first} AND {last}"
+            spans.setdefault(log, []).append(span)
     landed = [transaction.read(log).where(" OR ".join(conditions)) for log, conditions in spans.items()]
     return unseen(messages, union_all(landed), MESSAGE_ID) if landed else messages
 
@@ -76,7 +77,9 @@ def _create_logs(transaction: Transaction, tables: Sequence[Table]) -> DataFrame
     return waiting
 
 
-def start_routing(stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES) -> StreamingQuery:
+def start_routing(
+    stream: DataFrame, lake: Lake, pace: Pace = Pace(), tables: Sequence[Table] = TABLES
+) -> StreamingQuery:
     """Land each message once and unchanged in the log table of its topic, or among the unmapped ones."""
     with lake.transaction() as transaction:
         _create_logs(transaction, tables)
@@ -123,7 +126,8 @@ def replica_sizes(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
 
 def onboarding_summary(snapshot: Snapshot, at_switch: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """Per topic: how its messages were taken in, and its replica's size when the map changed and now."""
-    landed = snapshot.read(_logs(tables)).groupBy("topic", "log").count().join(snapshot.read(_CAUGHT_UP), "topic", "left")
+    landed = snapshot.read(_logs(tables)).groupBy("topic", "log").count()
+    landed = landed.join(snapshot.read(_CAUGHT_UP), "topic", "left")
     for name, side in (("rows_at_switch", at_switch), ("replica_rows", snapshot)):
         landed = landed.join(replica_sizes(side, tables).withColumnRenamed("rows", name), "topic", "left")
     is_mapped = F.col("log") != UNMAPPED
