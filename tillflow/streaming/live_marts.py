@@ -290,7 +290,7 @@ def earned_points(snapshot: Snapshot) -> DataFrame:
 
 def start_overdue_orders(stream: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Keep the orders that await delivery, for ``overdue_orders``."""
-    return start_marts(stream, lake, [OpenOrders()], pace)
+    return start_marts(stream, lake, [open_orders()], pace)
 
 
 def overdue_orders(snapshot: Snapshot) -> DataFrame:
