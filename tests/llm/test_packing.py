@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import DOCS, in_any_order, read_rows, table
 from tillflow.llm import queries
-from tillflow.llm.packing import best_fit, pack_sequences, token_count
+from tillflow.llm.packing import best_fit, fill_sequences, pack_sequences, token_count
 
 # Per token, 8 is the cheapest length, then 16, then 4.
 COSTS = {4: 6, 8: 8, 16: 20}
@@ -66,6 +66,13 @@ def test_every_token_is_placed_once_across_pools(spark):
     assert in_any_order(again.collect()) == in_any_order(rows)
 
 
+def test_sequences_are_filled_with_their_pieces_and_padded(spark):
+    rows = [(1, 21, list(range(1, 22))), (None, 2, [50, 51]), (3, 0, []), (4, None, None)]
+    docs = table(spark, "doc_id bigint, n int, tokens array<int>", rows, ["ids", "owner", "piece"])
+    filled = fill_sequences(pack_sequences(docs, "n", COSTS), docs, "tokens", pad_id=0).orderBy("sequence_id")
+    assert [row[1:] for row in filled.collect()] == [(list(range(1, 17)), [0]), ([*range(17, 22), 50, 51, 0], [0, 5])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert queries.pack_texts(table(spark, DOCS, [])).collect() == []
 

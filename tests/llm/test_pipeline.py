@@ -1,7 +1,9 @@
+import random
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, read_rows, table
+from tests.llm.support import ODD_TEXTS, prose, read_rows, table
 from tests.llm.test_jaccard import by_all_pairs
 from tests.llm.test_quality_rules import plain_counts
 from tests.test_lost_executors import lose_executors
@@ -43,6 +45,29 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, losing_exec
     assert {row.doc_id for row in packed} == components
 
 
+@pytest.mark.parametrize(
+    ("stage", "staying"),
+    [
+        (corpus_pipeline.keep_resampled, [None, 2, 3, 3, 4]),
+        (corpus_pipeline.keep_within_rules, [None, 3, 3, 4]),
+        (corpus_pipeline.keep_one_per_group, [0, 1, 2, 3, 4]),
+        (corpus_pipeline.pack, [None, 0, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, staying):
+    chance = random.Random(6)
+    plain, long = prose(chance, 80), prose(chance, 100_000)
+    rows = [(0, None), (1, ""), (2, "too short"), (3, plain), (3, plain), (None, plain), (4, long, "en")]
+    table(spark, "doc_id bigint, quality int", [(None, 1), (3, None)]).write.parquet(str(tmp_path / "labels.parquet"))
+    docs = table(spark, DOCUMENTS, rows, ["kept", "digest", "document", "piece", "a.b"])
+    result = stage(spark, docs, str(tmp_path))
+    if stage is corpus_pipeline.pack:
+        result = result.where("piece = 0")
+    else:
+        assert result.columns == docs.columns
+    assert [row.doc_id for row in result.orderBy("doc_id").collect()] == staying
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, "doc_id bigint, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))

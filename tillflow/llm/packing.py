@@ -129,3 +129,21 @@ def pack_sequences(
     nowhere = {name: F.lit(None).cast(kind) for name, kind in _PLACEMENT.items()}
     placed = pooled.groupBy("pool").applyInArrow(pack_pool, pooled.withColumns(nowhere).schema)
     return placed.drop("pool").unionByName(pieces.where(~filled).withColumns(nowhere)).withColumnRenamed("key", key)
+
+
+def fill_sequences(placements: DataFrame, docs: DataFrame, ids: str, pad_id: int, *, key: str = "doc_id") -> DataFrame:
+    """The sequences that ``pack_sequences`` laid out: their ``ids``, padded, and the ``starts`` of their pieces.
+
+    ``docs`` has one row per key, with the token ids that were counted. A document is cut before the join,
+    so each token is carried once however long it is, and no row or group exceeds the longest sequence.
+    """
+    longest = placements.agg(F.max("capacity")).first()[0] or 1
+    tokens = docs.where(F.array_size(ids) > 0).select(F.struct(key).alias("owner"), F.col(ids).alias("ids"))
+    cuts = F.transform(F.sequence(F.lit(1), F.size("ids"), F.lit(longest)), lambda at: F.slice("ids", at, longest))
+    pieces = tokens.select("owner", F.posexplode(cuts).alias("piece", "ids"))
+    placed = placements.withColumn("owner", F.struct(key)).join(pieces, ["owner", "piece"])
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    sequences = placed.groupBy("sequence_id", "capacity", "sequence_tokens").agg(in_order)
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("sequence_tokens")).cast("int"))
+    filled = F.concat(F.flatten("pieces.ids"), padding)
+    return sequences.select("sequence_id", filled.alias("ids"), F.col("pieces.offset").alias("starts"))
