@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: resample, apply the rules, drop near copies, pack.
 
 Each stage takes the session, all the documents that the stage before kept, and the data folder. All but
-the last return those of its documents that stay, with their columns unchanged. Null and blank texts go
-in the first stage, short ones in the second and repeated rows in the third. No documents give no rows.
+the last return those of its documents that stay, with all their columns unchanged, whatever their names.
+Texts are taken whole, however long. A null id or language is a value like any other, and no documents
+give no rows.
 """
 
 from __future__ import annotations
@@ -25,22 +26,34 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def keep_resampled(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep an importance sample that resembles the documents labelled good."""
+    """Keep an importance sample that resembles the documents labelled good.
+
+    Null and blank texts go. Repeated rows stay or go together. Without labels, all that have a text stay.
+    """
     return _kept(resample_like_good(_boxed(docs), read_table(spark, sf_dir, "labels"), ["document"]))
 
 
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base checks and the cutoffs certified on this stage's own input."""
+    """Keep the documents that pass the base checks and the cutoffs certified on this stage's own input.
+
+    Null, empty and short texts go. Repeated rows stay or go together. Without labels, only the base checks apply.
+    """
     return _kept(judge_by_rules(_boxed(docs), read_table(spark, sf_dir, "labels"), ["document"]))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Of repeated rows one stays, and a null id comes last. Null and blank texts resemble nothing, so they all stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
+    """Place every document's tokens in training sequences.
+
+    A null or empty text is just its end token, a very long one takes several sequences, and repeated rows all count.
+    """
     return pack_texts(docs)
 
 
