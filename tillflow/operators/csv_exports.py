@@ -82,8 +82,8 @@ def broken_lines(data: DataFrame) -> DataFrame:
 
 
 def with_numeric_columns(data: DataFrame) -> DataFrame:
-    """The unbroken lines, with a flag per column that says whether it holds only numbers in their file."""
-    unbroken = data.where(F.col("values").isNotNull())
+    """The unbroken lines with their ``output_path``, and per column whether it holds only numbers in their file."""
+    unbroken = data.where(F.col("values").isNotNull()).withColumn("output_path", output_path())
     cells = unbroken.select("file_path", F.posexplode("values").alias("position", "value"))
     columns = cells.groupBy("file_path", "position").agg(F.bool_and(fits(F.col("value"), "double")).alias("numeric"))
     flags = F.sort_array(F.collect_list(F.struct("position", "numeric")))["numeric"]
@@ -100,7 +100,7 @@ def json_records(lines: DataFrame) -> DataFrame:
 
     members = F.array_join(F.transform(F.arrays_zip("header", "values", "numeric"), member), ",")
     record = F.concat(F.lit("{"), members, F.lit("}")).alias("record")
-    return lines.select(output_path().alias("output_path"), "file_path", "line_no", record)
+    return lines.select("output_path", "file_path", "line_no", record)
 
 
 def converted_cells(lines: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def converted_cells(lines: DataFrame) -> DataFrame:
     cells = lines.select(
         "file_path",
         "line_no",
-        output_path().alias("output_path"),
+        "output_path",
         F.posexplode(F.arrays_zip("header", "values", "numeric")).alias("position", "cell"),
     )
     value, numeric = F.col("cell.values"), F.col("cell.numeric")

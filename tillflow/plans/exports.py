@@ -60,7 +60,7 @@ def _convert(lake: Lake, lines: DataFrame) -> DataFrame:
         transaction.marks[_JSON_ROOT] = root = transaction.new_folder("json")
         # Ranges give a small file one task, share a large one among many, and keep its parts in order.
         order = ["output_path", *_LINE]
-        records = csv_exports.json_records(converted).repartitionByRange(*order).sortWithinPartitions(*order)
+        records = csv_exports.json_records(converted.repartitionByRange(*order).sortWithinPartitions(*order))
         records.drop(*_LINE).write.partitionBy("output_path").text(root)
         _to_output_paths(lake.folders, root)
     return converted

@@ -32,6 +32,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parquet skips pages for each value of a list this long. Of a longer one it uses only the range.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST_LENGTH),
+    # The first rows of each group, up to this many, are picked before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
 }
 # What merely suits the jobs. Only a session of their own gets these.
 STARTUP_SETTINGS = {

@@ -42,7 +42,7 @@ _PARALLEL_WRITES = 12
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 # A lookup's keys go to the scan as a list while they are few for the table's size. More would touch every page anyway.
 _FEWEST_LISTED_KEYS, _BYTES_PER_LISTED_KEY, _MOST_LISTED_KEYS = 500, 64 << 10, 20_000
-# A layer that may be larger than this is cut into ranges of its order. A smaller one is only sorted file by file.
+# A layer made from more input than this is cut into ranges of its order. A smaller one is only sorted file by file.
 _RANGED_LAYER_BYTES = 128 << 20
 
 
@@ -195,7 +195,8 @@ def _patched(base: DataFrame, patches: Sequence[DataFrame], key: list[str], matc
 
 
 def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _RANGED_LAYER_BYTES:
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    if sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size())) > _RANGED_LAYER_BYTES:
         rows = rows.repartitionByRange(*columns)
     return rows.sortWithinPartitions(*columns)
 

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import as_column, quoted
 from tillflow.session import PUSHED_LIST_LENGTH
 
-Values = Sequence[str | int] | None
+Values = Collection[str | int] | None
 
 
 def listed_values(batch: DataFrame, table: Column, value: Column | str, most: int) -> dict[str, Values]:
     """For each ``table`` that the batch touches, its distinct values.
 
-    With more than ``most`` values in all, or values that no scan can filter by, each table gets None:
+    A table with more than ``most`` rows in the batch, or with values that no scan can filter by, gets None:
     it is read whole. That costs time and changes no result.
     """
     pairs = batch.select(table.alias("table"), as_column(value).alias("value")).dropna()
-    if dict(pairs.dtypes)["value"] in ("string", "int", "bigint"):
-        found = pairs.distinct().limit(most + 1).collect()
-        if len(found) <= most:
-            return {name: [row.value for row in found if row.table == name] for name in {row.table for row in found}}
-    return {row.table: None for row in pairs.select("table").distinct().collect()}
+    if dict(pairs.dtypes)["value"] not in ("string", "int", "bigint"):
+        most = 0
+    place = F.row_number().over(Window.partitionBy("table").orderBy("value"))
+    found = defaultdict(list)
+    for row in pairs.withColumn("place", place).where(F.col("place") <= most + 1).collect():
+        found[row.table].append(row.value)
+    return {name: set(values) if len(values) <= most else None for name, values in found.items()}
 
 
 def _literal(value: str | int) -> str:

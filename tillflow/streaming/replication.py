@@ -51,7 +51,7 @@ def _not_yet_landed(transaction: Transaction, messages: DataFrame) -> DataFrame:
 def _land(transaction: Transaction, batch: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Add the batch's new messages to their logs. Returns its distinct messages, so that it is read only once."""
     log = F.coalesce(_log_of_topic(tables), F.lit(UNMAPPED)).alias("log")
-    delivered = transaction.cache(batch.groupBy(*batch.columns, log).agg(F.count("*").alias("rows_read")))
+    delivered = transaction.cache_now(batch.groupBy(*batch.columns, log).agg(F.count("*").alias("rows_read")))
     messages = delivered.drop("rows_read")
     has_landed = any(map(transaction.has_rows, _logs(tables).tables))
     new = _not_yet_landed(transaction, messages) if has_landed else messages
