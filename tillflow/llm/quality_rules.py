@@ -6,7 +6,7 @@ the rule's share of the permitted risk among good documents. The ladder is teste
 the ladders share the error probability by Bonferroni's correction, so all certificates hold at once and
 any choice among them is safe. The choice is the cutoff that misjudges the fewest labelled documents.
 
-Everything here is built-in functions, and no text is shuffled.
+Everything here is built-in functions, and no text is shuffled or stored.
 """
 
 from __future__ import annotations
@@ -146,12 +146,17 @@ class RiskControl:
         ``certified_for`` says whose cutoffs applied: the ``stratum``'s, the ``corpus``'s, or null for none.
         Null and empty texts fail the base check, and null is a stratum like any other. Repeated rows get
         the same verdict. Without labels only the base checks reject, and no documents give no rows.
-        A carried column with the name of a result is replaced by it.
+        A carried column with the name of a result is replaced by it. Carrying columns costs one more
+        pass over the texts, in place of a copy or a shuffle of them.
         """
-        needed = docs.select(*map(named, dict.fromkeys([self.key, *self.strata, *carry, self.text])))
-        counted = with_counts(needed, self.text)
-        counted = stored(counted if self.text in carry else counted.drop(self.text))
-        return self.apply(counted, stored(self.calibrate(counted, labels, is_good)))
+
+        def counted(*columns: str) -> DataFrame:
+            needed = docs.select(*map(named, dict.fromkeys([self.key, *self.strata, *columns, self.text])))
+            rows = with_counts(needed, self.text)
+            return rows if self.text in columns else rows.drop(self.text)
+
+        counts = stored(counted())
+        return self.apply(counted(*carry) if carry else counts, stored(self.calibrate(counts, labels, is_good)))
 
     @property
     def _stratum(self) -> Column:

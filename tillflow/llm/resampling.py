@@ -4,7 +4,7 @@ Two generative models over hashed unigrams and bigrams are counted: one of the t
 *target*, and one of the whole raw corpus. A document's weight is the ratio of its likelihoods under the two.
 Keeping the k largest of log weight plus Gumbel noise samples k documents by weight, without replacement.
 
-The corpus is read twice and no text is shuffled. Only the bucket counts reach the application.
+No text is shuffled or stored, and only the bucket counts reach the application.
 """
 
 from __future__ import annotations
@@ -87,16 +87,16 @@ def log_weight(text: str, log_ratios: np.ndarray) -> Column:
     return weigh(_spaced_tokens(text))
 
 
-def gumbel_top_k(weighted: DataFrame, k: int, *, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Add ``sample_key``, the ``log_weight`` plus Gumbel noise, and mark the ``k`` largest as ``kept``.
+def gumbel_top_k(weighted: DataFrame, k: int, *, key: str = "doc_id", seed: int = 0) -> dict[str, Column]:
+    """The columns ``sample_key``, the ``log_weight`` plus Gumbel noise, and ``kept``, true for the ``k`` largest.
 
     The noise is a function of ``key`` and ``seed``, so a repeated task or run draws the same sample.
     Rows that tie with the k-th are kept with it. Rows without a weight never are.
     """
-    keyed = weighted.withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform(F.lit(seed), key))))
-    ranked = numbered(keyed.select("sample_key").dropna(), [F.desc("sample_key")], "rank")
+    sample_key = F.col("log_weight") - F.log(-F.log(uniform(F.lit(seed), key)))
+    ranked = numbered(weighted.select(sample_key.alias("sample_key")).dropna(), [F.desc("sample_key")], "rank")
     least_kept = ranked.where(F.col("rank") < k).agg(F.min("sample_key")).first()[0]
-    return keyed.withColumn("kept", F.coalesce(F.col("sample_key") >= F.lit(least_kept), F.lit(False)))
+    return {"sample_key": sample_key, "kept": F.coalesce(sample_key >= F.lit(least_kept), F.lit(False))}
 
 
 def importance_resample(
@@ -116,11 +116,13 @@ def importance_resample(
     ``keep_share`` of the rows are kept, rounded to a whole number. Null and blank texts have no weight
     and are rejected. Repeated rows count as often as they occur and share one verdict. A row with a null
     key is never a target but is judged like any other. Without targets the sample is uniform, and no
-    documents give no rows. A carried column with the name of a result is replaced by it.
+    documents give no rows. A carried column with the name of a result is replaced by it. Carrying
+    columns costs one more pass over the texts, in place of a copy or a shuffle of them.
     """
     if not 0 <= keep_share <= 1:
         raise ValueError("keep_share must be between 0 and 1")
     ratios = fit_log_ratios(docs, target_ids, buckets=buckets, max_target_docs=max_target_docs, key=key, text=text)
-    columns = dict.fromkeys([key, *carry, "log_weight"])
-    weighted = stored(docs.withColumn("log_weight", log_weight(text, ratios)).select(*map(named, columns)))
-    return gumbel_top_k(weighted, round(keep_share * weighted.count()), key=key, seed=seed)
+    weighted = docs.withColumn("log_weight", log_weight(text, ratios))
+    weights = stored(weighted.select(key, "log_weight"))
+    rows = weighted.select(*map(named, dict.fromkeys([key, *carry, "log_weight"]))) if carry else weights
+    return rows.withColumns(gumbel_top_k(weights, round(keep_share * weights.count()), key=key, seed=seed))
