@@ -72,10 +72,14 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     assert format_chats(table(spark, TURNS, [])).collect() == []
 
 
-def test_the_parts_of_a_huge_conversation_add_up_to_it(spark, small_groups):
-    turns = table(spark, TURNS, [(min(at // 90, 1), 3 * at, "assistant", f"turn {at}") for at in range(95)])
-    joined = defaultdict(str)
+def test_the_parts_of_a_huge_conversation_add_up_to_it(spark):
+    rows = [(min(at // 90, 1), 3 * at, "assistant", f"turn {at}") for at in range(98)]
+    rows += [(None, None, "assistant", "again")] * 17
+    turns = table(spark, TURNS, rows, ["part", "n_parts", "long_key"])
+    joined, parts = defaultdict(str), defaultdict(list)
     for row in format_chats(turns, turns_per_part=8).orderBy("part").collect():
-        assert len(row.loss_spans) <= 8
+        assert row.round_trip and len(row.loss_spans) <= 8
         joined[row.conv_id] += row.formatted
+        parts[row.conv_id, row.n_parts].append(row.part)
+    assert parts == {(0, 12): list(range(12)), (1, 1): [0], (None, 3): [0, 1, 2]}
     assert joined == dict(format_chats(turns).select("conv_id", "formatted").collect())

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.expressions import as_column, let, once
-from tillflow.llm.tables import or_empty
-from tillflow.operators.skew import OrderedGroups, running_count
+from tillflow.llm.tables import numbered, or_empty, stored
+
+TURNS_PER_PART = 1_000
 
 
 def _reference(character: str) -> str:
@@ -119,37 +120,48 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part`` of ``n_parts``. Only conversations with several parts are numbered, in ranges."""
+    sizes = turns.groupBy(F.col("key").alias("long_key")).agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long = stored(sizes.where(F.col("n_parts") > 1))
+    whole = {"n_parts": F.lit(1).cast("bigint"), "part": F.lit(0).cast("bigint")}
+    if long.isEmpty():
+        return turns.withColumns(whole)
+    is_long = F.col("key").eqNullSafe(F.col("long_key"))
+    counted = numbered(turns.join(long, is_long).drop("long_key"), ["place", "source"], "part", within=["key"])
+    cut = counted.withColumn("part", F.expr(f"part div {turns_per_part:d}"))
+    return turns.join(long, is_long, "left_anti").withColumns(whole).unionByName(cut)
+
+
 def format_chats(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     *,
-    turns_per_part: int | None = None,
+    turns_per_part: int = TURNS_PER_PART,
     key: str = "conv_id",
     order: str = "turn",
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row per conversation: its key, ``formatted``, ``loss_spans``, ``escaped_turns`` and ``round_trip``.
+    """Per ``part`` of a conversation: its key, ``formatted``, ``loss_spans``, ``escaped_turns`` and ``round_trip``.
 
     A loss span covers the text of one turn of a trained role, from 0, in code points and in UTF-8 bytes.
     ``round_trip`` tells that parsing the whole text gave back all its turns.
 
-    A conversation becomes one string. If one may be too long for that, ``turns_per_part`` cuts each into
-    rows numbered by ``part``, spread over many tasks, whose texts add up to the whole in that order.
+    A conversation of up to ``turns_per_part`` turns is one row. A longer one is spread over many tasks, as
+    ``n_parts`` rows numbered from 0, each in the grammar, whose texts add up to the whole in that order.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text, and
     repeated rows are repeated turns. Null keys form one conversation. No turns give no rows.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     source = turns.select(
         F.col(key).alias("key"),
         F.struct(F.isnull(order).alias("unnumbered"), F.col(order).alias("number")).alias("place"),
         _turn(or_empty(role), or_empty(text)).alias("source"),
     )
-    keys = ["key"]
-    if turns_per_part:
-        groups = OrderedGroups(source, keys, ["place", "source"])
-        counted = groups.before(groups.rows, earlier=running_count())
-        source, keys = counted.withColumn("part", F.expr(f"earlier div {turns_per_part:d}")), ["key", "part"]
+    source, keys = _with_parts(source, turns_per_part), ["key", "part", "n_parts"]
 
     # Only a turn that needed escaping is carried through the shuffle in both forms.
     settled = source.withColumn("escaped", once(template.settle(F.col("source"))))
