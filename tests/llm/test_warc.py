@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import json
 import random
 from collections import Counter
 from datetime import timedelta
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import in_any_order, read_rows, table
 from tests.support import setting, utc
 from tillflow.llm import queries
-from tillflow.llm.capture_index import capture_histories, merge_index, merge_runs, url_key
-from tillflow.llm.warc import read_archives, resolve_revisits, write_archives
+from tillflow.llm.capture_index import capture_histories, merge_index, merge_runs, url_key, write_index
+from tillflow.llm.warc import parse_record, read_archives, resolve_revisits, write_archives
 
 PAGES = "page_id bigint, url string, html string, at timestamp"
 NOON = utc(2024, 5, 1, 12)
@@ -112,6 +113,22 @@ def test_the_index_is_in_global_order_and_a_hot_history_spans_ranges(spark):
         assert (row.capture_no, row.n_captures, row.key) == (seen[row.url_key], totals[row.url_key], "nonsense")
 
 
+def test_the_index_files_are_sorted_and_lead_to_their_records(spark, tmp_path):
+    pages = [(at, f"http://h{at % 3}.example/", f"page {at % 4}", NOON - timedelta(days=at)) for at in range(30)]
+    write_archives(table(spark, PAGES, [*pages, (30, None, None, None)]), tmp_path / "out", "at")
+    index = merge_index(read_archives(spark, tmp_path / "out", payloads=False))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.session.timeZone", "+09:00"):
+        write_index(index, tmp_path / "index")
+    files = sorted((tmp_path / "index").glob("part-*"))
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    assert len(files) > 1 and len(lines) == 31 and lines == sorted(lines)
+    assert lines[10].startswith("example,h0)/ 20240501120000 ")
+    for place in (json.loads(line.split(" ", 2)[2]) for line in lines):
+        member = (tmp_path / "out" / place["filename"]).read_bytes()[place["offset"] :][: place["length"]]
+        record = parse_record(gzip.decompress(member))
+        assert (record["url"], record["payload_digest"]) == (place["url"], place["digest"])
+
+
 def test_the_sample_pages_come_back(spark, corpus):
     pages = read_rows(corpus, "pages")
     expected = [(page["page_id"], len(page["html"].encode()), digest(page["html"]), "response", None) for page in pages]

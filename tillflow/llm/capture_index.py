@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,9 +21,19 @@ from tillflow.functions.expressions import let
 from tillflow.llm.tables import interim, numbered, or_empty, private_name, stored
 from tillflow.llm.urls import url_host, url_path
 from tillflow.operators.skew import lookup
+from tillflow.session import scoped_settings
 
 RANGE_ROWS = 500_000
 _SAMPLES_PER_RANGE = 32
+# The members of a CDXJ line, and the columns of ``warc.read_archives`` that they come from.
+CDXJ_FIELDS = {
+    "url": "url",
+    "type": "record_type",
+    "digest": "payload_digest",
+    "filename": "archive",
+    "offset": "offset",
+    "length": "length",
+}
 
 Item = TypeVar("Item")
 
@@ -146,3 +156,20 @@ def capture_histories(index: DataFrame) -> DataFrame:
     of = F.col(history)
     counts = {"capture_no": F.col("position") - of["start"] + 1, "n_captures": of["captures"]}
     return placed.withColumns(counts).drop(history)
+
+
+def write_index(
+    index: DataFrame, folder: str, fields: Mapping[str, str] = CDXJ_FIELDS, *, captured_at: str = "captured_at"
+) -> None:
+    """Write the merged index to ``folder``, which must be new, as CDXJ: lines of URL key, UTC time and JSON.
+
+    The files in the order of their names are the whole index, so a URL's history is found by binary search,
+    and each line says where its record can be fetched. An empty key or a null time is written as ``-``,
+    and white space in a key as ``%20``. No captures give no lines.
+    """
+    key = F.nullif(F.regexp_replace("url_key", r"\s", "%20"), F.lit(""))
+    time = F.date_format(captured_at, "yyyyMMddHHmmss")
+    members = F.to_json(F.struct(*(F.col(column).alias(name) for name, column in fields.items())))
+    line = F.concat_ws(" ", *(F.coalesce(part, F.lit("-")) for part in (key, time)), members)
+    with scoped_settings(index.sparkSession, {"spark.sql.session.timeZone": "UTC"}):
+        index.select("position", line.alias("line")).orderBy("position").select("line").write.text(str(folder))
