@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -75,3 +75,34 @@ def test_no_documents_give_no_rows(spark):
 def test_the_corpus_equals_all_pairs(spark, corpus):
     docs = [(doc["doc_id"], doc["text"]) for doc in read_rows(corpus, "documents")]
     assert in_any_order(queries.near_duplicate_components(spark, corpus).collect()) == by_all_pairs(docs)
+
+
+def test_deduplicating_a_huge_family_verifies_few_pairs_of_tiles_and_loses_no_link(spark, monkeypatch):
+    chance = random.Random(8)
+    base = prose(chance, 300).split()
+
+    def edited(words, edits):
+        places = chance.sample(range(len(words)), edits)
+        return [prose(chance, 1, 10**9) if at in places else word for at, word in enumerate(words)]
+
+    # Close copies, a fringe on either side of the threshold, and a chain that drifts away from them all.
+    versions = [edited(base, 2) for _ in range(500)] + [edited(base, chance.randrange(5, 9)) for _ in range(12)]
+    versions += accumulate([3] * 5, edited, initial=base)
+    docs = list(enumerate(map(" ".join, versions)))
+    work, verified = [], JaccardJoin._verified
+
+    def counting(join, tiles, pairs):
+        work.append((tiles.count(), pairs.count()))
+        return verified(join, tiles, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    kept = JaccardJoin(tile_shingles=4_000).deduplicate(table(spark, DOCS, docs))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in by_all_pairs(docs)}) != [0]
+    tiles, pairs = zip(*work)
+    assert max(tiles) > 60 and sum(pairs) < 12 * max(tiles)
+
+
+def test_deduplicating_many_crowds_equals_all_pairs(spark):
+    docs = families(6)
+    kept = JaccardJoin(tile_shingles=600).deduplicate(table(spark, DOCS, docs, ["crowd", "tile"]))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in by_all_pairs(docs)})

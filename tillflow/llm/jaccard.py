@@ -11,12 +11,16 @@ With all shingles ordered rarest first, two sets can be similar only if their *p
 5. A task filters the group pairs of two tiles, expands them and verifies the members. It returns link
    counts and a spanning forest, never the pairs, and the forests are merged into components.
 
+Counting every link takes all candidate pairs of tiles, which is quadratic in a huge family. Deduplication needs
+only the components. So it first connects such a family along a tree of its tiles, into a *crowd*, and steps
+4 and 5 then leave out the pairs within a crowd, which could connect nothing new.
+
 Texts are told apart by 128-bit digests and shingles by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +39,9 @@ from tillflow.operators.skew import lookup
 
 # A member takes up a tile as if it had this many more shingles, which bounds the members of a tile too.
 _MEMBER_LOAD = 256
+# Among this many tiles, all pairs are hardly more than those of a tree.
+_FEW_TILES = 3
+_NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,7 @@ class JaccardJoin:
         copies of each other, and rows with one key but different texts are different documents. A null
         key names a component only if that has no other. No documents give no rows.
         """
-        rows, texts = self._classify(docs)
+        rows, texts = self._classify(docs, self._all_links)
         return lookup(rows, texts, "digest", "left").select(
             F.col("id").alias(self.key),
             F.col("size").alias("n_shingles"),
@@ -73,7 +80,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Of each component one row, that with the least key, with all its columns. Rows without words all stay."""
-        _, texts = self._classify(docs)
+        _, texts = self._classify(docs, self._connecting_links)
         row = private_name("row")
         firsts = texts.where(F.col("digest") == F.col("first.digest")).select(F.struct("first.id", "digest").alias(row))
         keyed = docs.withColumn(row, F.struct(F.col(self.key).alias("id"), self._digest))
@@ -92,8 +99,8 @@ class JaccardJoin:
     def _reaches(self, overlap: Column, both_sizes: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * both_sizes
 
-    def _classify(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows as ``id``, ``digest`` and ``size``; and per digest its ``n_links`` and its component's ``first``."""
+    def _classify(self, docs: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The rows as ``id``, ``digest`` and ``size``; per digest the found ``n_links`` and component's ``first``."""
         sets = docs.select(F.col(self.key).alias("id"), self._digest, shingle_set(self.text, self.words).alias("all"))
         # A share of the hash space that is well above the share of a set that its prefix takes.
         probed_percent = min(100, 100 - self.percent + 12)
@@ -108,7 +115,7 @@ class JaccardJoin:
         with interim(self._whole_sets(docs, suspects)) as sets, interim(self._ordered_sets(sets, suspects)) as ordered:
             members = stored(_collapse_twins(ordered))
             membership = stored(lookup(ordered.select("node", "twins"), members.select("twins", "member"), "twins"))
-        return rows, self._settle(texts, membership, members, self._member_links(members))
+        return rows, self._settle(texts, membership, members, find_links(_with_family(members)))
 
     def _with_suspicion(self, texts: DataFrame, probed: DataFrame) -> DataFrame:
         """Mark as no ``suspect`` the texts that provably have a whole prefix of shingles that no other text has.
@@ -138,56 +145,76 @@ class JaccardJoin:
             "node", "copies", "size", "shingles", in_prefix.cast("int").alias("in_prefix"), twins.alias("twins")
         )
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Collapse the members into groups, and gather those into tiles.
-
-        Near copies mostly agree on the least hash in the middle of their order, past their own edits and
-        before the boilerplate. That *family* only decides who shares a tile, so it costs no link.
-        """
-        middle = F.slice("shingles", F.col("in_prefix"), F.expr("int(size div 2 + 1)"))
-        placed = members.withColumn("family", F.array_min(middle))
-        loads = placed.groupBy("family").agg(F.sum(F.size("shingles") + _MEMBER_LOAD).alias("load"))
-        tile = F.xxhash64("family", F.pmod("twins.low", F.ceil(F.col("load") / self.tile_shingles)))
-        groups = (
-            lookup(placed, loads, "family")
-            .repartition(tile)
-            .groupBy(tile.alias("tile"), "size", F.slice("shingles", 1, F.col("in_prefix")).alias("prefix"))
-            .agg(F.collect_list(F.struct("member", "docs", "shingles")).alias("members"))
-        )
-        return groups.groupBy("tile").agg(F.collect_list(F.struct("size", "prefix", "members")).alias("groups"))
+    def _with_tile(self, members: DataFrame) -> DataFrame:
+        """Deal each family to ``n_tiles`` tiles. Those form a binary tree, whose top is its own ``parent``."""
+        counts = members.groupBy("family").agg(F.ceil(F.sum(_load()) / self.tile_shingles).alias("n_tiles"))
+        slot = F.pmod("twins.low", "n_tiles")
+        places = {"tile": F.xxhash64("family", slot), "parent": F.xxhash64("family", F.shiftright(slot, 1))}
+        return lookup(members, counts, "family").withColumns(places)
 
-    def _candidate_tiles(self, tiles: DataFrame) -> DataFrame:
+    def _candidate_tiles(self, tiles: DataFrame, skip_crowds: bool = False) -> DataFrame:
         """The pairs of different tiles with groups that pass the prefix, position and size filters.
 
         From their first common shingle on, both sets must have enough shingles left for the overlap.
-        That shingle stands early enough in the smaller set to be indexed.
+        That shingle stands early enough in the smaller set to be indexed. With ``skip_crowds``, a tile
+        meets the crowds that hold a shingle before it meets their tiles, so no pair within one is ever formed.
         """
-        groups = tiles.select("tile", F.inline("groups")).withColumn("in_prefix", F.size("prefix"))
-        entries = groups.select("tile", "size", "in_prefix", F.posexplode("prefix").alias("at", "shingle"))
+        groups = tiles.select("tile", "crowd", F.inline("groups")).withColumn("in_prefix", F.size("prefix"))
+        entries = groups.select("tile", "crowd", "size", "in_prefix", F.posexplode("prefix").alias("at", "shingle"))
         left_over = F.col("size") - self._prefix_length + F.col("in_prefix") - F.col("at")
-        postings = entries.groupBy("shingle", "tile").agg(F.min("size").alias("size"), F.max(left_over).alias("rest"))
+        postings = entries.groupBy("shingle", "tile").agg(
+            F.min("size").alias("size"), F.max(left_over).alias("rest"), F.min("crowd").alias("crowd")
+        )
         indexed = postings.where(self._reaches(F.col("rest"), 2 * F.col("size")))
-        met = indexed.join(postings.toDF("shingle", "other", "other_size", "other_rest"), "shingle")
+        others, on = postings.toDF("shingle", "other", "other_size", "other_rest", "other_crowd"), ["shingle"]
+        if skip_crowds:
+            on = ["shingle", "other_crowd"]
+            apart = (F.col("crowd") != F.col("other_crowd")) | (F.col("crowd") == _NO_CROWD)
+            indexed = indexed.join(others.select(*on).distinct(), "shingle").where(apart)
         possible = self._reaches(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"))
         ends = F.least("tile", "other").alias("tile"), F.greatest("tile", "other").alias("other")
-        return met.where((F.col("tile") != F.col("other")) & possible).select(*ends).distinct()
-
-    def _member_links(self, members: DataFrame) -> DataFrame:
-        with interim(self._tiles(members)) as tiles:
-            left, right = tiles.toDF("tile", "left"), tiles.toDF("other", "right")
-            pairs = self._candidate_tiles(tiles).join(left, "tile").join(right, "other").select("left", "right")
-            work = pairs.hint("rebalance").unionByName(left.select("left"), allowMissingColumns=True)
-            return stored(work.mapInArrow(partial(verify_tile_pairs, percent=self.percent), LINKS_SCHEMA))
+        return indexed.join(others, on).where((F.col("tile") != F.col("other")) & possible).select(*ends).distinct()
+
+    def _verified(self, tiles: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The links between these pairs of tiles, and inside each tile that is not part of a crowd."""
+        left = tiles.select("tile", F.col("groups").alias("left"))
+        between = pairs.join(left, "tile").join(left.toDF("other", "right"), "other").select("left", "right")
+        inside = tiles.where(F.col("crowd") == _NO_CROWD).select(F.col("groups").alias("left"))
+        work = between.hint("rebalance").unionByName(inside, allowMissingColumns=True)
+        return stored(work.mapInArrow(partial(verify_tile_pairs, percent=self.percent), LINKS_SCHEMA))
+
+    def _all_links(self, members: DataFrame, skip_crowds: bool = False) -> DataFrame:
+        with interim(_tiles(self._with_tile(members))) as tiles:
+            return self._verified(tiles, self._candidate_tiles(tiles, skip_crowds))
+
+    def _connecting_links(self, members: DataFrame) -> DataFrame:
+        """Links that give the same components as all links do, but not their number."""
+        with interim(_tiles(self._with_tile(members).where(F.col("n_tiles") > _FEW_TILES))) as tiles:
+            if tiles.isEmpty():
+                return self._all_links(members)
+            # One component may fall into several families. The tops of their trees bring those together.
+            is_top = F.col("tile") == F.col("parent")
+            branches = tiles.where(~is_top).select("tile", F.col("parent").alias("other"))
+            early = self._verified(tiles, branches.unionByName(self._candidate_tiles(tiles.where(is_top))))
+        return early.unionByName(self._all_links(self._with_crowds(members, early), skip_crowds=True))
+
+    def _with_crowds(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """Make each component of ``links`` that fills more than a tile a ``crowd``, and a family of its own."""
+        loads = members.select("member", _load().alias("load")).join(_roots(links), "member", "left")
+        loads = loads.withColumn("root", F.coalesce("root", "member"))
+        large = loads.groupBy("root").agg(F.sum("load").alias("total")).where(F.col("total") > self.tile_shingles)
+        crowded = stored(lookup(loads, large, "root").select("member", "root"))
+        moved = {name: F.coalesce("root", name) for name in ("family", "crowd")}
+        return members.join(crowded, "member", "left").withColumns(moved).drop("root")
 
     def _settle(self, texts: DataFrame, membership: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
         """Carry the members' links back to the texts. Twins are together if they link at all, even to each other."""
-        roots = connected_components(links.select("member", "leader")).withColumnRenamed("node", "member")
         twins_link = self._reaches(F.size("shingles").cast("bigint"), 2 * F.col("size"))
         linked = (
             members.select("member", F.when(twins_link, F.col("docs")).alias("twin_docs"))
             .join(links.groupBy("member").agg(F.sum("linked_docs").alias("linked_docs")), "member", "left")
             .where(F.coalesce("twin_docs", "linked_docs").isNotNull())
-            .join(roots, "member", "left")
+            .join(_roots(links), "member", "left")
             .withColumn("root", F.coalesce("root", "member"))
         )
         rooted = texts.join(lookup(membership, linked, "member"), "node", "left").select(
@@ -207,6 +234,36 @@ def _collapse_twins(ordered: DataFrame) -> DataFrame:
     return ordered.groupBy("twins").agg(F.min("node").alias("member"), F.sum("copies").alias("docs"), *alike)
 
 
+def _with_family(members: DataFrame) -> DataFrame:
+    """Add each member's ``family``, which only decides who shares a tile and so costs no link, and no ``crowd``.
+
+    Near copies mostly agree on the least hash in the middle of their order, past their own edits and
+    before the boilerplate.
+    """
+    middle = F.slice("shingles", F.col("in_prefix"), F.expr("int(size div 2 + 1)"))
+    return members.withColumns({"family": F.array_min(middle), "crowd": F.lit(_NO_CROWD).cast("bigint")})
+
+
+def _load() -> Column:
+    return F.size("shingles") + _MEMBER_LOAD
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Collapse the members of each tile into its ``groups``. A tile is in a ``crowd`` if all its members are."""
+    crowd = F.when(F.min("crowd") == F.max("crowd"), F.min("crowd")).otherwise(_NO_CROWD)
+    carried = F.min("parent").alias("parent"), crowd.alias("crowd")
+    groups = (
+        members.repartition("tile")
+        .groupBy("tile", "size", F.slice("shingles", 1, F.col("in_prefix")).alias("prefix"))
+        .agg(F.collect_list(F.struct("member", "docs", "shingles")).alias("members"), *carried)
+    )
+    return groups.groupBy("tile").agg(F.collect_list(F.struct("size", "prefix", "members")).alias("groups"), *carried)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("member", "leader")).withColumnRenamed("node", "member")
+
+
 def shingle_set(text: Column | str, words: int) -> Column:
     """The distinct hashes of the whole text's shingles."""
 
