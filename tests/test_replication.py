@@ -5,7 +5,7 @@ from tests.brute_force import changes as brute_force
 from tests.support import add_file, assert_same_rows, change, frame, in_parts, rows_of, utc
 from tillflow import Shop
 from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, SELLERS, TABLES, mapped_tables
-from tillflow.operators import changes, history, log_health, payloads, reconciliation
+from tillflow.operators import changes, history, log_health, payloads, reconciliation, replica
 from tillflow.plans import ingest, models, replication, typed_replicas
 from tillflow.queries import all_queries, sql_statements
 from tillflow.queries.dates import EXPORTED_AT, RUN_CLOCK, RUN_DATE
@@ -60,6 +60,25 @@ def test_only_newer_changes_take_effect(spark, lake):
     assert replication.recorded_runs(lake.snapshot(), ORDERS.task_name).isEmpty()
 
 
+def test_a_replica_gives_back_each_content_without_storing_its_payload_twice(spark, dataset, lake):
+    log = Shop(spark, dataset.folder).change_log
+    replication.load_replicas(lake, log, CLOCK, [ORDERS])
+    stored = lake.read(ORDERS.replica_name)
+    newest = changes.newest_changes(changes.usable_messages(log, [ORDERS]))
+    assert_same_rows(stored.select("id", replica.stored_content()), newest.select("id", "record_content"))
+    assert stored.where(F.col("content_rest").contains(F.col("payload"))).isEmpty()
+
+
+@pytest.mark.parametrize("order", ["az", "za"])
+def test_a_tie_is_broken_by_the_payload_that_was_cut_out_of_the_stored_content(spark, lake, order):
+    for city in order:
+        message = seller("c", 5, "s", city)
+        compact = message | {"record_content": message["record_content"].replace(" ", "")}
+        replication.merge_batch(lake, log_of(spark, compact), CLOCK, [SELLERS])
+    assert "seller_city" not in lake.read(SELLERS.replica_name).head().content_rest
+    assert replication.register_view(lake.snapshot(), SELLERS).head().seller_city == "z"
+
+
 def test_a_shuffled_stream_gives_the_replicas_of_the_whole_log(spark, awkward, lake, tmp_path):
     stream_in_parts(spark, tmp_path, awkward.rows("change_log"), lambda stream: start_replication(stream, lake, DRAIN))
     replicas = replication.read_replicas(lake.snapshot()).drop("ts_ms_replica_sf")

@@ -30,12 +30,14 @@ from tillflow.operators.changes import (
 REPLICA_SCHEMA = (
     "id string, sourcedb_binlog_gtid string, sourcedb_binlog_file string, sourcedb_binlog_pos string, "
     "payload string, cdc_operation string, cdc_source_info string, ts_ms_sourcedb bigint, ts_ms_cdc bigint, "
-    "ts_ms_replica_sf bigint, record_content string, content_hash bigint"
+    "ts_ms_replica_sf bigint, content_rest string, content_hash bigint"
 )
 QUARANTINE_SCHEMA = (
     "topic string, topic_partition int, topic_offset bigint, reason string, record_key string, "
     "record_content string, arrived_at timestamp"
 )
+# Well-formed JSON has no bare control characters, so these can stand for the members that have a column of their own.
+_STAND_INS = {"payload": "\x01", "cdc_source_info": "\x02"}
 
 
 def reduce_messages(log: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -80,9 +82,25 @@ def with_stored_versions(newest: DataFrame, replicas: DataFrame) -> DataFrame:
     return newest.join(known, ROW_ID, "left").withColumn("wins", wins)
 
 
+def _content_rest() -> Column:
+    """What a replica must keep of ``record_content``, beside its other columns, to break a later tie."""
+    text = F.col("record_content")
+    for member, stand_in in _STAND_INS.items():
+        text = F.replace(text, F.coalesce(member, F.lit("")), F.lit(stand_in))
+    return text
+
+
+def stored_content() -> Column:
+    """The ``record_content`` behind a stored row, exactly as it arrived."""
+    text = F.col("content_rest")
+    for member, stand_in in reversed(_STAND_INS.items()):
+        text = F.replace(text, F.lit(stand_in), F.coalesce(member, F.lit("")))
+    return text
+
+
 def break_ties(compared: DataFrame, replicas: DataFrame) -> DataFrame:
     """Settle the open comparisons by content, the last step of version order."""
-    rivals = replicas.select(*ROW_ID, F.col("record_content").alias("rival"))
+    rivals = replicas.select(*ROW_ID, stored_content().alias("rival"))
     wins = F.coalesce("wins", F.col("record_content") > F.col("rival"))
     return compared.join(rivals, ROW_ID, "left").withColumn("wins", wins).drop("rival")
 
@@ -122,7 +140,7 @@ def merge_report(compared: DataFrame) -> DataFrame:
 
 def replica_rows(newest: DataFrame, clock: datetime) -> DataFrame:
     """Newest changes as the replicas store them, with their ``table_name``."""
-    return with_object_texts(newest, "after", "source").select(
+    rows = with_object_texts(newest, "after", "source").select(
         "table_name",
         "id",
         F.col("binlog_gtid").alias("sourcedb_binlog_gtid"),
@@ -135,13 +153,14 @@ def replica_rows(newest: DataFrame, clock: datetime) -> DataFrame:
         F.col("ts_ms").alias("ts_ms_cdc"),
         F.lit(epoch_ms(clock)).cast("bigint").alias("ts_ms_replica_sf"),
         "record_content",
-        F.xxhash64("record_content").alias("content_hash"),
     )
+    kept = {"content_rest": _content_rest(), "content_hash": F.xxhash64("record_content")}
+    return rows.withColumns(kept).drop("record_content")
 
 
 def live_rows(stored: DataFrame) -> DataFrame:
     """A stored replica as its readers see it."""
-    return stored.where(~is_delete("cdc_operation")).drop("record_content", "content_hash")
+    return stored.where(~is_delete("cdc_operation")).drop("content_rest", "content_hash")
 
 
 def typed_view(replica: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -13,7 +13,7 @@ from tillflow.catalog import TABLES, Field, Table
 from tillflow.functions.expressions import constant, named, quoted
 from tillflow.functions.raw_fields import UNDECLARED_TYPES, declared_type, survives, typed_columns
 from tillflow.operators.changes import is_delete, usable_messages, with_image_fields
-from tillflow.operators.replica import typed_view
+from tillflow.operators.replica import stored_content, typed_view
 from tillflow.operators.skew import union_all
 from tillflow.plans.replication import Merge, is_in_step, mark_in_step, merge_changes, read_replicas
 from tillflow.sources.lake import DELETED, LAYER, Lake, Snapshot, Transaction
@@ -101,7 +101,8 @@ def _discover(changes: DataFrame, known: Sequence[NewColumn], tables: Sequence[T
 
 def _stored_changes(snapshot: Snapshot, table: Table) -> DataFrame:
     name = F.lit(table.name).alias("table_name")
-    return snapshot.read(table.replica_name).select(name, F.col("ts_ms_cdc").alias("ts_ms"), "record_content")
+    content = stored_content().alias("record_content")
+    return snapshot.read(table.replica_name).select(name, F.col("ts_ms_cdc").alias("ts_ms"), content)
 
 
 def evolve(transaction: Transaction, merge: Merge, tables: Sequence[Table] = TABLES) -> None:
