@@ -11,9 +11,10 @@ from tests.brute_force import values as v
 from tests.support import assert_same_rows, frame, record, setting, utc
 from tillflow.catalog import CUSTOMERS, PRODUCTS, TABLES
 from tillflow.functions.csv_text import split_record
+from tillflow.operators.json_arrays import read_array_files
 from tillflow.plans import exports, ingest
 from tillflow.queries import all_queries
-from tillflow.sources.drops import read_drop_folder
+from tillflow.sources.drops import read_drop_folder, read_json_folder
 
 CLOCK = utc(2024, 6, 1)
 
@@ -49,6 +50,34 @@ def test_a_bad_quote_costs_only_its_own_line(spark, tmp_path):
     assert_same_rows(read_drop_folder(spark, tmp_path), numbered(files))
 
 
+def test_an_array_on_one_line_is_shared_among_tasks(spark, tmp_path, small_groups):
+    random = Random(6)
+    values = ["plain", "}", "}}", '"}', "\\", '\\"},{', "é}", None, 1.5, {"inner": ["}", {}]}, []]
+    sound = [{"a}": random.choice(values), "b": random.choice(values)} for _ in range(80)]
+    # All but the first three are corrupted on purpose.
+    texts = {
+        "line.json": json.dumps(sound, ensure_ascii=False),
+        "marked.json": "\ufeff" + json.dumps(sound[:9], indent=1) + "\r\n",
+        "short.json": '[7,{"a":1}]\n',
+        "brace.json": '[{"a":1}]}',
+        "marked_brace.json": '\ufeff[{"a":1}]}',
+        "quote.json": '[{"a":"5" nail"},' + json.dumps([{"a": "x"}] * 80)[1:],
+        "broken_string.json": '[{"a":"one\ntwo"}]',
+        "cut.json": json.dumps(sound[:9])[:-1],
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        lines = read_json_folder(spark, tmp_path).collect()
+    assert max(len(row.line) for row in lines) < 80
+
+    read = read_array_files(frame(spark, "export_lines", [row.asDict() for row in lines]))
+    arrays = {name: json.loads(text.encode()) for name, text in list(texts.items())[:3]}
+    elements = [(row.file_path, row.element_no, json.loads(row.text)) for row in read.elements.collect()]
+    assert_same_rows(elements, numbered(arrays))
+    assert_same_rows(read.unreadable.select("file_path"), zip(texts.keys() - arrays))
+
+
 def test_conversion_writes_typed_records_and_replaces_earlier_output(spark, lake):
     exports.convert_to_json(lake, lines_of(spark, {"d/old.csv": ["a", "1", "1,2"]}))
     drop = {"d/shop_stock_dataset.csv": ["name,count\r", '"a ""b""",007\r', "12,NA\r", "broken\r"]}

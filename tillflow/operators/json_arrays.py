@@ -3,7 +3,7 @@
 Spark's multi-line JSON reader gives a whole file to one task and keeps the first elements of a
 cut-off file. Here lines are cut at brackets and commas, a running sum gives each piece its depth,
 and the commas at depth one part the elements. Only single elements are ever put together.
-A line is the unit of work, so an array on one line is read by one task.
+A row is the unit of work. ``sources.drops.read_json_folder`` gives many even for an array on one line.
 """
 
 from __future__ import annotations

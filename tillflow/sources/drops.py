@@ -6,23 +6,29 @@ Here files are split like any text, and scans over the lines find out which of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.csv_text import ends_in_quotes, split_record
-from tillflow.operators.skew import OrderedGroups, nearest, running_count
+from tillflow.functions.expressions import or_zero
+from tillflow.operators.skew import OrderedGroups, nearest, running_count, running_sum
 from tillflow.session import tune
 from tillflow.sources.folders import Folders
 
+# The start of a text that can go on from inside a JSON string.
+_CONTINUES_STRING = r'\A(?:[^"\\]++|\\.)*+(?:\z|"\s*+(?:[:,\]]|\z))'
 
-def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files. ``block`` and ``row`` put those of one file in order."""
+
+def _text_lines(spark: SparkSession, folder: str, files: Column, line_end: str = "\n") -> DataFrame:
+    """The lines of the chosen ``files``. ``block`` and ``row`` put those of one file in order."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     root = Folders(spark, folder).qualified(folder)
     # A byte order mark is dropped by the reader; a carriage return stays, since it may be part of a value.
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    texts = tune(spark).read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    return texts.where(files).select(
         F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
         F.col("_metadata.file_name").contains(".csv").alias("is_csv"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line"),
@@ -34,7 +40,36 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines after a quote that is never properly closed stay apart, so one bad line costs no others.
     """
-    files = OrderedGroups(_text_lines(tune(spark), str(folder)), ["file_path"], ["block", "row"])
+    return _records(_text_lines(spark, str(folder), F.lit(True)))
+
+
+def read_json_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_drop_folder``, but the rows of a ``.json`` file end after its objects, wherever its lines do.
+
+    So even an array on a single line is shared among tasks. Its meaning and its faults stay the same.
+    """
+    is_array = F.col("_metadata.file_name").endswith(".json")
+    others = _records(_text_lines(spark, str(folder), ~is_array))
+    return others.unionByName(_up_to_object_ends(_text_lines(spark, str(folder), is_array, line_end="}")))
+
+
+def _up_to_object_ends(fragments: DataFrame) -> DataFrame:
+    """Put back the closing braces at which the files were cut, and mend the cuts that fell inside a string."""
+    files = OrderedGroups(fragments, ["file_path"], ["block", "row"])
+    line, size = F.col("line"), F.octet_length("line")
+    quotes = F.regexp_count(F.regexp_replace(line, r"\\.", ""), F.lit('"'))
+    rows = files.before(files.rows, quotes=running_sum(quotes), offset=running_sum(size + 1))
+    # After a stray quote the count alone would join the whole rest of the file.
+    starts_inside = (or_zero("quotes") % 2 == 1) & line.rlike(_CONTINUES_STRING)
+    rows = files.after(rows.withColumn("is_first", ~starts_inside), later=running_count())
+
+    # Only the file's size shows a brace at its very end: one byte is unread, or four with a byte order mark.
+    has_brace = (F.col("later") > 0) | (F.col("file_size") - or_zero("offset") - size).isin(1, 4)
+    return _joined(files, rows.withColumn("line", F.when(has_brace, F.concat(line, F.lit("}"))).otherwise(line)), "")
+
+
+def _records(text_lines: DataFrame) -> DataFrame:
+    files = OrderedGroups(text_lines, ["file_path"], ["block", "row"])
     line = F.col("line")
     as_continued = F.concat(F.lit('"'), line)
     lines = files.rows.withColumns(
@@ -49,8 +84,12 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     closes = F.when(~F.col("passes_on"), split_record(as_continued).isNotNull())
     lines = files.after(lines, closed_later=nearest(closes))
     lines = lines.withColumn("is_first", ~(starts_inside & F.coalesce(closes, "closed_later", F.lit(False))))
-    lines = files.before(lines, earlier=running_count("is_first"))
+    return _joined(files, lines, "\n")
+
 
+def _joined(files: OrderedGroups, lines: DataFrame, separator: str) -> DataFrame:
+    """Join each line that ``is_first`` with the others that follow it, and number the results."""
+    lines = files.before(lines, earlier=running_count("is_first"))
     line_no = (F.col("earlier") + F.col("is_first").cast("int")).alias("line_no")
     in_order = F.sort_array(F.collect_list(F.struct("block", "row", "line")))["line"]
-    return lines.groupBy("file_path", line_no).agg(F.array_join(in_order, "\n").alias("line"))
+    return lines.groupBy("file_path", line_no).agg(F.array_join(in_order, separator).alias("line"))
