@@ -6,16 +6,16 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import TABLES, mapped_tables, table_named
 from tillflow.functions.clock import as_utc
-from tillflow.plans import daily, exports, ingest, loyalty, models, replication
+from tillflow.plans import books, daily, exports, ingest, loyalty, models, replication
 from tillflow.queries import all_queries
 from tillflow.session import build_session
-from tillflow.sources.drops import read_drop_folder
+from tillflow.sources.drops import read_drop_folder, read_json_folder
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
 from tillflow.streaming import live_marts
@@ -102,7 +102,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def publish_files(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish dropped or converted JSON datasets to a record stream, and list those that cannot be read."""
     lake = Lake(spark, options.lake)
-    elements = exports.json_elements(lake, read_drop_folder(spark, options.drops), options.tables)
+    elements = exports.json_elements(lake, read_json_folder(spark, options.drops), options.tables)
     exports.publish_elements(elements, options.stream, options.clock)
     return lake.read(exports.UNREADABLE_FILES)
 
@@ -173,6 +173,12 @@ def run_day(spark: SparkSession, options: Namespace) -> DataFrame:
     return daily.run_day(Lake(spark, options.lake), Shop(spark, options.data), options.clock)
 
 
+def close(spark: SparkSession, options: Namespace) -> None:
+    """Add the days that have ended to the revenue journal."""
+    yesterday = options.clock.date() - timedelta(days=1)
+    books.close_books(Lake(spark, options.lake), Shop(spark, options.data).change_log, yesterday)
+
+
 def show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read a table of a lake."""
     return Lake(spark, options.lake).snapshot(options.version).read(options.table)
@@ -194,6 +200,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "award": (award, ["data", "lake", "--clock", "--out"]),
     "marts": (build_marts, ["data", "lake", "--clock", "--as-table", "--out"]),
     "daily": (run_day, ["data", "lake", "--clock", "--out"]),
+    "close": (close, ["data", "lake", "--clock"]),
     "show": (show, ["lake", "table", "--version", "--out"]),
 }
 

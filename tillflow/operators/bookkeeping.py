@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,17 @@ from tillflow.catalog import ORDERS, PAYMENTS, Table
 from tillflow.functions.clock import utc_date
 from tillflow.functions.expressions import or_zero
 from tillflow.functions.money import EXACT
-from tillflow.functions.raw_fields import typed_columns
-from tillflow.operators.changes import is_delete, usable_messages, version, with_image_fields
+from tillflow.functions.raw_fields import typed
+from tillflow.operators.changes import ROW_ID, is_delete, usable_messages, version, with_image_fields
 from tillflow.operators.marts import DELIVERED_AT
 from tillflow.operators.skew import OrderedGroups, lookup, running_count
 from tillflow.session import materialize
 
+JOURNAL_SCHEMA = (
+    "close_date date, order_id string, delivery_date date, booked double, adjustment double, is_correction boolean"
+)
+_BOOKED_VALUES = ["order_id", "delivery_date", "payment_value"]
+
 
 def _cents(amount: str) -> Column:
     return F.coalesce((F.col(amount).cast("decimal(20,2)") * 100).cast("bigint"), F.lit(0))
@@ -57,32 +64,52 @@ def allocate_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     return allocated.unionByName(without_items, allowMissingColumns=True)
 
 
-def _comings_and_goings(log: DataFrame, table: Table) -> DataFrame:
+def daily_states(log: DataFrame, first_close: date | None = None) -> DataFrame:
+    """Of each order and payment, the newest ``version`` that arrived on the day ``since``, with the values to book.
+
+    Arrivals before ``first_close`` count for that day. A delete has no values.
+    """
+    since = F.greatest(utc_date("arrived_at"), F.lit(first_close)).alias("since")
+    days = usable_messages(log, [ORDERS, PAYMENTS]).groupBy(*ROW_ID, since).agg(F.max(version()).alias("version"))
+    fields = F.when(~is_delete("version.op"), F.col("after"))
+    return with_image_fields(days.select("*", "version.record_content"), "after").select(
+        *days.columns,
+        fields["order_id"].alias("order_id"),
+        utc_date(typed(fields[DELIVERED_AT], "timestamp")).alias("delivery_date"),
+        typed(fields["payment_value"], "double").alias("payment_value"),
+    )
+
+
+def closing_states(states: DataFrame) -> DataFrame:
+    """The one of each id's ``daily_states`` that holds after them all."""
+    newest = F.max(F.struct("version", *_BOOKED_VALUES)).alias("newest")
+    return states.groupBy(*ROW_ID).agg(newest).select(*ROW_ID, "newest.*")
+
+
+def _comings_and_goings(states: DataFrame, table: Table) -> DataFrame:
     """Each state of a row that held at a daily close: with ``sign`` 1 at that ``close_date``, -1 when it was replaced.
 
-    An id is reduced to one change per day of arrival first, so no window is longer than the calendar.
+    An id has one state per day, so no window is longer than the calendar.
     """
-    days = usable_messages(log, [table]).groupBy("id", utc_date("arrived_at").alias("since"))
     in_time = Window.partitionBy("id").orderBy("since")
-    known = F.max("newest").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    newest = days.agg(F.max(version()).alias("newest")).withColumn("is_late", F.col("newest") <= known)
-    states = newest.where(~F.col("is_late").eqNullSafe(True)).withColumn("until", F.lead("since").over(in_time))
-    rows = with_image_fields(states.select("since", "until", "newest.*").where(~is_delete()), "after")
+    known = F.max("version").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    own = states.where(F.col("table_name") == table.name).withColumn("is_late", F.col("version") <= known)
+    held = own.where(~F.col("is_late").eqNullSafe(True)).withColumn("until", F.lead("since").over(in_time))
     ends = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("close_date", "sign")
-    return rows.select(*typed_columns("after", table.fields), ends).dropna(subset=["order_id", "close_date"])
+    return held.select(*_BOOKED_VALUES, ends).dropna(subset=["order_id", "close_date"])
 
 
-def revenue_journal(log: DataFrame) -> DataFrame:
-    """For every daily close, the delivered orders whose revenue differs from the day before, as it was known then."""
+def revenue_journal(states: DataFrame) -> DataFrame:
+    """For every close of the ``daily_states``, the delivered orders whose revenue differs from the day before."""
     entry = ["order_id", "delivery_date"]
-    delivered = _comings_and_goings(log, ORDERS).dropna(subset=[DELIVERED_AT])
+    delivered = _comings_and_goings(states, ORDERS).dropna(subset=["delivery_date"])
     orders = materialize(
-        delivered.groupBy("order_id", utc_date(DELIVERED_AT).alias("delivery_date"), "close_date")
+        delivered.groupBy(*entry, "close_date")
         .agg(F.sum("sign").alias("orders"))
         .where("orders != 0")
     )
     signed = (F.col("sign") * F.col("payment_value")).cast(EXACT)
-    payments = _comings_and_goings(log, PAYMENTS).groupBy("order_id", "close_date").agg(F.sum(signed).alias("paid"))
+    payments = _comings_and_goings(states, PAYMENTS).groupBy("order_id", "close_date").agg(F.sum(signed).alias("paid"))
     events = orders.unionByName(payments.join(orders.select(*entry).distinct(), "order_id"), allowMissingColumns=True)
     closes = events.groupBy(*entry, "close_date").agg(F.sum("orders").alias("orders"), F.sum("paid").alias("paid"))
 

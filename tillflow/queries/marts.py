@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.catalog import CATEGORIES, ITEMS, ORDERS, PRODUCTS, TABLES, table_named
 from tillflow.operators import bookkeeping, marts, reports
-from tillflow.plans import daily, models, replication
+from tillflow.plans import books, daily, models, replication
 from tillflow.queries.dates import LOG_END, RUN_CLOCK, RUN_DATE
 from tillflow.sources.lake import Lake
 from tillflow.sources.shop import Shop
@@ -183,8 +183,8 @@ def revenue_journal_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery date moves it, so the adjustments add up to today's amounts.
     """
     lake = Lake.scratch(spark)
-    replication.close_books(lake, Shop(spark, data_dir).change_log)
-    return lake.read(replication.REVENUE_JOURNAL)
+    books.close_books(lake, Shop(spark, data_dir).change_log)
+    return lake.read(books.REVENUE_JOURNAL)
 
 
 def allocate_payments_to_items(spark: SparkSession, data_dir: str) -> DataFrame:
