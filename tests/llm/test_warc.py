@@ -74,6 +74,16 @@ def test_small_payloads_are_not_revisited_and_damage_is_reported(spark, tmp_path
         read_archives(spark, tmp_path / "cut").collect()
 
 
+def test_one_large_partition_becomes_many_archives_of_bounded_size(spark, tmp_path):
+    chance = random.Random(3)
+    pages = [(at, "http://a.example/", chance.randbytes(chance.randrange(900)).hex(), NOON) for at in range(500)]
+    write_archives(table(spark, PAGES, pages).coalesce(1), tmp_path / "out", "at", archive_bytes=100_000)
+    sizes = [archive.stat().st_size for archive in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) > 3 and 50_000 < max(sizes) <= 100_000
+    records = resolve_revisits(read_archives(spark, tmp_path / "out")).collect()
+    assert sorted((row.page_id, row.payload.decode()) for row in records) == [page[::2] for page in pages]
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     table(spark, PAGES, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_captures(spark, tmp_path).collect() == []

@@ -1,7 +1,7 @@
 """Web pages to WARC 1.1 archives and back, with one gzip member per record and revisits for repeated payloads.
 
 Spark's own writer and reader move the files, so any Hadoop file system will do and a failed task leaves
-nothing behind. Each task writes one archive: size them by sizing the partitions, well below 2 GB.
+nothing behind. A task starts a new archive whenever one is full, so each can be read in bounded memory.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +29,9 @@ from tillflow.session import scoped_settings
 from tillflow.sources.folders import Folders
 
 RESPONSE, REVISIT = "response", "revisit"
+ARCHIVE_BYTES = 64 << 20
+# Spark limits a file by its rows, so records are handed to it in bundles of this share of an archive.
+_BUNDLES_PER_ARCHIVE = 32
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _BATCH_BYTES = 8 << 20
@@ -87,19 +91,31 @@ def render_record(capture: dict, original: dict | None, payload: bytes) -> bytes
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _member(record: bytes) -> bytes:
-    """The record as a gzip member, less its last byte: the zero that the text writer puts after every row.
+def _bundles(members: Iterable[bytes], bundle_bytes: int) -> Iterator[bytes]:
+    """The members in runs of at most ``bundle_bytes``. A larger one stands alone."""
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > bundle_bytes:
+            yield bytes(bundle)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
+def _as_row(bundle: bytes) -> bytes:
+    """Gzip members less their last byte: the zero that the text writer puts after every row.
 
     A member ends with the top byte of its size. From 16 MB on that is not zero, and an empty member follows.
     """
-    member = gzip.compress(record, compresslevel=4, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    return (bundle + gzip.compress(b"", mtime=0) if bundle[-1] else bundle)[:-1]
 
 
-def _render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = [_member(render_record(**row)) for row in batch.to_pylist()]
-        yield pa.record_batch({"value": pa.array(members, pa.binary())})
+def _render_batches(batches: Iterator[pa.RecordBatch], bundle_bytes: int) -> Iterator[pa.RecordBatch]:
+    records = (render_record(**row) for batch in batches for row in batch.to_pylist())
+    members = (gzip.compress(record, compresslevel=4, mtime=0) for record in records)
+    for bundle in _bundles(members, bundle_bytes):
+        yield pa.record_batch({"value": pa.array([_as_row(bundle)], pa.binary())})
 
 
 def write_archives(
@@ -108,6 +124,7 @@ def write_archives(
     captured_at: Column | str,
     *,
     min_revisit_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
     key: str = "page_id",
     url: str = "url",
     html: str = "html",
@@ -118,6 +135,9 @@ def write_archives(
     response and the others revisit it. Ties go by time and URL, null keys come last, and rows that repeat
     the response in everything are responses too. Null HTML is an empty payload, a null or empty URL is
     ``about:blank``, and a null time is the start of 1970. No pages give no records.
+
+    However large a partition is, an archive has at most ``archive_bytes``. Only records that alone take more than
+    a 32nd of that, compressed, can make it larger.
     """
     spark, folder = pages.sparkSession, str(folder).rstrip("/")
     moment = F.coalesce(as_column(captured_at).cast("timestamp"), F.timestamp_seconds(F.lit(0)))
@@ -138,8 +158,9 @@ def write_archives(
     with interim(repeated) as originals:
         original = F.when(F.col("first") != F.col("capture"), F.col("first")).alias("original")
         records = rows.join(originals, "content", "left").select("capture", original, "payload")
-        members = records.mapInArrow(_render_batches, "value binary")
-        members.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
+        render = partial(_render_batches, bundle_bytes=archive_bytes // _BUNDLES_PER_ARCHIVE)
+        bundles = records.mapInArrow(render, "value binary").select(F.col("value").cast("string"))
+        bundles.write.option("maxRecordsPerFile", _BUNDLES_PER_ARCHIVE).text(folder, compression="none", lineSep="\0")
 
     files = Folders(spark, folder)
     parts = [f"{folder}/{name.removesuffix('.txt')}" for name in files.names(folder) if name.endswith(".txt")]
