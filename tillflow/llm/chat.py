@@ -153,6 +153,7 @@ def format_chats(
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text, and
     repeated rows are repeated turns. Null keys form one conversation. No turns give no rows.
+    A turn is never cut, however long its text, and no other column of ``turns`` is read.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")

@@ -68,7 +68,8 @@ class JaccardJoin:
         ``component_id`` is the least key that links lead to, and ``n_links`` the number of other rows that
         the row links with directly. A null or blank text has no shingle and no link. Repeated rows are
         copies of each other, and rows with one key but different texts are different documents. A null
-        key names a component only if that has no other. No documents give no rows.
+        key names a component only if that has no other. No documents give no rows. Texts are taken whole,
+        however long, a similarity of exactly ``percent`` links, and no other column of ``docs`` is read.
         """
         rows, texts = self._classify(docs, self._all_links)
         return lookup(rows, texts, "digest", "left").select(
@@ -79,7 +80,11 @@ class JaccardJoin:
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Of each component one row, that with the least key, with all its columns. Rows without words all stay."""
+        """Of each component one row, that with the least key, with all its columns, whatever their names.
+
+        Rows without words all stay. Of repeated rows one stays, a null key comes last, and rows with one key
+        go by the digest of their text. No documents give no rows.
+        """
         _, texts = self._classify(docs, self._connecting_links)
         row = private_name("row")
         firsts = texts.where(F.col("digest") == F.col("first.digest")).select(F.struct("first.id", "digest").alias(row))

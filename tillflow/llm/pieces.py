@@ -157,7 +157,8 @@ def encode(
 
     Null counts as empty, which has no ids but the added ones. Strings such as ``</s>`` are ordinary text.
     Every row is encoded by itself, whatever its length. With ``verify``, whole texts are compared with
-    the library too, not only their words; that takes several times as long.
+    the library too, not only their words; that takes several times as long. Of pairs with equal scores
+    the leftmost merges first. Repeated rows get equal ids, no rows give no rows, and no other column is read.
     """
     model = _read_model(model_file)
 

@@ -147,7 +147,7 @@ class RiskControl:
         Null and empty texts fail the base check, and null is a stratum like any other. Repeated rows get
         the same verdict. Without labels only the base checks reject, and no documents give no rows.
         A carried column with the name of a result is replaced by it. Carrying columns costs one more
-        pass over the texts, in place of a copy or a shuffle of them.
+        pass over the texts, in place of a copy or a shuffle of them. Texts are counted whole, however long.
         """
 
         def counted(*columns: str) -> DataFrame:

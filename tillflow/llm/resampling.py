@@ -117,7 +117,8 @@ def importance_resample(
     and are rejected. Repeated rows count as often as they occur and share one verdict. A row with a null
     key is never a target but is judged like any other. Without targets the sample is uniform, and no
     documents give no rows. A carried column with the name of a result is replaced by it. Carrying
-    columns costs one more pass over the texts, in place of a copy or a shuffle of them.
+    columns costs one more pass over the texts, in place of a copy or a shuffle of them. Texts are weighed
+    whole, however long, and rows that tie with the last one kept stay too.
     """
     if not 0 <= keep_share <= 1:
         raise ValueError("keep_share must be between 0 and 1")

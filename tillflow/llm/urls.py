@@ -119,6 +119,7 @@ def judge_urls(
     Without a rule, a URL is blocked if its score is above ``threshold``; without a model it is allowed.
     A URL that is null or has no ``://`` has an empty host and path, and is judged by those. Each row is
     judged by itself, on its whole URL, with no shuffle. Columns that have these names are replaced.
+    Repeated rows all stay, and no rows give no rows. Of equally long rules, the one with the longer host wins.
     """
 
     def decide(parts: Column) -> Column:

@@ -134,7 +134,8 @@ def write_archives(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the least key is the
     response and the others revisit it. Ties go by time and URL, null keys come last, and rows that repeat
     the response in everything are responses too. Null HTML is an empty payload, a null or empty URL is
-    ``about:blank``, and a null time is the start of 1970. No pages give no records.
+    ``about:blank``, and a null time is the start of 1970. No pages give no records. A page is one record
+    however long it is, and no other column of ``pages`` is read.
 
     However large a partition is, an archive has at most ``archive_bytes``. Only records that alone take more than
     a 32nd of that, compressed, can make it larger.
