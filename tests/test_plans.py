@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import change, frame, plan_of, record, setting, utc
+from tests.support import add_file, change, frame, plan_of, record, setting, utc
 from tillflow import Shop
 from tillflow.catalog import ORDERS, SELLERS
 from tillflow.operators import changes, records, replica
@@ -71,6 +71,27 @@ def test_routing_reads_only_the_batchs_own_offsets_of_its_own_logs(spark, awkwar
     assert SELLERS.log_name in scan and "GreaterThanOrEqual(topic_offset,77)" in scan
 
 
+def test_redeliveries_are_left_out_without_shuffling_the_batchs_content(spark, lake, tmp_path):
+    old, new = (change(SELLERS, "c", 1, {"seller_id": name}) for name in "st")
+    add_file(tmp_path, "change_log", [old])
+    routing.start_routing(Shop(spark, tmp_path).change_stream(), lake, DRAIN, [SELLERS]).awaitTermination()
+    add_file(tmp_path, "change_log", [new])
+    batch = Shop(spark, tmp_path).change_log.withColumn("log", F.lit(SELLERS.log_name))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "200"), lake.transaction() as transaction:
+        fresh = routing._not_yet_landed(transaction, batch, keep=transaction.cache_now)
+        (join,) = [step for step in plan_of(fresh).splitlines() if "LeftAnti" in step]
+        assert "BroadcastHashJoin" in join and [row.record_key for row in fresh.collect()] == [new["record_key"]]
+
+
+def test_the_onboarding_summary_reads_no_log(spark, lake, tmp_path):
+    message = change(SELLERS, "c", 1, {"seller_id": "s"})
+    add_file(tmp_path, "change_log", [message, message | {"topic": "other"}])
+    routing.start_mapped_replication(Shop(spark, tmp_path).change_stream(), lake, DRAIN, [SELLERS]).awaitTermination()
+    done = lake.snapshot()
+    logs = {file for name in (SELLERS.log_name, routing.UNMAPPED) for file in done.read(name).inputFiles()}
+    assert logs and logs.isdisjoint(routing.onboarding_summary(done, done, [SELLERS]).inputFiles())
+
+
 def test_top_products_are_limited_before_the_shuffle(plan):
     assert "row_number(), 5, Partial" in plan("top_products_per_category")
 

@@ -9,8 +9,14 @@ from tillflow.operators import changes, history, log_health, payloads, reconcili
 from tillflow.plans import ingest, models, replication, typed_replicas
 from tillflow.queries import all_queries, sql_statements
 from tillflow.queries.dates import EXPORTED_AT, RUN_CLOCK, RUN_DATE
-from tillflow.streaming import live_marts
-from tillflow.streaming.replication import start_mapped_replication, start_replication, start_routing, topic_summary
+from tillflow.streaming import live_marts, totals
+from tillflow.streaming.replication import (
+    onboarding_summary,
+    start_mapped_replication,
+    start_replication,
+    start_routing,
+    topic_summary,
+)
 from tillflow.streaming.runner import DRAIN, Pace
 
 CLOCK = utc(2024, 7, 10)
@@ -177,6 +183,42 @@ def test_a_topic_that_joins_the_map_is_caught_up_from_the_messages_set_aside(spa
     assert_same_rows(lake.read("unmapped_messages").select("topic"), [("west.sellers",)] * 2)
 
 
+def test_onboarding_counts_copies_once_and_odd_messages_like_any_other(spark, lake, tmp_path):
+    def replicate(topic_map: dict[str, str], *messages: dict):
+        add_file(tmp_path, "change_log", [one | {"topic": topic} for topic in "abc" for one in messages])
+        tables = mapped_tables(topic_map)
+        start_mapped_replication(Shop(spark, tmp_path).change_stream(), lake, DRAIN, tables).awaitTermination()
+        return lake.snapshot(), tables
+
+    # Made up and corrupted on purpose.
+    first, second = seller("c", 1, "s"), seller("c", 2, "t")
+    keyless, empty = seller("c", 3, "u") | {"record_key": None}, seller("c", 4, "v") | {"record_content": None}
+    replicate({"a": "kept", "c": "dropped"}, first, first, keyless, empty)
+    at_switch, _ = replicate({"a": "kept", "b": "added"})
+    done, tables = replicate({"a": "kept", "b": "added"}, first, keyless, empty, second, second)
+    assert_same_rows(
+        onboarding_summary(done, at_switch, tables),
+        [("a", "KEPT_CDC", 4, 0, 0, 1, 2), ("b", "ADDED_CDC", 1, 3, 0, 1, 2), ("c", None, 0, 0, 4, None, None)],
+    )
+    assert [done.read(log).count() for log in ("KEPT_CDC", "ADDED_CDC", "unmapped_messages")] == [4, 4, 4]
+    assert_same_rows(topic_summary(done, tables).select("topic", "rows_read"), [(topic, 9) for topic in "abc"])
+
+
+def test_a_lake_that_has_not_counted_its_landed_messages_resumes(spark, lake, tmp_path):
+    def replicate(*messages: dict):
+        add_file(tmp_path, "change_log", messages)
+        start_mapped_replication(Shop(spark, tmp_path).change_stream(), lake, DRAIN, [SELLERS]).awaitTermination()
+        return lake.snapshot()
+
+    earlier = replicate(seller("c", 1, "s"), seller("c", 1, "s"))
+    with lake.transaction() as transaction:
+        transaction.drop("topic_deliveries")
+        totals.add(transaction, "topic_deliveries", earlier.read("topic_deliveries")["topic", "rows_read"], ["topic"])
+    done = replicate(seller("c", 1, "s"), seller("c", 2, "t"))
+    assert_same_rows(onboarding_summary(done, earlier, [SELLERS]), [(SELLERS.topic, "SELLERS_CDC", 2, 0, 0, 1, 2)])
+    assert_same_rows(topic_summary(done, [SELLERS]).select("rows_read", "messages"), [(4, 2)])
+
+
 def test_content_cannot_forge_the_end_of_its_envelope_or_the_readers_marks(spark):
     # Made up and corrupted on purpose.
     delete = '{"op":"d","ts_ms":9}'

onboard_change_topics: count messages as they land

Symptom: The summary read every log table again only to count its messages, so its cost grew with the whole history.
Evidence: On 770,814 messages the query read 2,911,904 rows, 763,122 of them in that recount. Dropping redeliveries shuffled the whole batch and ran its join twice.
Fix: Each batch adds its new messages to the existing delivery totals, per topic and log, and the summary reads those. Redelivered ids are looked up once, for both the count and the write. An older lake is counted once when it resumes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 1275 s, shuffle 7.70 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 51.22 -> 58.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7424 -> 5084 s, shuffle 64.62 -> 43.12 GB, spill 0.06 -> 0.00 GB, read 365.65 -> 319.91 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1219 -> 1239 s, shuffle 7.70 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 51.22 -> 58.47 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -25,6 +25,8 @@ _SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _WHOLE = -1
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, str(_DEFAULT_GROUP_ROWS)))
@@ -52,9 +54,14 @@ def matching(stored: DataFrame, batch: DataFrame, on: list[str]) -> DataFrame:
     return stored.join(batch.select(*on), on)
 
 
-def unseen(batch: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``. An anti join alone would shuffle all stored keys."""
-    return batch.join(matching(stored.select(*on), batch, on), on, "left_anti").select(*batch.columns)
+def unseen(batch: DataFrame, stored: DataFrame, on: list[str], keep: Keep | None = None) -> DataFrame:
+    """The rows of ``batch`` whose key is not in ``stored``. An anti join alone would shuffle all stored keys.
+
+    ``keep`` computes and holds the keys that both have. They are then looked up once however often the
+    result is read, and Spark leaves the batch unshuffled if they are few.
+    """
+    known = matching(stored.select(*on), batch, on)
+    return batch.join(keep(known) if keep else known, on, "left_anti").select(*batch.columns)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.catalog import CHANGE_LOG_SCHEMA, TABLES, Table
 from tillflow.functions.expressions import or_zero, translate
 from tillflow.operators.changes import MESSAGE_ID, of_tables, without_other_tables
-from tillflow.operators.skew import union_all, unseen
+from tillflow.operators.skew import Keep, union_all, unseen
 from tillflow.plans import typed_replicas
 from tillflow.plans.replication import Merge, create_replicas, merge_changes, read_replicas, record_runs
 from tillflow.sources.lake import Lake, Routed, Snapshot, Transaction
@@ -24,7 +24,9 @@ from tillflow.streaming.runner import Pace
 UNMAPPED = "unmapped_messages"
 EVERY_MINUTE = Pace(interval_seconds=60)
 
+# Per topic and log: the ``rows_read`` from the feed, and how many of them have ``landed`` there.
 _DELIVERIES = "topic_deliveries"
+_TOPIC_AND_LOG = ["topic", "log"]
 _CAUGHT_UP = "caught_up_messages"
 
 
@@ -36,7 +38,7 @@ def _logs(tables: Sequence[Table]) -> Routed:
     return Routed("log", {name: name for name in (*(table.log_name for table in tables), UNMAPPED)})
 
 
-def _not_yet_landed(transaction: Transaction, messages: DataFrame) -> DataFrame:
+def _not_yet_landed(transaction: Transaction, messages: DataFrame, keep: Keep | None = None) -> DataFrame:
     """Of each log that the batch has, only the batch's own span of offsets in each partition is read."""
     spans: dict[str, list[str]] = {}
     extents = messages.groupBy("log", "topic", "topic_partition").agg(F.min("topic_offset"), F.max("topic_offset"))
@@ -45,7 +47,25 @@ def _not_yet_landed(transaction: Transaction, messages: DataFrame) -> DataFrame:
             span = f"topic_partition = {partition} AND topic_offset BETWEEN {first} AND {last}"
             spans.setdefault(log, []).append(span)
     landed = [transaction.read(log).where(" OR ".join(conditions)) for log, conditions in spans.items()]
-    return unseen(messages, union_all(landed), MESSAGE_ID) if landed else messages
+    return unseen(messages, union_all(landed), MESSAGE_ID, keep) if landed else messages
+
+
+def _counts(delivered: DataFrame, landed: DataFrame) -> DataFrame:
+    """What these deliveries and these landed messages add to the totals."""
+    read = delivered.select(*_TOPIC_AND_LOG, "rows_read", F.lit(0).alias("landed"))
+    return read.unionByName(landed.select(*_TOPIC_AND_LOG, F.lit(0).alias("rows_read"), F.lit(1).alias("landed")))
+
+
+def _replace_counts(transaction: Transaction, counts: DataFrame) -> None:
+    transaction.drop(_DELIVERIES)
+    totals.add(transaction, _DELIVERIES, counts, _TOPIC_AND_LOG)
+
+
+def _count_earlier_logs(transaction: Transaction) -> None:
+    """Complete the totals of a lake that has so far kept only each topic's ``rows_read``."""
+    logs = Routed("log", {name: name for name in transaction.names() if name == UNMAPPED or name.endswith("_CDC")})
+    delivered = totals.read(transaction, _DELIVERIES).withColumn("log", F.lit(UNMAPPED))
+    _replace_counts(transaction, _counts(delivered, transaction.read(logs)))
 
 
 def _land(transaction: Transaction, batch: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -54,8 +74,8 @@ def _land(transaction: Transaction, batch: DataFrame, tables: Sequence[Table]) -
     delivered = transaction.cache_now(batch.groupBy(*batch.columns, log).agg(F.count("*").alias("rows_read")))
     messages = delivered.drop("rows_read")
     has_landed = any(map(transaction.has_rows, _logs(tables).tables))
-    new = _not_yet_landed(transaction, messages) if has_landed else messages
-    totals.add(transaction, _DELIVERIES, delivered.select("topic", "rows_read"), ["topic"])
+    new = _not_yet_landed(transaction, messages, keep=transaction.cache_now) if has_landed else messages
+    totals.add(transaction, _DELIVERIES, _counts(delivered, new), _TOPIC_AND_LOG)
     transaction.append(_logs(tables), new, order="topic_offset")
     return messages.drop("log")
 
@@ -63,14 +83,18 @@ def _land(transaction: Transaction, batch: DataFrame, tables: Sequence[Table]) -
 def _create_logs(transaction: Transaction, tables: Sequence[Table]) -> DataFrame | None:
     """Create the logs that are absent. The messages set aside for their topics move there, and are returned."""
     added = [table for table in tables if table.log_name not in transaction.names()]
-    transaction.create(_DELIVERIES, "topic string, rows_read bigint")
+    transaction.create(_DELIVERIES, "topic string, log string, rows_read bigint, landed bigint")
     transaction.create(_CAUGHT_UP, "topic string, caught_up bigint")
     for name in _logs(tables).tables:
         transaction.create(name, CHANGE_LOG_SCHEMA)
+    if "landed" not in transaction.read(_DELIVERIES).columns:
+        _count_earlier_logs(transaction)
     if not added or not transaction.has_rows(UNMAPPED):
         return None
     set_aside = transaction.read(UNMAPPED)
     log = F.coalesce(_log_of_topic(added), F.lit(UNMAPPED))
+    moved = F.when(F.col("log") == UNMAPPED, log).otherwise(F.col("log"))
+    _replace_counts(transaction, totals.read(transaction, _DELIVERIES).withColumn("log", moved))
     transaction.replace(_logs(added), set_aside.withColumn("log", log), order="topic_offset")
     waiting = of_tables(set_aside, added)
     transaction.append(_CAUGHT_UP, waiting.groupBy("topic").agg(F.count("*").alias("caught_up")))
@@ -96,7 +120,8 @@ def topic_summary(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataF
         F.max("arrived_at").alias("last_arrival"),
     )
     target = _log_of_topic(tables).alias("target_table")
-    return totals.read(snapshot, _DELIVERIES).select("topic", target, "rows_read").join(landed, "topic")
+    delivered = totals.read(snapshot, _DELIVERIES).groupBy("topic").agg(F.sum("rows_read").alias("rows_read"))
+    return delivered.select("topic", target, "rows_read").join(landed, "topic")
 
 
 def start_mapped_replication(
@@ -126,7 +151,7 @@ def replica_sizes(snapshot: Snapshot, tables: Sequence[Table]) -> DataFrame:
 
 def onboarding_summary(snapshot: Snapshot, at_switch: Snapshot, tables: Sequence[Table]) -> DataFrame:
     """Per topic: how its messages were taken in, and its replica's size when the map changed and now."""
-    landed = snapshot.read(_logs(tables)).groupBy("topic", "log").count()
+    landed = totals.read(snapshot, _DELIVERIES).where(F.col("log").isin(*_logs(tables).tables) & (F.col("landed") > 0))
     landed = landed.join(snapshot.read(_CAUGHT_UP), "topic", "left")
     for name, side in (("rows_at_switch", at_switch), ("replica_rows", snapshot)):
         landed = landed.join(replica_sizes(side, tables).withColumnRenamed("rows", name), "topic", "left")
@@ -134,9 +159,9 @@ def onboarding_summary(snapshot: Snapshot, at_switch: Snapshot, tables: Sequence
     return landed.select(
         "topic",
         F.when(is_mapped, F.col("log")).alias("target_table"),
-        F.when(is_mapped, F.col("count") - or_zero("caught_up")).otherwise(0).alias("streamed"),
+        F.when(is_mapped, F.col("landed") - or_zero("caught_up")).otherwise(0).alias("streamed"),
         or_zero("caught_up"),
-        F.when(is_mapped, 0).otherwise(F.col("count")).alias("set_aside"),
+        F.when(is_mapped, 0).otherwise(F.col("landed")).alias("set_aside"),
         *(F.when(is_mapped, or_zero(name)).alias(name) for name in ("rows_at_switch", "replica_rows")),
     )
 
