@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.support import add_file, change, frame, plan_of, record, setting, utc
 from tillflow import Shop
-from tillflow.catalog import ORDERS, SELLERS
+from tillflow.catalog import ITEMS, ORDERS, SELLERS
 from tillflow.operators import changes, records, replica
 from tillflow.plans import ingest, replication
 from tillflow.queries import all_queries
 from tillflow.session import CHECKPOINT_DIR, scratch_folder
+from tillflow.streaming import live_marts
 from tillflow.streaming import replication as routing
 from tillflow.streaming.runner import DRAIN
 
@@ -92,6 +93,23 @@ def test_the_onboarding_summary_reads_no_log(spark, lake, tmp_path):
     assert logs and logs.isdisjoint(routing.onboarding_summary(done, done, [SELLERS]).inputFiles())
 
 
+def test_a_live_mart_is_built_from_its_first_batch_without_parsing_or_reading_it_again(spark, lake, tmp_path):
+    sources = {}
+
+    def sums(rows, _):
+        for table, own in rows.items():
+            steps = own._jdf.queryExecution().optimizedPlan().toString()
+            sources[table] = steps.partition("InMemoryRelation")
+        return rows[ORDERS].join(rows[ITEMS], "order_id").groupBy("product_id").agg(F.count("*").alias("orders"))
+
+    row = {"order_id": "o", "order_item_id": 1, "product_id": "p"}
+    add_file(tmp_path, "change_log", [change(ORDERS, "c", 1, row), change(ITEMS, "c", 1, row)])
+    mart = live_marts.LiveSums("sold", (ORDERS, ITEMS), ["product_id"], sums)
+    live_marts.start_marts(Shop(spark, tmp_path).change_stream(), lake, [mart], DRAIN).awaitTermination()
+    assert [tuple(row) for row in lake.read("sold").select("product_id", "orders").collect()] == [("p", 1)]
+    assert all(cache and "from_json" not in above for above, cache, _ in sources.values())
+
+
 def test_top_products_are_limited_before_the_shuffle(plan):
     assert "row_number(), 5, Partial" in plan("top_products_per_category")
 

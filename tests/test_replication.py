@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import changes as brute_force
 from tests.support import add_file, assert_same_rows, change, frame, in_parts, rows_of, utc
 from tillflow import Shop
-from tillflow.catalog import CUSTOMERS, ORDERS, PAYMENTS, SELLERS, TABLES, mapped_tables
+from tillflow.catalog import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, SELLERS, TABLES, mapped_tables
 from tillflow.operators import changes, history, log_health, payloads, reconciliation, replica
 from tillflow.plans import ingest, models, replication, typed_replicas
 from tillflow.queries import all_queries, sql_statements
@@ -169,6 +169,31 @@ def test_an_order_leaves_the_live_marts_when_another_change_moves_the_date(spark
     assert recent_after(seller("c", july + day, "s")) == [("o2",)]
 
 
+def test_live_marts_take_nulls_copies_and_deletes_whichever_batch_first_fills_a_replica(spark, lake, tmp_path):
+    def marts_after(*messages: dict) -> list[list[tuple]]:
+        add_file(tmp_path, "change_log", [*messages, *messages])
+        stream = Shop(spark, tmp_path).change_stream()
+        live_marts.start_marts(stream, lake, live_marts.sales_marts(RUN_DATE)[:2], DRAIN).awaitTermination()
+        recent, sold = lake.read(live_marts.RECENT_ORDERS), lake.read(live_marts.SOLD_PRODUCTS)
+        return [sorted(rows_of(rows), key=repr) for rows in (recent.select("order_id"), sold["product_id", "orders"])]
+
+    def order(op: str, ts_ms: int, order_id: str | None, delivered: str | None = "2024-06-15 00:00:00") -> dict:
+        return change(ORDERS, op, ts_ms, {"order_id": order_id, "order_delivered_customer_date": delivered})
+
+    # Made up and corrupted on purpose.
+    orders = [order("c", 1, "o"), order("c", 2, "o") | {"record_key": "twin"}, order("c", 1, None)]
+    orders += [order("c", 1, "open", None), order("c", 1, "misfit", "June"), order("c", 1, "gone")]
+    orders += [order("d", 2, "gone"), order("c", 1, "empty") | {"record_content": None}]
+    bought = [("o", "p"), ("o", "p"), ("o", None), ("gone", "q"), (None, "q")]
+    items = [
+        change(ITEMS, "c", 1, {"order_id": order_id, "order_item_id": at, "product_id": product_id})
+        for at, (order_id, product_id) in enumerate(bought)
+    ]
+    recent = [("o",), ("o",), (None,)]
+    assert marts_after(*orders) == [recent, []]
+    assert marts_after(*items, order("u", 3, "o")) == [recent, [("p", 1), (None, 1)]]
+
+
 def test_a_topic_that_joins_the_map_is_caught_up_from_the_messages_set_aside(spark, lake, tmp_path):
     first_map = {"north.sellers": "sellers"}
     for number, topic_map in enumerate([first_map, first_map | {"south.sellers": "partners"}]):

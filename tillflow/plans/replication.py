@@ -36,9 +36,9 @@ class Merge:
     compared: DataFrame
     tables: list[Table]
 
-    def winners(self, table: Table) -> DataFrame:
-        """The changes that the merge applied to the replica of ``table``, deletes included."""
-        return self.compared.where(F.col("wins") & (F.col("table_name") == table.name))
+    def winners(self, *tables: Table) -> DataFrame:
+        """The changes that the merge applied to the replicas of ``tables``, deletes included."""
+        return self.compared.where(F.col("wins") & F.col("table_name").isin([table.name for table in tables]))
 
 
 def _replicas(tables: Sequence[Table]) -> Routed:

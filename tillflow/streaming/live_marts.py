@@ -2,7 +2,8 @@
 
 A batch does not recompute a mart. It finds the orders that it touches, takes back what they added
 before the merge, and adds what they add after it. A mart is built from the replicas only when it joins
-them, when it has missed a merge, or when its date moves.
+them, when it has missed a merge, or when its date moves. A replica's first batch holds all its rows, so
+a mart that is built then takes them from the batch.
 """
 
 from __future__ import annotations
@@ -72,11 +73,35 @@ _ORDERS_BY_CUSTOMER = _Extract("live_orders_by_customer", ORDERS, ("order_id", "
 
 @dataclass
 class _Batch:
-    """A merge, and the orders that it touches with all their rows before and after it. The marts share these."""
+    """A merge, and the orders that it touches with all their rows before and after it. The marts share these.
+
+    ``used`` has the columns of each table that any of the marts may read.
+    """
 
     transaction: Transaction
     merge: Merge
     tables: Sequence[Table]
+    used: Mapping[Table, Sequence[str]]
+
+    @cached_property
+    def _texts(self) -> DataFrame:
+        """The used fields of the applied changes, parsed in one pass for all extracts and marts."""
+        tables = [table for table in self.merge.tables if table in self.used]
+        texts = {name: F.col("after")[name] for table in tables for name in self.used[table]}
+        images = with_image_fields(self.merge.winners(*tables), "after")
+        return self.transaction.cache_now(images.withColumns(texts).select(*ROW_ID, "op", *texts))
+
+    def images(self, table: Table) -> DataFrame:
+        """The changes applied to ``table``, deletes included, with the used fields of their ``after`` image."""
+        own = self._texts.where(F.col("table_name") == table.name)
+        return own.select("id", "op", F.struct(*self.used[table]).alias("after"))
+
+    def is_first_of(self, table: Table) -> bool:
+        """Whether the replica of ``table`` was empty, so that the batch's ``written`` rows are all that it has."""
+        return table in self.merge.tables and not self.transaction.before.has_rows(table.replica_name)
+
+    def written(self, table: Table, fields: Sequence[Field]) -> DataFrame:
+        return self.images(table).where(~is_delete()).select("id", *typed_columns("after", fields))
 
     @cached_property
     def sides(self) -> list[Tables]:
@@ -129,7 +154,7 @@ class LiveSums:
     def refresh(self, transaction: Transaction, batch: _Batch | None, in_step: bool) -> None:
         as_of = self.as_of or moving_date(transaction)
         if _moves_to(transaction, self.name, as_of) or not in_step or (batch and not transaction.has_rows(self.name)):
-            everything = self.sums({table: transaction.read(_EXTRACTS[table].name) for table in self.tables}, as_of)
+            everything = self.sums({table: _extracted(transaction, batch, table) for table in self.tables}, as_of)
             transaction.drop(self.name)
             transaction.create(self.name, everything.schema.toNullable().toDDL())
             if transaction.has_rows(ORDERS.replica_name):
@@ -153,14 +178,15 @@ class LiveOrders:
     def refresh(self, transaction: Transaction, batch: _Batch | None, in_step: bool) -> None:
         as_of = self.as_of or moving_date(transaction)
         if _moves_to(transaction, self.name, as_of) or not in_step:
-            orders = _replica(transaction, ORDERS).where(self.wanted(as_of)).select("id", *self.columns)
+            is_first = batch and batch.is_first_of(ORDERS)
+            orders = batch.written(ORDERS, ORDERS.fields) if is_first else _replica(transaction, ORDERS)
+            orders = orders.where(self.wanted(as_of)).select("id", *self.columns)
             transaction.drop(self.name)
             transaction.create(self.name, orders.schema.toNullable().toDDL())
             if transaction.has_rows(ORDERS.replica_name):
                 transaction.upsert(self.name, orders, ["id"])
         elif batch:
-            images = with_image_fields(batch.merge.winners(ORDERS), "after")
-            orders = images.select("id", "op", *typed_columns("after", ORDERS.fields))
+            orders = batch.images(ORDERS).select("id", "op", *typed_columns("after", ORDERS.fields))
             gone = is_delete() | ~self.wanted(as_of).eqNullSafe(True)
             transaction.upsert(self.name, orders.select("id", *self.columns, gone.alias(DELETED)), ["id"])
 
@@ -175,6 +201,13 @@ def _replica(snapshot: Snapshot, table: Table) -> DataFrame:
     return typed_view(read_replicas(snapshot, [table]), table.fields)
 
 
+def _extracted(transaction: Transaction, batch: _Batch | None, table: Table) -> DataFrame:
+    extract = _EXTRACTS[table]
+    if batch and batch.is_first_of(table):
+        return batch.written(table, extract.fields)
+    return transaction.read(extract.name)
+
+
 def moving_date(snapshot: Snapshot) -> date:
     """The UTC date of the newest change in any replica; the start of 1970 before there is one."""
     return from_epoch_ms(newest_change_ms(snapshot) or 0).date()
@@ -183,14 +216,15 @@ def moving_date(snapshot: Snapshot) -> date:
 def _refresh(transaction: Transaction, live: Sequence[LiveMart], merge: Merge | None) -> None:
     merged = merge.tables if merge else []
     summed = list(dict.fromkeys(table for mart in live if isinstance(mart, LiveSums) for table in mart.tables))
+    used = {table: _EXTRACTS[table].columns for table in summed}
+    used |= {table: table.columns for mart in live if not isinstance(mart, LiveSums) for table in mart.tables}
+    batch = _Batch(transaction, merge, summed, used)
     for extract in [*map(_EXTRACTS.get, summed), *([_ORDERS_BY_CUSTOMER] if CUSTOMERS in summed else [])]:
         if not is_in_step(transaction, extract.name, [extract.table]):
             rebuild_typed(transaction, extract.name, extract.table, extract.fields, extract.order)
         elif extract.table in merged:
-            images = with_image_fields(merge.winners(extract.table), "after")
-            store_typed(transaction, extract.name, images, extract.fields, extract.order)
+            store_typed(transaction, extract.name, batch.images(extract.table), extract.fields, extract.order)
         mark_in_step(transaction, extract.name, [extract.table])
-    batch = _Batch(transaction, merge, summed)
     for mart in live:
         is_touched = any(table in merged for table in mart.tables)
         mart.refresh(transaction, batch if is_touched else None, is_in_step(transaction, mart.name, mart.tables))
