@@ -110,6 +110,11 @@ def test_a_live_mart_is_built_from_its_first_batch_without_parsing_or_reading_it
     assert all(cache and "from_json" not in above for above, cache, _ in sources.values())
 
 
+def test_the_continuity_check_parses_images_only_after_it_has_ordered_the_changes(plan):
+    after_ordering, _, before_ordering = plan("check_change_continuity").rpartition("Window")
+    assert "transform_keys" in after_ordering and "transform_keys" not in before_ordering
+
+
 def test_top_products_are_limited_before_the_shuffle(plan):
     assert "row_number(), 5, Partial" in plan("top_products_per_category")
 

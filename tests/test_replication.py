@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +246,36 @@ def test_a_lake_that_has_not_counted_its_landed_messages_resumes(spark, lake, tm
     assert_same_rows(topic_summary(done, [SELLERS]).select("rows_read", "messages"), [(4, 2)])
 
 
+def test_continuity_holds_through_ties_copies_and_nulls_of_a_hot_id(spark, small_groups):
+    def update(seller_id: str, ts_ms: int, before: dict | None, after: dict | None, op: str = "u") -> dict:
+        content = json.dumps({"after": after, "before": before, "op": op, "ts_ms": ts_ms})
+        return seller(op, ts_ms, seller_id) | {"record_key": seller_id, "record_content": content}
+
+    # Made up and corrupted on purpose. Five changes share each time, so their content orders them.
+    cities = [{"seller_city": f"{at:02d}"} for at in range(41)]
+    hot = [update("hot", at // 5, cities[at], cities[at + 1]) for at in reversed(range(40)) if at != 20]
+    odd = [
+        update("odd", 1, None, {"seller_zip_code_prefix": 7, "seller_city": None}, op="c"),
+        update("odd", 2, {"SELLER_ZIP_CODE_PREFIX": "7.0"}, {"seller_zip_code_prefix": "misfit"}),
+        update("odd", 3, {}, None),
+        update("odd", 4, cities[0], cities[1]),
+        update("odd", 5, None, cities[2]),
+        update("odd", 6, {"seller_state": ""}, {}),
+        update("odd", 7, cities[3], {}, op="c"),
+    ]
+    unusable = [odd[1] | {"record_key": None}, odd[1] | {"record_content": None}, odd[1] | {"record_content": ""}]
+    assert_same_rows(
+        payloads.continuity_breaks(log_of(spark, *hot, *hot[::3], *odd, *unusable)),
+        [
+            ("sellers", "hot", 1, "missing_insert", None, 0, None),
+            ("sellers", "hot", 21, "missing_update", "seller_city", 4, 3),
+            ("sellers", "odd", 6, "missing_update", "seller_city,seller_state", 6, 5),
+            ("sellers", "odd", 7, "missing_delete", None, 7, 6),
+        ],
+    )
+    assert payloads.continuity_breaks(log_of(spark)).isEmpty()
+
+
 def test_content_cannot_forge_the_end_of_its_envelope_or_the_readers_marks(spark):
     # Made up and corrupted on purpose.
     delete = '{"op":"d","ts_ms":9}'

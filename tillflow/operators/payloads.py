check_change_continuity: parse images only where they are compared

Symptom: Both images of every change were parsed, typed and shuffled beside the content they came from, though most are never compared.
Evidence: On 770,814 messages the ordering shuffle wrote 222 MB, and the stage that parsed the images took four fifths of the task CPU.
Fix: Changes are ordered with their content alone. Images are parsed afterwards, only for changes that can have an issue, and only differing texts are typed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1217 -> 762 s, shuffle 5.43 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.58 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6207 -> 3578 s, shuffle 32.67 -> 28.58 GB, spill 0.00 -> 0.00 GB, read 18.41 -> 15.42 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1379 -> 834 s, shuffle 5.43 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.58 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.clock import date_of_ms
 from tillflow.functions.raw_fields import canonical, canonical_values, declared_fields, declared_type, is_misfit
-from tillflow.operators.changes import POSITION, ROW_ID, distinct_changes, in_version_order, with_image_fields
+from tillflow.operators.changes import POSITION, ROW_ID, distinct_changes, in_version_order, version, with_image_fields
 from tillflow.operators.skew import nearest, running_count
 
 
@@ -55,30 +57,49 @@ def changed_columns(log: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous_change(log: DataFrame) -> DataFrame:
+    """Each change with the number of ``earlier`` ones of its id, and the previous one's op, time and content."""
+    # The slices of a hot id shed their ``record_content``, so the text passes them under another name.
+    changes = distinct_changes(log).select(*ROW_ID, *POSITION, "op", F.col("record_content").alias("content"))
+    ids = in_version_order(changes.withColumn("record_content", F.lit("")), log)
+    rows = ids.rows.drop("record_content").withColumnRenamed("content", "record_content")
+    # Ties were thus still open when the slices were cut. The last change of a slice is its greatest version.
+    previous = {
+        f"previous_{name}": replace(nearest(name), of_slice=lambda value, _: F.max_by(value, version()))
+        for name in ("op", "ts_ms", "record_content")
+    }
+    return ids.before(rows, earlier=running_count(), **previous)
+
+
+def _differing_columns(found: Column, left: Column) -> Column:
+    """The names of the columns whose typed values differ between two images; null if either is missing."""
+
+    def differs(field: Column) -> Column:
+        # Equal texts have equal values, so only the others need to be typed.
+        is_respelled = ~found[field["name"]].eqNullSafe(left[field["name"]])
+        return is_respelled & (canonical_values(found, F.array(field)) != canonical_values(left, F.array(field)))
+
+    return F.when(found.isNotNull() & left.isNotNull(), F.filter(declared_fields(), differs)["name"])
+
+
 def continuity_breaks(log: DataFrame) -> DataFrame:
     """The changes that do not start from the state which the one before them left, so that one between was lost."""
-    images = with_image_fields(distinct_changes(log), "before", "after")
-    typed = (
-        F.when(F.col(image).isNotNull(), canonical_values(F.col(image), declared_fields())).alias(image)
-        for image in ("before", "after")
-    )
-    ids = in_version_order(images.select(*ROW_ID, *POSITION, "record_content", "op", *typed), log)
-    followed = ids.before(ids.rows, earlier=running_count(), previous=nearest(F.struct("op", "ts_ms", "after")))
-
-    found, left = F.col("before"), F.col("previous.after")
-    differing = F.filter(declared_fields(), lambda _, at: ~found[at].eqNullSafe(left[at]))["name"]
-    exists, needs_row = F.coalesce(F.col("previous.op") != "d", F.lit(False)), F.col("op").isin("u", "d")
+    exists, needs_row = F.coalesce(F.col("previous_op") != "d", F.lit(False)), F.col("op").isin("u", "d")
+    inserts_again = (F.col("op") == "c") & exists
+    suspects = with_image_fields(_with_previous_change(log).where(needs_row | inserts_again), "before")
+    suspects = with_image_fields(suspects.withColumn("record_content", F.col("previous_record_content")), "after")
+    compared = suspects.withColumn("differing", F.array_join(_differing_columns(F.col("before"), F.col("after")), ","))
     issue = (
         F.when(needs_row & ~exists, "missing_insert")
-        .when((F.col("op") == "c") & exists, "missing_delete")
-        .when(needs_row & (found != left), "missing_update")
+        .when(inserts_again, "missing_delete")
+        .when(F.col("differing") != "", "missing_update")
     )
-    return followed.where(issue.isNotNull()).select(
+    return compared.where(issue.isNotNull()).select(
         "table_name",
         "id",
         (F.col("earlier") + 1).alias("change_no"),
         issue.alias("issue"),
-        F.when(issue == "missing_update", F.array_join(differing, ",")).alias("differing_columns"),
+        F.when(issue == "missing_update", F.col("differing")).alias("differing_columns"),
         F.col("ts_ms").alias("ts_ms_cdc"),
-        F.col("previous.ts_ms").alias("previous_ts_ms"),
+        "previous_ts_ms",
     )
